@@ -1,0 +1,19 @@
+"""Size limits that decide when an operator splits its work, read from the Spark session.
+
+The limits choose between execution strategies. They never change a result.
+"""
+
+from pyspark.sql import SparkSession
+
+MAX_TASK_ROWS = "spark.deedbook.maxTaskRows"
+MAX_BROADCAST_ROWS = "spark.deedbook.maxBroadcastRows"
+
+
+def max_task_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task may hold or sort."""
+    return int(spark.conf.get(MAX_TASK_ROWS, "500000"))
+
+
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that a lookup table may have and still be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS, "200000"))

@@ -1,0 +1,67 @@
+"""Intermediate results that are read more than once and must survive the loss of an executor.
+
+They go to the shared folder named by ``spark.checkpoint.dir``. Only a local session may leave
+that setting out, and then gets a folder in the machine's temporary directory.
+"""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from deedbook.errors import ConfigurationError
+from deedbook.sources.storage import Location
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_run_folders: dict[str, str] = {}
+_run_folders_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor of this session can reach."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ConfigurationError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def _run_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _run_folders_lock:
+        if application not in _run_folders:
+            folder = str(Location(spark, shared_folder(spark)).make_temporary_folder("deedbook"))
+            if spark.sparkContext.getCheckpointDir() is None:
+                spark.sparkContext.setCheckpointDir(folder)
+            _run_folders[application] = folder
+        return _run_folders[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path whose contents last until the application ends."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute a large result once, as a Parquet table that later reads can prune and split."""
+    path = scratch_path(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute an aggregated result once, as a reliable checkpoint."""
+    _run_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a result and learn its size in the same pass."""
+    size = Observation()
+    stored = checkpoint(rows.observe(size, F.count("*").alias("n_rows")))
+    return stored, size.get["n_rows"]

@@ -1,0 +1,74 @@
+"""Small file operations on whatever file system Spark reads: local, HDFS or an object store."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this location or lies below it."""
+        return f"{other}/".startswith(f"{str(self).rstrip('/')}/")
+
+    def names(self) -> Iterator[str]:
+        """The entries of a folder, without those that Spark treats as hidden."""
+        if self.exists():
+            for entry in self._files.listStatus(self._path):
+                name = entry.getPath().getName()
+                if not name.startswith(("_", ".")):
+                    yield name
+
+    def has_entries(self) -> bool:
+        return any(self.names())
+
+    def listing(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of each data file here or below."""
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return files.load(str(self)).drop("content")
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file in place. A stop midway can leave it incomplete."""
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all, and fail if it exists."""
+        draft = Location(self._spark, f"{posixpath.dirname(str(self))}/_{uuid.uuid4().hex}")
+        draft.write_text(text)
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise FileExistsError(f"{self} was written by another process")
+
+    def make_temporary_folder(self, prefix: str) -> "Location":
+        """Make a new, uniquely named folder here, which is removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(folder._path)
+        self._files.deleteOnExit(folder._path)
+        return folder

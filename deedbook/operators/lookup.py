@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedbook.settings import max_broadcast_rows, max_task_rows
@@ -42,10 +42,8 @@ class Lookup:
 
     def _attach_constants(self, rows: DataFrame) -> DataFrame:
         figures = self.table.drop(KEY_ROWS)
-        values = figures.first()
-        return rows.withColumns(
-            {name: F.lit(values and values[name]).cast(kind) for name, kind in figures.dtypes}
-        )
+        constants = _literal(figures.first()).cast(figures.schema.simpleString())
+        return rows.withColumns({name: constants[name] for name in figures.columns})
 
     def _attach_salted(self, rows: DataFrame) -> DataFrame:
         keys = list(self.keys)
@@ -71,3 +69,7 @@ class Lookup:
             copies.drop("_salts", KEY_ROWS).hint("merge"), [*keys, "_salt"], "left"
         )
         return joined.drop("_salt")
+
+
+def _literal(value: object) -> Column:
+    return F.struct(*map(_literal, value)) if isinstance(value, Row) else F.lit(value)

@@ -6,10 +6,10 @@ larger group, counting passes first close in on each quantile:
 
 1. Count the values per cell of a fixed logarithmic grid. Only the cell counts are shuffled.
 2. Running totals show which cell holds the quantile. Its extremes are the quantile's *bracket*.
-3. While a bracket encloses too many values, count again on a finer grid inside it.
+3. While a bracket holds too many values, count again on a finer grid inside it.
 
-The final pass counts the values up to each bracket and gathers only those strictly inside it. A
-value that a third of all rows share ends up as the edge of a bracket and is merely counted.
+The final pass gathers only the values in the bracket. A value that a third of all rows share is
+never gathered: it ends up alone in a cell, and the bracket then is the answer.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -54,21 +54,17 @@ def aggregate(rows: DataFrame, keys: Sequence[str] = (), **figures: Figure) -> D
     is read more than once, so stage it first if it is costly to compute.
     """
     keyed = rows.dropna(subset=list(keys)) if keys else rows
-    quantiles = list(dict.fromkeys(f for f in figures.values() if isinstance(f, Quantile)))
-    brackets = _find_brackets(keyed, keys, quantiles)
-    if brackets is None:
-        gather = _gather_all
-    else:
-        keyed, gather = brackets.attach(keyed), _gather_bracket
-    grouped = keyed.groupBy(*keys).agg(
-        *((gather(f) if isinstance(f, Quantile) else f).alias(name) for name, f in figures.items())
+    quantiles = {name: f for name, f in figures.items() if isinstance(f, Quantile)}
+    brackets = _find_brackets(keyed, keys, list(dict.fromkeys(quantiles.values())))
+    gathering = {q: _gather_bracket(q) if brackets else _gather_all(q) for q in quantiles.values()}
+    buffers = {sql: f"_gathered_{i}" for i, sql in enumerate(dict.fromkeys(gathering.values()))}
+    grouped = (brackets.attach(keyed) if brackets else keyed).groupBy(*keys).agg(
+        *(figure.alias(name) for name, figure in figures.items() if name not in quantiles),
+        *(F.expr(f"{sql} AS {name}") for sql, name in buffers.items()),
     )
-    return grouped.withColumns(
-        {
-            name: _interpolate(F.col(name), figure.fraction)
-            for name, figure in figures.items()
-            if isinstance(figure, Quantile)
-        }
+    results = {name: _interpolate(buffers[gathering[q]], q) for name, q in quantiles.items()}
+    return grouped.selectExpr(
+        *(f"{results.get(name, '')} `{name}`" for name in (*keys, *figures))
     )
 
 
@@ -88,64 +84,71 @@ def summarise_columns(
     wanted = {column: figures(column) for column in columns}
     wide = aggregate(
         rows,
-        **{f"{column}__{name}": f for column in columns for name, f in wanted[column].items()},
+        **{f"{name}_{i}": f for i, own in enumerate(wanted.values()) for name, f in own.items()},
     )
-    return wide.select(
-        as_rows(
-            {label: column} | {name: F.col(f"{column}__{name}") for name in wanted[column]}
-            for column in columns
-        )
+    records = (
+        ", ".join(f"`{name}_{i}` AS `{name}`" for name in own) for i, own in enumerate(wanted.values())
+    )
+    by_column = F.map_from_arrays(
+        F.lit(list(columns)), F.array(*(F.expr(f"struct({record})") for record in records))
     )
+    return wide.select(F.explode(by_column).alias(label, "figures")).select(label, "figures.*")
 
 
-def _value(quantile: Quantile) -> Column:
-    return F.col(quantile.column).cast("double")
+def has_more_rows_than(rows: DataFrame, limit: int) -> bool:
+    """A size check that stops reading as soon as the limit is passed, and fetches no column."""
+    return not rows.select().offset(limit).isEmpty()
 
 
-def _bracket_name(quantile: Quantile) -> str:
-    return f"_{quantile.column}_at_{quantile.fraction}".replace(".", "_")
+def _value(quantile: Quantile) -> str:
+    return f"double(`{quantile.column}`)"
 
 
-def _bracket(quantile: Quantile) -> tuple[Column, Column]:
-    edges = F.col(_bracket_name(quantile))
-    return edges["low"], edges["high"]
+def _position(quantile: Quantile, n_values: str) -> str:
+    """Where the quantile lies among the sorted values, counted from 0."""
+    return f"(({n_values} - 1) * {quantile.fraction}D)"
 
 
-def _gathered(value: Column, is_inside: Column, n_up_to_low: Column, low: Column, high: Column):
-    return F.struct(
-        F.count(value).alias("n_values"),
-        n_up_to_low.alias("n_up_to_low"),
-        low.alias("low"),
-        F.sort_array(F.collect_list(F.when(is_inside, value))).alias("inside"),
-        high.alias("high"),
-    )
+def _bracket(quantile: Quantile) -> str:
+    """The column with the quantile's bracket, which is null for groups within the task limit.
 
+    Of the group's ``n_values``, it holds ``n_held`` from ``low`` to ``high``, after ``n_skipped``
+    smaller ones. If ``low`` and ``high`` are the two values to interpolate, it holds none.
+    """
+    return f"`_{quantile.column}_at_{quantile.fraction}`".replace(".", "_")
 
-def _gather_all(quantile: Quantile) -> Column:
-    no_edge = F.lit(None).cast("double")
-    return _gathered(_value(quantile), F.lit(True), F.lit(0), no_edge, no_edge)
 
+def _gather_all(quantile: Quantile) -> str:
+    value = _value(quantile)
+    return f"struct(count({value}) n_values, 0 n_skipped, sort_array(collect_list({value})) sorted)"
 
-def _gather_bracket(quantile: Quantile) -> Column:
-    """Groups within the task limit have no bracket, so all their values count as inside."""
-    value, (low, high) = _value(quantile), _bracket(quantile)
-    is_inside = low.isNull() | ((value > low) & (value < high))
-    return _gathered(value, is_inside, F.count_if(value <= low), F.max(low), F.max(high))
 
+def _gather_bracket(quantile: Quantile) -> str:
+    value, bracket = _value(quantile), _bracket(quantile)
+    n_values = f"coalesce(first({bracket}.n_values), count({value}))"
+    is_held = f"{bracket}.n_held > 0 AND {value} >= {bracket}.low AND {value} <= {bracket}.high"
+    return f"""struct(
+        {n_values} AS n_values,
+        coalesce(first({bracket}.n_skipped), 0) AS n_skipped,
+        CASE WHEN first({bracket}.n_held) = 0 THEN array(first({bracket}.low), first({bracket}.high))
+        ELSE sort_array(collect_list({value}) FILTER (WHERE {bracket} IS NULL OR {is_held}))
+        END AS sorted)"""
 
-def _interpolate(gathered: Column, fraction: float) -> Column:
-    def value_at(position: Column) -> Column:
-        index = position - gathered["n_up_to_low"]
-        return (
-            F.when(index < 0, gathered["low"])
-            .when(index >= F.size(gathered["inside"]), gathered["high"])
-            .otherwise(gathered["inside"][index])
-        )
 
-    position = (gathered["n_values"] - 1) * float(fraction)
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    weight = position - F.floor(position)
-    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
+def _interpolate(gathered: str, quantile: Quantile) -> str:
+    position = _position(quantile, f"{gathered}.n_values")
+    below = f"get({gathered}.sorted, int(floor({position}) - {gathered}.n_skipped))"
+    above = f"get({gathered}.sorted, int(ceil({position}) - {gathered}.n_skipped))"
+    weight = f"({position} - floor({position}))"
+    return f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """An order-preserving division of one column into cells, and the quantiles sought on it."""
+
+    cell: Column
+    quantiles: Sequence[Quantile]
 
 
 def _find_brackets(
@@ -153,56 +156,46 @@ def _find_brackets(
 ) -> Lookup | None:
     """Brackets for the groups that exceed the task limit, or None if there is no such group."""
     limit = max_task_rows(rows.sparkSession)
-    if not quantiles or rows.select().offset(limit).isEmpty():
+    if not quantiles or not has_more_rows_than(rows, limit):
         return None
+    searched = rows
     if keys:
         sizes = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS))
-        large = sizes.where(F.col(KEY_ROWS) > limit).withColumn("_enclosed", F.col(KEY_ROWS))
+        large = sizes.where(F.col(KEY_ROWS) > limit).withColumn("_most_held", F.col(KEY_ROWS))
         large_groups = Lookup.of(large, keys)
         if large_groups.n_rows == 0:
             return None
-        searched = large_groups.attach(rows).dropna(subset=["_enclosed"])
-    else:
-        searched = rows
+        searched = large_groups.attach(rows).where("_most_held IS NOT NULL")
 
     grids = _log_grids(quantiles)
     while True:
         brackets = Lookup.of(_locate(searched, keys, grids), keys)
-        if brackets.table.where(F.col("_enclosed") > limit).isEmpty():
+        if brackets.table.where(F.col("_most_held") > limit).isEmpty():
             return brackets
-        searched = brackets.attach(rows).dropna(subset=["_enclosed"])
+        searched = brackets.attach(rows).where("_most_held IS NOT NULL")
         grids = [_bracket_grid(quantile) for quantile in quantiles]
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """An order-preserving division of one column into cells, and the quantiles sought on it."""
-
-    cell: Column
-    quantiles: Sequence[Quantile]
-
-
 def _log_grids(quantiles: Sequence[Quantile]) -> list[_Grid]:
-    by_column: dict[str, list[Quantile]] = {}
+    by_value: dict[str, list[Quantile]] = {}
     for quantile in quantiles:
-        by_column.setdefault(quantile.column, []).append(quantile)
+        by_value.setdefault(_value(quantile), []).append(quantile)
     return [
-        _Grid(log_grid_cell(_value(sought[0]), _CELLS_PER_DOUBLING), sought)
-        for sought in by_column.values()
+        _Grid(log_grid_cell(F.expr(value), _CELLS_PER_DOUBLING), sought)
+        for value, sought in by_value.items()
     ]
 
 
 def _bracket_grid(quantile: Quantile) -> _Grid:
     """Equal cells inside the bracket. Its edges get cells of their own, so every pass gains."""
-    value, (low, high) = _value(quantile), _bracket(quantile)
-    cell = (
-        F.when(value < low, -2)
-        .when(value == low, -1)
-        .when(value < high, F.width_bucket(value, low, high, _CELLS_PER_BRACKET))
-        .when(value == high, _CELLS_PER_BRACKET + 2)
-        .otherwise(_CELLS_PER_BRACKET + 3)
-    )
-    return _Grid(cell, [quantile])
+    value, low, high = _value(quantile), f"{_bracket(quantile)}.low", f"{_bracket(quantile)}.high"
+    cell = f"""CASE
+        WHEN {value} < {low} THEN -2
+        WHEN {value} = {low} THEN -1
+        WHEN {value} < {high} THEN width_bucket({value}, {low}, {high}, {_CELLS_PER_BRACKET})
+        WHEN {value} = {high} THEN {_CELLS_PER_BRACKET} + 2
+        ELSE {_CELLS_PER_BRACKET} + 3 END"""
+    return _Grid(F.expr(cell), [quantile])
 
 
 def _count_cells(rows: DataFrame, keys: Sequence[str], grids: Sequence[_Grid]) -> DataFrame:
@@ -210,10 +203,10 @@ def _count_cells(rows: DataFrame, keys: Sequence[str], grids: Sequence[_Grid]) -
     placed = rows.select(
         *keys,
         as_rows(
-            {"_grid": place, "_cell": grid.cell, "_value": _value(grid.quantiles[0])}
+            {"_grid": place, "_cell": grid.cell, "_value": F.expr(_value(grid.quantiles[0]))}
             for place, grid in enumerate(grids)
         ),
-    ).where(F.col("_value").isNotNull())
+    ).where("_value IS NOT NULL")
     cells = placed.groupBy(*keys, "_grid", "_cell").agg(
         F.count("*").alias("_n"), F.min("_value").alias("_min"), F.max("_value").alias("_max")
     )
@@ -225,23 +218,29 @@ def _count_cells(rows: DataFrame, keys: Sequence[str], grids: Sequence[_Grid]) -
 
 
 def _locate(rows: DataFrame, keys: Sequence[str], grids: Sequence[_Grid]) -> DataFrame:
-    """Per group: each quantile's bracket, and the most values that any of them may enclose."""
-    first, last, smallest, largest = F.col("_first"), F.col("_last"), F.col("_min"), F.col("_max")
-    brackets, enclosed = [], [F.lit(0)]
-    for place, grid in enumerate(grids):
-        for quantile in grid.quantiles:
-            position = F.when(F.col("_grid") == place, F.col("_total") - 1) * float(quantile.fraction)
-            has_below = F.floor(position).between(first, last)
-            has_above = F.ceil(position).between(first, last)
-            # Neighbours in different cells are the largest of one and the smallest of the next.
-            low = F.max(F.when(has_below, F.when(has_above, smallest).otherwise(largest)))
-            high = F.max(F.when(has_above, F.when(has_below, largest).otherwise(smallest)))
-            edges = F.struct(low.alias("low"), high.alias("high"))
-            brackets.append(edges.alias(_bracket_name(quantile)))
-            is_open = has_below & has_above & (smallest < largest)
-            enclosed.append(F.max(F.when(is_open, F.col("_n") - 2)))
-    return (
+    """Per group: each quantile's bracket, and the most values that any of them holds."""
+    sought = [(place, quantile) for place, grid in enumerate(grids) for quantile in grid.quantiles]
+    brackets = (
         _count_cells(rows, keys, grids)
         .groupBy(*keys)
-        .agg(*brackets, F.greatest(*enclosed).alias("_enclosed"), F.max("_total").alias(KEY_ROWS))
+        .agg(
+            F.max("_total").alias(KEY_ROWS),
+            *(F.expr(f"{_bracket_of_cells(*item)} AS {_bracket(item[1])}") for item in sought),
+        )
     )
+    held = ", ".join(f"{_bracket(quantile)}.n_held" for _, quantile in sought)
+    return brackets.withColumn("_most_held", F.expr(f"greatest(0, {held})"))
+
+
+def _bracket_of_cells(grid: int, quantile: Quantile) -> str:
+    """Neighbours in different cells are the largest value of one and the smallest of the next."""
+    position = _position(quantile, "_total")
+    has_below = f"(_grid = {grid} AND _first <= floor({position}) AND floor({position}) <= _last)"
+    has_above = f"(_grid = {grid} AND _first <= ceil({position}) AND ceil({position}) <= _last)"
+    is_open = f"({has_below} AND {has_above} AND _min < _max)"
+    return f"""struct(
+        max(if({has_below}, if({is_open}, _min, _max), NULL)) AS low,
+        max(if({has_above}, if({is_open}, _max, _min), NULL)) AS high,
+        max(if({has_below}, if({is_open}, _n, 0), NULL)) AS n_held,
+        max(if({has_below}, if({is_open}, _first, floor({position})), NULL)) AS n_skipped,
+        max(if(_grid = {grid}, _total, NULL)) AS n_values)"""

@@ -22,9 +22,10 @@ from deedbook.jobs import (
 )
 from deedbook.plans.exploration import price_fences
 from deedbook.plans.market import market_sales
+from deedbook.queries.catalog import named_queries
 from deedbook.schemas import SALE_FEED
 from deedbook.session import build_session
-from deedbook.sources.tables import read_parquet
+from deedbook.sources.tables import OutputFolder, read_parquet
 from deedbook.streaming import ingest, monthly, notices
 from deedbook.streaming.current_sales import CurrentSales
 from deedbook.streaming.runner import Pace
@@ -78,6 +79,14 @@ def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
         monthly.LiveReport(spark, options.output, monthly.MONTHLY_KPIS).apply(load, options.load_id)
 
 
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = named_queries()[options.name](spark, options.input)
+    if options.output:
+        OutputFolder(spark, options.output, options.input).write_parquet(options.name, result)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each is described by the first line of its docstring."""
     parser = argparse.ArgumentParser(prog="deedbook", description="Property-sales analytics.")
@@ -102,6 +111,19 @@ def build_parser() -> argparse.ArgumentParser:
     for name, description in LOADS.items():
         command = add(name, description, _run_load)
         command.add_argument("--load-id", type=int, required=True, help="the same on a rerun")
+
+    queries = named_queries()
+    command = commands.add_parser(
+        "query",
+        help="Show or store one named query.",
+        epilog="\n".join(f"{name}: {query.__doc__}" for name, query in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    command.add_argument("--input", required=True, help="the folder of the Parquet input tables")
+    command.add_argument("--output", help="store the result as Parquet below this folder")
+    command.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
+    command.set_defaults(handler=_run_query)
     return parser
 
 

@@ -64,7 +64,7 @@ def price_category(price: Column, bands: Mapping[str, float] = PRICE_CATEGORIES)
 
 def price_per_sqft(price: Column, area: Column) -> Column:
     """The unit price, null unless the floor area is positive."""
-    return F.when(area > 0, price / area)
+    return F.when(area > 0, F.try_divide(price, area))
 
 
 def building_age(year: Column, year_built: Column) -> Column:

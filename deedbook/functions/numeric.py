@@ -1,13 +1,11 @@
 """Rounding, clipping, binning and the statistics that Spark defines differently."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Added to log2|x| to make it positive for every non-zero double; the smallest is 2^-1074.
-_EXPONENT_BIAS = 1100
-
 
 def round_half_even(value: Column, decimals: int) -> Column:
     """Scale, round half to even and unscale, as NumPy does; round() and bround() both differ."""
@@ -60,9 +58,9 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
 
 
 def log_grid_cell(value: Column, cells_per_doubling: int) -> Column:
-    """The value's cell on a fixed logarithmic grid that covers all doubles and keeps their order."""
-    steps = F.rint((F.log2(F.abs(value)) + _EXPONENT_BIAS) * cells_per_doubling)
-    return F.when(value == 0, 0.0).otherwise(F.signum(value) * steps)
+    """The centre of the value's cell on a logarithmic grid, which keeps the order of doubles."""
+    exponent = F.rint(F.log2(F.abs(value)) * cells_per_doubling) / cells_per_doubling
+    return F.when(value == 0, 0.0).otherwise(F.signum(value) * F.exp(exponent * math.log(2)))
 
 
 def total(count: Column | str) -> Column:
@@ -82,18 +80,19 @@ def sum_of_squares(value: Column | str) -> Column:
 
 def pearson(x: Column | str, y: Column | str) -> Column:
     """Aggregate: the correlation of complete pairs; null where corr() would divide by zero."""
-    return F.when(varies(x) & varies(y), F.least(F.greatest(F.corr(x, y), F.lit(-1.0)), F.lit(1.0)))
+    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(varies(x) & varies(y), clip(r, -1, 1))
 
 
 def sample_skewness(value: Column) -> Column:
     """Aggregate: the bias-corrected skewness G1; null below three values, 0 for constants."""
     n = F.count(value).cast("double")
-    corrected = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
+    corrected = F.try_divide(F.skewness(value) * F.sqrt(n * (n - 1)), n - 2)
     return F.when(n >= 3, F.when(varies(value), corrected).otherwise(0.0))
 
 
 def sample_excess_kurtosis(value: Column) -> Column:
     """Aggregate: the bias-corrected kurtosis G2; null below four values, 0 for constants."""
     n = F.count(value).cast("double")
-    corrected = ((n + 1) * F.kurtosis(value) + 6) * (n - 1) / ((n - 2) * (n - 3))
+    corrected = F.try_divide(((n + 1) * F.kurtosis(value) + 6) * (n - 1), (n - 2) * (n - 3))
     return F.when(n >= 4, F.when(varies(value), corrected).otherwise(0.0))

@@ -9,27 +9,35 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedbook.functions.text import WHITE_SPACE, strip
+from deedbook.functions.text import WHITE_SPACE_CLASS, strip
 
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_INTEGER = r"([+-]?[0-9]++)"
+_DECIMAL = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+_DAY = r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 
-def _is_padded_match(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A[{WHITE_SPACE}]*+{pattern}[{WHITE_SPACE}]*+\z")
+def _matched(text: Column, pattern: str) -> Column:
+    """The pattern's group if it matches all of the text but for outer white space, else null."""
+    padded = rf"\A{WHITE_SPACE_CLASS}*+{pattern}{WHITE_SPACE_CLASS}*+\z"
+    return F.get(F.regexp_extract_all(text, F.lit(padded)), 0)
+
+
+def _is_plain_number(text: Column) -> Column:
+    """Most numbers are a few digits and nothing else, which can be cast as they are."""
+    return text.rlike(r"\A[0-9]{1,9}\z")
 
 
 def parse_integer(text: Column, data_type: str = "int") -> Column:
     """Optionally signed ASCII digits; null if the number overflows ``data_type``."""
-    return F.when(_is_padded_match(text, _INTEGER), strip(text).try_cast(data_type))
+    digits = F.when(_is_plain_number(text), text).otherwise(_matched(text, _INTEGER))
+    return digits.try_cast(data_type)
 
 
 def parse_amount(text: Column) -> Column:
     """A finite decimal number, which may have commas, a sign, a point and an exponent."""
-    digits = F.replace(text, F.lit(","))
-    amount = F.when(_is_padded_match(digits, _DECIMAL), strip(digits).try_cast("double"))
-    return F.when(F.abs(amount) < math.inf, amount)
+    amount = _matched(F.replace(text, F.lit(",")), _DECIMAL).try_cast("double")
+    plain = F.when(_is_plain_number(text), text.try_cast("int").cast("double"))
+    return plain.when(F.abs(amount) < math.inf, amount)
 
 
 def parse_day(text: Column, date_format: str | None = None) -> Column:
@@ -39,4 +47,4 @@ def parse_day(text: Column, date_format: str | None = None) -> Column:
     """
     if date_format:
         return F.try_to_date(strip(text), date_format)
-    return F.when(_is_padded_match(text, _DAY), strip(text).substr(1, 10).try_cast("date"))
+    return _matched(text, _DAY).try_cast("date")

@@ -10,6 +10,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same set in a pattern, where it matches several times faster than a list of characters.
+WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
+
 
 def strip(text: Column) -> Column:
     """Remove outer white space, tabs and no-break spaces included."""
@@ -23,7 +26,7 @@ def empty_to_null(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Turn each run of white space into one space and strip the ends."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE_CLASS}+", " "))
 
 
 def upper(text: Column) -> Column:

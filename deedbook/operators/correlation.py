@@ -8,7 +8,7 @@ not once per pair. MLlib's ``Correlation`` has no such pairwise deletion.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.numeric import clip, log_grid_cell, pearson
@@ -41,16 +41,18 @@ def approx_spearman(rows: DataFrame, pairs: Sequence[Pair], max_error: float = 0
 
     Values that share a cell of a fine logarithmic grid are ranked as ties, which keeps the rank
     tables small. Doing so turns a column's vector of ranks by an angle that follows from the cell
-    counts, and a correlation is off by at most the sum of its two angles. A column that would
-    be turned too far is ranked exactly, so the bound holds for any data.
+    counts, and a correlation is off by at most the sum of its two angles. The few cells that would
+    turn it too far are ranked value by value, so the bound holds for any data.
     """
     partners = _partners(pairs)
     exact = {name: F.col(name).cast("double") for name in partners}
     ranked_by = {name: log_grid_cell(exact[name], _CELLS_PER_DOUBLING) for name in partners}
     counts = checkpoint(_count_by_partner(rows, partners, ranked_by))
-    too_coarse = _turned_columns(counts, max_error / 2)
-    if too_coarse:
-        ranked_by |= {name: exact[name] for name in too_coarse}
+    crowded = _crowded_cells(counts, max_error / 2)
+    if crowded:
+        for name, cells in crowded.items():
+            pooled = ranked_by[name]
+            ranked_by[name] = F.when(pooled.isin(cells), exact[name]).otherwise(pooled)
         counts = _count_by_partner(rows, partners, ranked_by)
     return _correlate(rows, pairs, ranked_by, counts.drop("is_mixed"))
 
@@ -91,38 +93,46 @@ def _count_by_partner(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Per ``measure`` and ``value``: on how many of its rows each partner is present too."""
-    is_present = {name: F.col(name).isNotNull() for name in partners}
     n_cohorts = max(map(len, partners.values()))
-    cells = as_rows(
-        {"measure": name, "value": ranked_by[name], "exact": F.col(name).cast("double")}
-        | {f"has_{i}": i < len(others) and is_present[others[i]] for i in range(n_cohorts)}
+    # Bit i of a cell's mask tells whether its row has the measure's partner number i.
+    masks = {
+        name: " + ".join(f"if(`{other}` IS NULL, 0L, {1 << i}L)" for i, other in enumerate(others))
         for name, others in partners.items()
-    )
+    }
+    cells = [
+        F.struct(
+            ranked_by[name].alias("value"),
+            F.col(name).cast("double").alias("exact"),
+            F.expr(masks[name]).alias("mask"),
+        ).alias(name)
+        for name in partners
+    ]
     return count_values(
-        rows.select(*by, cells),
+        rows.unpivot(list(by), cells, "measure", "cell").select(*by, "measure", "cell.*"),
         "value",
-        [F.col(f"has_{i}") for i in range(n_cohorts)],
+        [F.expr(f"bit_get(mask, {i}) = 1") for i in range(n_cohorts)],
         [*by, "measure"],
         is_mixed=F.min("exact") < F.max("exact"),
     )
 
 
-def _turned_columns(counts: DataFrame, max_angle: float) -> list[str]:
-    """The columns whose ranks, for some partner, pooling may have turned beyond ``max_angle``.
+def _crowded_cells(counts: DataFrame, max_angle: float) -> dict[str, list[float]]:
+    """Per column, the cells to split so that pooling turns its ranks by at most ``max_angle``.
 
-    Pooling ``t`` rows takes at most ``t^3 - t`` from twelve times the ranks' sum of squares, of
-    which ``n^3 - sum(t^3)`` remains. Their ratio is the squared tangent of the angle.
+    Pooling ``t`` rows takes less than ``t^3`` from twelve times the ranks' sum of squares, of which
+    ``n^3 - sum(t^3)`` remains. Their ratio is the squared tangent of the angle. Where the losses
+    exceed that budget, cells that take more than their rows' share of it are split. Only a few
+    hundred cells can be that large.
     """
-    t = F.col("tied").cast("double")
-    lost = F.sum(F.when(F.col("is_mixed"), t * t * t - t))
-    kept = F.pow(F.sum(t), 3) - F.sum(t * t * t)
-    turned = (
-        counts.select("measure", "is_mixed", F.posexplode("ties").alias("partner", "tied"))
-        .groupBy("measure", "partner")
-        .agg((lost > math.tan(max_angle) ** 2 * kept).alias("is_turned"))
-        .where("is_turned")
+    t, pair = F.col("tied").cast("double"), Window.partitionBy("measure", "partner")
+    n, loss = F.sum(t).over(pair), F.when(F.col("is_mixed") & (t > 1), t * t * t)
+    budget = math.tan(max_angle) ** 2 * (n * n * n - F.sum(t * t * t).over(pair))
+    crowded = (
+        counts.select("measure", "value", "is_mixed", F.posexplode("ties").alias("partner", "tied"))
+        .withColumn("is_crowded", (F.sum(loss).over(pair) > budget) & (loss * n > budget * t))
+        .where("is_crowded")
     )
-    return sorted({row["measure"] for row in turned.collect()})
+    return dict(crowded.groupBy("measure").agg(F.collect_set("value")).collect())
 
 
 def _correlate(
@@ -145,15 +155,17 @@ def _correlate(
         )
         ranked = Lookup(table, [*by, name], sizes.get(name, 0)).attach(ranked)
 
-    def rank(name: str, partner: str) -> Column:
-        return F.col(f"_ranks_{name}")[partners[name].index(partner)]
-
-    rank_pairs = as_rows(
-        {"pair": place, "rank_a": rank(a, b), "rank_b": rank(b, a)}
-        for place, (a, b) in enumerate(pairs)
+    # The pairs are rows of places in the nested ranks, which keeps the generated code short.
+    columns = list(partners)
+    places = as_rows(
+        {"pair": i, "a": columns.index(a), "b": columns.index(b)}
+        | {"with_b": partners[a].index(b), "with_a": partners[b].index(a)}
+        for i, (a, b) in enumerate(pairs)
     )
     correlations = (
-        ranked.select(*by, rank_pairs)
+        ranked.select(*by, F.array(*(f"_ranks_{name}" for name in columns)).alias("ranks"))
+        .select("*", places)
+        .selectExpr(*by, "pair", "ranks[a][with_b] AS rank_a", "ranks[b][with_a] AS rank_b")
         .dropna()
         .groupBy(*by, "pair")
         .agg(F.count("*").alias("n_rows"), pearson("rank_a", "rank_b").alias("rho"))

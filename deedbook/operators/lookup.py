@@ -37,12 +37,12 @@ class Lookup:
         if not self.keys:
             return self._attach_constants(rows)
         if self.n_rows <= max_broadcast_rows(rows.sparkSession):
-            return rows.join(F.broadcast(self.table), list(self.keys), "left").drop(KEY_ROWS)
+            return rows.join(F.broadcast(self.table.drop(KEY_ROWS)), list(self.keys), "left")
         return self._attach_salted(rows)
 
     def _attach_constants(self, rows: DataFrame) -> DataFrame:
         figures = self.table.drop(KEY_ROWS)
-        constants = _literal(figures.first()).cast(figures.schema.simpleString())
+        constants = _literal(figures.first()).cast(figures.schema)
         return rows.withColumns({name: constants[name] for name in figures.columns})
 
     def _attach_salted(self, rows: DataFrame) -> DataFrame:

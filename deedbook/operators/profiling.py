@@ -10,11 +10,14 @@ from deedbook.functions.numeric import total
 from deedbook.functions.text import strip
 from deedbook.operators.quantiles import Figure, Quantile, summarise_columns
 from deedbook.operators.ranking import top_per_group
-from deedbook.operators.reshape import align_to_domain, as_rows, literal_table
+from deedbook.operators.reshape import align_to_domain, as_rows, literal_table, union_all
+from deedbook.sources.scratch import checkpoint
 
 # A sketch of 2^14 registers has a relative standard error of 0.8%.
 _SKETCH_LOG2_SIZE = 14
 
+_OPENING_ROWS = 16
+
 
 def _columns_of(rows: DataFrame, kind: type) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, kind)]
@@ -114,10 +117,9 @@ def schema_audit(
         [(name, position, types[name]) for position, name in enumerate(columns, start=1)],
         "column_name string, column_position int, data_type string",
     )
-    texts = [F.col(name).cast("string").alias(name) for name in columns]
-    cells = rows.unpivot(list(order), texts, "column_name", "value")
     counts = (
-        cells.groupBy("column_name", "value")
+        _text_cells(rows, columns, [])
+        .groupBy("column_name", "value")
         .count()
         .groupBy("column_name")
         .agg(
@@ -126,16 +128,35 @@ def schema_audit(
             F.count("value").alias("n_unique"),
         )
     )
-    samples = (
-        top_per_group(cells.dropna(subset=["value"]), ["column_name"], order, n_samples, "place")
-        .groupBy("column_name")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("samples"))
-    )
+    samples = _first_values(rows, columns, order, n_samples)
     audit = align_to_domain(counts.join(samples, "column_name", "left"), layout, ["column_name"])
     no_samples = F.array().cast("array<string>")
     return audit.fillna(0).withColumn("samples", F.coalesce("samples", no_samples))
 
 
+def _text_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    texts = [F.col(name).cast("string").alias(name) for name in columns]
+    return rows.unpivot(list(keep), texts, "column_name", "value")
+
+
+def _first_values(
+    rows: DataFrame, columns: Sequence[str], order: Sequence[str], n_values: int
+) -> DataFrame:
+    """Most columns show their first values in the opening rows; only the rest need a sort."""
+    opening = checkpoint(rows.orderBy(*order).limit(n_values + _OPENING_ROWS))
+    shown = opening.agg(*(F.count(name).alias(name) for name in columns)).first()
+    searches = [
+        (opening, [name for name in columns if shown[name] >= n_values]),
+        (rows, [name for name in columns if shown[name] < n_values]),
+    ]
+    cells = union_all(_text_cells(table, names, order) for table, names in searches if names)
+    return (
+        top_per_group(cells.dropna(subset=["value"]), ["column_name"], order, n_values, "place")
+        .groupBy("column_name")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("samples"))
+    )
+
+
 def duplicate_counts(
     rows: DataFrame, bases: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:

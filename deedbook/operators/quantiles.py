@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.numeric import log_grid_cell
 from deedbook.operators.lookup import KEY_ROWS, Lookup
-from deedbook.operators.reshape import as_rows
 from deedbook.settings import max_task_rows
 
 _CELLS_PER_DOUBLING = 128
@@ -56,14 +55,22 @@ def aggregate(rows: DataFrame, keys: Sequence[str] = (), **figures: Figure) -> D
     keyed = rows.dropna(subset=list(keys)) if keys else rows
     quantiles = {name: f for name, f in figures.items() if isinstance(f, Quantile)}
     brackets = _find_brackets(keyed, keys, list(dict.fromkeys(quantiles.values())))
-    gathering = {q: _gather_bracket(q) if brackets else _gather_all(q) for q in quantiles.values()}
-    buffers = {sql: f"_gathered_{i}" for i, sql in enumerate(dict.fromkeys(gathering.values()))}
-    grouped = (brackets.attach(keyed) if brackets else keyed).groupBy(*keys).agg(
-        *(figure.alias(name) for name, figure in figures.items() if name not in quantiles),
-        *(F.expr(f"{sql} AS {name}") for sql, name in buffers.items()),
+    lists = {q: _held_values(q) if brackets else _value(q) for q in quantiles.values()}
+    buffers = {values: f"_sorted_{i}" for i, values in enumerate(dict.fromkeys(lists.values()))}
+    with_brackets = brackets.attach if brackets else lambda table: table
+    grouped = (
+        with_brackets(keyed)
+        .groupBy(*keys)
+        .agg(
+            *(figure.alias(name) for name, figure in figures.items() if name not in quantiles),
+            *(F.expr(f"sort_array(collect_list({v})) AS {name}") for v, name in buffers.items()),
+        )
     )
-    results = {name: _interpolate(buffers[gathering[q]], q) for name, q in quantiles.items()}
-    return grouped.selectExpr(
+    results = {
+        name: _interpolate(quantile, buffers[lists[quantile]], is_bracketed=bool(brackets))
+        for name, quantile in quantiles.items()
+    }
+    return with_brackets(grouped).selectExpr(
         *(f"{results.get(name, '')} `{name}`" for name in (*keys, *figures))
     )
 
@@ -118,39 +125,26 @@ def _bracket(quantile: Quantile) -> str:
     return f"`_{quantile.column}_at_{quantile.fraction}`".replace(".", "_")
 
 
-def _gather_all(quantile: Quantile) -> str:
-    value = _value(quantile)
-    return f"struct(count({value}) n_values, 0 n_skipped, sort_array(collect_list({value})) sorted)"
-
-
-def _gather_bracket(quantile: Quantile) -> str:
+def _held_values(quantile: Quantile) -> str:
     value, bracket = _value(quantile), _bracket(quantile)
-    n_values = f"coalesce(first({bracket}.n_values), count({value}))"
-    is_held = f"{bracket}.n_held > 0 AND {value} >= {bracket}.low AND {value} <= {bracket}.high"
-    return f"""struct(
-        {n_values} AS n_values,
-        coalesce(first({bracket}.n_skipped), 0) AS n_skipped,
-        CASE WHEN first({bracket}.n_held) = 0 THEN array(first({bracket}.low), first({bracket}.high))
-        ELSE sort_array(collect_list({value}) FILTER (WHERE {bracket} IS NULL OR {is_held}))
-        END AS sorted)"""
-
-
-def _interpolate(gathered: str, quantile: Quantile) -> str:
-    position = _position(quantile, f"{gathered}.n_values")
-    below = f"get({gathered}.sorted, int(floor({position}) - {gathered}.n_skipped))"
-    above = f"get({gathered}.sorted, int(ceil({position}) - {gathered}.n_skipped))"
+    is_outside = f"{bracket}.n_held = 0 OR {value} < {bracket}.low OR {value} > {bracket}.high"
+    return f"if({is_outside}, NULL, {value})"
+
+
+def _interpolate(quantile: Quantile, values: str, is_bracketed: bool) -> str:
+    n_values, n_skipped = f"size({values})", "0"
+    if is_bracketed:
+        bracket = _bracket(quantile)
+        n_values = f"coalesce({bracket}.n_values, {n_values})"
+        n_skipped = f"coalesce({bracket}.n_skipped, 0)"
+        values = f"if({bracket}.n_held = 0, array({bracket}.low, {bracket}.high), {values})"
+    position = _position(quantile, n_values)
+    below = f"get({values}, int(floor({position}) - {n_skipped}))"
+    above = f"get({values}, int(ceil({position}) - {n_skipped}))"
     weight = f"({position} - floor({position}))"
     return f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """An order-preserving division of one column into cells, and the quantiles sought on it."""
-
-    cell: Column
-    quantiles: Sequence[Quantile]
-
-
 def _find_brackets(
     rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]
 ) -> Lookup | None:
@@ -158,89 +152,91 @@ def _find_brackets(
     limit = max_task_rows(rows.sparkSession)
     if not quantiles or not has_more_rows_than(rows, limit):
         return None
-    searched = rows
+    crowded = rows
     if keys:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS))
-        large = sizes.where(F.col(KEY_ROWS) > limit).withColumn("_most_held", F.col(KEY_ROWS))
-        large_groups = Lookup.of(large, keys)
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS), F.lit(True).alias("_is_large"))
+        large_groups = Lookup.of(sizes.where(F.col(KEY_ROWS) > limit), keys)
         if large_groups.n_rows == 0:
             return None
-        searched = large_groups.attach(rows).where("_most_held IS NOT NULL")
+        crowded = large_groups.attach(rows).where("_is_large")
 
-    grids = _log_grids(quantiles)
+    brackets = Lookup.of(_first_brackets(crowded, keys, quantiles), keys)
     while True:
-        brackets = Lookup.of(_locate(searched, keys, grids), keys)
-        if brackets.table.where(F.col("_most_held") > limit).isEmpty():
+        most_held = brackets.table.selectExpr(*(f"max({_bracket(q)}.n_held)" for q in quantiles))
+        too_wide = [q for q, n_held in zip(quantiles, most_held.first()) if (n_held or 0) > limit]
+        if not too_wide:
             return brackets
-        searched = brackets.attach(rows).where("_most_held IS NOT NULL")
-        grids = [_bracket_grid(quantile) for quantile in quantiles]
-
+        narrower = _narrower_brackets(brackets.attach(rows), keys, too_wide, limit)
+        both = brackets.table.unionByName(narrower, allowMissingColumns=True)
+        narrowest = (F.expr(f"min_by({b}, {b}.n_held) AS {b}") for b in map(_bracket, quantiles))
+        merged = both.groupBy(*keys).agg(F.max(KEY_ROWS).alias(KEY_ROWS), *narrowest)
+        brackets = Lookup.of(merged, keys)
+
+
+def _first_brackets(rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]) -> DataFrame:
+    """Brackets from one logarithmic grid per column."""
+    columns = {value: f"_{i}" for i, value in enumerate(dict.fromkeys(map(_value, quantiles)))}
+    values = [F.expr(f"{value} AS {grid}") for value, grid in columns.items()]
+    placed = rows.unpivot(list(keys), values, "_grid", "_value").where("_value IS NOT NULL")
+    cell = log_grid_cell(F.col("_value"), _CELLS_PER_DOUBLING)
+    cells = _count_cells(placed.withColumns({"_cell": cell, "_skipped": F.lit(0)}), keys)
+    n_values = F.sum("_n").over(Window.partitionBy(*keys, "_grid"))
+    grids = {quantile: columns[_value(quantile)] for quantile in quantiles}
+    return _locate(cells.withColumn("_total", n_values), keys, grids)
+
+
+def _narrower_brackets(
+    rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile], limit: int
+) -> DataFrame:
+    """Brackets from equal cells inside those that hold too much.
 
-def _log_grids(quantiles: Sequence[Quantile]) -> list[_Grid]:
-    by_value: dict[str, list[Quantile]] = {}
-    for quantile in quantiles:
-        by_value.setdefault(_value(quantile), []).append(quantile)
-    return [
-        _Grid(log_grid_cell(F.expr(value), _CELLS_PER_DOUBLING), sought)
-        for value, sought in by_value.items()
+    The two edges always fall into different cells, so every pass gains.
+    """
+    grids = {quantile: f"_{i}" for i, quantile in enumerate(quantiles)}
+    searches = [
+        F.expr(f"struct({_held_values(q)} AS value, {_bracket(q)} AS bracket) AS {grid}")
+        for q, grid in grids.items()
     ]
+    placed = (
+        rows.unpivot(list(keys), searches, "_grid", "_s")
+        .where(f"_s.value IS NOT NULL AND _s.bracket.n_held > {limit}")
+        .selectExpr(
+            *(f"`{key}`" for key in keys),
+            "_grid",
+            "_s.value AS _value",
+            f"width_bucket(_s.value, _s.bracket.low, _s.bracket.high, {_CELLS_PER_BRACKET}) AS _cell",
+            "_s.bracket.n_skipped AS _skipped",
+            "_s.bracket.n_values AS _total",
+        )
+    )
+    return _locate(_count_cells(placed, keys), keys, grids)
 
 
-def _bracket_grid(quantile: Quantile) -> _Grid:
-    """Equal cells inside the bracket. Its edges get cells of their own, so every pass gains."""
-    value, low, high = _value(quantile), f"{_bracket(quantile)}.low", f"{_bracket(quantile)}.high"
-    cell = f"""CASE
-        WHEN {value} < {low} THEN -2
-        WHEN {value} = {low} THEN -1
-        WHEN {value} < {high} THEN width_bucket({value}, {low}, {high}, {_CELLS_PER_BRACKET})
-        WHEN {value} = {high} THEN {_CELLS_PER_BRACKET} + 2
-        ELSE {_CELLS_PER_BRACKET} + 3 END"""
-    return _Grid(F.expr(cell), [quantile])
-
-
-def _count_cells(rows: DataFrame, keys: Sequence[str], grids: Sequence[_Grid]) -> DataFrame:
+def _count_cells(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, grid and cell: its extremes and the positions ``_first`` to ``_last`` it holds."""
-    placed = rows.select(
-        *keys,
-        as_rows(
-            {"_grid": place, "_cell": grid.cell, "_value": F.expr(_value(grid.quantiles[0]))}
-            for place, grid in enumerate(grids)
-        ),
-    ).where("_value IS NOT NULL")
-    cells = placed.groupBy(*keys, "_grid", "_cell").agg(
+    cells = placed.groupBy(*(name for name in placed.columns if name != "_value")).agg(
         F.count("*").alias("_n"), F.min("_value").alias("_min"), F.max("_value").alias("_max")
     )
-    grid = Window.partitionBy(*keys, "_grid")
-    reached = F.sum("_n").over(grid.orderBy("_cell"))
-    return cells.withColumns(
-        {"_first": reached - F.col("_n"), "_last": reached - 1, "_total": F.sum("_n").over(grid)}
-    )
+    up_to_here = Window.partitionBy(*keys, "_grid").orderBy("_cell")
+    reached = F.col("_skipped") + F.sum("_n").over(up_to_here)
+    return cells.withColumns({"_first": reached - F.col("_n"), "_last": reached - 1})
 
 
-def _locate(rows: DataFrame, keys: Sequence[str], grids: Sequence[_Grid]) -> DataFrame:
-    """Per group: each quantile's bracket, and the most values that any of them holds."""
-    sought = [(place, quantile) for place, grid in enumerate(grids) for quantile in grid.quantiles]
-    brackets = (
-        _count_cells(rows, keys, grids)
-        .groupBy(*keys)
-        .agg(
-            F.max("_total").alias(KEY_ROWS),
-            *(F.expr(f"{_bracket_of_cells(*item)} AS {_bracket(item[1])}") for item in sought),
-        )
-    )
-    held = ", ".join(f"{_bracket(quantile)}.n_held" for _, quantile in sought)
-    return brackets.withColumn("_most_held", F.expr(f"greatest(0, {held})"))
+def _locate(cells: DataFrame, keys: Sequence[str], grids: Mapping[Quantile, str]) -> DataFrame:
+    """Per group: the bracket of each quantile, from the cell counts on its grid."""
+    brackets = (F.expr(f"{_bracket_of_cells(q, grid)} AS {_bracket(q)}") for q, grid in grids.items())
+    return cells.groupBy(*keys).agg(F.max("_total").alias(KEY_ROWS), *brackets)
 
 
-def _bracket_of_cells(grid: int, quantile: Quantile) -> str:
+def _bracket_of_cells(quantile: Quantile, grid: str) -> str:
     """Neighbours in different cells are the largest value of one and the smallest of the next."""
-    position = _position(quantile, "_total")
-    has_below = f"(_grid = {grid} AND _first <= floor({position}) AND floor({position}) <= _last)"
-    has_above = f"(_grid = {grid} AND _first <= ceil({position}) AND ceil({position}) <= _last)"
+    below, above = (f"{side}({_position(quantile, '_total')})" for side in ("floor", "ceil"))
+    has_below = f"(_grid = '{grid}' AND _first <= {below} AND {below} <= _last)"
+    has_above = f"(_grid = '{grid}' AND _first <= {above} AND {above} <= _last)"
     is_open = f"({has_below} AND {has_above} AND _min < _max)"
     return f"""struct(
         max(if({has_below}, if({is_open}, _min, _max), NULL)) AS low,
         max(if({has_above}, if({is_open}, _max, _min), NULL)) AS high,
         max(if({has_below}, if({is_open}, _n, 0), NULL)) AS n_held,
-        max(if({has_below}, if({is_open}, _first, floor({position})), NULL)) AS n_skipped,
-        max(if(_grid = {grid}, _total, NULL)) AS n_values)"""
+        max(if({has_below}, if({is_open}, _first, {below}), NULL)) AS n_skipped,
+        max(if({has_below}, _total, NULL)) AS n_values)"""

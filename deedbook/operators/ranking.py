@@ -1,12 +1,11 @@
 """Running totals, ranks and top-k selections that never sort a large table in one task."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedbook.operators.lookup import KEY_ROWS
+from deedbook.operators.lookup import KEY_ROWS, Lookup
 from deedbook.settings import max_task_rows
 from deedbook.sources.scratch import checkpoint, checkpoint_and_count
 
@@ -18,33 +17,32 @@ def running_totals(
 ) -> DataFrame:
     """Add cumulative sums, the current row included, within each non-null ``by`` group.
 
-    A table above the task limit is cut into sorted ranges. Sums run inside each range, and the
-    totals of the earlier ranges, one row per range and group, are added as offsets.
+    A table with more terms than the task limit is cut into sorted ranges. Sums run inside each
+    range, and the totals of the earlier ranges, one row per range and group, are added as offsets.
     """
     ranges, n_rows = checkpoint_and_count(table.withColumn("_range", F.lit(0)))
-    n_ranges = math.ceil(n_rows / max_task_rows(table.sparkSession))
     so_far = (
         Window.partitionBy("_range", *by)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     sums = {name: F.sum(term).over(so_far) for name, term in totals.items()}
-    if n_ranges > 1:
+    if n_rows * len(totals) > max_task_rows(table.sparkSession):
         # Range boundaries come from a sample, so they are fixed before they are used twice.
-        cut = ranges.repartitionByRange(n_ranges, *by, *order)
+        cut = ranges.repartitionByRange(*by, *order)
         ranges = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
-        ranges = ranges.join(_range_offsets(ranges, totals, by), ["_range", *by])
+        ranges = Lookup.of(_range_offsets(ranges, totals, by), ["_range", *by]).attach(ranges)
         sums = {name: within + F.col("_offsets")[name] for name, within in sums.items()}
     return ranges.select(*table.columns, *(value.alias(name) for name, value in sums.items()))
 
 
 def _range_offsets(ranges: DataFrame, totals: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     per_range = ranges.groupBy("_range", *by).agg(
-        *(F.sum(term).alias(name) for name, term in totals.items())
+        F.count("*").alias(KEY_ROWS), *(F.sum(term).alias(name) for name, term in totals.items())
     )
     up_to_here = Window.partitionBy(*by).orderBy("_range")
     earlier = ((F.sum(name).over(up_to_here) - F.col(name)).alias(name) for name in totals)
-    return per_range.select("_range", *by, F.struct(*earlier).alias("_offsets"))
+    return per_range.select("_range", *by, KEY_ROWS, F.struct(*earlier).alias("_offsets"))
 
 
 def number_rows(table: DataFrame, order: Order, name: str = "sort_rank") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Least-squares models, fitted from means and covariances that one Spark pass aggregates.
+"""Least-squares models, fitted from sums of products that one Spark pass aggregates.
 
 Any number of models over the same rows share that pass. MLlib's ``LinearRegression`` would scan
 the rows for each model, and turns to an inexact solver when features are collinear.
@@ -6,7 +6,6 @@ the rows for each model, and turns to an inexact solver when features are collin
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +15,7 @@ from deedbook.functions.numeric import clip, exp10, sum_of_squares, varies
 from deedbook.operators.quantiles import Figure, median, summarise_columns
 
 # Directions of the feature correlations weaker than this are treated as collinear.
-_COLLINEAR = 1e-12
+_COLLINEAR = 1e-10
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,8 @@ def spline_terms(column: str, knots: Sequence[float]) -> dict[str, Column]:
     *inner, before_last, last = knots
 
     def cubed_excess(knot: float) -> Column:
-        return F.pow(clip(F.col(column) - knot, lower=0), 3)
+        excess = clip(F.col(column) - knot, lower=0)
+        return excess * excess * excess
 
     def bend(knot: float) -> Column:
         return (cubed_excess(knot) - cubed_excess(last)) / (last - knot)
@@ -74,39 +74,40 @@ def fit_least_squares(
     features share their effect.
     """
     columns = [*dict.fromkeys(name for features in models.values() for name in features), target]
-    products = list(combinations_with_replacement(columns, 2))
-    means, covariances, does_vary = (
+    # Each value is multiplied by its whole row, so group i yields row i of the moment matrix.
+    value = F.col("value")
+    moments = sorted(
         rows.dropna(subset=columns)
+        .select(F.array(*columns).cast("array<double>").alias("row"))
+        .select("row", F.posexplode("row").alias("place", "value"))
+        .groupBy("place")
         .agg(
-            F.array(*(F.avg(name) for name in columns)),
-            F.array(*(F.covar_pop(a, b) for a, b in products)),
-            F.array(*(varies(name) for name in columns)),
+            F.avg(value),
+            varies(value),
+            F.array(*(F.avg(value * F.col("row")[i]) for i in range(len(columns)))),
         )
-        .first()
+        .collect()
     )
-    mean = {name: value or 0.0 for name, value in zip(columns, means)}
-    covariance = {frozenset(pair): value for pair, value in zip(products, covariances)}
-    varying = {name for name, flag in zip(columns, does_vary) if flag}
+    if not moments:
+        return {name: LinearModel(0.0, dict.fromkeys(terms, 0.0)) for name, terms in models.items()}
+    _, means, does_vary, product_means = map(np.array, zip(*moments))
+    covariances = product_means - np.outer(means, means)
 
     fitted = {}
-    for model, features in models.items():
-        slopes = _solve([name for name in features if name in varying], target, covariance)
-        intercept = mean[target] - sum(slope * mean[name] for name, slope in slopes.items())
-        fitted[model] = LinearModel(intercept, dict.fromkeys(features, 0.0) | slopes)
+    for name, features in models.items():
+        used = [place for place in map(columns.index, features) if does_vary[place]]
+        slopes = np.zeros(len(columns))
+        slopes[used] = _solve(covariances[np.ix_(used, used)], covariances[used, -1])
+        coefficients = {feature: float(slopes[columns.index(feature)]) for feature in features}
+        fitted[name] = LinearModel(float(means[-1] - slopes @ means), coefficients)
     return fitted
 
 
-def _solve(
-    features: Sequence[str], target: str, covariance: Mapping[frozenset, float]
-) -> dict[str, float]:
+def _solve(among_features: np.ndarray, with_target: np.ndarray) -> np.ndarray:
     """Solve the normal equations, scaled to correlations so that units do not cost precision."""
-    if not features:
-        return {}
-    gram = np.array([[covariance[frozenset((a, b))] for b in features] for a in features])
-    with_target = np.array([covariance[frozenset((name, target))] for name in features])
-    scale = np.sqrt(np.diag(gram))
-    scaled, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), with_target / scale, _COLLINEAR)
-    return dict(zip(features, (scaled / scale).tolist()))
+    scale = np.sqrt(np.diag(among_features))
+    correlations = among_features / np.outer(scale, scale)
+    return np.linalg.lstsq(correlations, with_target / scale, _COLLINEAR)[0] / scale
 
 
 def r_squared(target: Column, prediction: Column) -> Column:

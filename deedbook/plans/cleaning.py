@@ -25,6 +25,7 @@ from deedbook.operators.cleaning import (
     impute_group_median,
 )
 from deedbook.operators.ranking import running_totals
+from deedbook.operators.reshape import with_costly_columns
 from deedbook.plans.market import is_market_sale
 from deedbook.schemas import AMOUNT_COLUMNS, KEPT_COLUMNS, PARSED_SALES, TYPED_SALES
 from deedbook.sources.scratch import stage
@@ -70,8 +71,11 @@ def parse_sales(
     )
 
 
-def _strip_tax_class(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("tax_class_at_present", strip(F.col("tax_class_at_present")))
+def _ready_for_steps(parsed: DataFrame) -> DataFrame:
+    """Strip the tax class, and keep the steps' many conditions from parsing the amounts anew."""
+    tested = {name: F.col(name) for name in AMOUNT_COLUMNS}
+    tested["tax_class_at_present"] = strip(F.col("tax_class_at_present"))
+    return with_costly_columns(parsed, tested)
 
 
 def _row_steps(min_price: float) -> list[_Step]:
@@ -103,7 +107,7 @@ def _passes(steps: Sequence[_Step]) -> Column:
 
 def usable_sales(parsed: DataFrame, min_price: float = MIN_CLEAN_PRICE) -> DataFrame:
     """Sales with a tax class, a real price and usable areas. This also works on a stream."""
-    return _strip_tax_class(parsed).where(_passes(_row_steps(min_price)))
+    return _ready_for_steps(parsed).where(_passes(_row_steps(min_price)))
 
 
 class Cleaner:
@@ -114,7 +118,7 @@ class Cleaner:
     """
 
     def __init__(self, parsed: DataFrame, min_price: float = MIN_CLEAN_PRICE):
-        self._sales = _strip_tax_class(parsed)
+        self._sales = _ready_for_steps(parsed)
         self._steps = _row_steps(min_price)
         self._fences: dict[FenceRule, Fences] = {}
 

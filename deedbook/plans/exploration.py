@@ -249,11 +249,19 @@ def approx_market_quantiles(market: DataFrame, rank_error: float = 0.001) -> Dat
 
     An estimate is an actual value whose rank is off by at most ``rank_error`` of the group.
     """
-    measures, percents = ["sale_price", "price_per_sqft"], (1, 25, 50, 75, 99)
-    values = at_every_grain(market, measures).unpivot(list(GRAIN_KEYS), measures, "measure", "value")
-    sketch = F.percentile_approx("value", [p / 100 for p in percents], round(2 / rank_error))
-    groups = aggregate(
-        values.dropna(), [*GRAIN_KEYS, "measure"], n_values=F.count("*"), estimates=sketch
+    percents = (1, 25, 50, 75, 99)
+    sketches = F.array(
+        *(
+            F.struct(
+                F.lit(name).alias("measure"),
+                F.count(name).alias("n_values"),
+                F.percentile_approx(name, [p / 100 for p in percents], round(2 / rank_error)).alias(
+                    "estimates"
+                ),
+            )
+            for name in ("sale_price", "price_per_sqft")
+        )
     )
+    groups = at_every_grain(market, [], sketches=sketches).select(*GRAIN_KEYS, F.inline("sketches"))
     estimates = {f"p{p:02d}": F.col("estimates")[place] for place, p in enumerate(percents)}
-    return groups.withColumns(estimates).drop("estimates")
+    return groups.where(F.col("n_values") > 0).withColumns(estimates).drop("estimates")

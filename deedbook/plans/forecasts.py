@@ -18,8 +18,7 @@ TRAINING_MONTHS = 9
 def price_series(market: DataFrame, n_train: int = TRAINING_MONTHS) -> DataFrame:
     """Each series of monthly medians, split after its first ``n_train`` months with sales."""
     dated = market.withColumn("period", month_start("sale_date"))
-    sales = at_every_grain(dated, ["period", "sale_price"])
-    points = aggregate(sales, [*GRAIN_KEYS, "period"], price=median("sale_price"))
+    points = at_every_grain(dated, ["period"], price=median("sale_price"))
     return forecasting.holdout_split(points, GRAIN_KEYS, "period", "price", n_train)
 
 

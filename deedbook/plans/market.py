@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from deedbook.functions import features
 from deedbook.functions.text import strip
+from deedbook.operators.quantiles import Figure, aggregate
 from deedbook.operators.ranking import keep_top_categories
-from deedbook.operators.reshape import ALL, align_to_domain, as_rows, literal_table
+from deedbook.operators.reshape import ALL, align_to_domain, literal_table, union_all
 
 # A deed recorded below this many dollars is a transfer, not a sale.
 MARKET_MIN_PRICE = 100
@@ -26,6 +27,7 @@ CONTINUOUS_MEASURES = (
 )
 UNIT_COUNTS = ("residential_units", "commercial_units", "total_units")
 
+GRAINS = {"city": (), "borough": ("borough_name",), "neighborhood": ("borough_name", "neighborhood")}
 GRAIN_KEYS = ("grain", "borough_name", "neighborhood")
 
 
@@ -71,12 +73,18 @@ def common_classes(market: DataFrame, n_classes: int, width: int) -> DataFrame:
     return common.withColumn("bcc_short", F.col("building_class").substr(1, width))
 
 
-def at_every_grain(market: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each sale under the city, its borough and its neighborhood, as far as it names them."""
-    borough, neighborhood = F.col("borough_name"), F.col("neighborhood")
-    grains = [("city", ALL, ALL), ("borough", borough, ALL), ("neighborhood", borough, neighborhood)]
-    labels = as_rows(dict(zip(GRAIN_KEYS, grain)) for grain in grains)
-    return market.select(labels, *columns).dropna(subset=list(GRAIN_KEYS))
+def at_every_grain(market: DataFrame, keys: Sequence[str], **figures: Figure) -> DataFrame:
+    """Figures by ``keys`` for the city, each borough and each neighborhood.
+
+    A name that the grain does not use reads ``ALL``, and a sale counts there even if it lacks it.
+    """
+    tables = (
+        aggregate(market, [*places, *keys], **figures)
+        .withColumns({name: F.lit(ALL) for name in GRAIN_KEYS if name not in places})
+        .withColumn("grain", F.lit(grain))
+        for grain, places in GRAINS.items()
+    )
+    return union_all(tables).select(*GRAIN_KEYS, *keys, *figures)
 
 
 def in_report_order(table: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from deedbook.functions.numeric import first_match
 from deedbook.functions.parsing import parse_integer
 from deedbook.functions.text import snake_case
 from deedbook.operators.lookup import KEY_ROWS, Lookup
+from deedbook.operators.reshape import with_costly_columns
 from deedbook.schemas import KEPT_COLUMNS, RAW_SALES
 from deedbook.sources.scratch import stage
 from deedbook.sources.storage import Location
@@ -30,6 +31,9 @@ DELIVERY_ORDER = ("file_id", "file_path", "line_no")
 
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
+_TEXT_COLUMNS = [name for name, kind in RAW_SALES.items() if kind == "string"]
+_INTEGER_COLUMNS = [name for name, kind in RAW_SALES.items() if kind != "string"]
+
 _ACCEPTED = ("complete", "short")
 _REJECTED = ("surplus", "unclosed")
 
@@ -46,12 +50,19 @@ class Extracts:
     def records(self) -> DataFrame:
         """Accepted records: their place in the delivery and the raw columns, absent ones null."""
         accepted = self.lines.where(F.col("status").isin(*_ACCEPTED))
-        quoted = accepted.select(
+        # One loop per type keeps the generated code small enough for the JVM to compile it.
+        typed = accepted.select(
             *DELIVERY_ORDER,
-            *(F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(RAW_SALES)),
+            F.transform("text_places", lambda at: _text(F.get("fields", at))).alias("texts"),
+            F.transform(
+                "integer_places", lambda at: parse_integer(F.get("fields", at), "bigint")
+            ).alias("integers"),
         )
-        text = quoted.withColumns({name: _unquote(F.col(name)) for name in RAW_SALES})
-        return text.withColumns({name: _typed(F.col(name), kind) for name, kind in RAW_SALES.items()})
+        values = {name: f"texts[{i}]" for i, name in enumerate(_TEXT_COLUMNS)} | {
+            name: f"try_cast(integers[{i}] AS {RAW_SALES[name]})"
+            for i, name in enumerate(_INTEGER_COLUMNS)
+        }
+        return typed.selectExpr(*DELIVERY_ORDER, *(f"{values[name]} AS {name}" for name in RAW_SALES))
 
     def rejects(self) -> DataFrame:
         """Lines with an unclosed quote or with more fields than their header."""
@@ -109,21 +120,14 @@ def with_origin(text: DataFrame) -> DataFrame:
 def bind_lines(lines: DataFrame) -> Extracts:
     """Split and classify lines that come from :func:`with_origin` and have not been shuffled."""
     numbered = _number_lines(lines)
-    headers = (
-        numbered.where(F.col("line_no") == 1)
-        .select(
-            "file_path",
-            _file_id(F.col("file_path")).alias("file_id"),
-            F.transform(_split(F.col("line_text")), _column_name).alias("headings"),
-            F.col("n_lines").alias(KEY_ROWS),
-        )
-        .withColumn(
-            "places",
-            F.transform(
-                F.lit(list(RAW_SALES)),
-                lambda name: (F.array_position("headings", name) - 1).cast("int"),
-            ),
-        )
+    headers = numbered.where(F.col("line_no") == 1).select(
+        "file_path",
+        _file_id(F.col("file_path")).alias("file_id"),
+        F.transform(_split(F.col("line_text")), _column_name).alias("headings"),
+        F.col("n_lines").alias(KEY_ROWS),
+    )
+    layouts = headers.withColumns(
+        {"text_places": _places(_TEXT_COLUMNS), "integer_places": _places(_INTEGER_COLUMNS)}
     )
     line, n_fields, n_columns = F.col("line_text"), F.size("fields"), F.size("headings")
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
@@ -137,10 +141,8 @@ def bind_lines(lines: DataFrame) -> Extracts:
         ],
         default="complete",
     )
-    # As the output of a generator the fields are split once, and not again by each later filter.
-    fields = F.explode(F.array(_split(line)))
-    bound = Lookup.of(headers, ["file_path"]).attach(numbered.drop("n_lines"))
-    return Extracts(bound.withColumn("fields", fields).withColumn("status", status))
+    bound = Lookup.of(layouts, ["file_path"]).attach(numbered.drop("n_lines"))
+    return Extracts(with_costly_columns(bound, {"fields": _split(line)}).withColumn("status", status))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
@@ -167,9 +169,9 @@ def _file_id(path: Column) -> Column:
 
 
 def _split(line: Column) -> Column:
-    """The fields of a line, still quoted. Most lines have no quotes and need no pattern."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The fields of a line. Most lines have no quotes and need no pattern."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:
@@ -178,11 +180,16 @@ def _unquote(field: Column) -> Column:
 
 
 def _column_name(heading: Column) -> Column:
-    name = snake_case(_unquote(heading))
+    name = snake_case(heading)
     return F.when(name.isin(*INDEX_HEADINGS), "export_index").otherwise(name)
 
 
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return F.when(~text.isin(*NULL_TOKENS), text)
-    return parse_integer(text, data_type)
+def _places(columns: list[str]) -> Column:
+    """Where each column stands among the headings, from 0; -1 if it is absent."""
+    return F.transform(
+        F.lit(columns), lambda name: (F.array_position("headings", name) - 1).cast("int")
+    )
+
+
+def _text(field: Column) -> Column:
+    return F.when(~field.isin(*NULL_TOKENS), field)

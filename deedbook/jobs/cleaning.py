@@ -1,4 +1,4 @@
-"""The analyst's cleaning: assess the CSV extracts, trim areas by IQR fences and check the result."""
+"""The analyst's cleaning: assess CSV extracts, trim areas by IQR fences and check the result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,8 +8,8 @@ from deedbook.plans import quality
 from deedbook.plans.cleaning import IQR_RULES, Cleaner, parse_sales, with_analyst_features
 from deedbook.schemas import RAW_SALES
 from deedbook.sources.extracts import open_extracts
-from deedbook.sources.scratch import stage
 from deedbook.sources.tables import OutputFolder
+from deedbook.storage.scratch import stage
 
 
 def run(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -26,7 +26,7 @@ def run(spark: SparkSession, source: str, target: str) -> DataFrame:
     output = OutputFolder(spark, target, source)
     sales = read_parquet(spark, source, NEEDED_COLUMNS)
     market = market_sales(sales)
-    city = kpis.citywide_medians(market)
+    city = kpis.citywide_medians(market, "sale_price", "price_per_sqft")
     extract = kpis.dashboard_extract(market)
     tables = {
         "kpi_borough": lambda: kpis.borough_kpis(market, city).orderBy("sort_rank"),

@@ -7,8 +7,8 @@ from deedbook.operators.profiling import schema_audit
 from deedbook.plans import quality
 from deedbook.schemas import RAW_SALES
 from deedbook.sources.extracts import DELIVERY_ORDER, open_extracts
-from deedbook.sources.scratch import stage
 from deedbook.sources.tables import OutputFolder
+from deedbook.storage.scratch import stage
 
 SNAPSHOT = "raw_snapshot"
 AUDIT = "schema_audit"

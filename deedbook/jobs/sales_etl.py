@@ -7,8 +7,8 @@ from deedbook.plans import etl_kpis
 from deedbook.plans.cleaning import ETL_RULES, Cleaner, parse_sales, with_etl_features
 from deedbook.plans.kpis import citywide_medians
 from deedbook.sources.extracts import open_extracts
-from deedbook.sources.scratch import stage
 from deedbook.sources.tables import OutputFolder
+from deedbook.storage.scratch import stage
 
 
 def run(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -17,12 +17,12 @@ def run(spark: SparkSession, source: str, target: str) -> DataFrame:
     extracts = open_extracts(spark, source)
     cleaner = Cleaner(stage(parse_sales(extracts.records())))
     sales = with_etl_features(stage(cleaner.clean(ETL_RULES)))
-    citywide = citywide_medians(sales)
+    city = citywide_medians(sales, "sale_price")
     tables = {
         "cleaning_funnel": lambda: logged("cleaning step", cleaner.funnel(ETL_RULES, sales)),
         "sales_cleaned": lambda: sales,
-        "kpi_borough": lambda: etl_kpis.borough_kpis(sales, citywide).orderBy("sort_rank"),
-        "kpi_neighborhood": lambda: etl_kpis.neighborhood_kpis(sales, citywide).orderBy("sort_rank"),
+        "kpi_borough": lambda: etl_kpis.borough_kpis(sales, city).orderBy("sort_rank"),
+        "kpi_neighborhood": lambda: etl_kpis.neighborhood_kpis(sales, city).orderBy("sort_rank"),
         "kpi_monthly": lambda: etl_kpis.monthly_kpis(sales).orderBy("period"),
         "dashboard_extract": lambda: etl_kpis.dashboard_extract(sales),
         "run_summary": lambda: logged("summary", etl_kpis.run_summary(sales)),

@@ -15,8 +15,8 @@ from deedbook.jobs.extraction import SNAPSHOT
 from deedbook.jobs.support import REJECTED_LINES, log, write_tables
 from deedbook.schemas import RAW_SALES
 from deedbook.sources.extracts import fingerprint, open_extracts
-from deedbook.sources.storage import Location
 from deedbook.sources.tables import OutputFolder, read_csv
+from deedbook.storage.location import Location
 
 PROGRESS_FILE = "_progress.json"
 

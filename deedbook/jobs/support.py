@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.sources.scratch import checkpoint
+from deedbook.storage.scratch import checkpoint
 
 Result = TypeVar("Result")
 

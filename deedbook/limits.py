@@ -3,7 +3,7 @@
 The limits choose between execution strategies. They never change a result.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_TASK_ROWS = "spark.deedbook.maxTaskRows"
 MAX_BROADCAST_ROWS = "spark.deedbook.maxBroadcastRows"
@@ -11,9 +11,14 @@ MAX_BROADCAST_ROWS = "spark.deedbook.maxBroadcastRows"
 
 def max_task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold or sort."""
-    return int(spark.conf.get(MAX_TASK_ROWS, "500000"))
+    return int(spark.conf.get(MAX_TASK_ROWS, "400000"))
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a lookup table may have and still be broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "200000"))
+
+
+def has_more_rows_than(rows: DataFrame, limit: int) -> bool:
+    """A size check that fetches no column and stops reading once the limit is passed."""
+    return not rows.select().offset(limit).isEmpty()

@@ -93,7 +93,6 @@ def fit_fences(rows: DataFrame, column: str, rules: list[FenceRule]) -> list[Fen
     return [rule.around(values[rule.low_fraction], values[rule.high_fraction]) for rule in rules]
 
 
-def trim_upper_tail(rows: DataFrame, column: str, floor: float, fraction: float = 0.99) -> DataFrame:
-    """Keep values from ``floor`` to a quantile that is taken before the floor applies."""
-    (ceiling,) = quantile_values(rows, Quantile(column, fraction))
-    return rows.where(Fences(floor, ceiling).contains(F.col(column)))
+def up_to_quantile(rows: DataFrame, column: str, floor: float, fraction: float = 0.99) -> Fences:
+    """The range from a fixed ``floor`` to a quantile that is taken before the floor applies."""
+    return Fences(floor, *quantile_values(rows, Quantile(column, fraction)))

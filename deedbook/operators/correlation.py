@@ -15,7 +15,7 @@ from deedbook.functions.numeric import clip, log_grid_cell, pearson
 from deedbook.operators.lookup import KEY_ROWS, Lookup
 from deedbook.operators.ranking import count_values, rank_counts
 from deedbook.operators.reshape import as_rows
-from deedbook.sources.scratch import checkpoint
+from deedbook.storage.scratch import checkpoint
 
 Pair = tuple[str, str]
 

@@ -17,7 +17,7 @@ from deedbook.functions.numeric import (
 from deedbook.operators.cleaning import IQR_REACH
 from deedbook.operators.lookup import KEY_ROWS, Lookup
 from deedbook.operators.profiling import most_common_values, value_counts
-from deedbook.operators.quantiles import Figure, Quantile, aggregate, median, summarise_columns
+from deedbook.operators.quantiles import Figure, Quantile, aggregate, median, summarise_each
 from deedbook.operators.ranking import top_per_group
 from deedbook.operators.reshape import align_to_domain, as_rows, literal_table
 
@@ -27,14 +27,13 @@ LOG_FLOOR = 0.000001
 
 def central_tendency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mean, median, mode and mean-to-median ratio of each column, to 2 decimals."""
-    centres = summarise_columns(
-        rows,
-        columns,
-        lambda name: {"mean_value": F.avg(name), "median_value": median(name)},
-        "measure",
-    )
-    modes = most_common_values(rows, columns, "measure")
-    table = centres.join(F.broadcast(modes), "measure", "left").select(
+
+    def figures(name: str) -> dict[str, Figure]:
+        return {"mean_value": F.avg(name), "median_value": median(name)}
+
+    centres = summarise_each(rows, "measure", columns, figures)
+    one_mode_per_column = most_common_values(rows, columns, "measure")
+    table = centres.join(F.broadcast(one_mode_per_column), "measure", "left").select(
         "measure",
         "mean_value",
         "median_value",
@@ -51,7 +50,7 @@ def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         percentiles = {f"p{percent}": Quantile(name, percent / 100) for percent in (1, 25, 75, 99)}
         return {"min": F.min(name), "max": F.max(name), "std": F.stddev_samp(name), **percentiles}
 
-    return summarise_columns(rows, columns, figures, "measure").select(
+    return summarise_each(rows, "measure", columns, figures).select(
         "measure",
         round_half_even(F.col("min"), 2).alias("min_value"),
         round_half_even(F.col("max"), 2).alias("max_value"),
@@ -84,7 +83,7 @@ def shape(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         ],
         default="approximately symmetric",
     )
-    moments = summarise_columns(rows.withColumns(logs), columns, figures, "measure")
+    moments = summarise_each(rows.withColumns(logs), "measure", columns, figures)
     return moments.withColumns(rounded(moments.columns[1:], 3) | {"shape_label": label})
 
 
@@ -100,7 +99,7 @@ def discrete_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "max_value": F.max(name),
         }
 
-    table = summarise_columns(rows, columns, figures, "measure")
+    table = summarise_each(rows, "measure", columns, figures)
     return table.withColumns(rounded(table.columns[1:], 2))
 
 
@@ -118,12 +117,12 @@ def frequency_table(rows: DataFrame, columns: Sequence[str], k: int) -> DataFram
         .groupBy("column_name", "category")
         .agg(F.count("*").alias("n_rows"))
     )
-    totals = counts.groupBy("column_name").agg(
+    per_column = counts.groupBy("column_name").agg(
         F.sum("n_rows").alias("total"), F.count("category").alias("n_unique")
     )
     order = [F.desc("n_rows"), "category"]
     listed = top_per_group(counts.dropna(), ["column_name"], order, k, "frequency_rank")
-    return listed.join(F.broadcast(totals), "column_name").select(
+    return listed.join(F.broadcast(per_column), "column_name").select(
         *listed.columns,
         round_half_even(F.col("n_rows") / F.col("total") * 100, 1).alias("pct"),
         "n_unique",
@@ -135,14 +134,12 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
     Empty bins are listed, the maximum joins the last bin, and a constant is widened by 0.5.
     """
-    extents = summarise_columns(
-        rows,
-        list(bins),
-        lambda name: {"low": F.min(name), "high": F.max(name), "median": median(name)},
-        "histogram",
-    )
+
+    def extent(name: str) -> dict[str, Figure]:
+        return {"low": F.min(name), "high": F.max(name), "median": median(name)}
+
     layout, placements = [], []
-    for name, low, high, middle in extents.collect():
+    for name, low, high, middle in summarise_each(rows, "name", list(bins), extent).collect():
         bin_no = F.lit(None)
         if low is not None:
             low, high = (low - 0.5, high + 0.5) if low == high else (low, high)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.numeric import clip, first_match, sum_of_squares, total
 from deedbook.functions.tails import chi_square_tail, f_tail, two_sided_normal_tail
 from deedbook.operators.ranking import average_ranks
-from deedbook.operators.reshape import as_rows, crosstab
+from deedbook.operators.reshape import crosstab
 
 
 def _tie_term(tied: Column) -> Column:
@@ -81,15 +81,12 @@ def kruskal_wallis(rows: DataFrame, value: str, factors: dict[str, Sequence]) ->
         (k >= 2) & (n > k) & (F.col("n_distinct") > 1),
         F.try_divide(12 * (n - 1) * between, n * n * n - n - F.col("tie_term")),
     )
+    dof = F.col("n_groups") - 1
     return (
         tests.select(F.inline("tests"))
         .select("factor", "n_rows", k.alias("n_groups"), "tie_term", h_stat.alias("h_stat"))
-        .withColumns(
-            {
-                "p_value": chi_square_tail(F.col("h_stat"), F.col("n_groups") - 1),
-                "eps2": F.try_divide(F.col("h_stat") - F.col("n_groups") + 1, n - F.col("n_groups")),
-            }
-        )
+        .withColumn("p_value", chi_square_tail(F.col("h_stat"), dof))
+        .withColumn("eps2", F.try_divide(F.col("h_stat") - dof, n - F.col("n_groups")))
     )
 
 
@@ -122,8 +119,8 @@ def pairwise_mann_whitney(rows: DataFrame, value: str, group: str, levels: Seque
     variance = n_pairs / 12 * (n + 1 - F.try_divide("tie_term", n * (n - 1)))
     z = F.try_divide(F.abs(F.col("wins") - n_pairs / 2) - 0.5, F.sqrt(variance))
     all_tied = n_pairs.isNotNull() & (F.col("n_distinct") == 1)
-    corrected = F.col("p_bonferroni")
-    significance = [(corrected < 0.001, "YES ***"), (corrected < 0.05, "YES *"), (corrected <= 1, "NO")]
+    p = F.col("p_bonferroni")
+    significance = [(p < 0.001, "YES ***"), (p < 0.05, "YES *"), (p.isNotNull(), "NO")]
     return (
         sums.select(
             "group_a",
@@ -139,11 +136,14 @@ def pairwise_mann_whitney(rows: DataFrame, value: str, group: str, levels: Seque
     )
 
 
-def chi_square(rows: DataFrame, row_key: str, column_key: str) -> DataFrame:
-    """Pearson's test of independence with Cramer's V. A 2 x 2 table gets Yates' correction."""
+def chi_square(counts: DataFrame, row_key: str, column_key: str) -> DataFrame:
+    """Pearson's test of independence with Cramer's V, from the ``count`` per pair of keys.
+
+    A 2 x 2 table gets Yates' correction.
+    """
     expected = F.col("row_total").cast("double") * F.col("column_total") / F.col("grand_total")
     gap = F.abs(F.col("n_rows") - expected)
-    sums = crosstab(rows, row_key, column_key).agg(
+    sums = crosstab(counts, row_key, column_key).agg(
         total("n_rows").alias("n_rows"),
         F.size(F.collect_set(row_key)).alias("height"),
         F.count("*").alias("n_cells"),
@@ -154,11 +154,12 @@ def chi_square(rows: DataFrame, row_key: str, column_key: str) -> DataFrame:
     dof = F.when((height > 1) & (width > 1), (height - 1) * (width - 1)).cast("int")
     statistic = F.when(dof == 1, F.col("corrected")).when(dof > 1, F.col("plain"))
     v = F.sqrt(F.try_divide(statistic, F.col("n_rows") * (F.least(height, width) - 1)))
+    strength = first_match([(v > 0.25, "large"), (v > 0.1, "moderate"), (v.isNotNull(), "small")])
     return sums.select(
         "n_rows",
         dof.alias("dof"),
         statistic.alias("chi2"),
         chi_square_tail(statistic, dof).alias("p_value"),
         v.alias("cramers_v"),
-        first_match([(v > 0.25, "large"), (v > 0.1, "moderate"), (v >= 0, "small")]).alias("strength"),
+        strength.alias("strength"),
     )

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from deedbook.settings import max_broadcast_rows, max_task_rows
-from deedbook.sources.scratch import checkpoint_and_count
+from deedbook.limits import max_broadcast_rows, max_task_rows
+from deedbook.storage.scratch import checkpoint_and_count
 
 # The column of a lookup table that tells how many rows share the key.
 KEY_ROWS = "_key_rows"

@@ -8,10 +8,10 @@ from pyspark.sql.types import NumericType, StringType
 
 from deedbook.functions.numeric import total
 from deedbook.functions.text import strip
-from deedbook.operators.quantiles import Figure, Quantile, summarise_columns
+from deedbook.operators.quantiles import Figure, Quantile, summarise_each
 from deedbook.operators.ranking import top_per_group
 from deedbook.operators.reshape import align_to_domain, as_rows, literal_table, union_all
-from deedbook.sources.scratch import checkpoint
+from deedbook.storage.scratch import checkpoint
 
 # A sketch of 2^14 registers has a relative standard error of 0.8%.
 _SKETCH_LOG2_SIZE = 14
@@ -39,7 +39,7 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
             "max_value": F.max(value),
         }
 
-    return summarise_columns(rows, _columns_of(rows, NumericType), figures, "column_name")
+    return summarise_each(rows, "column_name", _columns_of(rows, NumericType), figures)
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -88,7 +88,7 @@ def missing_values(rows: DataFrame, placeholder: str = "-") -> DataFrame:
         share = F.try_divide(sum(counts.values()), F.count("*"))
         return {"n_rows": F.count("*"), **counts, "missing_share": share}
 
-    return summarise_columns(rows, rows.columns, figures, "column_name")
+    return summarise_each(rows, "column_name", rows.columns, figures)
 
 
 def approx_cardinalities(rows: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def approx_cardinalities(rows: DataFrame) -> DataFrame:
             "approx_unique": F.least(estimate, F.count(name)),
         }
 
-    return summarise_columns(rows, rows.columns, figures, "column_name")
+    return summarise_each(rows, "column_name", rows.columns, figures)
 
 
 def schema_audit(

@@ -1,42 +1,16 @@
 """Grouped aggregation with exact, linearly interpolated quantiles over groups of any size.
 
 Spark's ``percentile`` gathers a whole group in one buffer, which cannot work when five boroughs
-share billions of sales. Here only groups within the task limit are gathered and sorted. For a
-larger group, counting passes first close in on each quantile:
-
-1. Count the values per cell of a fixed logarithmic grid. Only the cell counts are shuffled.
-2. Running totals show which cell holds the quantile. Its extremes are the quantile's *bracket*.
-3. While a bracket holds too many values, count again on a finer grid inside it.
-
-The final pass gathers only the values in the bracket. A value that a third of all rows share is
-never gathered: it ends up alone in a cell, and the bracket then is the answer.
+share billions of sales. Here no list ever exceeds the task limit: a group within the limit is
+gathered whole, and of a larger one only the values in the quantile's bracket.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.functions.numeric import log_grid_cell
-from deedbook.operators.lookup import KEY_ROWS, Lookup
-from deedbook.settings import max_task_rows
-
-_CELLS_PER_DOUBLING = 128
-_CELLS_PER_BRACKET = 16_384
-
-
-@dataclass(frozen=True)
-class Quantile:
-    """A request for the value below which ``fraction`` of a column's non-null values lie."""
-
-    column: str
-    fraction: float
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.fraction <= 1:
-            raise ValueError(f"fraction must lie from 0 to 1, not {self.fraction}")
-
+from deedbook.operators.brackets import Quantile, find_brackets
 
 Figure = Column | Quantile
 
@@ -46,33 +20,31 @@ def median(column: str) -> Quantile:
     return Quantile(column, 0.5)
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str] = (), **figures: Figure) -> DataFrame:
+def aggregate(rows: DataFrame, keys: Sequence[str] = (), /, **figures: Figure) -> DataFrame:
     """Like ``groupBy(keys).agg(...)``, where a figure is a Spark aggregate or a ``Quantile``.
 
-    Rows with a null key are left out. The call runs Spark jobs to size the groups, and ``rows``
-    is read more than once, so stage it first if it is costly to compute.
+    Rows with a null key are left out. For quantiles the call runs Spark jobs that size the groups,
+    and ``rows`` is read more than once, so stage it first if it is costly to compute.
     """
     keyed = rows.dropna(subset=list(keys)) if keys else rows
-    quantiles = {name: f for name, f in figures.items() if isinstance(f, Quantile)}
-    brackets = _find_brackets(keyed, keys, list(dict.fromkeys(quantiles.values())))
-    lists = {q: _held_values(q) if brackets else _value(q) for q in quantiles.values()}
-    buffers = {values: f"_sorted_{i}" for i, values in enumerate(dict.fromkeys(lists.values()))}
-    with_brackets = brackets.attach if brackets else lambda table: table
-    grouped = (
-        with_brackets(keyed)
-        .groupBy(*keys)
-        .agg(
-            *(figure.alias(name) for name, figure in figures.items() if name not in quantiles),
-            *(F.expr(f"sort_array(collect_list({v})) AS {name}") for v, name in buffers.items()),
-        )
-    )
-    results = {
-        name: _interpolate(quantile, buffers[lists[quantile]], is_bracketed=bool(brackets))
-        for name, quantile in quantiles.items()
-    }
-    return with_brackets(grouped).selectExpr(
-        *(f"{results.get(name, '')} `{name}`" for name in (*keys, *figures))
+    quantiles = {name: figure for name, figure in figures.items() if isinstance(figure, Quantile)}
+    brackets = find_brackets(keyed, keys, list(dict.fromkeys(quantiles.values())))
+    if brackets:
+        keyed = brackets.attach(keyed)
+
+    # Without brackets, all quantiles of a column share one sorted list.
+    gathered = {q: q.held_value if brackets else q.value for q in quantiles.values()}
+    lists = {values: f"_sorted_{i}" for i, values in enumerate(dict.fromkeys(gathered.values()))}
+    grouped = keyed.groupBy(*keys).agg(
+        *(figure.alias(name) for name, figure in figures.items() if name not in quantiles),
+        *(F.expr(f"sort_array(collect_list({values})) AS {lists[values]}") for values in lists),
     )
+    if brackets:
+        grouped = brackets.attach(grouped)
+
+    pick = _pick_from_bracket if brackets else _pick_from_all
+    results = {name: F.expr(pick(q, lists[gathered[q]])) for name, q in quantiles.items()}
+    return grouped.withColumns(results).selectExpr(*(f"`{name}`" for name in (*keys, *figures)))
 
 
 def quantile_values(rows: DataFrame, *quantiles: Quantile) -> tuple[float | None, ...]:
@@ -81,162 +53,38 @@ def quantile_values(rows: DataFrame, *quantiles: Quantile) -> tuple[float | None
     return tuple(aggregate(rows, **figures).first())
 
 
-def summarise_columns(
-    rows: DataFrame,
-    columns: Sequence[str],
-    figures: Callable[[str], Mapping[str, Figure]],
-    label: str,
+def summarise_each(
+    rows: DataFrame, label: str, items: Sequence[str], figures: Callable[[str], dict[str, Figure]]
 ) -> DataFrame:
-    """One row per column, named in ``label``, with the figures that ``figures(column)`` asks for."""
-    wanted = {column: figures(column) for column in columns}
-    wide = aggregate(
-        rows,
-        **{f"{name}_{i}": f for i, own in enumerate(wanted.values()) for name, f in own.items()},
-    )
-    records = (
-        ", ".join(f"`{name}_{i}` AS `{name}`" for name in own) for i, own in enumerate(wanted.values())
-    )
-    by_column = F.map_from_arrays(
-        F.lit(list(columns)), F.array(*(F.expr(f"struct({record})") for record in records))
-    )
-    return wide.select(F.explode(by_column).alias(label, "figures")).select(label, "figures.*")
-
-
-def has_more_rows_than(rows: DataFrame, limit: int) -> bool:
-    """A size check that stops reading as soon as the limit is passed, and fetches no column."""
-    return not rows.select().offset(limit).isEmpty()
-
-
-def _value(quantile: Quantile) -> str:
-    return f"double(`{quantile.column}`)"
+    """One row per item, such as a column name, with the whole-table ``figures(item)``.
 
-
-def _position(quantile: Quantile, n_values: str) -> str:
-    """Where the quantile lies among the sorted values, counted from 0."""
-    return f"(({n_values} - 1) * {quantile.fraction}D)"
-
-
-def _bracket(quantile: Quantile) -> str:
-    """The column with the quantile's bracket, which is null for groups within the task limit.
-
-    Of the group's ``n_values``, it holds ``n_held`` from ``low`` to ``high``, after ``n_skipped``
-    smaller ones. If ``low`` and ``high`` are the two values to interpolate, it holds none.
+    All items share one aggregation, and each gets its row even if the table is empty.
     """
-    return f"`_{quantile.column}_at_{quantile.fraction}`".replace(".", "_")
-
-
-def _held_values(quantile: Quantile) -> str:
-    value, bracket = _value(quantile), _bracket(quantile)
-    is_outside = f"{bracket}.n_held = 0 OR {value} < {bracket}.low OR {value} > {bracket}.high"
-    return f"if({is_outside}, NULL, {value})"
+    flat, records = {}, []
+    for place, item in enumerate(items):
+        own = figures(item)
+        flat |= {f"{name}_{place}": figure for name, figure in own.items()}
+        fields = ", ".join(f"`{name}_{place}` AS `{name}`" for name in own)
+        records += [F.lit(item), F.expr(f"struct({fields})")]
+    by_item = F.explode(F.create_map(*records)).alias(label, "figures")
+    return aggregate(rows, **flat).select(by_item).select(label, "figures.*")
+
+
+def _pick_from_all(quantile: Quantile, values: str) -> str:
+    return _interpolate(values, quantile.position(f"size({values})"), n_skipped="0")
+
+
+def _pick_from_bracket(quantile: Quantile, values: str) -> str:
+    bracket = quantile.bracket
+    return _interpolate(
+        f"if({bracket}.n_held = 0, array({bracket}.low, {bracket}.high), {values})",
+        quantile.position(f"coalesce({bracket}.n_values, size({values}))"),
+        n_skipped=f"coalesce({bracket}.n_skipped, 0)",
+    )
 
 
-def _interpolate(quantile: Quantile, values: str, is_bracketed: bool) -> str:
-    n_values, n_skipped = f"size({values})", "0"
-    if is_bracketed:
-        bracket = _bracket(quantile)
-        n_values = f"coalesce({bracket}.n_values, {n_values})"
-        n_skipped = f"coalesce({bracket}.n_skipped, 0)"
-        values = f"if({bracket}.n_held = 0, array({bracket}.low, {bracket}.high), {values})"
-    position = _position(quantile, n_values)
+def _interpolate(values: str, position: str, n_skipped: str) -> str:
     below = f"get({values}, int(floor({position}) - {n_skipped}))"
     above = f"get({values}, int(ceil({position}) - {n_skipped}))"
     weight = f"({position} - floor({position}))"
     return f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})"
-
-
-def _find_brackets(
-    rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]
-) -> Lookup | None:
-    """Brackets for the groups that exceed the task limit, or None if there is no such group."""
-    limit = max_task_rows(rows.sparkSession)
-    if not quantiles or not has_more_rows_than(rows, limit):
-        return None
-    crowded = rows
-    if keys:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS), F.lit(True).alias("_is_large"))
-        large_groups = Lookup.of(sizes.where(F.col(KEY_ROWS) > limit), keys)
-        if large_groups.n_rows == 0:
-            return None
-        crowded = large_groups.attach(rows).where("_is_large")
-
-    brackets = Lookup.of(_first_brackets(crowded, keys, quantiles), keys)
-    while True:
-        most_held = brackets.table.selectExpr(*(f"max({_bracket(q)}.n_held)" for q in quantiles))
-        too_wide = [q for q, n_held in zip(quantiles, most_held.first()) if (n_held or 0) > limit]
-        if not too_wide:
-            return brackets
-        narrower = _narrower_brackets(brackets.attach(rows), keys, too_wide, limit)
-        both = brackets.table.unionByName(narrower, allowMissingColumns=True)
-        narrowest = (F.expr(f"min_by({b}, {b}.n_held) AS {b}") for b in map(_bracket, quantiles))
-        merged = both.groupBy(*keys).agg(F.max(KEY_ROWS).alias(KEY_ROWS), *narrowest)
-        brackets = Lookup.of(merged, keys)
-
-
-def _first_brackets(rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]) -> DataFrame:
-    """Brackets from one logarithmic grid per column."""
-    columns = {value: f"_{i}" for i, value in enumerate(dict.fromkeys(map(_value, quantiles)))}
-    values = [F.expr(f"{value} AS {grid}") for value, grid in columns.items()]
-    placed = rows.unpivot(list(keys), values, "_grid", "_value").where("_value IS NOT NULL")
-    cell = log_grid_cell(F.col("_value"), _CELLS_PER_DOUBLING)
-    cells = _count_cells(placed.withColumns({"_cell": cell, "_skipped": F.lit(0)}), keys)
-    n_values = F.sum("_n").over(Window.partitionBy(*keys, "_grid"))
-    grids = {quantile: columns[_value(quantile)] for quantile in quantiles}
-    return _locate(cells.withColumn("_total", n_values), keys, grids)
-
-
-def _narrower_brackets(
-    rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile], limit: int
-) -> DataFrame:
-    """Brackets from equal cells inside those that hold too much.
-
-    The two edges always fall into different cells, so every pass gains.
-    """
-    grids = {quantile: f"_{i}" for i, quantile in enumerate(quantiles)}
-    searches = [
-        F.expr(f"struct({_held_values(q)} AS value, {_bracket(q)} AS bracket) AS {grid}")
-        for q, grid in grids.items()
-    ]
-    placed = (
-        rows.unpivot(list(keys), searches, "_grid", "_s")
-        .where(f"_s.value IS NOT NULL AND _s.bracket.n_held > {limit}")
-        .selectExpr(
-            *(f"`{key}`" for key in keys),
-            "_grid",
-            "_s.value AS _value",
-            f"width_bucket(_s.value, _s.bracket.low, _s.bracket.high, {_CELLS_PER_BRACKET}) AS _cell",
-            "_s.bracket.n_skipped AS _skipped",
-            "_s.bracket.n_values AS _total",
-        )
-    )
-    return _locate(_count_cells(placed, keys), keys, grids)
-
-
-def _count_cells(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, grid and cell: its extremes and the positions ``_first`` to ``_last`` it holds."""
-    cells = placed.groupBy(*(name for name in placed.columns if name != "_value")).agg(
-        F.count("*").alias("_n"), F.min("_value").alias("_min"), F.max("_value").alias("_max")
-    )
-    up_to_here = Window.partitionBy(*keys, "_grid").orderBy("_cell")
-    reached = F.col("_skipped") + F.sum("_n").over(up_to_here)
-    return cells.withColumns({"_first": reached - F.col("_n"), "_last": reached - 1})
-
-
-def _locate(cells: DataFrame, keys: Sequence[str], grids: Mapping[Quantile, str]) -> DataFrame:
-    """Per group: the bracket of each quantile, from the cell counts on its grid."""
-    brackets = (F.expr(f"{_bracket_of_cells(q, grid)} AS {_bracket(q)}") for q, grid in grids.items())
-    return cells.groupBy(*keys).agg(F.max("_total").alias(KEY_ROWS), *brackets)
-
-
-def _bracket_of_cells(quantile: Quantile, grid: str) -> str:
-    """Neighbours in different cells are the largest value of one and the smallest of the next."""
-    below, above = (f"{side}({_position(quantile, '_total')})" for side in ("floor", "ceil"))
-    has_below = f"(_grid = '{grid}' AND _first <= {below} AND {below} <= _last)"
-    has_above = f"(_grid = '{grid}' AND _first <= {above} AND {above} <= _last)"
-    is_open = f"({has_below} AND {has_above} AND _min < _max)"
-    return f"""struct(
-        max(if({has_below}, if({is_open}, _min, _max), NULL)) AS low,
-        max(if({has_above}, if({is_open}, _max, _min), NULL)) AS high,
-        max(if({has_below}, if({is_open}, _n, 0), NULL)) AS n_held,
-        max(if({has_below}, if({is_open}, _first, {below}), NULL)) AS n_skipped,
-        max(if({has_below}, _total, NULL)) AS n_values)"""

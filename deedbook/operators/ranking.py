@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedbook.limits import max_task_rows
 from deedbook.operators.lookup import KEY_ROWS, Lookup
-from deedbook.settings import max_task_rows
-from deedbook.sources.scratch import checkpoint, checkpoint_and_count
+from deedbook.storage.scratch import checkpoint, checkpoint_and_count
 
 Order = Sequence[Column | str]
 
@@ -17,8 +17,8 @@ def running_totals(
 ) -> DataFrame:
     """Add cumulative sums, the current row included, within each non-null ``by`` group.
 
-    A table with more terms than the task limit is cut into sorted ranges. Sums run inside each
-    range, and the totals of the earlier ranges, one row per range and group, are added as offsets.
+    A table above the task limit is cut into sorted ranges. Sums run inside each range, and the
+    totals of the earlier ranges, one row per range and group, are added as offsets.
     """
     ranges, n_rows = checkpoint_and_count(table.withColumn("_range", F.lit(0)))
     so_far = (
@@ -27,7 +27,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     sums = {name: F.sum(term).over(so_far) for name, term in totals.items()}
-    if n_rows * len(totals) > max_task_rows(table.sparkSession):
+    if n_rows > max_task_rows(table.sparkSession):
         # Range boundaries come from a sample, so they are fixed before they are used twice.
         cut = ranges.repartitionByRange(*by, *order)
         ranges = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
@@ -67,10 +67,13 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int, name
     return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
-def top_categories(rows: DataFrame, column: str, k: int) -> list:
+def top_categories(rows: DataFrame, column: str, k: int, weight: str | None = None) -> list:
     """The ``k`` most frequent non-null values, in order; ties go to the smaller value."""
-    counts = rows.dropna(subset=[column]).groupBy(column).count()
-    return [row[column] for row in counts.orderBy(F.desc("count"), column).take(k)]
+    frequency = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(column).agg(frequency.alias("n_rows"))
+    # One of the leaders may be null. Dropping it here spares evaluating the column twice per row.
+    leaders = counts.orderBy(F.desc("n_rows"), column).take(k + 1)
+    return [value for value, _ in leaders if value is not None][:k]
 
 
 def keep_top_categories(rows: DataFrame, column: str, k: int) -> DataFrame:

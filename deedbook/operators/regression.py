@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.numeric import clip, exp10, sum_of_squares, varies
-from deedbook.operators.quantiles import Figure, median, summarise_columns
+from deedbook.operators.quantiles import Figure, median, summarise_each
 
 # Directions of the feature correlations weaker than this are treated as collinear.
 _COLLINEAR = 1e-10
@@ -116,7 +116,7 @@ def r_squared(target: Column, prediction: Column) -> Column:
 
 
 def score_log_models(rows: DataFrame, target: str, predictions: Mapping[str, Column]) -> DataFrame:
-    """Per model of a log10 target: R², mean error in logs and median error on the plain scale."""
+    """Per model of a log10 target: R squared, mean error in logs and median plain error."""
     actual = F.col(target)
     errors = {name: F.abs(exp10(actual) - exp10(value)) for name, value in predictions.items()}
 
@@ -129,7 +129,7 @@ def score_log_models(rows: DataFrame, target: str, predictions: Mapping[str, Col
         }
 
     scored = rows.withColumns({f"_error_{name}": error for name, error in errors.items()})
-    return summarise_columns(scored, list(predictions), figures, "model_name")
+    return summarise_each(scored, "model_name", list(predictions), figures)
 
 
 def fit_parallel_lines(rows: DataFrame, x: str, y: str, cells: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deedbook.functions.numeric import total
+
 # The label of a dimension that is not grouped on.
 ALL = "ALL"
 
@@ -79,25 +81,26 @@ def labelled_cube(rows: DataFrame, dimensions: Sequence[str], **figures: Column)
     return named.dropna(subset=list(dimensions))
 
 
-def crosstab(rows: DataFrame, row_key: str, column_key: str) -> DataFrame:
+def crosstab(counts: DataFrame, row_key: str, column_key: str) -> DataFrame:
     """A contingency table in long form, with its empty cells and its margins.
 
-    Returns the two keys, ``n_rows``, ``row_total``, ``column_total`` and ``grand_total``. Rows
-    with a null key are left out. ``row_key`` must have few levels; ``column_key`` may have many.
+    ``counts`` has the two keys and a ``count``; rows with a null key are left out. Returns the
+    keys, ``n_rows``, ``row_total``, ``column_total`` and ``grand_total``. ``row_key`` must have
+    few levels, while ``column_key`` may have many.
     """
-    complete = rows.dropna(subset=[row_key, column_key])
-    row_totals = dict(complete.groupBy(row_key).count().take(MAX_CROSSTAB_LEVELS + 1))
+    complete = counts.dropna(subset=[row_key, column_key])
+    row_totals = dict(complete.groupBy(row_key).sum("count").take(MAX_CROSSTAB_LEVELS + 1))
     if len(row_totals) > MAX_CROSSTAB_LEVELS:
         raise ValueError(f"{row_key} has too many levels for the rows of a crosstab")
     # An empty input has no cells, but their layout still needs one level to take its types from.
     levels = sorted(row_totals.items()) or [(None, 0)]
+    per_level = (total(F.when(F.col(row_key) == level, F.col("count"))) for level, _ in levels)
     columns = complete.groupBy(column_key).agg(
-        F.count("*").alias("column_total"),
-        F.array(*(F.count_if(F.col(row_key) == level) for level, _ in levels)).alias("counts"),
+        F.sum("count").alias("column_total"), F.array(*per_level).alias("counts")
     )
     cells = as_rows(
         {
-            row_key: F.lit(level).cast(rows.schema[row_key].dataType),
+            row_key: F.lit(level).cast(counts.schema[row_key].dataType),
             column_key: F.col(column_key),
             "n_rows": F.col("counts")[place],
             "row_total": F.lit(row_total).cast("long"),

@@ -26,9 +26,9 @@ from deedbook.operators.cleaning import (
 )
 from deedbook.operators.ranking import running_totals
 from deedbook.operators.reshape import with_costly_columns
-from deedbook.plans.market import is_market_sale
+from deedbook.plans.market import is_market_sale, unit_price
 from deedbook.schemas import AMOUNT_COLUMNS, KEPT_COLUMNS, PARSED_SALES, TYPED_SALES
-from deedbook.sources.scratch import stage
+from deedbook.storage.scratch import stage
 
 # Both sets of dropping rules treat a sale below this many dollars as not at arm's length.
 MIN_CLEAN_PRICE = 10_000
@@ -88,7 +88,11 @@ def _row_steps(min_price: float) -> list[_Step]:
         _Step(F.lit(True), {"zero_year": F.col("year_built") == 0}),
         _Step(
             price >= min_price,
-            {"null_price": price.isNull(), "zero_price": price == 0, "low_price": price < min_price},
+            {
+                "null_price": price.isNull(),
+                "zero_price": price == 0,
+                "low_price": price < min_price,
+            },
         ),
         _Step(
             gross.isNotNull() & land.isNotNull(),
@@ -186,10 +190,6 @@ class Cleaner:
         return self._sales.agg(F.array(*report).alias("report")).select(F.inline("report"))
 
 
-def _unit_price() -> Column:
-    return features.price_per_sqft(F.col("sale_price"), F.col("gross_square_feet"))
-
-
 def _age_at_sale() -> Column:
     return F.year("sale_date") - F.col("year_built")
 
@@ -200,7 +200,7 @@ def with_etl_features(cleaned: DataFrame) -> DataFrame:
         {
             "borough_name": features.borough_name(F.col("borough")),
             **features.date_parts(F.col("sale_date")),
-            "price_per_sqft": _unit_price(),
+            "price_per_sqft": unit_price(),
             "building_age": clip(_age_at_sale(), lower=0),
             "sale_season": features.season(F.month("sale_date")),
             "price_category": features.price_category(F.col("sale_price")),
@@ -213,7 +213,7 @@ def with_analyst_features(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns(
         {
             "building_age": _age_at_sale(),
-            "price_per_sqft": _unit_price(),
+            "price_per_sqft": unit_price(),
             **features.date_parts(F.col("sale_date")),
         }
     )
@@ -233,7 +233,7 @@ def analysis_table(raw: DataFrame) -> DataFrame:
     sales = tidy.withColumns(
         {
             "borough_name": features.borough_name(F.col("borough")),
-            "price_per_sqft": _unit_price(),
+            "price_per_sqft": unit_price(),
             "building_age": _age_at_sale(),
             "log10_sale_price": F.log10("sale_price"),
             "is_market_sale": F.coalesce(is_market_sale(), F.lit(False)),

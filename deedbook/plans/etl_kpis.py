@@ -59,7 +59,7 @@ EXTRACT_COLUMNS = (
 
 def borough_kpis(sales: DataFrame, citywide: Citywide | None = None) -> DataFrame:
     """Prices, volume, size, age and affordability of each borough, dearest first."""
-    citywide = citywide or citywide_medians(sales)
+    citywide = citywide or citywide_medians(sales, "sale_price")
     table = aggregate(
         sales,
         ["borough_name"],
@@ -71,8 +71,7 @@ def borough_kpis(sales: DataFrame, citywide: Citywide | None = None) -> DataFram
         avg_building_age=F.avg("building_age"),
         total_sales_value=F.sum("sale_price"),
     )
-    index = affordability_index("median_sale_price", citywide.price)
-    indexed = to_cents(table).withColumn("affordability_index", index)
+    indexed = to_cents(table).withColumn("affordability_index", affordability_index(citywide))
     return number_few_rows(indexed, [F.desc("median_sale_price"), "borough_name"])
 
 
@@ -80,7 +79,7 @@ def neighborhood_kpis(
     sales: DataFrame, citywide: Citywide | None = None, min_volume: int = MIN_VOLUME
 ) -> DataFrame:
     """The KPIs of neighborhoods with enough sales, highest unit price first."""
-    citywide = citywide or citywide_medians(sales)
+    citywide = citywide or citywide_medians(sales, "sale_price")
     keys = ["borough_name", "neighborhood"]
     table = aggregate(
         sales,
@@ -89,8 +88,7 @@ def neighborhood_kpis(
         avg_gross_sqft=median("gross_square_feet"),
         avg_building_age=F.avg("building_age"),
     ).where(F.col("transaction_volume") >= min_volume)
-    index = affordability_index("median_sale_price", citywide.price)
-    indexed = to_cents(table).withColumn("affordability_index", index)
+    indexed = to_cents(table).withColumn("affordability_index", affordability_index(citywide))
     return number_rows(indexed, [F.desc("median_price_per_sqft"), *keys])
 
 

@@ -1,15 +1,15 @@
 """The tables behind the exploratory report. Every function takes market sales."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions import features
 from deedbook.functions.numeric import clip, double, exp10
 from deedbook.operators import distributions
-from deedbook.operators.cleaning import IQR_RULE, Fences, trim_upper_tail
+from deedbook.operators.cleaning import IQR_RULE, Fences, up_to_quantile
 from deedbook.operators.quantiles import Quantile, aggregate, median, quantile_values
-from deedbook.operators.ranking import keep_top_categories, top_rows
-from deedbook.operators.reshape import crosstab, union_all, with_total
+from deedbook.operators.ranking import keep_top_categories, top_categories, top_rows
+from deedbook.operators.reshape import as_rows, crosstab, with_total
 from deedbook.operators.sampling import DEFAULT_SEED, sample_rows
 from deedbook.plans.market import (
     CONTINUOUS_MEASURES,
@@ -23,6 +23,7 @@ from deedbook.plans.market import (
     in_report_order,
     sized_sales,
 )
+from deedbook.storage.scratch import checkpoint
 
 # Buildings with more residential units than this are pooled in charts.
 MAX_CHARTED_UNITS = 20
@@ -56,7 +57,8 @@ def price_fences(market: DataFrame) -> Fences:
 def log_price_outliers(market: DataFrame) -> DataFrame:
     """One row: the price fences, in logs and in dollars, and the sales outside them."""
     fences, log_price = price_fences(market), F.col("log_price")
-    n_below, n_above = F.count_if(fences.is_below(log_price)), F.count_if(fences.is_above(log_price))
+    n_below = F.count_if(fences.is_below(log_price))
+    n_above = F.count_if(fences.is_above(log_price))
     return aggregate(
         market,
         log_lower=double(fences.lower),
@@ -107,7 +109,8 @@ def unit_histogram(market: DataFrame, cap: int = MAX_CHARTED_UNITS) -> DataFrame
     """Sales for each number of residential units from 0 to ``cap``, which pools all larger ones."""
     pooled = market.select(clip(F.col("residential_units"), upper=cap).alias("units"))
     counts = F.array(*(F.count_if(F.col("units") == units) for units in range(cap + 1)))
-    return pooled.agg(counts.alias("counts")).select(F.posexplode("counts").alias("units", "n_sales"))
+    per_units = F.posexplode("counts").alias("units", "n_sales")
+    return pooled.agg(counts.alias("counts")).select(per_units)
 
 
 def unit_count_summary(market: DataFrame) -> DataFrame:
@@ -143,18 +146,23 @@ def scatter_sample(market: DataFrame, size: int = 20_000, seed: int = DEFAULT_SE
     return sample_rows(scatter_cohort(market).select(*columns), size, "sale_id", seed)
 
 
-def box_stats(market: DataFrame) -> DataFrame:
+def _has_comparable_unit_price(sales: DataFrame) -> Column:
+    ordinary = up_to_quantile(sales, "price_per_sqft", floor=MIN_COMPARED_UNIT_PRICE)
+    return ordinary.contains(F.col("price_per_sqft"))
+
+
+def box_stats(market: DataFrame, n_classes: int = 6) -> DataFrame:
     """Box plots of log price by borough and by common class, and of unit price by borough."""
-    comparable = trim_upper_tail(market, "price_per_sqft", MIN_COMPARED_UNIT_PRICE)
-    plots = {
-        "price_by_borough": (market, "borough_name", "log_price"),
-        "unit_price_by_borough": (comparable, "borough_name", "price_per_sqft"),
-        "price_by_class": (common_classes(market, 6, width=30), "bcc_short", "log_price"),
-    }
-    values = union_all(
-        rows.select(F.lit(plot), group, value).toDF("plot", "group_label", "value")
-        for plot, (rows, group, value) in plots.items()
-    )
+    borough, log_price, building_class = map(F.col, ("borough_name", "log_price", "building_class"))
+    unit_price = F.when(_has_comparable_unit_price(market), F.col("price_per_sqft"))
+    commonest = top_categories(market, "building_class", n_classes)
+    short_class = F.when(building_class.isin(commonest), building_class.substr(1, 30))
+    plots = [
+        {"plot": "price_by_borough", "group_label": borough, "value": log_price},
+        {"plot": "unit_price_by_borough", "group_label": borough, "value": unit_price},
+        {"plot": "price_by_class", "group_label": short_class, "value": log_price},
+    ]
+    values = market.select(as_rows(plots))
     boxes = distributions.box_stats(values, "value", ["plot", "group_label"])
     by_median = Window.partitionBy("plot").orderBy("median_value", "group_label")
     return count_as_sales(boxes).withColumn("median_rank", F.row_number().over(by_median))
@@ -178,13 +186,15 @@ def age_price_curve(market: DataFrame) -> DataFrame:
 
 def borough_class_crosstab(market: DataFrame, n_classes: int = 5) -> DataFrame:
     """Sales by borough and common building class, empty cells included."""
-    cells = crosstab(common_classes(market, n_classes, width=22), "borough_name", "bcc_short")
-    return count_as_sales(cells.select("borough_name", "bcc_short", "n_rows"))
+    keys = ["borough_name", "bcc_short"]
+    counts = common_classes(market, n_classes, width=22).groupBy(*keys).count()
+    return count_as_sales(crosstab(checkpoint(counts), *keys).select(*keys, "n_rows"))
 
 
 def tax_class_shares(market: DataFrame) -> DataFrame:
     """The share of each tax class among a borough's sales."""
-    return crosstab(market, "borough_name", "tax_class_at_present").select(
+    keys = ["borough_name", "tax_class_at_present"]
+    return crosstab(checkpoint(market.groupBy(*keys).count()), *keys).select(
         "borough_name",
         F.col("tax_class_at_present").alias("tax_class"),
         F.col("n_rows").alias("n_sales"),
@@ -195,7 +205,7 @@ def tax_class_shares(market: DataFrame) -> DataFrame:
 def unit_price_by_class(market: DataFrame, n_classes: int = 3) -> DataFrame:
     """Median unit price by borough within each common class, which holds the product constant."""
     common = keep_top_categories(market, "building_class", n_classes)
-    comparable = trim_upper_tail(common, "price_per_sqft", MIN_COMPARED_UNIT_PRICE)
+    comparable = common.where(_has_comparable_unit_price(common))
     return aggregate(
         comparable.withColumn("class_label", features.class_label(F.col("building_class"))),
         ["borough_name", "class_label"],
@@ -249,19 +259,16 @@ def approx_market_quantiles(market: DataFrame, rank_error: float = 0.001) -> Dat
 
     An estimate is an actual value whose rank is off by at most ``rank_error`` of the group.
     """
-    percents = (1, 25, 50, 75, 99)
-    sketches = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("measure"),
-                F.count(name).alias("n_values"),
-                F.percentile_approx(name, [p / 100 for p in percents], round(2 / rank_error)).alias(
-                    "estimates"
-                ),
-            )
-            for name in ("sale_price", "price_per_sqft")
+    percents, accuracy = (1, 25, 50, 75, 99), round(2 / rank_error)
+
+    def sketch(measure: str) -> Column:
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("n_values"),
+            F.percentile_approx(measure, [p / 100 for p in percents], accuracy).alias("estimates"),
         )
-    )
+
+    sketches = F.array(sketch("sale_price"), sketch("price_per_sqft"))
     groups = at_every_grain(market, [], sketches=sketches).select(*GRAIN_KEYS, F.inline("sketches"))
     estimates = {f"p{p:02d}": F.col("estimates")[place] for place, p in enumerate(percents)}
     return groups.where(F.col("n_values") > 0).withColumns(estimates).drop("estimates")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.features import month_start
 from deedbook.operators import forecasting
-from deedbook.operators.quantiles import aggregate, median
+from deedbook.operators.quantiles import median
 from deedbook.plans.market import GRAIN_KEYS, at_every_grain
 
 TRAINING_MONTHS = 9

@@ -4,8 +4,7 @@ Prices have a heavy tail, so the tables report medians. An affordability index d
 median by the citywide one: 1 is a typical market and 2 one twice as dear.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,9 @@ from deedbook.operators.quantiles import Figure, Quantile, aggregate, median, qu
 from deedbook.operators.ranking import number_few_rows, number_rows
 from deedbook.plans.market import common_classes, in_report_order, market_sales, market_split
 
+# Citywide medians by column. A job computes them once and hands them to all its tables.
+Citywide = Mapping[str, float | None]
+
 # Medians of fewer sales than this are too unsteady to publish.
 MIN_VOLUME = 20
 
@@ -43,21 +45,14 @@ EXTRACT_COLUMNS = (
 )
 
 
-class Citywide(NamedTuple):
+def citywide_medians(sales: DataFrame, *columns: str) -> Citywide:
     """The unrounded medians of all sales, including those that no published group holds."""
-
-    price: float | None
-    price_per_sqft: float | None
-
-
-def citywide_medians(sales: DataFrame) -> Citywide:
-    """The denominators of the affordability indices."""
-    return Citywide(*quantile_values(sales, median("sale_price"), median("price_per_sqft")))
+    return dict(zip(columns, quantile_values(sales, *map(median, columns))))
 
 
-def affordability_index(group_median: str, citywide_median: float | None) -> Column:
+def affordability_index(citywide: Citywide, measure: str = "sale_price") -> Column:
     """A group's published, rounded median as a multiple of the citywide one."""
-    return round_half_even(F.try_divide(group_median, double(citywide_median)), 3)
+    return round_half_even(F.try_divide(f"median_{measure}", double(citywide[measure])), 3)
 
 
 def core_figures() -> dict[str, Figure]:
@@ -77,35 +72,32 @@ def to_cents(table: DataFrame) -> DataFrame:
 def by_month(sales: DataFrame, **figures: Figure) -> DataFrame:
     """Rounded figures per month with sales, under ``period``, ``sale_year`` and ``sale_month``."""
     dated = sales.withColumn("period", features.month_start("sale_date"))
-    months = aggregate(dated, ["period"], **figures).withColumns(features.date_parts(F.col("period")))
-    return to_cents(months.select("period", "sale_year", "sale_month", *figures))
+    parts = features.date_parts(F.col("period"))
+    months = aggregate(dated, ["period"], **figures).withColumns(parts)
+    return to_cents(months.select("period", *parts, *figures))
 
 
 def _market_figures(market: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The core figures and the chosen further ones. Spark computes only those selected."""
-    table = aggregate(
-        market,
-        keys,
-        **core_figures(),
-        q1=Quantile("sale_price", 0.25),
-        q3=Quantile("sale_price", 0.75),
-        median_gross_sqft=median("gross_square_feet"),
-        median_building_age=median("building_age"),
-        total_sales_value=F.sum("sale_price"),
-    ).withColumn("price_iqr", F.col("q3") - F.col("q1"))
+    """The core figures, followed by the chosen further ones."""
+    figures = core_figures() | {
+        "median_gross_sqft": median("gross_square_feet"),
+        "median_building_age": median("building_age"),
+        "total_sales_value": F.sum("sale_price"),
+        "q1": Quantile("sale_price", 0.25),
+        "q3": Quantile("sale_price", 0.75),
+    }
+    table = aggregate(market, keys, **figures).withColumn("price_iqr", F.col("q3") - F.col("q1"))
     return to_cents(table.select(*keys, *core_figures(), *columns))
 
 
 def borough_kpis(market: DataFrame, citywide: Citywide | None = None) -> DataFrame:
     """Prices, spread, volume, size, age and both affordability indices; dearest borough first."""
-    citywide = citywide or citywide_medians(market)
+    citywide = citywide or citywide_medians(market, "sale_price", "price_per_sqft")
     columns = ["price_iqr", "median_gross_sqft", "median_building_age", "total_sales_value"]
     table = _market_figures(market, ["borough_name"], columns).withColumns(
         {
-            "affordability_index": affordability_index("median_sale_price", citywide.price),
-            "affordability_ppsqft_idx": affordability_index(
-                "median_price_per_sqft", citywide.price_per_sqft
-            ),
+            "affordability_index": affordability_index(citywide),
+            "affordability_ppsqft_idx": affordability_index(citywide, "price_per_sqft"),
         }
     )
     return number_few_rows(table, [F.desc("median_sale_price"), "borough_name"])
@@ -115,12 +107,12 @@ def neighborhood_kpis(
     market: DataFrame, citywide: Citywide | None = None, min_volume: int = MIN_VOLUME
 ) -> DataFrame:
     """The KPIs of neighborhoods with enough sales, highest unit price first."""
-    citywide = citywide or citywide_medians(market)
+    citywide = citywide or citywide_medians(market, "sale_price")
     keys = ["borough_name", "neighborhood"]
     table = (
         _market_figures(market, keys, ["median_gross_sqft", "median_building_age", "price_iqr"])
         .where(F.col("transaction_volume") >= min_volume)
-        .withColumn("affordability_index", affordability_index("median_sale_price", citywide.price))
+        .withColumn("affordability_index", affordability_index(citywide))
     )
     return number_rows(table, [F.desc_nulls_last("median_price_per_sqft"), *keys])
 
@@ -129,11 +121,11 @@ def building_class_kpis(
     market: DataFrame, citywide: Citywide | None = None, min_volume: int = MIN_VOLUME
 ) -> DataFrame:
     """The KPIs of building classes with enough sales, busiest first."""
-    citywide = citywide or citywide_medians(market)
+    citywide = citywide or citywide_medians(market, "sale_price")
     table = (
         _market_figures(market, ["building_class"], ["median_gross_sqft", "median_building_age"])
         .where(F.col("transaction_volume") >= min_volume)
-        .withColumn("affordability_index", affordability_index("median_sale_price", citywide.price))
+        .withColumn("affordability_index", affordability_index(citywide))
     )
     return number_rows(table, [F.desc("transaction_volume"), "building_class"])
 

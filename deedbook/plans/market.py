@@ -27,7 +27,12 @@ CONTINUOUS_MEASURES = (
 )
 UNIT_COUNTS = ("residential_units", "commercial_units", "total_units")
 
-GRAINS = {"city": (), "borough": ("borough_name",), "neighborhood": ("borough_name", "neighborhood")}
+# The levels at which markets are compared, with the columns that name a market at each.
+GRAINS = {
+    "city": (),
+    "borough": ("borough_name",),
+    "neighborhood": ("borough_name", "neighborhood"),
+}
 GRAIN_KEYS = ("grain", "borough_name", "neighborhood")
 
 
@@ -36,15 +41,20 @@ def is_market_sale() -> Column:
     return F.col("sale_price") >= MARKET_MIN_PRICE
 
 
+def unit_price() -> Column:
+    """A sale's price per gross square foot."""
+    return features.price_per_sqft(F.col("sale_price"), F.col("gross_square_feet"))
+
+
 def market_sales(sales: DataFrame) -> DataFrame:
     """The market rows of a stored sales table, with unit price, age, log price and class."""
-    price, day = F.col("sale_price"), F.col("sale_date").cast("date")
+    day = F.col("sale_date").cast("date")
     return sales.where(is_market_sale()).withColumns(
         {
             "sale_date": day,
-            "price_per_sqft": features.price_per_sqft(price, F.col("gross_square_feet")),
+            "price_per_sqft": unit_price(),
             "building_age": features.building_age(F.year(day), F.col("year_built")),
-            "log_price": F.log10(price),
+            "log_price": F.log10("sale_price"),
             "building_class": strip(F.col("building_class_category")),
         }
     )

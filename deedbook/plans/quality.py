@@ -1,6 +1,6 @@
 """Data-quality reports on raw and cleaned sales, and comparisons of the cleaning rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions import features
@@ -8,12 +8,12 @@ from deedbook.functions.numeric import double, total
 from deedbook.functions.parsing import parse_day
 from deedbook.operators.cleaning import IQR_RULE, PERCENTILE_RULE, fit_fences, normalise_labels
 from deedbook.operators.profiling import duplicate_counts
-from deedbook.operators.quantiles import aggregate, median, summarise_columns
+from deedbook.operators.quantiles import aggregate, median, summarise_each
 from deedbook.operators.reshape import align_to_domain, literal_table, union_all
 from deedbook.plans.cleaning import ETL_RULES, IQR_RULES, Cleaner, parse_sales
-from deedbook.plans.market import is_market_sale
+from deedbook.plans.market import is_market_sale, unit_price
 from deedbook.schemas import KEPT_COLUMNS, UNUSED_COLUMNS
-from deedbook.sources.scratch import stage
+from deedbook.storage.scratch import stage
 
 # The columns by which a row-level finding can be traced back to its raw row.
 ROW_LOCATORS = ("export_index", "borough", "block", "lot")
@@ -109,7 +109,7 @@ def area_trim_comparison(raw: DataFrame) -> DataFrame:
     percentile, iqr = fit_fences(areas, "gross_square_feet", [PERCENTILE_RULE, IQR_RULE])
     rivals = {"percentile": (percentile, iqr), "iqr": (iqr, percentile)}
 
-    def figures(rule: str) -> dict:
+    def figures(rule: str) -> dict[str, Column]:
         own, other = rivals[rule]
         return {
             "lower_bound": double(own.lower),
@@ -120,7 +120,7 @@ def area_trim_comparison(raw: DataFrame) -> DataFrame:
             "n_kept_only": F.count_if(own.contains(area) & ~other.contains(area)),
         }
 
-    return summarise_columns(areas, list(rivals), figures, "trim_rule")
+    return summarise_each(areas, "trim_rule", list(rivals), figures)
 
 
 def cleaning_rule_comparison(raw: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def cleaning_rule_comparison(raw: DataFrame) -> DataFrame:
         "rule_set",
         features.borough_name(F.col("borough")).alias("borough_name"),
         "sale_price",
-        features.price_per_sqft(F.col("sale_price"), F.col("gross_square_feet")).alias("unit_price"),
+        unit_price().alias("unit_price"),
     )
     keys = ["rule_set", "borough_name"]
     outcomes = aggregate(

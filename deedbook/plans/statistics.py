@@ -18,6 +18,7 @@ from deedbook.operators.ranking import average_ranks, number_few_rows, top_categ
 from deedbook.operators.reshape import align_to_domain, literal_table, union_all, with_total
 from deedbook.plans.exploration import scatter_cohort
 from deedbook.plans.market import CONTINUOUS_MEASURES, UNIT_COUNTS, count_as_sales, sized_sales
+from deedbook.storage.scratch import checkpoint
 
 MEASURES = tuple(sorted(CONTINUOUS_MEASURES + UNIT_COUNTS))
 
@@ -30,9 +31,9 @@ _PAIR = ["measure_a", "measure_b"]
 def price_ranks(market: DataFrame) -> DataFrame:
     """Each sale's price rank in the city and in its borough; ties share their mean position."""
     in_borough = [F.col("borough_name") == name for name in REPORT_ORDER]
-    prices = Lookup.of(average_ranks(market, "sale_price", [F.lit(True), *in_borough]), ["sale_price"])
-    ranks = F.col("ranks")
-    return prices.attach(market).select(
+    prices = average_ranks(market, "sale_price", [F.lit(True), *in_borough])
+    ranked, ranks = Lookup.of(prices, ["sale_price"]).attach(market), F.col("ranks")
+    return ranked.select(
         "sale_id",
         "borough_name",
         "sale_price",
@@ -115,9 +116,9 @@ def pairwise_mann_whitney(market: DataFrame) -> DataFrame:
     """Which boroughs differ in price. A positive ``rank_biserial`` means that a is cheaper."""
     tests = inference.pairwise_mann_whitney(market, "sale_price", "borough_name", REPORT_ORDER)
     medians = aggregate(market, ["borough_name"], log_median=median("log_price"))
-    of_borough = medians.agg(F.map_from_entries(F.collect_list(F.struct(*medians.columns)))).scalar()
+    by_borough = medians.agg(F.map_from_entries(F.collect_list(F.struct(*medians.columns))))
     log_median = F.col("log_medians")
-    return tests.withColumn("log_medians", of_borough).select(
+    return tests.withColumn("log_medians", by_borough.scalar()).select(
         F.col("group_a").alias("borough_a"),
         F.col("group_b").alias("borough_b"),
         "n_a",
@@ -134,13 +135,14 @@ def pairwise_mann_whitney(market: DataFrame) -> DataFrame:
 def borough_class_chi_square(market: DataFrame) -> DataFrame:
     """Whether the class mix depends on the borough: for eight classes, and for the five charted."""
     building_class = F.col("building_class")
-    commonest = top_categories(market, "building_class", 8)
+    counts = checkpoint(market.groupBy("borough_name", building_class).count())
+    commonest = top_categories(counts, "building_class", 8, weight="count")
     classes = {
         "top8": F.when(building_class.isin(commonest), building_class),
         "top5_short": F.when(building_class.isin(commonest[:5]), building_class.substr(1, 22)),
     }
     tests = (
-        inference.chi_square(market.withColumn("class", label), "borough_name", "class").select(
+        inference.chi_square(counts.withColumn("class", label), "borough_name", "class").select(
             F.lit(name).alias("test_name"), "*"
         )
         for name, label in classes.items()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.plans import cleaning, etl_kpis
 from deedbook.plans.cleaning import ETL_RULES, IQR_RULES, Cleaner
 from deedbook.queries.inputs import load_raw
-from deedbook.sources.scratch import stage
+from deedbook.storage.scratch import stage
 
 
 def _cleaner(spark: SparkSession, data_dir: str) -> Cleaner:

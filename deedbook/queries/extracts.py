@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.jobs import load_extracts
 from deedbook.queries.inputs import extract_folder
 from deedbook.sources.extracts import open_extracts
-from deedbook.sources.scratch import scratch_path
+from deedbook.storage.scratch import scratch_path
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from deedbook.jobs import (
     typed_sales,
 )
 from deedbook.queries.inputs import extract_folder
-from deedbook.sources.scratch import scratch_path
 from deedbook.sources.tables import table_path
+from deedbook.storage.scratch import scratch_path
 
 
 def sales_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:

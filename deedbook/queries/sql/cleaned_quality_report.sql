@@ -10,4 +10,5 @@ WITH nulls AS (
         coalesce(list_sort(list(DISTINCT tax_class_at_present)), []) AS tax_classes
     FROM iqr_sales
 )
-SELECT column_name, n_null, figures.* FROM (SELECT *, (SELECT whole FROM whole) AS figures FROM nulls)
+SELECT column_name, n_null, figures.*
+FROM (SELECT *, (SELECT whole FROM whole) AS figures FROM nulls)

@@ -14,7 +14,8 @@ WITH places AS (
     FROM complete
 ), scores AS (
     SELECT neighborhood, coalesce(
-        (COLUMNS('^z_') - avg(COLUMNS('^z_')) OVER ()) / nullif(stddev_pop(COLUMNS('^z_')) OVER (), 0),
+        (COLUMNS('^z_') - avg(COLUMNS('^z_')) OVER ())
+            / nullif(stddev_pop(COLUMNS('^z_')) OVER (), 0),
         0
     )
     FROM scales

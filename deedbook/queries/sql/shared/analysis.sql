@@ -17,7 +17,8 @@ WITH tidy AS (
         FROM typed
     )
 ), quartiles AS (
-    SELECT quantile_cont(log10(sale_price), 0.25) AS q1, quantile_cont(log10(sale_price), 0.75) AS q3
+    SELECT quantile_cont(log10(sale_price), 0.25) AS q1,
+        quantile_cont(log10(sale_price), 0.75) AS q3
     FROM tidy WHERE sale_price >= 100
 )
 SELECT tidy.*, borough_name,

@@ -1,7 +1,8 @@
 -- uses: csv_lines
 WITH cells AS (
     SELECT file_id, line_no, headings, [
-        CASE WHEN field NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None')
+        CASE WHEN field
+            NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None')
             THEN field END
         FOR field IN fields
     ] AS texts, [

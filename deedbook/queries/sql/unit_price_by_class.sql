@@ -3,8 +3,8 @@ WITH common AS (
     SELECT * FROM market JOIN class_ranks USING (building_class) WHERE class_rank <= 3
 )
 SELECT borough_name,
-    if(building_class[:2] IN ('01', '02', '03'), building_class[2] || '-Family', building_class[:15])
-        AS class_label,
+    if(building_class[:2] IN ('01', '02', '03'), building_class[2] || '-Family',
+        building_class[:15]) AS class_label,
     count(*) AS n_sales, median(price_per_sqft) AS median_price_per_sqft
 FROM common
 WHERE borough_name IS NOT NULL

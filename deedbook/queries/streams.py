@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.plans.exploration import price_fences
 from deedbook.queries.inputs import extract_folder, load_market
 from deedbook.sources.archive import split_feed
-from deedbook.sources.scratch import scratch_path
-from deedbook.sources.storage import Location
 from deedbook.sources.tables import load_table
+from deedbook.storage.location import Location
+from deedbook.storage.scratch import scratch_path
 from deedbook.streaming import ingest, monthly, notices
 from deedbook.streaming.current_sales import CurrentSales
 from deedbook.streaming.runner import Pace
@@ -36,14 +36,16 @@ def _replay_pace(spark: SparkSession, folder: str) -> Pace:
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after all CSV extracts have been ingested as a stream."""
     source, target = extract_folder(spark, data_dir), scratch_path(spark, "ingest")
-    ingest.start_extract_ingest(spark, source, target, _replay_pace(spark, source)).awaitTermination()
+    pace = _replay_pace(spark, source)
+    ingest.start_extract_ingest(spark, source, target, pace).awaitTermination()
     return ingest.read_ingested(spark, target)
 
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct usable records after the whole feed has been streamed."""
     source, target = _feed_folder(spark, data_dir), scratch_path(spark, "clean")
-    notices.start_clean_sales(spark, source, target, _replay_pace(spark, source)).awaitTermination()
+    pace = _replay_pace(spark, source)
+    notices.start_clean_sales(spark, source, target, pace).awaitTermination()
     return notices.read_clean_sales(spark, target)
 
 

@@ -1 +1 @@
-"""Reading and writing: CSV extracts, Parquet tables, job output and scratch space."""
+"""Reading and writing: CSV extracts, Parquet tables, job output and the archive."""

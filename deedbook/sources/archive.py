@@ -6,8 +6,8 @@ Both write every archived row unchanged, so that a backfill runs the same code a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.settings import max_task_rows
-from deedbook.sources.scratch import scratch_path
+from deedbook.limits import max_task_rows
+from deedbook.storage.scratch import scratch_path
 
 
 def restore_extracts(lines: DataFrame) -> str:

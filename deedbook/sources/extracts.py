@@ -17,8 +17,8 @@ from deedbook.functions.text import snake_case
 from deedbook.operators.lookup import KEY_ROWS, Lookup
 from deedbook.operators.reshape import with_costly_columns
 from deedbook.schemas import KEPT_COLUMNS, RAW_SALES
-from deedbook.sources.scratch import stage
-from deedbook.sources.storage import Location
+from deedbook.storage.location import Location
+from deedbook.storage.scratch import stage
 
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
@@ -62,7 +62,8 @@ class Extracts:
             name: f"try_cast(integers[{i}] AS {RAW_SALES[name]})"
             for i, name in enumerate(_INTEGER_COLUMNS)
         }
-        return typed.selectExpr(*DELIVERY_ORDER, *(f"{values[name]} AS {name}" for name in RAW_SALES))
+        columns = (f"{values[name]} AS {name}" for name in RAW_SALES)
+        return typed.selectExpr(*DELIVERY_ORDER, *columns)
 
     def rejects(self) -> DataFrame:
         """Lines with an unclosed quote or with more fields than their header."""
@@ -129,9 +130,15 @@ def bind_lines(lines: DataFrame) -> Extracts:
     layouts = headers.withColumns(
         {"text_places": _places(_TEXT_COLUMNS), "integer_places": _places(_INTEGER_COLUMNS)}
     )
+    bound = Lookup.of(layouts, ["file_path"]).attach(numbered.drop("n_lines"))
+    split = with_costly_columns(bound, {"fields": _split(F.col("line_text"))})
+    return Extracts(split.withColumn("status", _status()))
+
+
+def _status() -> Column:
     line, n_fields, n_columns = F.col("line_text"), F.size("fields"), F.size("headings")
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    status = first_match(
+    return first_match(
         [
             (F.col("line_no") == 1, "header"),
             (line == "", "empty"),
@@ -141,8 +148,6 @@ def bind_lines(lines: DataFrame) -> Extracts:
         ],
         default="complete",
     )
-    bound = Lookup.of(layouts, ["file_path"]).attach(numbered.drop("n_lines"))
-    return Extracts(with_costly_columns(bound, {"fields": _split(line)}).withColumn("status", status))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.features import month_start
 from deedbook.operators.reshape import literal_table
 from deedbook.schemas import Schema, ddl
-from deedbook.sources.storage import Location
+from deedbook.storage.location import Location
 
 
 def cluster_by_month(rows: DataFrame, date_column: str) -> DataFrame:
     """Bring each month's rows together so that they make few files. Spark splits a large month."""
-    return rows.withColumn("month", month_start(date_column)).hint("rebalance", "month").drop("month")
+    dated = rows.withColumn("month", month_start(date_column))
+    return dated.hint("rebalance", "month").drop("month")
 
 
 class MonthlyTable:

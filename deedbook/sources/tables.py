@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from deedbook import schemas
 from deedbook.errors import ConfigurationError, MissingColumnsError, MissingInputError
-from deedbook.sources.storage import Location
+from deedbook.operators.cleaning import normalise_names
+from deedbook.storage.location import Location
 
 _NO_DATA_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -23,9 +24,12 @@ _CSV_OPTIONS = {
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
-    """Read a stored table, failing at once if it or one of ``columns`` is missing."""
+    """Read a stored table, failing at once if it or one of ``columns`` is missing.
+
+    Names are normalised, so a table with the source's headings, such as ``SALE PRICE``, works too.
+    """
     try:
-        table = spark.read.parquet(str(path))
+        table = normalise_names(spark.read.parquet(str(path)))
     except AnalysisException as error:
         if error.getCondition() in _NO_DATA_CONDITIONS:
             raise MissingInputError(f"no Parquet table at {path}") from error
@@ -58,7 +62,8 @@ class OutputFolder:
     """The folder in which a job keeps its tables, each in a subfolder named by the job.
 
     Writing a table replaces what an earlier or interrupted run left under that name and leaves
-    the rest of the folder alone. A table that would overlap the job's ``source`` is refused.
+    the rest of the folder alone. It is refused if the table would overlap the job's ``source``,
+    or if its subfolder holds anything that Spark did not write.
     """
 
     def __init__(self, spark: SparkSession, path: str, source: str):
@@ -81,7 +86,7 @@ class OutputFolder:
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table as Parquet and return the stored rows."""
-        path = self.path(name)
+        path = self._replaceable_path(name)
         rows.write.mode("overwrite").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -91,4 +96,11 @@ class OutputFolder:
         Taken in name order, the files keep the order of sorted rows.
         """
         lists = {column: F.to_json(column) for column, kind in rows.dtypes if "array" in kind}
-        rows.withColumns(lists).write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path(name))
+        path = self._replaceable_path(name)
+        rows.withColumns(lists).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+
+    def _replaceable_path(self, name: str) -> str:
+        path = self.path(name)
+        if not all(entry.startswith("part-") for entry in (self._folder / name).names()):
+            raise ConfigurationError(f"{path} holds files that no earlier run has written")
+        return path

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.errors import ConfigurationError
-from deedbook.sources.storage import Location
+from deedbook.storage.location import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

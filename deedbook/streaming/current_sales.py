@@ -16,7 +16,7 @@ from deedbook.functions.text import strip
 from deedbook.plans.cleaning import parse_sales
 from deedbook.schemas import PARSED_SALES, SALE_FEED
 from deedbook.sources.monthly_table import MonthlyTable, cluster_by_month
-from deedbook.sources.scratch import stage
+from deedbook.storage.scratch import stage
 
 SALE_KEY = ("borough", "block", "lot", "apartment_number", "sale_date")
 
@@ -57,8 +57,9 @@ class CurrentSales:
         self._set_rejects_aside(notices, load_id)
         apartment = F.coalesce(strip(F.col("apartment_number")), F.lit(""))
         versions = parse_sales(notices, _NOTICE_COLUMNS).withColumn("apartment_number", apartment)
-        arrived = stage(latest_versions(versions.selectExpr(*self._columns).dropna(subset=SALE_KEY)))
-        months = {month for (month,) in arrived.select(month_start("sale_date")).distinct().collect()}
+        identified = versions.selectExpr(*self._columns).dropna(subset=SALE_KEY)
+        arrived = stage(latest_versions(identified))
+        months = set(arrived.agg(F.collect_set(month_start("sale_date"))).first()[0])
 
         # Stored sales that the load does not mention are copied without a shuffle whenever Spark
         # finds the staged load small enough to broadcast its keys.

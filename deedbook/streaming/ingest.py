@@ -8,8 +8,8 @@ from deedbook.operators.reshape import literal_table
 from deedbook.plans.cleaning import parse_sales
 from deedbook.schemas import PARSED_SALES, ddl
 from deedbook.sources.extracts import TEXT_OPTIONS, bind_lines, with_origin
-from deedbook.sources.storage import Location
 from deedbook.sources.tables import OutputFolder
+from deedbook.storage.location import Location
 from deedbook.streaming.runner import Pace, file_stream, start
 
 TABLE = "ingested_sales"

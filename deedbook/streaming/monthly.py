@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deedbook.functions import features
 from deedbook.operators.quantiles import aggregate
 from deedbook.plans import kpis
-from deedbook.plans.market import is_market_sale
+from deedbook.plans.market import is_market_sale, unit_price
 from deedbook.schemas import Schema
 from deedbook.sources.monthly_table import MonthlyTable
 from deedbook.sources.tables import OutputFolder
@@ -33,8 +33,7 @@ class MonthlyReport:
 
 
 def _kpis(sales: DataFrame) -> DataFrame:
-    unit_price = features.price_per_sqft(F.col("sale_price"), F.col("gross_square_feet"))
-    return kpis.monthly_kpis(sales.withColumn("price_per_sqft", unit_price))
+    return kpis.monthly_kpis(sales.withColumn("price_per_sqft", unit_price()))
 
 
 def _totals(sales: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """How the streams read their input and are started."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from deedbook.errors import MissingInputError
 from deedbook.schemas import SALE_FEED, ddl
-from deedbook.sources.storage import Location
 from deedbook.sources.tables import OutputFolder
+from deedbook.storage.location import Location
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,7 +40,7 @@ def read_feed(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
 
 
 def start(writer: DataStreamWriter, output: OutputFolder, name: str, pace: Pace) -> StreamingQuery:
-    """Start or resume a stream. Its checkpoint lies beside its output, as the two belong together."""
+    """Start or resume a stream. Its checkpoint lies beside the output that it describes."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     checkpoint = output.path(f"_checkpoints/{name}")
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
@@ -53,7 +55,8 @@ def append_once(
     chooses a state store, that memory is kept in RocksDB, where it may outgrow the heap.
     """
     settings = rows.sparkSession.conf
-    writer = rows.dropDuplicates(key).writeStream.format("parquet").option("path", output.path(name))
+    first_seen = _fold_nearby_copies(rows).dropDuplicates(key)
+    writer = first_seen.writeStream.format("parquet").option("path", output.path(name))
     if settings.get(_STATE_STORE, None):
         return start(writer, output, name, pace)
     settings.set(_STATE_STORE, _ROCKSDB)
@@ -61,3 +64,18 @@ def append_once(
         return start(writer, output, name, pace)
     finally:
         settings.unset(_STATE_STORE)
+
+
+def _fold_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies within each Arrow batch.
+
+    On a stream Spark shuffles before it drops any duplicate, so without this step all copies of a
+    much-repeated row would go to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

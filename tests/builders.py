@@ -115,7 +115,7 @@ def write_extract(
     path: Path, changes: Iterable[Mapping | str], columns: Sequence[str] = tuple(RAW_SALES)
 ) -> None:
     """A CSV extract of raw sales on different lots. A string is written as the line it is."""
-    headings = ("" if name == "export_index" else name.upper().replace("_", " ") for name in columns)
+    headings = (name.upper().replace("_", " ").replace("EXPORT INDEX", "") for name in columns)
     lines = [csv_line(headings)]
     for lot, change in enumerate(changes):
         sale = None if isinstance(change, str) else RAW_SALE | {"lot": lot} | change

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from deedbook import settings
+from deedbook import limits
 from deedbook.session import build_session
 
 
@@ -62,8 +62,8 @@ def configure(spark):
 @pytest.fixture
 def tight_limits(configure):
     """Limits so low that small inputs take the paths meant for very large ones."""
-    configure(settings.MAX_TASK_ROWS, 25)
-    configure(settings.MAX_BROADCAST_ROWS, 2)
+    configure(limits.MAX_TASK_ROWS, 25)
+    configure(limits.MAX_BROADCAST_ROWS, 2)
 
 
 @pytest.fixture(params=["within limits", "beyond limits"])

@@ -26,7 +26,8 @@ def test_row_rules_keep_only_usable_sales(spark):
     dropped += [{"gross_square_feet": text} for text in ("0", "-5", None)]
     dropped += [{"land_square_feet": " -  "}]
     usable = cleaning.usable_sales(parse_sales(raw_sales(spark, kept + dropped)))
-    assert values(usable, "lot", "tax_class_at_present") == [(0, "2B"), (1, "1"), (2, "1"), (3, "1")]
+    assert values(usable, "lot") == [0, 1, 2, 3]
+    assert values(usable, "tax_class_at_present", by="lot") == ["2B", "1", "1", "1"]
 
 
 def test_years_are_imputed_before_cheap_sales_go(spark, any_size):

@@ -42,7 +42,8 @@ def test_integers_take_only_digits_and_do_not_overflow(check):
 
 
 def test_days_must_be_real_and_written_in_full(check):
-    unreadable = ["2022-02-30", "2022-2-3", "2022", "7/19/2022", "2022-03-01T00:00:00", "0000-01-01"]
+    unreadable = ["2022-02-30", "2022-2-3", "2022", "7/19/2022", "2022-03-01T00:00:00"]
+    unreadable += ["0000-01-01"]
     unreadable += ["2022-03-01 24:00:00", "2022-03-01 10:00", "2022-03-01 10:00:00.5", None]
     readable = {
         "2024-02-29": date(2024, 2, 29),

@@ -91,7 +91,8 @@ def test_each_stage_reads_what_the_one_before_stored(spark, run, extracts, targe
     assert run("extract", extracts) == 0
     snapshot = spark.read.parquet(str(target / "raw_snapshot"))
     assert snapshot.dtypes == list(RAW_SALES.items())
-    assert snapshot.where("lot = 0").first().asDict() == RAW_SALE | {"lot": 0, "address": ODD_ADDRESS}
+    first = snapshot.where("lot = 0").first()
+    assert first.asDict() == RAW_SALE | {"lot": 0, "address": ODD_ADDRESS}
     assert "borough_name=Manhattan, n_rows=2" in caplog.text
 
     assert run("analysis-table", target / "raw_snapshot") == 0

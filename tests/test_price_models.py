@@ -61,7 +61,8 @@ def test_coefficients_are_the_least_squares_solution(spark, data_dir, split):
 
 def test_predictions_and_scores_follow_from_the_fit(spark, data_dir, split):
     predicted = models.price_model_predictions(spark, data_dir).orderBy("sale_id").toPandas()
-    scores = {row["model_name"]: row for row in models.price_model_comparison(spark, data_dir).collect()}
+    comparison = models.price_model_comparison(spark, data_dir)
+    scores = {row["model_name"]: row for row in comparison.collect()}
     held_out = split[split.is_test]
     for name, score in scores.items():
         fit = exact_fit(split, name)
@@ -80,7 +81,8 @@ def test_predictions_and_scores_follow_from_the_fit(spark, data_dir, split):
     gain = 100 * (scores["full"]["r2"] - scores["size"]["r2"])
     assert scores["full"][7:] == pytest.approx((gain, gain / scores["size"]["r2"]))
     assert scores["size"][7:] == (None, None)
-    np.testing.assert_allclose(predicted.predicted_price * 10**predicted.residual, predicted.sale_price)
+    restored = predicted.predicted_price * 10**predicted.residual
+    np.testing.assert_allclose(restored, predicted.sale_price)
 
 
 def test_held_out_prices_never_reach_the_fit(spark):
@@ -112,13 +114,13 @@ def test_the_spline_recovers_a_planted_u_shape(spark):
     random = np.random.default_rng(11)
     sales = [{"year_built": None}, {"gross_square_feet": 0.0}]
     for age, area, borough in random.integers([0, 500, 0], [141, 5000, 5], (4000, 3)).tolist():
-        log_price = 3 + 0.8 * math.log10(area) + borough / 10 + planted(age) + random.normal(0, 0.03)
+        log_price = 3 + 0.8 * math.log10(area) + borough / 10 + planted(age)
         sales.append(
             {
                 "borough_name": REPORT_ORDER[borough],
                 "year_built": 2022.0 - age,
                 "gross_square_feet": float(area),
-                "sale_price": 10**log_price,
+                "sale_price": 10 ** (log_price + random.normal(0, 0.03)),
             }
         )
 

@@ -8,10 +8,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from deedbook.operators import quantiles
+from deedbook.limits import MAX_TASK_ROWS
+from deedbook.operators.brackets import find_brackets
 from deedbook.operators.quantiles import Quantile, aggregate, median, quantile_values
 from deedbook.operators.reshape import literal_table
-from deedbook.settings import MAX_TASK_ROWS
 
 FRACTIONS = (0, 0.01, 0.25, 0.5, 0.99, 1)
 
@@ -63,7 +63,7 @@ def test_no_bracket_holds_more_than_the_task_limit(spark, configure):
     configure(MAX_TASK_ROWS, 50)
     value = F.when(F.col("id") % 3 == 0, 1e6 + 0.5).otherwise(1e6 + F.col("id") / 60_000)
     rows = spark.range(60_000).select(value.alias("x"))
-    found = quantiles._find_brackets(rows, [], [median("x"), Quantile("x", 0.9)])
+    found = find_brackets(rows, [], [median("x"), Quantile("x", 0.9)])
     on_hot_value, elsewhere = found.table.first()[1:]
     assert (on_hot_value["low"], on_hot_value["n_held"]) == (1e6 + 0.5, 0)
     assert elsewhere["n_held"] <= 50

@@ -30,7 +30,8 @@ def test_thin_markets_are_not_published_but_count_citywide(spark):
 
 def test_a_borough_without_sales_keeps_its_row(spark):
     sales = market(spark, [{}, {"borough_name": None}])
-    assert values(kpis.borough_breakdown(sales), "n_sales", by="display_order") == [*[None] * 3, 1, None]
+    breakdown = kpis.borough_breakdown(sales)
+    assert values(breakdown, "n_sales", by="display_order") == [None, None, None, 1, None]
     pivot = exploration.volume_pivot(sales)
     assert values(pivot, "n_feb", "n_mar", by="display_order")[3:] == [(None, 1), (None, None)]
 
@@ -74,7 +75,7 @@ def test_a_whisker_never_ends_inside_the_box(spark):
 
 def test_a_crosstab_refuses_a_row_key_with_many_levels(spark):
     with pytest.raises(ValueError, match="too many levels"):
-        crosstab(spark.range(500).selectExpr("id", "1 AS other"), "id", "other")
+        crosstab(spark.range(500).selectExpr("id", "1 AS other", "1 AS count"), "id", "other")
 
 
 def test_a_sample_is_exact_in_size_uniform_and_repeatable(spark):
@@ -124,7 +125,8 @@ def test_estimated_cardinalities_are_within_five_percent(spark, data_dir):
 
 
 def test_saved_views_with_odd_lists(spark):
-    sales = market(spark, [{}, {"borough_name": None, "sale_date": None}, {"building_class_category": " "}])
+    unplaced = {"borough_name": None, "sale_date": None}
+    sales = market(spark, [{}, unplaced, {"building_class_category": " "}])
     types = literal_table(spark, [("01", "Homes")], ddl(PROPERTY_TYPES))
     cases = [
         ({}, 3),

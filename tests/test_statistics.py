@@ -134,7 +134,8 @@ def test_anova_matches_brute_force(sales, frame):
     share = within / (within + between)
     tail = share ** (dof / 2) * (1 + dof / 2 * (1 - share))
     expected = (len(named), 5, between, within, between / 4 / (within / dof), tail, 1 - share)
-    assert tuple(statistics.borough_anova(sales).first()) == pytest.approx(expected, abs=0, rel=1e-9)
+    found = tuple(statistics.borough_anova(sales).first())
+    assert found == pytest.approx(expected, abs=0, rel=1e-9)
 
 
 def test_kruskal_wallis_matches_brute_force(sales, frame, any_size):
@@ -144,7 +145,8 @@ def test_kruskal_wallis_matches_brute_force(sales, frame, any_size):
         ranks, ties = tested.sale_price.rank(), tested.sale_price.value_counts()
         n, k = len(tested), tested[column].nunique()
         h = (n - 1) * ranks.groupby(tested[column]).transform("mean").var() / ranks.var()
-        expected = (n, k, (ties**3 - ties).sum(), h, chi_square_tail(h, k - 1), (h - k + 1) / (n - k))
+        tail, effect = chi_square_tail(h, k - 1), (h - k + 1) / (n - k)
+        expected = (n, k, (ties**3 - ties).sum(), h, tail, effect)
         assert found[factor] == pytest.approx(expected, abs=0, rel=1e-9)
 
 
@@ -173,12 +175,14 @@ def test_chi_square_matches_brute_force(sales, frame):
         expected = np.outer(cells.sum(axis=1), cells.sum(axis=0)) / cells.sum()
         chi2, dof = ((cells - expected) ** 2 / expected).sum(), np.prod(np.array(cells.shape) - 1)
         v = math.sqrt(chi2 / cells.sum() / (min(cells.shape) - 1))
-        assert found[name][:-1] == pytest.approx([cells.sum(), dof, chi2, chi_square_tail(chi2, dof), v])
+        tail = chi_square_tail(chi2, dof)
+        assert found[name][:-1] == pytest.approx([cells.sum(), dof, chi2, tail, v])
 
 
 def test_a_two_by_two_table_is_corrected_and_one_row_is_no_test(spark):
-    rows = groups(spark, [1] * 10, [2] * 10)
+    rows = groups(spark, [1] * 10, [2] * 10).groupBy("name", "x").count()
     test = inference.chi_square(rows, "name", "x").first()
     assert (test["chi2"], test["cramers_v"]) == pytest.approx((16.2, 0.9))
     assert test["strength"] == "large"
-    assert tuple(inference.chi_square(rows.where("x = 1"), "name", "x").first()) == (10, *[None] * 5)
+    one_row = inference.chi_square(rows.where("x = 1"), "name", "x").first()
+    assert tuple(one_row) == (10, *[None] * 5)

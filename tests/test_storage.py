@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from deedbook.errors import ConfigurationError, MissingColumnsError, MissingInputError
 from deedbook.operators.reshape import literal_table
-from deedbook.sources import scratch
 from deedbook.sources.monthly_table import MonthlyTable
-from deedbook.sources.storage import Location
 from deedbook.sources.tables import OutputFolder, read_csv, read_parquet
+from deedbook.storage import scratch
+from deedbook.storage.location import Location
 from tests.builders import read_csv_folder, values
 
 JANUARY, FEBRUARY = date(2022, 1, 1), date(2022, 2, 1)
@@ -41,6 +41,16 @@ def test_output_may_not_overlap_the_input(spark, tmp_path):
         output.write_parquet("sales", spark.range(1))
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    keepsake = tmp_path / "out" / "summary" / "notes.txt"
+    keepsake.parent.mkdir(parents=True)
+    keepsake.write_text("mine")
+    output = OutputFolder(spark, tmp_path / "out", tmp_path / "in")
+    with pytest.raises(ConfigurationError):
+        output.write_csv("summary", spark.range(1))
+    assert keepsake.read_text() == "mine"
+
+
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     for absent in (tmp_path, tmp_path / "absent"):
         with pytest.raises(MissingInputError):
@@ -52,7 +62,8 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
     shared = Location(spark, spark.conf.get(scratch.CHECKPOINT_DIR))
-    assert all(shared.contains(Location(spark, f)) for f in scratch.stage(spark.range(3)).inputFiles())
+    staged = scratch.stage(spark.range(3))
+    assert all(shared.contains(Location(spark, path)) for path in staged.inputFiles())
     assert shared.contains(Location(spark, spark.sparkContext.getCheckpointDir()))
     assert scratch.checkpoint_and_count(spark.range(3).where("id > 5"))[1] == 0
 

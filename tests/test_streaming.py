@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from deedbook import cli
 from deedbook.sources.monthly_table import MonthlyTable
-from deedbook.sources.storage import Location
+from deedbook.storage.location import Location
 from deedbook.streaming import ingest, monthly
 from deedbook.streaming import notices as streams
 from deedbook.streaming.current_sales import CurrentSales
@@ -103,7 +103,8 @@ def test_totals_follow_corrections_across_restarts(spark, source, target, delive
 
     deliver(notice(1), notice(2, borough=1), notice(3, borough=9))
     assert stream() == [("Brooklyn", 1, 500_000), ("Manhattan", 1, 500_000)]
-    deliver(notice(4, day=2, sale_price="700"), notice(5, day=2, borough=1, sale_price="-"), notice(1))
+    voided = notice(5, day=2, borough=1, sale_price="-")
+    deliver(notice(4, day=2, sale_price="700"), voided, notice(1))
     assert stream() == [("Brooklyn", 1, 700)]
 
 

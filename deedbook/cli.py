@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -74,9 +75,13 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
     load = read_parquet(spark, options.input, SALE_FEED)
     if options.command == "upsert":
-        CurrentSales(spark, options.output).apply(load, options.load_id)
+        store = sales = CurrentSales(spark, options.output)
     else:
-        monthly.LiveReport(spark, options.output, monthly.MONTHLY_KPIS).apply(load, options.load_id)
+        store = monthly.LiveReport(spark, options.output, monthly.MONTHLY_KPIS)
+        sales = store.sales
+    store.apply(load, options.load_id)
+    for folder in sales.table.unused_folders():
+        log.info("no longer used: %s", folder)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,10 +137,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"deedbook {options.command}")
-    try:
-        options.handler(spark, options)
-    except DeedbookError as error:
-        log.error("%s", error)
-        return 1
+    active = SparkSession.getActiveSession()
+    with nullcontext(active) if active else build_session(f"deedbook {options.command}") as spark:
+        try:
+            options.handler(spark, options)
+        except DeedbookError as error:
+            log.error("%s", error)
+            return 1
     return 0

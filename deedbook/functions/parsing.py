@@ -37,7 +37,8 @@ def parse_amount(text: Column) -> Column:
     """A finite decimal number, which may have commas, a sign, a point and an exponent."""
     amount = _matched(F.replace(text, F.lit(",")), _DECIMAL).try_cast("double")
     plain = F.when(_is_plain_number(text), text.try_cast("int").cast("double"))
-    return plain.when(F.abs(amount) < math.inf, amount)
+    # Adding zero turns -0 into 0.
+    return plain.when(F.abs(amount) < math.inf, amount + 0.0)
 
 
 def parse_day(text: Column, date_format: str | None = None) -> Column:

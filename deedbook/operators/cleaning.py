@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.numeric import double
 from deedbook.functions.parsing import parse_amount
 from deedbook.functions.text import empty_to_null, squeeze, upper
-from deedbook.operators.lookup import KEY_ROWS, Lookup
-from deedbook.operators.quantiles import Quantile, aggregate, median, quantile_values
+from deedbook.operators.quantiles import Quantile, group_figures, median, quantile_values
 
 # How many interquartile ranges lie between a quartile and its fence.
 IQR_REACH = 1.5
@@ -39,9 +38,8 @@ def impute_group_median(
 
     A row stays null if its key is null or its group has no values.
     """
-    basis = rows if observed is None else observed
-    medians = aggregate(basis, [by], _median=median(column), **{KEY_ROWS: F.count("*")})
-    filled = Lookup.of(medians, [by]).attach(rows).withColumn(column, F.coalesce(column, "_median"))
+    medians = group_figures(rows if observed is None else observed, [by], _median=median(column))
+    filled = medians.attach(rows).withColumn(column, F.coalesce(column, "_median"))
     return filled.selectExpr(*rows.columns)
 
 

@@ -15,7 +15,7 @@ from deedbook.functions.numeric import clip, log_grid_cell, pearson
 from deedbook.operators.lookup import KEY_ROWS, Lookup
 from deedbook.operators.ranking import count_values, rank_counts
 from deedbook.operators.reshape import as_rows
-from deedbook.storage.scratch import checkpoint
+from deedbook.storage.scratch import checkpoint, stage
 
 Pair = tuple[str, str]
 
@@ -144,7 +144,7 @@ def _correlate(
 ) -> DataFrame:
     partners = _partners(pairs)
     n_cohorts = max(map(len, partners.values()))
-    ranks = checkpoint(rank_counts(counts, "value", n_cohorts, [*by, "measure"]).drop("ties"))
+    ranks = stage(rank_counts(counts, "value", n_cohorts, [*by, "measure"]).drop("ties"))
     sizes = dict(ranks.groupBy("measure").count().collect())
 
     ranked = rows.select(*by, *(value.alias(name) for name, value in ranked_by.items()))

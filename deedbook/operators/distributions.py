@@ -15,9 +15,15 @@ from deedbook.functions.numeric import (
     sample_skewness,
 )
 from deedbook.operators.cleaning import IQR_REACH
-from deedbook.operators.lookup import KEY_ROWS, Lookup
 from deedbook.operators.profiling import most_common_values, value_counts
-from deedbook.operators.quantiles import Figure, Quantile, aggregate, median, summarise_each
+from deedbook.operators.quantiles import (
+    Figure,
+    Quantile,
+    aggregate,
+    median,
+    summarise_each,
+    with_group_figures,
+)
 from deedbook.operators.ranking import top_per_group
 from deedbook.operators.reshape import align_to_domain, as_rows, literal_table
 
@@ -167,25 +173,14 @@ def histograms(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
 def box_stats(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Quartiles per group, and whiskers at the furthest values within 1.5 IQR of the box."""
-    values = rows.select(*by, value).dropna()
-    boxes = aggregate(
-        values,
-        by,
-        q1=Quantile(value, 0.25),
-        median_value=median(value),
-        q3=Quantile(value, 0.75),
-        **{KEY_ROWS: F.count("*")},
-    )
+    box = {"q1": Quantile(value, 0.25), "median_value": median(value), "q3": Quantile(value, 0.75)}
     x, q1, q3 = F.col(value), F.col("q1"), F.col("q3")
     reach = IQR_REACH * (q3 - q1)
-    return (
-        Lookup.of(boxes, by)
-        .attach(values)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.max(name).alias(name) for name in ("q1", "median_value", "q3")),
-            F.min(F.least(F.when(x >= q1 - reach, x), q1)).alias("whisker_low"),
-            F.max(F.greatest(F.when(x <= q3 + reach, x), q3)).alias("whisker_high"),
-        )
+    return aggregate(
+        with_group_figures(rows.select(*by, value).dropna(), by, **box),
+        by,
+        n_rows=F.count("*"),
+        **{name: F.max(name) for name in box},
+        whisker_low=F.min(F.least(F.when(x >= q1 - reach, x), q1)),
+        whisker_high=F.max(F.greatest(F.when(x <= q3 + reach, x), q3)),
     )

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.numeric import first_match
+from deedbook.operators.quantiles import aggregate
+from deedbook.operators.ranking import top_per_group
 
 # Both of Holt's smoothing weights are searched from 0 to 1 in this many steps.
 SMOOTHING_STEPS = 20
@@ -43,6 +45,18 @@ def holdout_split(
     )
 
 
+def latest_window(
+    points: DataFrame, keys: Sequence[str], period: str, value: str, n_train: int, **figures: Column
+) -> DataFrame:
+    """Per series: its last ``n_train`` values as ``train``, and aggregates over those periods.
+
+    Shorter series are left out.
+    """
+    recent = top_per_group(points, keys, [F.desc(period)], n_train, "_periods_back")
+    train = F.sort_array(F.collect_list(F.struct(period, value)))[value]
+    return aggregate(recent, keys, train=train, **figures).where(F.size("train") == n_train)
+
+
 def _mean(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) / F.size(values)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.operators.brackets import Quantile, find_brackets
+from deedbook.operators.lookup import KEY_ROWS, Lookup
 
 Figure = Column | Quantile
 
@@ -47,6 +48,16 @@ def aggregate(rows: DataFrame, keys: Sequence[str] = (), /, **figures: Figure) -
     return grouped.withColumns(results).selectExpr(*(f"`{name}`" for name in (*keys, *figures)))
 
 
+def group_figures(rows: DataFrame, keys: Sequence[str], /, **figures: Figure) -> Lookup:
+    """:func:`aggregate`, stored so that its figures can be attached to rows with the same keys."""
+    return Lookup.of(aggregate(rows, keys, **figures, **{KEY_ROWS: F.count("*")}), keys)
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], /, **figures: Figure) -> DataFrame:
+    """Each row with the figures of its group. A window would send a whole group to one task."""
+    return group_figures(rows, keys, **figures).attach(rows)
+
+
 def quantile_values(rows: DataFrame, *quantiles: Quantile) -> tuple[float | None, ...]:
     """Quantiles of a whole table as Python numbers, to be used as literals in later plans."""
     figures = {f"q{place}": quantile for place, quantile in enumerate(quantiles)}

@@ -7,7 +7,13 @@ from deedbook.functions import features
 from deedbook.functions.numeric import clip, double, exp10
 from deedbook.operators import distributions
 from deedbook.operators.cleaning import IQR_RULE, Fences, up_to_quantile
-from deedbook.operators.quantiles import Quantile, aggregate, median, quantile_values
+from deedbook.operators.quantiles import (
+    Quantile,
+    aggregate,
+    median,
+    quantile_values,
+    with_group_figures,
+)
 from deedbook.operators.ranking import keep_top_categories, top_categories, top_rows
 from deedbook.operators.reshape import as_rows, crosstab, with_total
 from deedbook.operators.sampling import DEFAULT_SEED, sample_rows
@@ -214,6 +220,29 @@ def unit_price_by_class(market: DataFrame, n_classes: int = 3) -> DataFrame:
     )
 
 
+def mix_adjusted_premiums(market: DataFrame) -> DataFrame:
+    """Each borough's unit price against the city's, as it stands and class for class.
+
+    Boroughs sell different kinds of building, which ``raw_premium`` mixes up with location.
+    ``adjusted_premium`` is the median ratio of a sale's unit price to the citywide median of its
+    own class, and ``mix_effect`` is the factor between the two.
+    """
+    sales = market.select("borough_name", "building_class", "price_per_sqft").dropna(
+        subset=["building_class", "price_per_sqft"]
+    )
+    (citywide,) = quantile_values(sales, median("price_per_sqft"))
+    compared = with_group_figures(sales, ["building_class"], class_median=median("price_per_sqft"))
+    table = aggregate(
+        compared.withColumn("relative", F.try_divide("price_per_sqft", "class_median")),
+        ["borough_name"],
+        n_sales=F.count("*"),
+        median_price_per_sqft=median("price_per_sqft"),
+        adjusted_premium=median("relative"),
+    )
+    raw = F.try_divide("median_price_per_sqft", double(citywide))
+    return table.withColumns({"raw_premium": raw, "mix_effect": raw / F.col("adjusted_premium")})
+
+
 def volume_pivot(market: DataFrame) -> DataFrame:
     """Sales by borough and calendar month, years pooled. A cell without sales is null."""
     pivot = (

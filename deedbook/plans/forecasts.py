@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.features import month_start
+from deedbook.functions.numeric import clip
 from deedbook.operators import forecasting
-from deedbook.operators.quantiles import median
+from deedbook.operators.quantiles import Quantile, median
 from deedbook.plans.market import GRAIN_KEYS, at_every_grain
 
 TRAINING_MONTHS = 9
@@ -64,3 +65,33 @@ def backtest(forecasts: DataFrame) -> DataFrame:
     """Per series of :func:`all_forecasts`: the error of the three methods and the best of them."""
     methods = {"naive": "naive_forecast", "mean": "mean_forecast", "holt": "forecast"}
     return forecasting.backtest(forecasts, GRAIN_KEYS, {m: F.col(c) for m, c in methods.items()})
+
+
+def price_outlook(market: DataFrame, n_ahead: int = 3, n_train: int = TRAINING_MONTHS) -> DataFrame:
+    """Holt's forecast of the months after each series ends, from its last ``n_train`` months.
+
+    Prices differ far more within a month than between months, so each forecast comes with the
+    band in which half the sales can be expected: the usual distance of the quartiles from the
+    median. A falling trend stops at zero.
+    """
+    dated = market.withColumn("period", month_start("sale_date"))
+    quartiles = {"p25": Quantile("sale_price", 0.25), "p75": Quantile("sale_price", 0.75)}
+    points = at_every_grain(dated, ["period"], price=median("sale_price"), **quartiles)
+    ratios = {f"{name}_ratio": F.avg(F.col(name) / F.col("price")) for name in quartiles}
+    series = forecasting.latest_window(
+        points, GRAIN_KEYS, "period", "price", n_train, last_period=F.max("period"), **ratios
+    )
+    horizons = F.explode(F.sequence(F.lit(1), F.lit(n_ahead)))
+    forecast = clip(forecasting.holt_forecast(F.col("horizon")), lower=0)
+    return (
+        forecasting.fit_holt(series, n_train)
+        .withColumn("horizon", horizons)
+        .select(
+            *GRAIN_KEYS,
+            F.add_months("last_period", F.col("horizon")).alias("period"),
+            "horizon",
+            forecast.alias("forecast"),
+            (forecast * F.col("p25_ratio")).alias("band_low"),
+            (forecast * F.col("p75_ratio")).alias("band_high"),
+        )
+    )

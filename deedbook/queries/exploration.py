@@ -86,6 +86,11 @@ def unit_price_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.unit_price_by_class(load_market(spark, data_dir))
 
 
+def mix_adjusted_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's premium per square foot, before and after allowing for its class mix."""
+    return exploration.mix_adjusted_premiums(load_market(spark, data_dir))
+
+
 def volume_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by borough, with a column for each calendar month."""
     return exploration.volume_pivot(load_market(spark, data_dir))

@@ -1,6 +1,6 @@
--- uses: market
-WITH measured AS (
-    SELECT sale_id, measure, value FROM market
+-- uses: padded_market
+WITH measured AS MATERIALIZED (
+    SELECT row_no, measure, value FROM padded_market
     UNPIVOT INCLUDE NULLS (value FOR measure IN (
         sale_price, gross_square_feet, land_square_feet, building_age, price_per_sqft,
         residential_units, commercial_units, total_units
@@ -8,7 +8,7 @@ WITH measured AS (
 ), paired AS (
     SELECT a.measure AS measure_a, b.measure AS measure_b, a.value AS x, b.value AS y,
         x IS NOT NULL AND y IS NOT NULL AS is_complete
-    FROM measured AS a JOIN measured AS b USING (sale_id)
+    FROM measured AS a JOIN measured AS b USING (row_no)
 ), ranked AS (
     -- The first and the last position of a tie add up to twice its mean rank.
     SELECT *, rank() OVER by_x + count(*) OVER by_x AS rank_x,

@@ -29,7 +29,8 @@ def start_clean_sales(
     Build years are not imputed and areas are not trimmed, as those rules need the whole table.
     """
     clean = usable_sales(parse_sales(read_feed(spark, source, pace)))
-    return append_once(clean, None, OutputFolder(spark, target, source), CLEAN_SALES, pace)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*clean.columns)), 256))
+    return append_once(clean, digest, OutputFolder(spark, target, source), CLEAN_SALES, pace)
 
 
 def read_clean_sales(spark: SparkSession, target: str) -> DataFrame:
@@ -65,7 +66,7 @@ def start_price_outliers(
     """Append each notice whose price lies outside fixed fences, once."""
     flagged = price_outliers(read_feed(spark, source, pace), fences)
     output = OutputFolder(spark, target, source)
-    return append_once(flagged, ["notice_id"], output, PRICE_OUTLIERS, pace)
+    return append_once(flagged, F.col("notice_id"), output, PRICE_OUTLIERS, pace)
 
 
 def read_price_outliers(spark: SparkSession, target: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from deedbook.errors import MissingInputError
@@ -12,9 +12,6 @@ from deedbook.schemas import SALE_FEED, ddl
 from deedbook.sources.tables import OutputFolder
 from deedbook.storage.location import Location
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -47,23 +44,17 @@ def start(writer: DataStreamWriter, output: OutputFolder, name: str, pace: Pace)
 
 
 def append_once(
-    rows: DataFrame, key: list[str] | None, output: OutputFolder, name: str, pace: Pace
+    rows: DataFrame, identity: Column, output: OutputFolder, name: str, pace: Pace
 ) -> StreamingQuery:
-    """Append the first row of each ``key``, or each distinct row, to the Parquet table ``name``.
+    """Append the first row of each ``identity`` to the Parquet table ``name``.
 
-    Copies can come months late, so no watermark ends the memory of a key. Unless the session
-    chooses a state store, that memory is kept in RocksDB, where it may outgrow the heap.
+    Copies can come months late, so no watermark ends the memory of an identity. Keep identities
+    short, and the state in RocksDB as :func:`deedbook.session.build_session` does.
     """
-    settings = rows.sparkSession.conf
-    first_seen = _fold_nearby_copies(rows).dropDuplicates(key)
+    identified = _fold_nearby_copies(rows).withColumn("_identity", identity)
+    first_seen = identified.dropDuplicates(["_identity"]).drop("_identity")
     writer = first_seen.writeStream.format("parquet").option("path", output.path(name))
-    if settings.get(_STATE_STORE, None):
-        return start(writer, output, name, pace)
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return start(writer, output, name, pace)
-    finally:
-        settings.unset(_STATE_STORE)
+    return start(writer, output, name, pace)
 
 
 def _fold_nearby_copies(rows: DataFrame) -> DataFrame:

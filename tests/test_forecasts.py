@@ -1,6 +1,6 @@
 """Holt's fit and the backtest, against a plain replay of the recursion."""
 
-from datetime import datetime
+from datetime import date, datetime
 from itertools import product
 
 import numpy as np
@@ -83,3 +83,18 @@ def test_short_series_are_left_out_and_the_simplest_method_wins_a_tie(spark):
         ("ALL", 1, "naive"),
         ("ELM PARK", 1, "naive"),
     ]
+
+
+def test_the_outlook_continues_the_latest_months_with_their_usual_band(spark):
+    medians = [90_000.0, 500.0, *(1000.0 * n for n in range(1, 10))]
+    sales = [{"sale_date": None}, {"sale_price": None}, *monthly_sales([5.0])]
+    for factor in (0.5, 1, 2):
+        sales += monthly_sales([factor * price for price in medians], borough_name=None)
+
+    outlook = forecasts.price_outlook(market(spark, sales), n_ahead=2)
+
+    assert values(outlook, "period") == [date(2021, 12, 1), date(2022, 1, 1)]
+    assert values(outlook, "band_low", "forecast", "band_high") == [
+        pytest.approx((7_500, 10_000, 15_000)),
+        pytest.approx((8_250, 11_000, 16_500)),
+    ]

@@ -78,7 +78,9 @@ def test_clean_sales_pass_once_however_late_their_copies_come(spark, source, tar
     assert stream() == [500_000]
     deliver(notice(3, day=30, zip_code=None, sale_price="500,000"), notice(4, sale_price="510000"))
     assert stream() == [500_000, 510_000]
-    assert stream() == [500_000, 510_000]
+    deliver(notice(5, land_square_feet="0"))
+    deliver(notice(6, land_square_feet="-0"))
+    assert stream() == stream() == [500_000, 500_000, 510_000]
 
 
 def test_each_outlying_notice_is_flagged_once(spark, source, target, deliver, tmp_path):

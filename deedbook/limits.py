@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_TASK_ROWS = "spark.deedbook.maxTaskRows"
 MAX_BROADCAST_ROWS = "spark.deedbook.maxBroadcastRows"
 
+# One task merges the sketches of all others, so no more tasks than this should build one.
+MAX_SKETCHING_TASKS = 8192
+
 
 def max_task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold or sort."""
@@ -16,7 +19,7 @@ def max_task_rows(spark: SparkSession) -> int:
 
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a lookup table may have and still be broadcast."""
-    return int(spark.conf.get(MAX_BROADCAST_ROWS, "200000"))
+    return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
 
 
 def has_more_rows_than(rows: DataFrame, limit: int) -> bool:

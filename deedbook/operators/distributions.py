@@ -26,6 +26,7 @@ from deedbook.operators.quantiles import (
 )
 from deedbook.operators.ranking import top_per_group
 from deedbook.operators.reshape import align_to_domain, as_rows, literal_table
+from deedbook.storage.scratch import checkpoint
 
 # Values are raised to this before a logarithm, so that zeros and negatives still count.
 LOG_FLOOR = 0.000001
@@ -118,7 +119,7 @@ def top_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
 
 def frequency_table(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     """The ``k`` commonest categories of each text column, with their percentage of all rows."""
-    counts = (
+    counts = checkpoint(
         rows.unpivot([], list(columns), "column_name", "category")
         .groupBy("column_name", "category")
         .agg(F.count("*").alias("n_rows"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from deedbook.functions.numeric import total
 from deedbook.functions.text import strip
+from deedbook.limits import MAX_SKETCHING_TASKS
 from deedbook.operators.quantiles import Figure, Quantile, summarise_each
 from deedbook.operators.ranking import top_per_group
 from deedbook.operators.reshape import align_to_domain, as_rows, literal_table, union_all
@@ -104,7 +105,7 @@ def approx_cardinalities(rows: DataFrame) -> DataFrame:
             "approx_unique": F.least(estimate, F.count(name)),
         }
 
-    return summarise_each(rows, "column_name", rows.columns, figures)
+    return summarise_each(rows.coalesce(MAX_SKETCHING_TASKS), "column_name", rows.columns, figures)
 
 
 def schema_audit(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.numeric import clip, exp10, sum_of_squares, varies
 from deedbook.operators.quantiles import Figure, median, summarise_each
+from deedbook.operators.reshape import evaluate_once
 
 # Directions of the feature correlations weaker than this are treated as collinear.
 _COLLINEAR = 1e-10
@@ -74,11 +75,11 @@ def fit_least_squares(
     features share their effect.
     """
     columns = [*dict.fromkeys(name for features in models.values() for name in features), target]
+    complete = evaluate_once(rows, columns).dropna(subset=columns)
     # Each value is multiplied by its whole row, so group i yields row i of the moment matrix.
     value = F.col("value")
     moments = sorted(
-        rows.dropna(subset=columns)
-        .select(F.array(*columns).cast("array<double>").alias("row"))
+        complete.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("row"))
         .select("row", F.posexplode("row").alias("place", "value"))
         .groupBy("place")
         .agg(

@@ -32,15 +32,14 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but the expressions are evaluated exactly once per row.
+def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same table, in which costly derived columns are evaluated exactly once per row.
 
     Spark copies a projected expression into every filter that mentions it. The output of a
     generator is not copied; in return, it is computed even if nothing reads it.
     """
     others = [name for name in rows.columns if name not in columns]
-    order = dict.fromkeys([*rows.columns, *columns])
-    return rows.select(*others, as_rows([columns])).select(*order)
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

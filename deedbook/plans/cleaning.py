@@ -25,7 +25,7 @@ from deedbook.operators.cleaning import (
     impute_group_median,
 )
 from deedbook.operators.ranking import running_totals
-from deedbook.operators.reshape import with_costly_columns
+from deedbook.operators.reshape import evaluate_once
 from deedbook.plans.market import is_market_sale, unit_price
 from deedbook.schemas import AMOUNT_COLUMNS, KEPT_COLUMNS, PARSED_SALES, TYPED_SALES
 from deedbook.storage.scratch import stage
@@ -73,9 +73,8 @@ def parse_sales(
 
 def _ready_for_steps(parsed: DataFrame) -> DataFrame:
     """Strip the tax class, and keep the steps' many conditions from parsing the amounts anew."""
-    tested = {name: F.col(name) for name in AMOUNT_COLUMNS}
-    tested["tax_class_at_present"] = strip(F.col("tax_class_at_present"))
-    return with_costly_columns(parsed, tested)
+    stripped = parsed.withColumn("tax_class_at_present", strip(F.col("tax_class_at_present")))
+    return evaluate_once(stripped, ["tax_class_at_present", *AMOUNT_COLUMNS])
 
 
 def _row_steps(min_price: float) -> list[_Step]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions import features
 from deedbook.functions.numeric import clip, double, exp10
+from deedbook.limits import MAX_SKETCHING_TASKS
 from deedbook.operators import distributions
 from deedbook.operators.cleaning import IQR_RULE, Fences, up_to_quantile
 from deedbook.operators.quantiles import (
@@ -34,9 +35,20 @@ from deedbook.storage.scratch import checkpoint
 # Buildings with more residential units than this are pooled in charts.
 MAX_CHARTED_UNITS = 20
 
-# Comparisons of unit prices start at this many dollars per square foot.
+# In dollars per square foot: where the histogram and where comparisons of unit prices start.
+MIN_CHARTED_UNIT_PRICE = 10
 MIN_COMPARED_UNIT_PRICE = 20
 
+# The plot of price against floor area shows only prices above this many dollars.
+MIN_PLOTTED_PRICE = 10_000
+
+HISTOGRAM_BINS = 60
+AGE_HISTOGRAM_BINS = 50
+
+# How many characters of a building class fit under a bar and beside a box.
+BAR_LABEL_WIDTH = 22
+BOX_LABEL_WIDTH = 30
+
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
@@ -99,7 +111,7 @@ def measure_histograms(market: DataFrame) -> DataFrame:
         market, Quantile("sale_price", 0.99), Quantile("price_per_sqft", 0.99)
     )
     area, unit_price, age = map(F.col, ("gross_square_feet", "price_per_sqft", "building_age"))
-    is_ordinary = (unit_price > 10) & (unit_price < double(unit_ceiling))
+    is_ordinary = (unit_price > MIN_CHARTED_UNIT_PRICE) & (unit_price < double(unit_ceiling))
     values = market.select(
         "log_price",
         F.when(area > MIN_PLAUSIBLE_AREA, F.log10(area)).alias("log_area"),
@@ -107,7 +119,7 @@ def measure_histograms(market: DataFrame) -> DataFrame:
         clip(F.col("sale_price"), upper=price_ceiling).alias("capped_price"),
         F.when(age.between(0, MAX_PLAUSIBLE_AGE), age).alias("age"),
     )
-    bins = dict.fromkeys(values.columns, 60) | {"age": 50}
+    bins = dict.fromkeys(values.columns, HISTOGRAM_BINS) | {"age": AGE_HISTOGRAM_BINS}
     return count_as_sales(distributions.histograms(values, bins))
 
 
@@ -143,7 +155,7 @@ def category_frequencies(market: DataFrame, k: int = 8) -> DataFrame:
 
 def scatter_cohort(market: DataFrame) -> DataFrame:
     """The sales on which price is compared with floor area."""
-    return sized_sales(market).where(F.col("sale_price") > 10_000)
+    return sized_sales(market).where(F.col("sale_price") > MIN_PLOTTED_PRICE)
 
 
 def scatter_sample(market: DataFrame, size: int = 20_000, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -162,7 +174,7 @@ def box_stats(market: DataFrame, n_classes: int = 6) -> DataFrame:
     borough, log_price, building_class = map(F.col, ("borough_name", "log_price", "building_class"))
     unit_price = F.when(_has_comparable_unit_price(market), F.col("price_per_sqft"))
     commonest = top_categories(market, "building_class", n_classes)
-    short_class = F.when(building_class.isin(commonest), building_class.substr(1, 30))
+    short_class = F.when(building_class.isin(commonest), building_class.substr(1, BOX_LABEL_WIDTH))
     plots = [
         {"plot": "price_by_borough", "group_label": borough, "value": log_price},
         {"plot": "unit_price_by_borough", "group_label": borough, "value": unit_price},
@@ -193,7 +205,7 @@ def age_price_curve(market: DataFrame) -> DataFrame:
 def borough_class_crosstab(market: DataFrame, n_classes: int = 5) -> DataFrame:
     """Sales by borough and common building class, empty cells included."""
     keys = ["borough_name", "bcc_short"]
-    counts = common_classes(market, n_classes, width=22).groupBy(*keys).count()
+    counts = common_classes(market, n_classes, BAR_LABEL_WIDTH).groupBy(*keys).count()
     return count_as_sales(crosstab(checkpoint(counts), *keys).select(*keys, "n_rows"))
 
 
@@ -298,6 +310,7 @@ def approx_market_quantiles(market: DataFrame, rank_error: float = 0.001) -> Dat
         )
 
     sketches = F.array(sketch("sale_price"), sketch("price_per_sqft"))
-    groups = at_every_grain(market, [], sketches=sketches).select(*GRAIN_KEYS, F.inline("sketches"))
+    sales = market.coalesce(MAX_SKETCHING_TASKS)
+    groups = at_every_grain(sales, [], sketches=sketches).select(*GRAIN_KEYS, F.inline("sketches"))
     estimates = {f"p{p:02d}": F.col("estimates")[place] for place, p in enumerate(percents)}
     return groups.where(F.col("n_values") > 0).withColumns(estimates).drop("estimates")

@@ -21,6 +21,8 @@ Citywide = Mapping[str, float | None]
 # Medians of fewer sales than this are too unsteady to publish.
 MIN_VOLUME = 20
 
+HEAT_MAP_LABEL_WIDTH = 25
+
 # The columns of the row-level extract, in the order in which the dashboard expects them.
 EXTRACT_COLUMNS = (
     "borough",
@@ -137,7 +139,7 @@ def monthly_kpis(market: DataFrame) -> DataFrame:
 
 def borough_class_kpis(market: DataFrame, n_classes: int = 4) -> DataFrame:
     """The core figures by borough and common building class, for a heat map."""
-    common = common_classes(market, n_classes, width=25)
+    common = common_classes(market, n_classes, HEAT_MAP_LABEL_WIDTH)
     return to_cents(aggregate(common, ["borough_name", "bcc_short"], **core_figures()))
 
 

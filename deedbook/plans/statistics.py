@@ -16,7 +16,7 @@ from deedbook.operators.lookup import Lookup
 from deedbook.operators.quantiles import aggregate, median
 from deedbook.operators.ranking import average_ranks, number_few_rows, top_categories
 from deedbook.operators.reshape import align_to_domain, literal_table, union_all, with_total
-from deedbook.plans.exploration import scatter_cohort
+from deedbook.plans.exploration import BAR_LABEL_WIDTH, scatter_cohort
 from deedbook.plans.market import CONTINUOUS_MEASURES, UNIT_COUNTS, count_as_sales, sized_sales
 from deedbook.storage.scratch import checkpoint
 
@@ -137,9 +137,10 @@ def borough_class_chi_square(market: DataFrame) -> DataFrame:
     building_class = F.col("building_class")
     counts = checkpoint(market.groupBy("borough_name", building_class).count())
     commonest = top_categories(counts, "building_class", 8, weight="count")
+    short_class = building_class.substr(1, BAR_LABEL_WIDTH)
     classes = {
         "top8": F.when(building_class.isin(commonest), building_class),
-        "top5_short": F.when(building_class.isin(commonest[:5]), building_class.substr(1, 22)),
+        "top5_short": F.when(building_class.isin(commonest[:5]), short_class),
     }
     tests = (
         inference.chi_square(counts.withColumn("class", label), "borough_name", "class").select(

@@ -15,7 +15,7 @@ from deedbook.functions.numeric import first_match
 from deedbook.functions.parsing import parse_integer
 from deedbook.functions.text import snake_case
 from deedbook.operators.lookup import KEY_ROWS, Lookup
-from deedbook.operators.reshape import with_costly_columns
+from deedbook.operators.reshape import evaluate_once
 from deedbook.schemas import KEPT_COLUMNS, RAW_SALES
 from deedbook.storage.location import Location
 from deedbook.storage.scratch import stage
@@ -43,8 +43,9 @@ _NUMBER_IN_PATH = r"(?<=/file_id=)-?[0-9]+(?=/)|(?<=/|/extract[-_])[0-9]+(?=\.[^
 
 @dataclass(frozen=True)
 class Extracts:
-    """The lines of a set of files, each with its file's ``headings``, its fields and a status."""
+    """A set of files: the ``headings`` of each, and every line with its fields and status."""
 
+    files: DataFrame
     lines: DataFrame
 
     def records(self) -> DataFrame:
@@ -73,15 +74,16 @@ class Extracts:
     def validation(self) -> DataFrame:
         """Per file: its lines by status, and the columns that its header lacks or adds."""
         statuses = (*_ACCEPTED, *_REJECTED, "empty")
-        counts = self.lines.groupBy("file_id", "headings").agg(
+        counts = self.lines.groupBy("file_id").agg(
             *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in statuses)
         )
         missing = F.array_except(F.lit(list(KEPT_COLUMNS)), "headings")
         unknown = F.array_except("headings", F.lit(list(RAW_SALES)))
         n_broken = F.col("n_short") + F.col("n_surplus") + F.col("n_unclosed")
-        return counts.select(
+        headers = self.files.select("file_id", "n_columns", "headings").distinct()
+        return counts.join(headers, "file_id").select(
             "file_id",
-            F.size("headings").alias("n_columns"),
+            "n_columns",
             *(f"n_{status}" for status in statuses),
             F.sort_array(missing).alias("missing_columns"),
             F.sort_array(unknown).alias("unknown_columns"),
@@ -128,15 +130,20 @@ def bind_lines(lines: DataFrame) -> Extracts:
         F.col("n_lines").alias(KEY_ROWS),
     )
     layouts = headers.withColumns(
-        {"text_places": _places(_TEXT_COLUMNS), "integer_places": _places(_INTEGER_COLUMNS)}
+        {
+            "n_columns": F.size("headings"),
+            "text_places": _places(_TEXT_COLUMNS),
+            "integer_places": _places(_INTEGER_COLUMNS),
+        }
     )
-    bound = Lookup.of(layouts, ["file_path"]).attach(numbered.drop("n_lines"))
-    split = with_costly_columns(bound, {"fields": _split(F.col("line_text"))})
-    return Extracts(split.withColumn("status", _status()))
+    files = Lookup.of(layouts, ["file_path"])
+    bound = files.attach(numbered.drop("n_lines"))
+    split = evaluate_once(bound.withColumn("fields", _split(F.col("line_text"))), ["fields"])
+    return Extracts(files.table, split.withColumn("status", _status()))
 
 
 def _status() -> Column:
-    line, n_fields, n_columns = F.col("line_text"), F.size("fields"), F.size("headings")
+    line, n_fields, n_columns = F.col("line_text"), F.size("fields"), F.col("n_columns")
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     return first_match(
         [

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**options).csv(str(path))
 
 
+def _csv_field(name: str, kind: str) -> Column:
+    """Lists as JSON, and large amounts in full, where Spark would write ``2.5E7``."""
+    value = F.col(name)
+    if kind.startswith("array"):
+        return F.to_json(value).alias(name)
+    if kind != "double":
+        return value
+    in_full = F.regexp_replace(value.try_cast("decimal(38, 12)").cast("string"), r"(?<!\.)0+$", "")
+    return F.coalesce(F.when(F.abs(value) >= 1e7, in_full), value.cast("string")).alias(name)
+
+
 class OutputFolder:
     """The folder in which a job keeps its tables, each in a subfolder named by the job.
 
@@ -91,13 +102,9 @@ class OutputFolder:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
-        """Store a table as CSV files with headers, and any list in it as JSON.
-
-        Taken in name order, the files keep the order of sorted rows.
-        """
-        lists = {column: F.to_json(column) for column, kind in rows.dtypes if "array" in kind}
-        path = self._replaceable_path(name)
-        rows.withColumns(lists).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+        """Store a table as CSV files with headers. In name order they keep the rows' order."""
+        fields = rows.select(*(_csv_field(column, kind) for column, kind in rows.dtypes))
+        fields.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self._replaceable_path(name))
 
     def _replaceable_path(self, name: str) -> str:
         path = self.path(name)

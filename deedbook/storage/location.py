@@ -22,6 +22,7 @@ class Location:
         return Location(self._spark, f"{self}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def contains(self, other: "Location") -> bool:
@@ -37,6 +38,7 @@ class Location:
                     yield name
 
     def has_entries(self) -> bool:
+        """Whether this is a visible file, or a folder with something visible in it."""
         return any(self.names())
 
     def listing(self) -> DataFrame:
@@ -66,9 +68,19 @@ class Location:
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was written by another process")
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """Make a new, uniquely named folder here, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder below ``parent``.
+
+    It is removed on request, and at the latest when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

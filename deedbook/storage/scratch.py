@@ -7,17 +7,21 @@ that setting out, and then gets a folder in the machine's temporary directory.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deedbook.errors import ConfigurationError
-from deedbook.storage.location import Location
+from deedbook.storage.location import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,16 +39,28 @@ def _run_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _run_folders_lock:
         if application not in _run_folders:
-            folder = str(Location(spark, shared_folder(spark)).make_temporary_folder("deedbook"))
+            folder = str(TemporaryFolder(spark, shared_folder(spark), "deedbook"))
             if spark.sparkContext.getCheckpointDir() is None:
                 spark.sparkContext.setCheckpointDir(folder)
             _run_folders[application] = folder
         return _run_folders[application]
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages inside the block, so that a stream does not fill the disk."""
+    folder = TemporaryFolder(spark, _run_folder(spark), "batch")
+    outer = _scoped_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path whose contents last until the application ends."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path, which lasts as long as the application or :func:`short_lived_scratch`."""
+    return f"{_scoped_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:

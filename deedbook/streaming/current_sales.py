@@ -16,7 +16,7 @@ from deedbook.functions.text import strip
 from deedbook.plans.cleaning import parse_sales
 from deedbook.schemas import PARSED_SALES, SALE_FEED
 from deedbook.sources.monthly_table import MonthlyTable, cluster_by_month
-from deedbook.storage.scratch import stage
+from deedbook.storage.scratch import short_lived_scratch, stage
 
 SALE_KEY = ("borough", "block", "lot", "apartment_number", "sale_date")
 
@@ -58,7 +58,10 @@ class CurrentSales:
         apartment = F.coalesce(strip(F.col("apartment_number")), F.lit(""))
         versions = parse_sales(notices, _NOTICE_COLUMNS).withColumn("apartment_number", apartment)
         identified = versions.selectExpr(*self._columns).dropna(subset=SALE_KEY)
-        arrived = stage(latest_versions(identified))
+        with short_lived_scratch(self._spark):
+            return self._merge(stage(latest_versions(identified)))
+
+    def _merge(self, arrived: DataFrame) -> set[date]:
         months = set(arrived.agg(F.collect_set(month_start("sale_date"))).first()[0])
 
         # Stored sales that the load does not mention are copied without a shuffle whenever Spark

@@ -10,6 +10,7 @@ from deedbook.schemas import PARSED_SALES, ddl
 from deedbook.sources.extracts import TEXT_OPTIONS, bind_lines, with_origin
 from deedbook.sources.tables import OutputFolder
 from deedbook.storage.location import Location
+from deedbook.storage.scratch import short_lived_scratch
 from deedbook.streaming.runner import Pace, file_stream, start
 
 TABLE = "ingested_sales"
@@ -27,12 +28,14 @@ def start_extract_ingest(
     output = OutputFolder(spark, target, source)
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        extracts = bind_lines(lines)
-        tables = {
-            f"{TABLE}/batch_id={batch_id}": lambda: parse_sales(extracts.records(), ["file_id"]),
-            f"{REJECTED_LINES}/batch_id={batch_id}": extracts.rejects,
-        }
-        write_tables(lines.sparkSession, output.write_parquet, tables)
+        batch = f"batch_id={batch_id}"
+        with short_lived_scratch(spark):
+            extracts = bind_lines(lines)
+            tables = {
+                f"{TABLE}/{batch}": lambda: parse_sales(extracts.records(), keep=["file_id"]),
+                f"{REJECTED_LINES}/{batch}": extracts.rejects,
+            }
+            write_tables(lines.sparkSession, output.write_parquet, tables)
 
     text = file_stream(spark, source, pace).options(**TEXT_OPTIONS).text(str(source))
     return start(with_origin(text).writeStream.foreachBatch(store), output, TABLE, pace)

@@ -12,6 +12,7 @@ from deedbook.functions.features import REPORT_ORDER
 from deedbook.operators import correlation, inference
 from deedbook.operators.reshape import literal_table
 from deedbook.plans import statistics
+from deedbook.queries.inputs import load_market
 from tests.builders import market, random_sales, values
 
 
@@ -54,6 +55,17 @@ def test_spearman_removes_nulls_per_pair(sales, frame, any_size):
         assert rho == pytest.approx(expected[a][b], abs=1e-12)
 
 
+def test_the_estimated_matrix_is_close_to_the_exact_one(spark, data_dir):
+    stored = load_market(spark, data_dir).select(*statistics.MEASURES)
+    measures = stored.toPandas()
+    exact = measures.corr("spearman")
+    estimates = statistics.approx_spearman_matrix(stored).collect()
+    assert {row[:2] for row in estimates} == set(combinations(sorted(measures), 2))
+    for a, b, n_sales, rho in estimates:
+        assert n_sales == len(measures[[a, b]].dropna())
+        assert rho == pytest.approx(exact[a][b], abs=0.01)
+
+
 def test_constant_and_absent_measures_have_no_correlation(spark):
     sales = market(spark, [{"sale_price": 100.0 * n, "total_units": None} for n in (1, 2, 3)])
     found = {name: tuple(rest) for name, *rest in statistics.price_correlations(sales).collect()}

@@ -32,6 +32,13 @@ def test_csv_round_trip_keeps_padding_quotes_and_empty_text(spark, tmp_path):
     assert list(read_csv_folder(tmp_path / "out" / "table").text) == [*texts[:-1], ""]
 
 
+def test_csv_amounts_are_written_in_full(spark, tmp_path):
+    amounts = {-2.5e7: "-25000000.0", 0.5: "0.5", 2786899396.5: "2786899396.5", 1e300: "1.0E300"}
+    rows = literal_table(spark, [(amount,) for amount in amounts], "amount double")
+    OutputFolder(spark, tmp_path / "out", tmp_path / "in").write_csv("sums", rows.orderBy("amount"))
+    assert list(read_csv_folder(tmp_path / "out" / "sums").amount) == list(amounts.values())
+
+
 def test_output_may_not_overlap_the_input(spark, tmp_path):
     with pytest.raises(ConfigurationError):
         OutputFolder(spark, tmp_path / "in" / "out", tmp_path / "in")
@@ -68,6 +75,14 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch.checkpoint_and_count(spark.range(3).where("id > 5"))[1] == 0
 
 
+def test_short_lived_scratch_removes_only_what_was_staged_inside(spark):
+    lasting = scratch.stage(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        passing = scratch.stage(lasting).inputFiles()
+    assert passing and not any(Location(spark, path).exists() for path in passing)
+    assert lasting.count() == 3
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

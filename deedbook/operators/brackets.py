@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions.numeric import log_grid_cell
-from deedbook.limits import has_more_rows_than, max_task_rows
+from deedbook.limits import max_task_rows
 from deedbook.operators.lookup import KEY_ROWS, Lookup
 
 _CELLS_PER_DOUBLING = 128
@@ -64,16 +64,9 @@ def find_brackets(
 ) -> Lookup | None:
     """Brackets within the task limit for the groups above it, or None if there is no such group."""
     limit = max_task_rows(rows.sparkSession)
-    if not quantiles or not has_more_rows_than(rows, limit):
+    crowded = _rows_of_large_groups(rows, keys, limit) if quantiles else None
+    if crowded is None:
         return None
-    crowded = rows
-    if keys:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS), F.lit(True).alias("_large"))
-        large_groups = Lookup.of(sizes.where(F.col(KEY_ROWS) > limit), keys)
-        if large_groups.n_rows == 0:
-            return None
-        crowded = large_groups.attach(rows).where("_large")
-
     brackets = Lookup.of(_first_brackets(crowded, keys, quantiles), keys)
     while too_wide := _holding_more_than(limit, brackets.table, quantiles):
         narrower = _narrower_brackets(brackets.attach(rows), keys, too_wide, limit)
@@ -84,6 +77,14 @@ def find_brackets(
     return brackets
 
 
+def _rows_of_large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    if not keys:
+        return rows if rows.count() > limit else None
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS), F.lit(True).alias("_large"))
+    large_groups = Lookup.of(sizes.where(F.col(KEY_ROWS) > limit), keys)
+    return large_groups.attach(rows).where("_large") if large_groups.n_rows else None
+
+
 def _holding_more_than(
     limit: int, brackets: DataFrame, quantiles: Sequence[Quantile]
 ) -> list[Quantile]:

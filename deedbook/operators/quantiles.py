@@ -35,10 +35,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str] = (), /, **figures: Figure) -
 
     # Without brackets, all quantiles of a column share one sorted list.
     gathered = {q: q.held_value if brackets else q.value for q in quantiles.values()}
-    lists = {values: f"_sorted_{i}" for i, values in enumerate(dict.fromkeys(gathered.values()))}
-    grouped = keyed.groupBy(*keys).agg(
+    lists = {values: f"_values_{i}" for i, values in enumerate(dict.fromkeys(gathered.values()))}
+    prepared = keyed.withColumns({name: F.expr(values) for values, name in lists.items()})
+    grouped = prepared.groupBy(*keys).agg(
         *(figure.alias(name) for name, figure in figures.items() if name not in quantiles),
-        *(F.expr(f"sort_array(collect_list({values})) AS {lists[values]}") for values in lists),
+        *(F.expr(f"sort_array(collect_list({name})) AS {name}") for name in lists.values()),
     )
     if brackets:
         grouped = brackets.attach(grouped)

@@ -31,7 +31,10 @@ def running_totals(
         # Range boundaries come from a sample, so they are fixed before they are used twice.
         cut = ranges.repartitionByRange(*by, *order)
         ranges = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
-        ranges = Lookup.of(_range_offsets(ranges, totals, by), ["_range", *by]).attach(ranges)
+        offsets = Lookup.of(_range_offsets(ranges, totals, by), ["_range", *by])
+        (last_range,) = offsets.table.agg(F.max("_range")).first()
+        # Left to hashing, several ranges would share one task while others stay idle.
+        ranges = offsets.attach(ranges).repartitionById(last_range + 1, "_range")
         sums = {name: within + F.col("_offsets")[name] for name, within in sums.items()}
     return ranges.select(*table.columns, *(value.alias(name) for name, value in sums.items()))
 

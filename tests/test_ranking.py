@@ -29,7 +29,7 @@ def test_rows_are_numbered_across_ranges(spark, any_size):
 def test_a_large_table_is_numbered_by_several_tasks(spark, tight_limits, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbered = ranking.number_rows(spark.range(4000), [F.desc("id")])
-    assert max(values(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 2400
+    assert max(values(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 1000
 
 
 def test_ties_share_their_mean_position_within_each_cohort(spark):

@@ -15,7 +15,7 @@ def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: missing and unknown columns, and how many of its lines are broken."""
-    return open_extracts(spark, extract_folder(spark, data_dir)).validation()
+    return open_extracts(spark, extract_folder(spark, data_dir)).validation().drop("file_path")
 
 
 def rejected_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,9 +80,12 @@ class Extracts:
         missing = F.array_except(F.lit(list(KEPT_COLUMNS)), "headings")
         unknown = F.array_except("headings", F.lit(list(RAW_SALES)))
         n_broken = F.col("n_short") + F.col("n_surplus") + F.col("n_unclosed")
-        headers = self.files.select("file_id", "n_columns", "headings").distinct()
+        headers = self.files.groupBy("file_id", "n_columns", "headings").agg(
+            F.min("file_path").alias("file_path")
+        )
         return counts.join(headers, "file_id").select(
             "file_id",
+            "file_path",
             "n_columns",
             *(f"n_{status}" for status in statuses),
             F.sort_array(missing).alias("missing_columns"),

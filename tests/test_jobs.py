@@ -82,8 +82,10 @@ def test_the_cleaning_reports_before_and_after(run, extracts, target, caplog):
     assert "n_rows=3, n_duplicates=1, min_price=500000.0, max_price=900000.0" in caplog.text
 
 
-def test_validation_counts_the_valid_files(run, extracts, caplog):
+def test_validation_names_the_broken_file(spark, run, extracts, target, caplog):
     assert run("validate", extracts) == 0
+    broken = spark.read.parquet(str(target / "file_validation")).where("NOT is_valid")
+    assert [Path(path).name for path in values(broken, "file_path")] == ["1.csv"]
     assert "checked=2, valid=1" in caplog.text
 
 

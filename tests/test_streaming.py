@@ -69,6 +69,25 @@ def test_ingest_holds_each_file_once_across_stops(spark, source, target, monkeyp
     assert values(rejected, "file_id", "line_text") == [(1, '"cut')]
 
 
+def test_ingest_splits_a_large_file(spark, source, target, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    write_extract(source / "1.csv", [{}] * 300)
+    ingest.start_extract_ingest(spark, source, target).awaitTermination()
+    assert values(ingest.read_ingested(spark, target), "lot") == list(range(300))
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, source, target, deliver):
+    deliver(notice(1))
+    stream = streams.start_clean_sales(spark, source, target, Pace(interval="1 second"))
+    try:
+        stream.processAllAvailable()
+        deliver(notice(2, lot=2))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values(streams.read_clean_sales(spark, target), "lot") == [1, 2]
+
+
 def test_clean_sales_pass_once_however_late_their_copies_come(spark, source, target, deliver):
     def stream():
         assert cli.main(["stream-clean", "--input", str(source), "--output", str(target)]) == 0

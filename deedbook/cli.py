@@ -80,8 +80,7 @@ def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
         store = monthly.LiveReport(spark, options.output, monthly.MONTHLY_KPIS)
         sales = store.sales
     store.apply(load, options.load_id)
-    for folder in sales.table.unused_folders():
-        log.info("no longer used: %s", folder)
+    log.info("%d folders of replaced sales are no longer used", len(sales.table.unused_folders()))
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:

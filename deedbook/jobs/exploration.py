@@ -4,19 +4,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedbook.jobs.support import logged, write_tables
+from deedbook.jobs.support import computed_once, logged, write_tables
 from deedbook.operators.reshape import literal_table
 from deedbook.plans import exploration, kpis, neighborhoods, statistics
 from deedbook.plans.market import market_sales, market_split
 from deedbook.schemas import TYPED_SALES
 from deedbook.sources.tables import OutputFolder, read_parquet
+from deedbook.storage.scratch import checkpoint
 
 NEEDED_COLUMNS = tuple(name for name in TYPED_SALES if name not in ("address", "zip_code"))
 
 # The slowest come first, so that none of them is left running alone at the end.
 REPORTS = {
-    "spearman_matrix": statistics.spearman_matrix,
-    "price_correlations": statistics.price_correlations,
     "size_price_correlation": statistics.size_price_correlation,
     "box_stats": exploration.box_stats,
     "measure_histograms": exploration.measure_histograms,
@@ -48,11 +47,13 @@ def run(spark: SparkSession, source: str, target: str) -> DataFrame:
     output = OutputFolder(spark, target, source)
     sales = read_parquet(spark, source, NEEDED_COLUMNS)
     market = market_sales(sales)
-    sizes = write_tables(
-        spark,
-        lambda name, table: output.write_parquet(name, table).count(),
-        {name: partial(report, market) for name, report in REPORTS.items()},
-    )
+    matrix = computed_once(lambda: checkpoint(statistics.spearman_matrix(market)))
+    tables = {
+        "spearman_matrix": matrix,
+        **{name: partial(report, market) for name, report in REPORTS.items()},
+        "price_correlations": lambda: statistics.order_by_price_correlation(matrix()),
+    }
+    sizes = write_tables(spark, lambda name, rows: output.write_parquet(name, rows).count(), tables)
     split = logged("input", market_split(sales)).first()
     return literal_table(
         spark,

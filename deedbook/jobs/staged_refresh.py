@@ -1,10 +1,9 @@
 """Refresh the dashboard from CSV extracts in three stored stages, resuming after a stop.
 
-A progress file in the output folder names the input and the stages finished for it. It is cut
+A journal in the output folder names the input and the stages finished for it. That list is cut
 back before a stage starts, so output that is half written or made from other input never counts.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -16,10 +15,9 @@ from deedbook.jobs.support import REJECTED_LINES, log, write_tables
 from deedbook.schemas import RAW_SALES
 from deedbook.sources.extracts import fingerprint, open_extracts
 from deedbook.sources.tables import OutputFolder, read_csv
+from deedbook.storage.journal import Journal
 from deedbook.storage.location import Location
 
-PROGRESS_FILE = "_progress.json"
-
 _BOROUGH_KPIS = (
     "borough_name string, median_sale_price double, median_price_per_sqft double, "
     "transaction_volume bigint, price_iqr double, median_gross_sqft double, "
@@ -53,18 +51,19 @@ def run(spark: SparkSession, source: str, target: str) -> DataFrame:
             lambda: dashboard_export.run(spark, output.path(analysis_table.TABLE), target),
         ),
     ]
-    progress = Location(spark, target) / PROGRESS_FILE
-    finished = _finished_stages(progress, delivery)
+    progress = Journal(Location(spark, target) / "_progress")
+    entry_no, entry = progress.latest()
+    finished = entry["finished"] if entry.get("input") == delivery else []
     for place, stage in enumerate(stages):
         if stage.name in finished and all(map(output.is_complete, stage.tables)):
             log.info("stage %s is up to date", stage.name)
             continue
         log.info("running stage %s", stage.name)
         finished = finished[:place]
-        progress.write_text(json.dumps({"input": delivery, "finished": finished}))
+        entry_no = progress.append(entry_no, {"input": delivery, "finished": finished})
         stage.run()
         finished.append(stage.name)
-        progress.write_text(json.dumps({"input": delivery, "finished": finished}))
+        entry_no = progress.append(entry_no, {"input": delivery, "finished": finished})
     return read_csv(spark, output.path("kpi_borough"), _BOROUGH_KPIS)
 
 
@@ -75,14 +74,3 @@ def _freeze(spark: SparkSession, source: str, output: OutputFolder) -> None:
         REJECTED_LINES: extracts.rejects,
     }
     write_tables(spark, output.write_parquet, tables)
-
-
-def _finished_stages(progress: Location, delivery: str) -> list[str]:
-    """The stages recorded for this input. A record that was cut short counts as none."""
-    if not progress.exists():
-        return []
-    try:
-        record = json.loads(progress.read_text())
-    except json.JSONDecodeError:
-        return []
-    return record["finished"] if record["input"] == delivery else []

@@ -4,6 +4,7 @@ The rank tests work on counts per distinct value, so no group is ever gathered a
 rows are formed. Counts become doubles before they are cubed, since N^3 soon overflows a long.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -13,12 +14,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.numeric import clip, first_match, sum_of_squares, total
 from deedbook.functions.tails import chi_square_tail, f_tail, two_sided_normal_tail
 from deedbook.operators.ranking import average_ranks
-from deedbook.operators.reshape import crosstab
-
-
-def _tie_term(tied: Column) -> Column:
-    t = tied.cast("double")
-    return total(t * t * t - t)
+from deedbook.operators.reshape import aggregate_into_rows, crosstab
 
 
 def anova_oneway(rows: DataFrame, value: str, group: str) -> DataFrame:
@@ -53,24 +49,6 @@ def kruskal_wallis(rows: DataFrame, value: str, factors: dict[str, Sequence]) ->
 
     ``factors`` maps each grouping column to its levels; a test leaves out rows at no level.
     """
-    cohorts, sums = [], []
-    for factor, levels in factors.items():
-        pooled = len(cohorts)
-        cohorts += [F.col(factor).isin(*levels), *(F.col(factor) == level for level in levels)]
-        tied, rank = F.col("ties")[pooled], F.col("ranks")[pooled]
-        members = [F.col("ties")[place] for place in range(pooled + 1, len(cohorts))]
-        groups = (F.struct(F.sum(n).alias("n"), F.sum(n * rank).alias("rank_sum")) for n in members)
-        sums.append(
-            F.struct(
-                F.lit(factor).alias("factor"),
-                total(tied).alias("n_rows"),
-                F.count_if(tied > 0).alias("n_distinct"),
-                _tie_term(tied).alias("tie_term"),
-                F.filter(F.array(*groups), lambda group: group["n"] > 0).alias("groups"),
-            )
-        )
-    tests = average_ranks(rows, value, cohorts).agg(F.array(*sums).alias("tests"))
-
     n, k = F.col("n_rows").cast("double"), F.size("groups")
     between = F.aggregate(
         "groups",
@@ -83,7 +61,7 @@ def kruskal_wallis(rows: DataFrame, value: str, factors: dict[str, Sequence]) ->
     )
     dof = F.col("n_groups") - 1
     return (
-        tests.select(F.inline("tests"))
+        _rank_sums(rows, value, factors)
         .select("factor", "n_rows", k.alias("n_groups"), "tie_term", h_stat.alias("h_stat"))
         .withColumn("p_value", chi_square_tail(F.col("h_stat"), dof))
         .withColumn("eps2", F.try_divide(F.col("h_stat") - dof, n - F.col("n_groups")))
@@ -96,24 +74,6 @@ def pairwise_mann_whitney(rows: DataFrame, value: str, group: str, levels: Seque
     ``u_stat`` counts the pairs of rows in which ``group_a`` has the higher value, ties counting
     half. P-values use the normal approximation with tie and continuity corrections.
     """
-    ranks = average_ranks(rows, value, [F.col(group) == level for level in levels])
-    pairs = []
-    for a, b in combinations(range(len(levels)), 2):
-        tied_a, tied_b = F.col("ties")[a], F.col("ties")[b]
-        pairs.append(
-            F.struct(
-                F.lit(levels[a]).alias("group_a"),
-                F.lit(levels[b]).alias("group_b"),
-                total(tied_a).alias("n_a"),
-                total(tied_b).alias("n_b"),
-                # A mean rank within b, less a half, is b's rows below plus half of those tied.
-                F.sum(tied_a * (F.col("ranks")[b] - 0.5)).alias("wins"),
-                F.count_if(tied_a + tied_b > 0).alias("n_distinct"),
-                _tie_term(tied_a + tied_b).alias("tie_term"),
-            )
-        )
-    sums = ranks.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
-
     n = (F.col("n_a") + F.col("n_b")).cast("double")
     n_pairs = F.nullif(F.col("n_a").cast("double") * F.col("n_b"), F.lit(0))
     variance = n_pairs / 12 * (n + 1 - F.try_divide("tie_term", n * (n - 1)))
@@ -122,7 +82,8 @@ def pairwise_mann_whitney(rows: DataFrame, value: str, group: str, levels: Seque
     p = F.col("p_bonferroni")
     significance = [(p < 0.001, "YES ***"), (p < 0.05, "YES *"), (p.isNotNull(), "NO")]
     return (
-        sums.select(
+        _wins(rows, value, group, levels)
+        .select(
             "group_a",
             "group_b",
             "n_a",
@@ -131,7 +92,7 @@ def pairwise_mann_whitney(rows: DataFrame, value: str, group: str, levels: Seque
             (1 - 2 * F.col("wins") / n_pairs).alias("rank_biserial"),
             F.when(all_tied, 1.0).otherwise(two_sided_normal_tail(z)).alias("p_value"),
         )
-        .withColumn("p_bonferroni", clip(F.col("p_value") * len(pairs), upper=1))
+        .withColumn("p_bonferroni", clip(F.col("p_value") * math.comb(len(levels), 2), upper=1))
         .withColumn("significance", first_match(significance))
     )
 
@@ -163,3 +124,42 @@ def chi_square(counts: DataFrame, row_key: str, column_key: str) -> DataFrame:
         v.alias("cramers_v"),
         strength.alias("strength"),
     )
+
+
+def _tie_figures(tied: Column) -> dict[str, Column]:
+    t = tied.cast("double")
+    return {"n_distinct": F.count_if(tied > 0), "tie_term": total(t * t * t - t)}
+
+
+def _rank_sums(rows: DataFrame, value: str, factors: dict[str, Sequence]) -> DataFrame:
+    """Per factor: its ties, and the size and rank sum of each of its non-empty ``groups``."""
+    cohorts, records = [], []
+    for factor, levels in factors.items():
+        pooled = len(cohorts)
+        cohorts += [F.col(factor).isin(*levels), *(F.col(factor) == level for level in levels)]
+        tied, rank = F.col("ties")[pooled], F.col("ranks")[pooled]
+        members = [F.col("ties")[place] for place in range(pooled + 1, len(cohorts))]
+        groups = (F.struct(F.sum(n).alias("n"), F.sum(n * rank).alias("rank_sum")) for n in members)
+        present = F.filter(F.array(*groups), lambda group: group["n"] > 0)
+        sizes = {"factor": factor, "n_rows": total(tied), "groups": present}
+        records.append(sizes | _tie_figures(tied))
+    return aggregate_into_rows(average_ranks(rows, value, cohorts), records)
+
+
+def _wins(rows: DataFrame, value: str, group: str, levels: Sequence) -> DataFrame:
+    """Per pair of levels: their sizes and ties, and how often the first has the higher value."""
+    ties, ranks = F.col("ties"), F.col("ranks")
+    records = (
+        {
+            "group_a": levels[a],
+            "group_b": levels[b],
+            "n_a": total(ties[a]),
+            "n_b": total(ties[b]),
+            # A mean rank within b, less a half, is b's rows below plus half of those tied.
+            "wins": F.sum(ties[a] * (ranks[b] - 0.5)),
+            **_tie_figures(ties[a] + ties[b]),
+        }
+        for a, b in combinations(range(len(levels)), 2)
+    )
+    cohorts = [F.col(group) == level for level in levels]
+    return aggregate_into_rows(average_ranks(rows, value, cohorts), records)

@@ -23,13 +23,22 @@ def literal_table(spark: SparkSession, records: Sequence[Sequence], schema: str)
     return spark.createDataFrame(pa.table(columns), fields)
 
 
-def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
-    """A generator for ``select`` that emits one row per record of columns or plain values."""
+def _as_structs(records: Iterable[Mapping[str, object]]) -> Column:
     structs = (
         F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
         for record in records
     )
-    return F.inline(F.array(*structs))
+    return F.array(*structs)
+
+
+def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
+    """A generator for ``select`` that emits one row per record of columns or plain values."""
+    return F.inline(_as_structs(records))
+
+
+def aggregate_into_rows(table: DataFrame, records: Iterable[Mapping[str, object]]) -> DataFrame:
+    """One row per record of whole-table aggregates or plain values, all from a single pass."""
+    return table.agg(_as_structs(records).alias("records")).select(F.inline("records"))
 
 
 def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

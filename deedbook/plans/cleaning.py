@@ -25,7 +25,7 @@ from deedbook.operators.cleaning import (
     impute_group_median,
 )
 from deedbook.operators.ranking import running_totals
-from deedbook.operators.reshape import evaluate_once
+from deedbook.operators.reshape import aggregate_into_rows, evaluate_once
 from deedbook.plans.market import is_market_sale, unit_price
 from deedbook.schemas import AMOUNT_COLUMNS, KEPT_COLUMNS, PARSED_SALES, TYPED_SALES
 from deedbook.storage.scratch import stage
@@ -175,18 +175,12 @@ class Cleaner:
             n_trimmed, n_distinct = F.count_if(entering), F.lit(cleaned.count()).cast("long")
             counts.append((n_trimmed, n_distinct, {"duplicate": n_trimmed - n_distinct}))
 
-        report = [
-            F.struct(
-                F.lit(reason).alias("reason"),
-                F.lit(step_no).alias("step_no"),
-                rows_in.alias("rows_in"),
-                rows_out.alias("rows_out"),
-                n_rows.alias("n_rows"),
-            )
+        report = (
+            dict(reason=reason, step_no=step_no, rows_in=rows_in, rows_out=rows_out, n_rows=n_rows)
             for step_no, (rows_in, rows_out, reasons) in enumerate(counts, start=1)
             for reason, n_rows in reasons.items()
-        ]
-        return self._sales.agg(F.array(*report).alias("report")).select(F.inline("report"))
+        )
+        return aggregate_into_rows(self._sales, report)
 
 
 def _age_at_sale() -> Column:

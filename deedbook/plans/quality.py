@@ -1,6 +1,6 @@
 """Data-quality reports on raw and cleaned sales, and comparisons of the cleaning rules."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions import features
@@ -8,8 +8,13 @@ from deedbook.functions.numeric import double, total
 from deedbook.functions.parsing import parse_day
 from deedbook.operators.cleaning import IQR_RULE, PERCENTILE_RULE, fit_fences, normalise_labels
 from deedbook.operators.profiling import duplicate_counts
-from deedbook.operators.quantiles import aggregate, median, summarise_each
-from deedbook.operators.reshape import align_to_domain, literal_table, union_all
+from deedbook.operators.quantiles import aggregate, median
+from deedbook.operators.reshape import (
+    aggregate_into_rows,
+    align_to_domain,
+    literal_table,
+    union_all,
+)
 from deedbook.plans.cleaning import ETL_RULES, IQR_RULES, Cleaner, parse_sales
 from deedbook.plans.market import is_market_sale, unit_price
 from deedbook.schemas import KEPT_COLUMNS, UNUSED_COLUMNS
@@ -108,10 +113,9 @@ def area_trim_comparison(raw: DataFrame) -> DataFrame:
     areas, area = Cleaner(parse_sales(raw)).usable_areas(), F.col("gross_square_feet")
     percentile, iqr = fit_fences(areas, "gross_square_feet", [PERCENTILE_RULE, IQR_RULE])
     rivals = {"percentile": (percentile, iqr), "iqr": (iqr, percentile)}
-
-    def figures(rule: str) -> dict[str, Column]:
-        own, other = rivals[rule]
-        return {
+    report = (
+        {
+            "trim_rule": rule,
             "lower_bound": double(own.lower),
             "upper_bound": double(own.upper),
             "n_below": F.count_if(own.is_below(area)),
@@ -119,8 +123,9 @@ def area_trim_comparison(raw: DataFrame) -> DataFrame:
             "n_kept": F.count_if(own.contains(area)),
             "n_kept_only": F.count_if(own.contains(area) & ~other.contains(area)),
         }
-
-    return summarise_each(areas, "trim_rule", list(rivals), figures)
+        for rule, (own, other) in rivals.items()
+    )
+    return aggregate_into_rows(areas, report)
 
 
 def cleaning_rule_comparison(raw: DataFrame) -> DataFrame:

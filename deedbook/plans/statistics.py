@@ -68,7 +68,12 @@ def approx_spearman_matrix(market: DataFrame, max_error: float = 0.01) -> DataFr
 def price_correlations(market: DataFrame) -> DataFrame:
     """The other measures, ordered by their rank correlation with the sale price."""
     pairs = [(name, "sale_price") for name in MEASURES if name != "sale_price"]
-    table = _for_every_pair(correlation.spearman(market, pairs), pairs).select(
+    return order_by_price_correlation(_for_every_pair(correlation.spearman(market, pairs), pairs))
+
+
+def order_by_price_correlation(matrix: DataFrame) -> DataFrame:
+    """:func:`price_correlations` from a matrix that has been computed already."""
+    table = matrix.where("measure_b = 'sale_price' AND measure_a != measure_b").select(
         F.col("measure_a").alias("measure"), "n_sales", "rho"
     )
     ordered = number_few_rows(table, [F.desc_nulls_last("rho"), "measure"])

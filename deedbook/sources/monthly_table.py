@@ -5,7 +5,6 @@ moment loses rows. Here each change is written to a new folder, and a small mani
 current folder of every month is published last. One writer at a time is assumed.
 """
 
-import json
 import uuid
 from collections.abc import Collection
 from datetime import date
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedbook.functions.features import month_start
 from deedbook.operators.reshape import literal_table
 from deedbook.schemas import Schema, ddl
+from deedbook.storage.journal import Journal
 from deedbook.storage.location import Location
 
 
@@ -30,13 +30,13 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, path: str, schema: Schema, date_column: str):
         self._spark = spark
         self._folder = Location(spark, path)
-        self._manifests = self._folder / "manifests"
+        self._manifests = Journal(self._folder / "manifests")
         self._schema = schema
         self._date_column = date_column
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The current rows, optionally of some months only. A table never written is empty."""
-        _, current = self._latest_manifest()
+        _, current = self._manifests.latest()
         paths = [
             f"{self._folder}/{folder}"
             for month, folder in current.items()
@@ -50,7 +50,7 @@ class MonthlyTable:
         """Make ``rows`` the whole content of ``months``. A month without rows is removed."""
         if not months:
             return
-        version, current = self._latest_manifest()
+        version, current = self._manifests.latest()
         change = f"changes/{version + 1:08d}-{uuid.uuid4().hex}"
         (
             rows.selectExpr(*self._schema)
@@ -63,21 +63,14 @@ class MonthlyTable:
             name.removeprefix("month="): f"{change}/{name}"
             for name in (self._folder / change).names()
         }
-        manifest = json.dumps(kept | written, indent=2, sort_keys=True)
-        (self._manifests / f"{version + 1:08d}.json").publish_text(manifest)
+        self._manifests.append(version, kept | written)
 
     def unused_folders(self) -> list[str]:
         """Replaced months and interrupted changes, which may be deleted while no job runs."""
-        _, current = self._latest_manifest()
+        _, current = self._manifests.latest()
         folders = (
             f"changes/{change}/{month}"
             for change in (self._folder / "changes").names()
             for month in (self._folder / "changes" / change).names()
         )
         return sorted(f"{self._folder}/{name}" for name in set(folders) - set(current.values()))
-
-    def _latest_manifest(self) -> tuple[int, dict[str, str]]:
-        name = max(self._manifests.names(), default=None)
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads((self._manifests / name).read_text())

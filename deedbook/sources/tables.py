@@ -58,6 +58,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**options).csv(str(path))
 
 
+def replace_table(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:
+    """Write a table over what an earlier run left at ``path``, unless other files are there."""
+    if not all(name.startswith("part-") for name in Location(rows.sparkSession, path).names()):
+        raise ConfigurationError(f"{path} holds files that no earlier run has written")
+    rows.write.save(path, file_format, mode="overwrite", **options)
+
+
 def _csv_field(name: str, kind: str) -> Column:
     """Lists as JSON, and large amounts in full, where Spark would write ``2.5E7``."""
     value = F.col(name)
@@ -97,17 +104,11 @@ class OutputFolder:
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table as Parquet and return the stored rows."""
-        path = self._replaceable_path(name)
-        rows.write.mode("overwrite").parquet(path)
+        path = self.path(name)
+        replace_table(rows, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Store a table as CSV files with headers. In name order they keep the rows' order."""
         fields = rows.select(*(_csv_field(column, kind) for column, kind in rows.dtypes))
-        fields.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self._replaceable_path(name))
-
-    def _replaceable_path(self, name: str) -> str:
-        path = self.path(name)
-        if not all(entry.startswith("part-") for entry in (self._folder / name).names()):
-            raise ConfigurationError(f"{path} holds files that no earlier run has written")
-        return path
+        replace_table(fields, self.path(name), "csv", **_CSV_OPTIONS)

@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,24 +48,15 @@ class Location:
         return files.load(str(self)).drop("content")
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, text: str) -> None:
-        """Write a small file in place. A stop midway can leave it incomplete."""
-        stream = self._files.create(self._path, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all, and fail if it exists."""
         draft = Location(self._spark, f"{posixpath.dirname(str(self))}/_{uuid.uuid4().hex}")
-        draft.write_text(text)
+        with closing(self._files.create(draft._path)) as stream:
+            stream.write(text.encode())
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was written by another process")
 

@@ -16,6 +16,7 @@ from deedbook.functions.text import strip
 from deedbook.plans.cleaning import parse_sales
 from deedbook.schemas import PARSED_SALES, SALE_FEED
 from deedbook.sources.monthly_table import MonthlyTable, cluster_by_month
+from deedbook.sources.tables import replace_table
 from deedbook.storage.scratch import short_lived_scratch, stage
 
 SALE_KEY = ("borough", "block", "lot", "apartment_number", "sale_date")
@@ -75,4 +76,4 @@ class CurrentSales:
     def _set_rejects_aside(self, notices: DataFrame, load_id: int) -> None:
         lacks_parcel = F.col("borough").isNull() | F.col("block").isNull() | F.col("lot").isNull()
         rejects = notices.where(lacks_parcel | parse_day(F.col("sale_date")).isNull())
-        rejects.write.mode("overwrite").parquet(f"{self._rejects}/load_id={load_id:d}")
+        replace_table(rejects, f"{self._rejects}/load_id={load_id:d}")

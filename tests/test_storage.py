@@ -13,6 +13,7 @@ from deedbook.operators.reshape import literal_table
 from deedbook.sources.monthly_table import MonthlyTable
 from deedbook.sources.tables import OutputFolder, read_csv, read_parquet
 from deedbook.storage import scratch
+from deedbook.storage.journal import Journal
 from deedbook.storage.location import Location
 from tests.builders import read_csv_folder, values
 
@@ -93,6 +94,15 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
         scratch.shared_folder(session("yarn"))
 
 
+def test_a_journal_refuses_a_writer_that_has_been_overtaken(spark, tmp_path):
+    journal = Journal(Location(spark, tmp_path / "journal"))
+    assert journal.latest() == (0, {})
+    journal.append(0, {"writer": "first"})
+    with pytest.raises(FileExistsError):
+        journal.append(0, {"writer": "second"})
+    assert journal.latest() == (1, {"writer": "first"})
+
+
 @pytest.fixture
 def months(spark, tmp_path):
     stored = MonthlyTable(spark, tmp_path, {"day": "date", "n": "int"}, "day")

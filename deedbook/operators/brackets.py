@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.numeric import log_grid_cell
 from deedbook.limits import max_task_rows
 from deedbook.operators.lookup import KEY_ROWS, Lookup
+from deedbook.operators.reshape import as_rows
 
 _CELLS_PER_DOUBLING = 128
 _CELLS_PER_BRACKET = 16_384
@@ -54,10 +55,6 @@ class Quantile:
         is_outside = f"{bracket}.n_held = 0 OR {value} < {bracket}.low OR {value} > {bracket}.high"
         return f"if({is_outside}, NULL, {value})"
 
-    def position(self, n_values: str) -> str:
-        """Where the quantile lies among the sorted values, counted from 0."""
-        return f"(({n_values} - 1) * {self.fraction}D)"
-
 
 def find_brackets(
     rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile]
@@ -145,22 +142,40 @@ def _count_cells(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _locate(cells: DataFrame, keys: Sequence[str], grids: Mapping[Quantile, str]) -> DataFrame:
     """Per group: the bracket of each quantile, from the cell counts on its grid."""
-    brackets = (_bracket_from_cells(quantile, grid) for quantile, grid in grids.items())
-    return cells.groupBy(*keys).agg(F.max("_total").alias(KEY_ROWS), *brackets)
-
-
-def _bracket_from_cells(quantile: Quantile, grid: str) -> Column:
-    """Neighbours in different cells are the largest value of one and the smallest of the next."""
-    below, above = (f"{side}({quantile.position('_total')})" for side in ("floor", "ceil"))
-    has_below = f"(_grid = '{grid}' AND _first <= {below} AND {below} <= _last)"
-    has_above = f"(_grid = '{grid}' AND _first <= {above} AND {above} <= _last)"
-    is_open = f"({has_below} AND {has_above} AND _min < _max)"
-    return F.expr(
-        f"""struct(
-            max(if({has_below}, if({is_open}, _min, _max), NULL)) AS low,
-            max(if({has_above}, if({is_open}, _max, _min), NULL)) AS high,
-            max(if({has_below}, if({is_open}, _n, 0), NULL)) AS n_held,
-            max(if({has_below}, if({is_open}, _first, {below}), NULL)) AS n_skipped,
-            max(if({has_below}, _total, NULL)) AS n_values
-        ) AS {quantile.bracket}"""
+    sought = as_rows(
+        {"_quantile": place, "_its_grid": grid, "_fraction": float(quantile.fraction)}
+        for place, (quantile, grid) in enumerate(grids.items())
+    )
+    found = (
+        cells.select("*", sought)
+        .where("_grid = _its_grid")
+        .groupBy(*keys, "_grid", "_quantile")
+        .agg(_bracket_at((F.col("_total") - 1) * F.col("_fraction")).alias("_bracket"))
+    )
+    side_by_side = (
+        F.expr(f"first(_bracket) FILTER (WHERE _quantile = {place}) AS {quantile.bracket}")
+        for place, quantile in enumerate(grids)
+    )
+    return found.groupBy(*keys).agg(F.max("_bracket.n_values").alias(KEY_ROWS), *side_by_side)
+
+
+def _bracket_at(position: Column) -> Column:
+    """Aggregate over a grid's cells: the bracket around the two values next to ``position``.
+
+    If they lie in different cells, they are the largest of one and the smallest of the next.
+    """
+    first, last, smallest, largest = map(F.col, ("_first", "_last", "_min", "_max"))
+    has_below = F.floor(position).between(first, last)
+    has_above = F.ceil(position).between(first, last)
+    is_open = has_below & has_above & (smallest < largest)
+
+    def pick(cell: Column, if_open: Column, if_settled: Column | int) -> Column:
+        return F.max(F.when(is_open, if_open).when(cell, if_settled))
+
+    return F.struct(
+        pick(has_below, smallest, largest).alias("low"),
+        pick(has_above, largest, smallest).alias("high"),
+        pick(has_below, F.col("_n"), 0).alias("n_held"),
+        pick(has_below, first, F.floor(position)).alias("n_skipped"),
+        F.max("_total").alias("n_values"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.numeric import double
 from deedbook.functions.parsing import parse_amount
 from deedbook.functions.text import empty_to_null, squeeze, upper
+from deedbook.operators.lookup import Lookup
 from deedbook.operators.quantiles import Quantile, group_figures, median, quantile_values
 
 # How many interquartile ranges lie between a quartile and its fence.
@@ -31,14 +32,13 @@ def normalise_labels(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns({name: empty_to_null(upper(squeeze(F.col(name)))) for name in columns})
 
 
-def impute_group_median(
-    rows: DataFrame, column: str, by: str, observed: DataFrame | None = None
-) -> DataFrame:
-    """Fill the nulls of ``column`` with their group's median, taken from ``observed`` if given.
+def group_medians(rows: DataFrame, column: str, by: str) -> Lookup:
+    """The median of a column in each group, for :func:`impute`."""
+    return group_figures(rows, [by], _median=median(column))
 
-    A row stays null if its key is null or its group has no values.
-    """
-    medians = group_figures(rows if observed is None else observed, [by], _median=median(column))
+
+def impute(rows: DataFrame, column: str, medians: Lookup) -> DataFrame:
+    """Fill a column's nulls with their group's median, if the row has a group and it has one."""
     filled = medians.attach(rows).withColumn(column, F.coalesce(column, "_median"))
     return filled.selectExpr(*rows.columns)
 

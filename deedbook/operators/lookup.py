@@ -42,8 +42,10 @@ class Lookup:
 
     def _attach_constants(self, rows: DataFrame) -> DataFrame:
         figures = self.table.drop(KEY_ROWS)
-        constants = _literal(figures.first()).cast(figures.schema)
-        return rows.withColumns({name: constants[name] for name in figures.columns})
+        constants = zip(figures.schema, figures.first())
+        return rows.withColumns(
+            {field.name: _literal(value).cast(field.dataType) for field, value in constants}
+        )
 
     def _attach_salted(self, rows: DataFrame) -> DataFrame:
         keys = list(self.keys)

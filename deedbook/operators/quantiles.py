@@ -83,19 +83,22 @@ def summarise_each(
 
 
 def _pick_from_all(quantile: Quantile, values: str) -> str:
-    return _interpolate(values, quantile.position(f"size({values})"), n_skipped="0")
+    return _interpolate(quantile.fraction, values, n_values=f"size({values})", n_skipped="0")
 
 
 def _pick_from_bracket(quantile: Quantile, values: str) -> str:
     bracket = quantile.bracket
     return _interpolate(
+        quantile.fraction,
         f"if({bracket}.n_held = 0, array({bracket}.low, {bracket}.high), {values})",
-        quantile.position(f"coalesce({bracket}.n_values, size({values}))"),
+        n_values=f"coalesce({bracket}.n_values, size({values}))",
         n_skipped=f"coalesce({bracket}.n_skipped, 0)",
     )
 
 
-def _interpolate(values: str, position: str, n_skipped: str) -> str:
+def _interpolate(fraction: float, values: str, n_values: str, n_skipped: str) -> str:
+    """The quantile of a group, whose sorted ``values`` start after its ``n_skipped`` smallest."""
+    position = f"(({n_values} - 1) * {fraction}D)"
     below = f"get({values}, int(floor({position}) - {n_skipped}))"
     above = f"get({values}, int(ceil({position}) - {n_skipped}))"
     weight = f"({position} - floor({position}))"

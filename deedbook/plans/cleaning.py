@@ -22,8 +22,10 @@ from deedbook.operators.cleaning import (
     FenceRule,
     Fences,
     coerce_numeric,
-    impute_group_median,
+    group_medians,
+    impute,
 )
+from deedbook.operators.lookup import Lookup
 from deedbook.operators.ranking import running_totals
 from deedbook.operators.reshape import aggregate_into_rows, evaluate_once
 from deedbook.plans.market import is_market_sale, unit_price
@@ -137,6 +139,10 @@ class Cleaner:
             )
         )
 
+    @cached_property
+    def _median_years(self) -> Lookup:
+        return group_medians(self._basis, "year_built", by="borough")
+
     def usable_areas(self) -> DataFrame:
         """The floor areas of the sales that reach the trimming step."""
         return self._basis.select("gross_square_feet").dropna()
@@ -156,7 +162,7 @@ class Cleaner:
         """The rows that the rules leave, with the borough's median for an unknown build year."""
         kept = self._sales.where(_passes(self._filter_steps(rules)))
         known_years = kept.withColumn("year_built", zero_to_null(F.col("year_built")))
-        imputed = impute_group_median(known_years, "year_built", "borough", observed=self._basis)
+        imputed = impute(known_years, "year_built", self._median_years)
         return imputed.distinct() if rules.drop_duplicates else imputed
 
     def funnel(self, rules: CleaningRules, cleaned: DataFrame | None = None) -> DataFrame:

@@ -68,7 +68,9 @@ class Extracts:
 
     def rejects(self) -> DataFrame:
         """Lines with an unclosed quote or with more fields than their header."""
-        rejected = self.lines.where(F.col("status").isin(*_REJECTED))
+        # This cheap test comes first, so that most lines need not be split a second time.
+        is_suspect = (_count('"') % 2 == 1) | (_count(",") >= F.col("n_columns"))
+        rejected = self.lines.where(is_suspect & F.col("status").isin(*_REJECTED))
         return rejected.select(*DELIVERY_ORDER, F.col("status").alias("reason"), "line_text")
 
     def validation(self) -> DataFrame:
@@ -126,7 +128,7 @@ def with_origin(text: DataFrame) -> DataFrame:
 def bind_lines(lines: DataFrame) -> Extracts:
     """Split and classify lines that come from :func:`with_origin` and have not been shuffled."""
     numbered = _number_lines(lines)
-    headers = numbered.where(F.col("line_no") == 1).select(
+    headers = numbered.where("split_start = 0 AND line_no = 1").select(
         "file_path",
         _file_id(F.col("file_path")).alias("file_id"),
         F.transform(_split(F.col("line_text")), _column_name).alias("headings"),
@@ -140,19 +142,22 @@ def bind_lines(lines: DataFrame) -> Extracts:
         }
     )
     files = Lookup.of(layouts, ["file_path"])
-    bound = files.attach(numbered.drop("n_lines"))
+    bound = files.attach(numbered.select("file_path", "line_no", "line_text"))
     split = evaluate_once(bound.withColumn("fields", _split(F.col("line_text"))), ["fields"])
     return Extracts(files.table, split.withColumn("status", _status()))
 
 
+def _count(character: str) -> Column:
+    return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(character)))
+
+
 def _status() -> Column:
-    line, n_fields, n_columns = F.col("line_text"), F.size("fields"), F.col("n_columns")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    n_fields, n_columns = F.size("fields"), F.col("n_columns")
     return first_match(
         [
             (F.col("line_no") == 1, "header"),
-            (line == "", "empty"),
-            (n_quotes % 2 == 1, "unclosed"),
+            (F.col("line_text") == "", "empty"),
+            (_count('"') % 2 == 1, "unclosed"),
             (n_fields > n_columns, "surplus"),
             (n_fields < n_columns, "short"),
         ],
@@ -173,8 +178,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         {"shift": last_line_no - F.col("last_id"), "n_lines": F.sum(KEY_ROWS).over(file)}
     )
     shifted = Lookup.of(shifts, ["file_path", "split_start"]).attach(landed)
-    line_no = F.col("row_id") + F.col("shift")
-    return shifted.select("file_path", line_no.alias("line_no"), "line_text", "n_lines")
+    return shifted.withColumn("line_no", F.col("row_id") + F.col("shift"))
 
 
 def _file_id(path: Column) -> Column:

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # A join without a condition fails, also in the jobs that run while a plan is built.
+            "spark.sql.crossJoin.enabled": "false",
             # No result may depend on the time zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

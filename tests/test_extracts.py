@@ -1,6 +1,7 @@
 """Reading and validating CSV extracts. All broken lines here are made up for the tests."""
 
 import gzip
+import random
 
 import pytest
 
@@ -34,6 +35,16 @@ def test_text_survives_quoting(spark, tmp_path):
     assert found == addresses + [None] * len(NULL_TOKENS)
 
 
+def test_random_text_is_read_as_a_standard_csv_writer_meant_it(spark, tmp_path):
+    chance = random.Random(5)
+    texts = ["".join(chance.choices(' ",\\é\t;a', k=chance.randint(1, 6))) for _ in range(900)]
+    columns = ["address", "neighborhood", "sale_price"]
+    sales = [dict(zip(columns, texts[start : start + 3])) for start in range(0, len(texts), 3)]
+    write_extract(tmp_path / "1.csv", sales, columns)
+    found = values(open_extracts(spark, tmp_path).records(), *columns, by="line_no")
+    assert found == [tuple(sale.values()) for sale in sales]
+
+
 def test_junk_in_integer_fields_is_null(spark, tmp_path):
     numbers = [" +4 ", "4.0", "x", "3000000000", "9" * 20]
     write_extract(tmp_path / "1.csv", [{"block": text, "zip_code": text} for text in numbers])

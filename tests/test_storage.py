@@ -68,6 +68,11 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
         read_parquet(spark, tmp_path / "table", ["id", "sale_price"])
 
 
+def test_a_table_may_keep_the_headings_of_the_source(spark, tmp_path):
+    spark.range(1).toDF("SALE PRICE").write.parquet(str(tmp_path / "table"))
+    assert read_parquet(spark, tmp_path / "table", ["sale_price"]).first()["sale_price"] == 0
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     shared = Location(spark, spark.conf.get(scratch.CHECKPOINT_DIR))
     staged = scratch.stage(spark.range(3))

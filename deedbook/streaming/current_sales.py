@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deedbook.functions.features import month_start
 from deedbook.functions.parsing import parse_day
 from deedbook.functions.text import strip
+from deedbook.limits import max_broadcast_rows
 from deedbook.plans.cleaning import parse_sales
 from deedbook.schemas import PARSED_SALES, SALE_FEED
 from deedbook.sources.monthly_table import MonthlyTable, cluster_by_month
@@ -60,18 +61,18 @@ class CurrentSales:
         versions = parse_sales(notices, _NOTICE_COLUMNS).withColumn("apartment_number", apartment)
         identified = versions.selectExpr(*self._columns).dropna(subset=SALE_KEY)
         with short_lived_scratch(self._spark):
-            return self._merge(stage(latest_versions(identified)))
+            return self._merge(stage(identified))
 
     def _merge(self, arrived: DataFrame) -> set[date]:
-        months = set(arrived.agg(F.collect_set(month_start("sale_date"))).first()[0])
-
-        # Stored sales that the load does not mention are copied without a shuffle whenever Spark
-        # finds the staged load small enough to broadcast its keys.
+        n_rows, months = arrived.agg(F.count("*"), F.collect_set(month_start("sale_date"))).first()
         stored, key = self.table.read(months), list(SALE_KEY)
-        contested = latest_versions(stored.join(arrived, key, "left_semi").unionByName(arrived))
-        untouched = stored.join(arrived, key, "left_anti")
+        # If the load is small, the stored sales that it does not mention are copied unshuffled.
+        strategy = "broadcast" if n_rows <= max_broadcast_rows(self._spark) else "merge"
+        mentioned = arrived.select(*key).distinct().hint(strategy)
+        contested = latest_versions(stored.join(mentioned, key, "left_semi").unionByName(arrived))
+        untouched = stored.join(mentioned, key, "left_anti")
         self.table.replace(months, untouched.unionByName(cluster_by_month(contested, "sale_date")))
-        return months
+        return set(months)
 
     def _set_rejects_aside(self, notices: DataFrame, load_id: int) -> None:
         lacks_parcel = F.col("borough").isNull() | F.col("block").isNull() | F.col("lot").isNull()

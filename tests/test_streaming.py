@@ -130,7 +130,7 @@ def test_totals_follow_corrections_across_restarts(spark, source, target, delive
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
-def test_the_latest_version_wins_in_any_order_of_loads(spark, target, order):
+def test_the_latest_version_wins_in_any_order_of_loads(spark, target, order, any_size):
     loads = [
         [notice(9, sale_price="1"), notice(3, day=2, sale_price="3"), notice(7, lot=None)],
         [
@@ -163,6 +163,15 @@ def test_a_stopped_load_leaves_the_table_as_it_was(spark, target, deliver, monke
     assert values(CurrentSales(spark, target).read(), "notice_id") == [2]
 
 
+def test_a_load_of_nothing_but_rejects_changes_nothing(spark, target, deliver):
+    for load_id, record in enumerate([notice(1), notice(2, day=2, block=None)]):
+        places = ["--input", deliver(record), "--output", str(target)]
+        assert cli.main(["update-kpis", *places, "--load-id", str(load_id)]) == 0
+    report = monthly.LiveReport(spark, target, monthly.MONTHLY_KPIS)
+    assert values(report.read(), "period", "transaction_volume") == [(MARCH, 1)]
+    assert values(report.sales.rejected(), "load_id", "notice_id") == [(1, 2)]
+
+
 def test_only_touched_months_are_restated(spark, target, monkeypatch):
     report = monthly.LiveReport(spark, target, monthly.MONTHLY_KPIS)
     report.apply(notices(spark, [notice(1), notice(2, sale_date="2022-04-02")]), 0)

@@ -38,7 +38,7 @@ class Lookup:
             return self._attach_constants(rows)
         if self.n_rows <= max_broadcast_rows(rows.sparkSession):
             return rows.join(F.broadcast(self.table.drop(KEY_ROWS)), list(self.keys), "left")
-        return self._attach_salted(rows)
+        return join_salted(rows, self.table, self.keys)
 
     def _attach_constants(self, rows: DataFrame) -> DataFrame:
         figures = self.table.drop(KEY_ROWS)
@@ -47,30 +47,37 @@ class Lookup:
             {field.name: _literal(value).cast(field.dataType) for field, value in constants}
         )
 
-    def _attach_salted(self, rows: DataFrame) -> DataFrame:
-        keys = list(self.keys)
-        task_rows = max_task_rows(rows.sparkSession)
-        busy_keys = F.broadcast(
-            self.table.where(F.col(KEY_ROWS) > task_rows)
-            .orderBy(F.desc(KEY_ROWS), *keys)
-            .limit(MAX_SALTED_KEYS)
-            .select(*keys, F.ceil(F.col(KEY_ROWS) / task_rows).cast("int").alias("_salts"))
-        )
-        salts = F.coalesce("_salts", F.lit(1))
-        copies = self.table.join(busy_keys, keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        # The input partition is a salt that parts even identical rows and, unlike a random
-        # number, is the same when a lost task runs again. Null keys match nothing and go anywhere.
-        partition = F.spark_partition_id()
-        has_null_key = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-        salted = rows.join(busy_keys, keys, "left").withColumn(
-            "_salt", F.when(has_null_key, partition).otherwise(partition % salts)
-        )
-        joined = salted.drop("_salts").join(
-            copies.drop("_salts", KEY_ROWS).hint("merge"), [*keys, "_salt"], "left"
-        )
-        return joined.drop("_salt")
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a stored table with one row per key and ``KEY_ROWS``, splitting busy keys.
+
+    Only the list of busy keys is broadcast. ``how`` is ``left`` or ``inner``.
+    """
+    keys = list(keys)
+    task_rows = max_task_rows(rows.sparkSession)
+    busy_keys = F.broadcast(
+        table.where(F.col(KEY_ROWS) > task_rows)
+        .orderBy(F.desc(KEY_ROWS), *keys)
+        .limit(MAX_SALTED_KEYS)
+        .select(*keys, F.ceil(F.col(KEY_ROWS) / task_rows).cast("int").alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    copies = table.join(busy_keys, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    # The input partition is a salt that parts even identical rows and, unlike a random
+    # number, is the same when a lost task runs again. Null keys match nothing and go anywhere.
+    partition = F.spark_partition_id()
+    has_null_key = reduce(operator.or_, (F.col(key).isNull() for key in keys))
+    salted = rows.join(busy_keys, keys, "left").withColumn(
+        "_salt", F.when(has_null_key, partition).otherwise(partition % salts)
+    )
+    joined = salted.drop("_salts").join(
+        copies.drop("_salts", KEY_ROWS).hint("merge"), [*keys, "_salt"], how
+    )
+    return joined.drop("_salt")
 
 
 def _literal(value: object) -> Column:

@@ -53,10 +53,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, text: str) -> None:
+        """As :meth:`publish_bytes`, in UTF-8."""
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and fail if it exists."""
         draft = Location(self._spark, f"{posixpath.dirname(str(self))}/_{uuid.uuid4().hex}")
         with closing(self._files.create(draft._path)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self} was written by another process")
 

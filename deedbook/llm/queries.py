@@ -1,10 +1,15 @@
 """Each operator applied to a whole table of a data folder, with digests for bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.llm import bpe, packing, token_counts, token_files
+from deedbook.llm import bpe, packing, quality, substrings, token_counts, token_files
+from deedbook.llm.embedding_duplicates import embedding_components
+from deedbook.llm.near_duplicates import Similarity, near_duplicate_components
+from deedbook.llm.pii.detection import find_personal_data, fit_tagger
+from deedbook.llm.pii.patterns import BASE_KINDS
 from deedbook.llm.tokenizing import TokenizerFile
+from deedbook.llm.words import words_of
 from deedbook.sources.tables import table_path
 from deedbook.storage.scratch import scratch_path
 
@@ -28,6 +33,32 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its distances from its language, and whether it is kept."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text", "lang")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return quality.score_documents(docs).select(
+        "doc_id", *counts, "base_failed", "kept", "char_distance", "word_distance"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of texts that share at least 80% of their word pairs."""
+    return near_duplicate_components(load_documents(spark, data_dir), Similarity(shingle_words=2))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and component at a cosine of at least 0.95."""
+    return embedding_components(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to windows of 35 words that repeat, and a digest of the rest."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    kept = F.sha2(F.concat_ws(" ", words_of("text")), 256).alias("kept_sha256")
+    return substrings.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", kept)
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place and checksum, as read back from freshly written token files."""
     folder = scratch_path(spark, "tokens")
@@ -45,6 +76,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.drop("ids"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the patterns' spans, and all spans as text."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    base = F.filter("spans", lambda span: span.is_base)
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    return find_personal_data(docs, fit_tagger(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per encoded length, with the totals, quantiles and truncated totals."""
     tokenizer = TokenizerFile.read(BYTE_TOKENIZER)

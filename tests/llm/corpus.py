@@ -70,3 +70,14 @@ def odd_documents(spark: SparkSession, *clashing: str) -> DataFrame:
 def unordered(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows in an order that does not depend on the partitioning."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def least_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list:
+    """For each row, the least non-null id among the rows that links between row numbers reach."""
+    labels = list(range(len(ids)))
+    for one, other in links:
+        old, new = labels[one], labels[other]
+        if old != new:
+            labels = [new if label == old else label for label in labels]
+    known = [(label, row_id) for label, row_id in zip(labels, ids) if row_id is not None]
+    return [min((i for label, i in known if label == own), default=None) for own in labels]

@@ -6,12 +6,14 @@ no text is shuffled and a long document costs a sort of its own words.
 """
 
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.words import WORD, words_of
+from deedbook.functions.numeric import first_match
+from deedbook.llm.words import WORD
 from deedbook.operators.lookup import KEY_ROWS, Lookup
 from deedbook.operators.ranking import top_per_group
 
@@ -35,13 +37,14 @@ class QualityRules:
 
     A histogram of fewer than ``min_histogram_chars`` or ``min_histogram_words`` says too little
     and is not judged, nor is a language with fewer than ``min_reference_docs``. Above those guards
-    each squared distance limit is widened by twice what sampling noise adds at that length.
+    the sampling noise of its length is taken off each squared distance. A document goes if the two,
+    as shares of their squared limits, add up to more than 1.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.28
+    max_char_distance: float = 0.28
+    max_word_distance: float = 0.31
     min_histogram_chars: int = 200
     min_histogram_words: int = 50
     n_common_words: int = 20
@@ -55,25 +58,23 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Loo
     lower-case letters and spaces. So junk does not shift them, however often it is copied.
     """
     n_words = F.size("words")
-    prose = _with_histograms(docs.select("text", "lang")).withColumn(
-        "is_prose",
+    is_prose = (
         (n_words >= max(1, rules.min_words))
         & (8 * F.length("rarer") <= F.col("n_chars"))
-        & (F.size(F.array_distinct("words")) >= F.pow(n_words, 0.75)),
+        & (F.size(F.array_distinct("words")) >= F.pow(n_words, 0.75))
     )
-
-    def entry(kind: str, name: Column, parts: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), name.alias("name"), parts.cast("long").alias("parts"))
-
-    per_document = [entry("document", F.lit(""), F.lit(_PARTS))] + [
-        entry("class", F.lit(name), F.col("class_counts")[place] / F.col("n_chars") * _PARTS)
-        for place, name in enumerate(CHARACTER_CLASSES)
-    ]
-    per_word = F.transform("short_words", lambda word: entry("word", word, _PARTS / n_words))
+    # One pass serves all sums: a document lists its classes, then itself, then its words.
+    names = F.when(is_prose, F.concat(F.lit([*CHARACTER_CLASSES, ""]), "words"))
+    place, n_classes = F.col("place"), len(CHARACTER_CLASSES)
+    kind = first_match([(place > n_classes, "word"), (place < n_classes, "class")], "document")
+    class_share = F.col("class_counts")[place] / F.col("n_chars")
+    share = first_match([(place > n_classes, 1 / n_words), (place < n_classes, class_share)], 1)
     totals = (
-        prose.select("lang", F.inline(F.when(prose.is_prose, F.concat(F.array(*per_document), per_word))))
-        .groupBy("lang", "kind", "name")
-        .agg(F.sum("parts").alias("parts"))
+        _with_classes(docs.select("text", "lang"))
+        .select("*", F.posexplode(names).alias("place", "name"))
+        .where((place <= n_classes) | (F.length("name") <= _COMMON_WORD_CHARS))
+        .groupBy("lang", kind.alias("kind"), "name")
+        .agg(F.sum((share * _PARTS).cast("long")).alias("parts"))
         .withColumn("is_spelled", F.col("name").rlike(r"\p{L}"))
     )
     order = [F.desc("is_spelled"), F.desc("parts"), "name"]
@@ -107,13 +108,16 @@ def score_documents(
     own. Ids play no part, so they may be null or repeated.
     """
     references = references or fit_references(docs, rules)
-    rows = references.attach(_with_histograms(docs)).withColumns(
+    rows = _evaluate_once(
+        references.attach(_with_classes(docs)),
+        trigrams=_sorted_trigrams(F.col("words")),
+        framed=F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" ")),
+    ).withColumns(
         {
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-            "word_counts": F.transform("common_words", lambda word: _occurrences("short_words", word)),
+            "word_counts": F.transform("common_words", lambda word: _occurrences("framed", word)),
         }
     )
-    rows = _evaluate_once(rows, trigrams=_sorted_trigrams(F.col("words")))
     n_words = F.size("words").cast("long")
     word_counts = F.array_append("word_counts", n_words - _sum("word_counts"))
     word_shares = F.array_append("word_shares", F.greatest(1 - _sum("word_shares"), F.lit(0.0)))
@@ -131,12 +135,11 @@ def score_documents(
     base_failed = (measured.n_words < rules.min_words) | (
         100 * measured.n_repeat_words > rules.max_repeat_percent * measured.n_words
     )
-    diverges = _exceeds(
-        measured.char_distance, rules.max_char_distance, len(CHARACTER_CLASSES), measured.n_chars
-    ) | _exceeds(
-        measured.word_distance, rules.max_word_distance, rules.n_common_words + 1, measured.n_words
+    divergence = (
+        _beyond_noise("char_distance", len(CHARACTER_CLASSES), "n_chars") / rules.max_char_distance**2
+        + _beyond_noise("word_distance", rules.n_common_words + 1, "n_words") / rules.max_word_distance**2
     )
-    verdicts = {"base_failed": base_failed, "kept": ~base_failed & ~diverges}
+    verdicts = {"base_failed": base_failed, "kept": ~base_failed & (divergence <= 1)}
     carried = (measured.row[name].alias(name) for name in docs.drop(*figures, *verdicts).columns)
     return measured.withColumns(verdicts).select(*carried, *figures, *verdicts)
 
@@ -163,27 +166,31 @@ def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def _with_histograms(docs: DataFrame) -> DataFrame:
+def _with_classes(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``words``, its ``class_counts`` and the ``rarer`` characters."""
     rows = docs.select(
         F.struct("*").alias("row"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang")),
     )
+    # Java tests a plain list of characters much faster than a property, so most go by that.
+    beyond_ascii = F.regexp_replace("text", f"[{string.ascii_lowercase} ]+", "")
     rows = _evaluate_once(
         rows,
-        words=words_of("text"),
+        parts=F.split(F.regexp_replace("text", r"[\t\n\x0B\f\r]", " "), " "),
         n_chars=F.length("text").cast("long"),
-        rarer=F.regexp_replace("text", r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""),
+        rarer=F.regexp_replace(beyond_ascii, r"[\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""),
     )
-    in_words = F.length(F.concat_ws("", "words"))
+    spaces = F.size("parts") - 1
     rarer = [F.regexp_count("rarer", F.lit(pattern)) for pattern in _RARER_CLASSES.values()]
     symbols = F.length(F.regexp_replace("rarer", f"[{''.join(_RARER_CLASSES.values())}]+", ""))
-    counts = F.array(in_words - F.length("rarer"), rows.n_chars - in_words, *rarer, symbols)
-    short_words = F.filter("words", lambda word: F.length(word) <= _COMMON_WORD_CHARS)
-    return _evaluate_once(rows, class_counts=counts, short_words=short_words)
+    counts = F.array(rows.n_chars - spaces - F.length("rarer"), spaces, *rarer, symbols)
+    return _evaluate_once(rows, words=F.array_remove("parts", ""), class_counts=counts)
 
 
-def _occurrences(words: str, word: Column) -> Column:
-    return (F.size(words) - F.size(F.array_remove(words, word))).cast("double")
+def _occurrences(framed: str, word: Column) -> Column:
+    """How often a word is in a text whose words each have their own space on both sides."""
+    own = F.concat(F.lit(" "), word, F.lit(" "))
+    return (F.octet_length(framed) - F.octet_length(F.replace(framed, own))) / F.octet_length(own)
 
 
 def _sum(values: Column | str) -> Column:
@@ -199,15 +206,15 @@ def _sorted_trigrams(words: Column) -> Column:
 
 
 def _words_in_repeats(trigrams: Column) -> Column:
-    def equals_previous(index: Column) -> Column:
-        one, other = F.get(trigrams, index), F.get(trigrams, index - 1)
-        return (one.word2 == other.word2) & (one.word1 == other.word1) & (one.word0 == other.word0)
+    """Equal trigrams are neighbours in the sorted array, and each such pair covers six places."""
 
-    def covered(index: Column) -> Column:
-        return F.array(*(trigrams[index - back].place + shift for back in (0, 1) for shift in range(3)))
+    def covered(one: Column, other: Column) -> Column:
+        equal = (one.word2 == other.word2) & (one.word1 == other.word1) & (one.word0 == other.word0)
+        places = F.array(*(each.place + shift for each in (one, other) for shift in range(3)))
+        return F.when(equal, places).otherwise(F.array())
 
-    repeats = F.filter(F.sequence(F.lit(1), F.size(trigrams)), equals_previous)
-    return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
+    pairs = F.zip_with(trigrams, F.slice(trigrams, 2, F.size(trigrams)), covered)
+    return F.size(F.array_distinct(F.flatten(pairs)))
 
 
 def _distance(counts: Column | str, total: Column, shares: Column | str, least: int) -> Column:
@@ -215,7 +222,7 @@ def _distance(counts: Column | str, total: Column, shares: Column | str, least:
     return F.when(total >= max(1, least), jensen_shannon_distance(own_shares, shares))
 
 
-def _exceeds(distance: Column, limit: float, n_bins: int, n_drawn: Column) -> Column:
-    """Drawing ``n`` values into ``k`` bins adds about ``(k - 1) / (8 n ln 2)`` to the divergence."""
+def _beyond_noise(distance: str, n_bins: int, n_drawn: str) -> Column:
+    """Drawing ``n`` values into ``k`` bins adds about ``(k - 1) / (8 n ln 2)`` to its square."""
     noise = F.try_divide(F.lit((n_bins - 1) / (8 * math.log(2))), n_drawn)
-    return F.coalesce(distance * distance > limit**2 + 2 * noise, F.lit(False))
+    return F.greatest(F.pow(distance, 2) - noise, F.lit(0.0))

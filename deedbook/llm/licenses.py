@@ -118,6 +118,8 @@ def _best_matches(passages: DataFrame, templates: Sequence[Template], min_cosine
     return (
         _term_frequencies(passages, "file", "passage")
         .join(index, "term", "left")
+        # A word that no template has weakens the match once, and not again in both its pairs.
+        .where(F.col("idf").isNotNull() | ~F.col("term").contains(" "))
         .fillna({"idf": 1 + math.log(1 + len(templates))})
         .withColumn("own_weight", _unit_weight("file", "passage"))
         .select("file", "passage", "own_weight", F.inline("postings"))

@@ -68,7 +68,7 @@ def test_files_inherit_from_the_nearest_licensed_directory(spark, tight_limits):
 def test_the_cosine_worked_by_hand_and_a_tie(spark, tmp_path):
     (tmp_path / "B.txt").write_text("blue license")
     (tmp_path / "A.txt").write_text("red license")
-    table = files(spark, [(1, "r", "a", "license license")])
+    table = files(spark, [(1, "r", "a", "license license green")])
     found = scan_licenses(table, known.read_templates(tmp_path), min_cosine=0.1).first()
     twice, unseen, rare = 1 + math.log(2), 1 + math.log(3), 1 + math.log(3 / 2)
     cosine = twice / math.hypot(twice, unseen) / math.hypot(1, rare, rare)

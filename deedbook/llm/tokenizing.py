@@ -18,10 +18,11 @@ from tokenizers import Tokenizer
 from deedbook.errors import ConfigurationError
 from deedbook.llm.batches import offsets_of, utf8_bytes
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 
 _IDS = pa.list_(pa.int32())
-_MAX_KNOWN_PIECES = 1_000_000
+# With a slice's new pieces this stays below 2^20, where Arrow's hash table would grow fourfold.
+_MAX_KNOWN_PIECES = 850_000
 _MAX_KNOWN_PIECE_BYTES = 32
 _PIECES_PER_CALL = 1024
 _PROBE = "It's a test, isn't it.  Yes.\n\nÉté 12,5 x.y  \tz... \n "

@@ -12,6 +12,9 @@ from deedbook.schemas import SALE_FEED, ddl
 from deedbook.sources.tables import OutputFolder
 from deedbook.storage.location import Location
 
+# Spark silently skips files that are a week older than the newest, unless it is told otherwise.
+_ANY_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,10 +28,12 @@ class Pace:
 
 
 def file_stream(spark: SparkSession, source: str, pace: Pace) -> DataStreamReader:
-    """A reader of the files that land anywhere below an existing folder."""
+    """A reader of the files that land anywhere below an existing folder, however old they look."""
     if not Location(spark, source).exists():
         raise MissingInputError(f"no folder at {source}")
-    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=pace.max_files)
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=pace.max_files, maxFileAge=_ANY_AGE
+    )
 
 
 def read_feed(spark: SparkSession, source: str, pace: Pace) -> DataFrame:

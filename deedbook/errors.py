@@ -15,3 +15,7 @@ class MissingColumnsError(DeedbookError):
 
 class ConfigurationError(DeedbookError):
     """The session or the given locations do not allow the job to run safely."""
+
+
+class ConvergenceError(DeedbookError):
+    """A fit or an estimate did not reach the promised precision within its limits."""

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from deedbook.functions.numeric import first_match
 from deedbook.operators.quantiles import aggregate
-from deedbook.operators.ranking import top_per_group
 
 # Both of Holt's smoothing weights are searched from 0 to 1 in this many steps.
 SMOOTHING_STEPS = 20
 
 _HOLT_FIELDS = ("alpha", "beta", "level0", "trend0", "level", "trend", "sse")
 
+# How many values of equally long series are fitted at once.
+_BLOCK_VALUES = 256
+
 
 def holdout_split(
     points: DataFrame, keys: Sequence[str], period: str, value: str, n_train: int
@@ -45,16 +47,15 @@ def holdout_split(
     )
 
 
-def latest_window(
-    points: DataFrame, keys: Sequence[str], period: str, value: str, n_train: int, **figures: Column
+def monthly_series(
+    points: DataFrame, keys: Sequence[str], month: str, value: str, **figures: Column
 ) -> DataFrame:
-    """Per series: its last ``n_train`` values as ``train``, and aggregates over those periods.
-
-    Shorter series are left out.
-    """
-    recent = top_per_group(points, keys, [F.desc(period)], n_train, "_periods_back")
-    train = F.sort_array(F.collect_list(F.struct(period, value)))[value]
-    return aggregate(recent, keys, train=train, **figures).where(F.size("train") == n_train)
+    """Per series: ``train`` with an entry per calendar month, null in gaps, and aggregates."""
+    by_month = F.map_from_entries(F.collect_list(F.struct(month, value)))
+    months = F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))
+    series = aggregate(points, keys, _by_month=by_month, _months=months, **figures)
+    train = F.transform("_months", lambda each: F.col("_by_month")[each])
+    return series.select(*keys, train.alias("train"), *figures)
 
 
 def _mean(values: Column) -> Column:
@@ -76,44 +77,40 @@ def holt_forecast(horizon: Column) -> Column:
     return F.col("level") + horizon * F.col("trend")
 
 
-def _holt_weights(alpha: float, beta: float, n_train: int) -> np.ndarray:
-    """The matrix that takes a series to its best starts, its end state and its one-step errors.
-
-    For fixed smoothing weights Holt's recursion is linear in the series and the two starts. So it
-    is run once on unit vectors, and the starts with the least squared error are solved for.
-    """
-    level, trend, *observed = np.eye(n_train + 2)
-    starts, errors = [level, trend], []
-    for value in observed:
-        errors.append(value - level - trend)
-        level, trend = level + trend + alpha * errors[-1], trend + alpha * beta * errors[-1]
-    from_starts, from_series = np.hsplit(np.array(errors), [2])
-    best_starts = -np.linalg.pinv(from_starts) @ from_series
-    return np.array([*starts, level, trend, *errors]) @ np.vstack([best_starts, np.eye(n_train)])
-
-
-def fit_holt(series: DataFrame, n_train: int, steps: int = SMOOTHING_STEPS) -> DataFrame:
+def fit_holt(series: DataFrame, steps: int = SMOOTHING_STEPS) -> DataFrame:
     """Fit Holt's linear trend to each ``train`` array by least squared one-step error.
 
     Adds the smoothing weights ``alpha`` and ``beta``, the starts ``level0`` and ``trend0``, the
-    final ``level`` and ``trend``, and ``sse``. The smallest weights win a tie.
+    final ``level`` and ``trend``, and ``sse``. The smallest weights win a tie. A series needs two
+    values; across a null the trend runs on uncorrected.
     """
-    grid = [step / steps for step in range(steps + 1)]
-    candidates = [(a, b, _holt_weights(a, b, n_train)) for a, b in product(grid, grid)]
+    alphas, betas = np.transpose(list(product(np.arange(steps + 1) / steps, repeat=2)))
+
+    def fit(values: np.ndarray) -> np.ndarray:
+        # For fixed weights the recursion is linear in the two starts and the series. So it is run
+        # on these three apart, for all series and weights at once, and the starts are solved for.
+        level, trend, observed = np.eye(3)[:, :, None, None] + np.zeros((len(values), len(alphas)))
+        errors = []
+        for value in values.T:
+            errors.append(np.nan_to_num(observed * value[:, None] - level - trend))
+            level, trend = level + trend + alphas * errors[-1], trend + alphas * betas * errors[-1]
+        products = np.einsum("tisw,tjsw->swij", errors, errors)
+        starts = np.linalg.solve(products[..., :2, :2], -products[..., :2, 2:])[..., 0]
+        mix = np.stack([starts[..., 0], starts[..., 1], np.ones(starts.shape[:2])])
+        sse = np.square(np.einsum("tisw,isw->tsw", errors, mix)).sum(axis=0)
+        # Gains below rounding noise must not count, or equal fits would be told apart by chance.
+        good_enough = sse.min(axis=1) * (1 + 1e-9) + 1e-20 * np.nansum(values**2, axis=1)
+        best = (sse <= good_enough[:, None]).argmax(axis=1)
+        fields = alphas, betas, *mix[:2], (level * mix).sum(axis=0), (trend * mix).sum(axis=0), sse
+        return np.stack(np.broadcast_arrays(*fields), axis=2)[np.arange(len(values)), best]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in _HOLT_FIELDS))
     def best_fit(trains: pd.Series) -> pd.DataFrame:
-        values = np.array(trains.tolist(), dtype=float).reshape(-1, n_train)
-        # Gains below rounding noise must not count, or equal fits would be told apart by chance.
-        noise = 1e-20 * np.square(values).sum(axis=1)
-        best = np.full((len(values), len(_HOLT_FIELDS)), np.inf)
-        for alpha, beta, weights in candidates:
-            state, errors = np.hsplit(np.einsum("st,wt->sw", values, weights), [4])
-            sse = np.square(errors).sum(axis=1)
-            wins = sse * (1 + 1e-9) + noise < best[:, -1]
-            best[wins, :2] = alpha, beta
-            best[wins, 2:] = np.column_stack([state[wins], sse[wins]])
-        return pd.DataFrame(best, columns=_HOLT_FIELDS)
+        fitted = np.empty((len(trains), len(_HOLT_FIELDS)))
+        for length, places in trains.groupby(trains.map(len)).indices.items():
+            for block in np.array_split(places, -(-len(places) // max(1, _BLOCK_VALUES // length))):
+                fitted[block] = fit(np.array(trains.iloc[block].tolist(), dtype=float))
+        return pd.DataFrame(fitted, columns=_HOLT_FIELDS)
 
     return series.withColumn("_fit", best_fit("train")).select(*series.columns, "_fit.*")
 

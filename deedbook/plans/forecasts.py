@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.features import month_start
-from deedbook.functions.numeric import clip
 from deedbook.operators import forecasting
 from deedbook.operators.quantiles import Quantile, median
 from deedbook.plans.market import GRAIN_KEYS, at_every_grain
@@ -39,7 +38,7 @@ def baseline_forecasts(market: DataFrame, n_train: int = TRAINING_MONTHS) -> Dat
 
 def all_forecasts(market: DataFrame, n_train: int = TRAINING_MONTHS) -> DataFrame:
     """Each held-out month with Holt's ``forecast``, its fitted parameters and both benchmarks."""
-    fitted = forecasting.fit_holt(price_series(market, n_train), n_train)
+    fitted = forecasting.fit_holt(price_series(market, n_train))
     return _test_months(fitted).select(
         *GRAIN_KEYS,
         "period",
@@ -67,25 +66,34 @@ def backtest(forecasts: DataFrame) -> DataFrame:
     return forecasting.backtest(forecasts, GRAIN_KEYS, {m: F.col(c) for m, c in methods.items()})
 
 
-def price_outlook(market: DataFrame, n_ahead: int = 3, n_train: int = TRAINING_MONTHS) -> DataFrame:
-    """Holt's forecast of the months after each series ends, from its last ``n_train`` months.
+def price_outlook(market: DataFrame, n_ahead: int = 3, min_months: int = 2) -> DataFrame:
+    """Holt's forecast of the months after each series ends, from its whole history.
 
-    Prices differ far more within a month than between months, so each forecast comes with the
-    band in which half the sales can be expected: the usual distance of the quartiles from the
-    median. A falling trend stops at zero.
+    The trend is fitted to log price, so a falling series stays positive, and months without sales
+    keep their place in the calendar. ``n_months`` and ``n_sales`` tell how much a forecast rests
+    on; a trend needs two months at least. Prices differ far more within a month than between
+    months, so each forecast comes with the band in which half the sales can be expected: the usual
+    distance of the quartiles from the median.
     """
     dated = market.withColumn("period", month_start("sale_date"))
     quartiles = {"p25": Quantile("sale_price", 0.25), "p75": Quantile("sale_price", 0.75)}
-    points = at_every_grain(dated, ["period"], price=median("sale_price"), **quartiles)
-    ratios = {f"{name}_ratio": F.avg(F.col(name) / F.col("price")) for name in quartiles}
-    series = forecasting.latest_window(
-        points, GRAIN_KEYS, "period", "price", n_train, last_period=F.max("period"), **ratios
+    points = at_every_grain(
+        dated, ["period"], price=median("sale_price"), volume=F.count("*"), **quartiles
     )
-    horizons = F.explode(F.sequence(F.lit(1), F.lit(n_ahead)))
-    forecast = clip(forecasting.holt_forecast(F.col("horizon")), lower=0)
+    series = forecasting.monthly_series(
+        points.withColumn("log_price", F.log("price")),
+        GRAIN_KEYS,
+        "period",
+        "log_price",
+        last_period=F.max("period"),
+        n_months=F.count("*"),
+        n_sales=F.sum("volume"),
+        **{f"{name}_ratio": F.avg(F.col(name) / F.col("price")) for name in quartiles},
+    )
+    forecast = F.exp(forecasting.holt_forecast(F.col("horizon")))
     return (
-        forecasting.fit_holt(series, n_train)
-        .withColumn("horizon", horizons)
+        forecasting.fit_holt(series.where(F.col("n_months") >= max(2, min_months)))
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(n_ahead))))
         .select(
             *GRAIN_KEYS,
             F.add_months("last_period", F.col("horizon")).alias("period"),
@@ -93,5 +101,7 @@ def price_outlook(market: DataFrame, n_ahead: int = 3, n_train: int = TRAINING_M
             forecast.alias("forecast"),
             (forecast * F.col("p25_ratio")).alias("band_low"),
             (forecast * F.col("p75_ratio")).alias("band_high"),
+            "n_months",
+            "n_sales",
         )
     )

@@ -85,16 +85,26 @@ def test_short_series_are_left_out_and_the_simplest_method_wins_a_tie(spark):
     ]
 
 
-def test_the_outlook_continues_the_latest_months_with_their_usual_band(spark):
-    medians = [90_000.0, 500.0, *(1000.0 * n for n in range(1, 10))]
+def test_the_outlook_continues_all_months_with_their_usual_band(spark):
+    prices = [1000.0 * 2**n for n in range(11)]
     sales = [{"sale_date": None}, {"sale_price": None}, *monthly_sales([5.0])]
     for factor in (0.5, 1, 2):
-        sales += monthly_sales([factor * price for price in medians], borough_name=None)
+        sales += monthly_sales([factor * price for price in prices], borough_name=None)
 
     outlook = forecasts.price_outlook(market(spark, sales), n_ahead=2)
 
-    assert values(outlook, "period") == [date(2021, 12, 1), date(2022, 1, 1)]
+    assert values(outlook, "period", "n_months", "n_sales") == [
+        (date(2021, 12, 1), 11, 33),
+        (date(2022, 1, 1), 11, 33),
+    ]
     assert values(outlook, "band_low", "forecast", "band_high") == [
-        pytest.approx((7_500, 10_000, 15_000)),
-        pytest.approx((8_250, 11_000, 16_500)),
+        pytest.approx((1_536_000, 2_048_000, 3_072_000)),
+        pytest.approx((3_072_000, 4_096_000, 6_144_000)),
     ]
+
+
+def test_the_outlook_of_a_falling_series_with_gaps_stays_positive_and_on_the_calendar(spark):
+    halving = [25_600.0, 12_800.0, None, None, 1_600.0, None, 400.0, 200.0]
+    outlook = forecasts.price_outlook(market(spark, monthly_sales(halving, borough_name=None)))
+    assert values(outlook, "forecast", by="horizon") == pytest.approx([100, 50, 25])
+    assert set(values(outlook, "n_months")) == {5}

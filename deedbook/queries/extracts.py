@@ -19,6 +19,6 @@ def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that cannot be loaded and why, to send back to the supplier."""
+    """The lines that cannot be loaded, where they are and why, to send back to the supplier."""
     rejects = open_extracts(spark, extract_folder(spark, data_dir)).rejects()
-    return rejects.select("file_id", "reason", "line_text")
+    return rejects.select("file_id", "line_no", "reason", "line_text")

@@ -3,10 +3,11 @@
 Both write every archived row unchanged, so that a backfill runs the same code as live input.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.limits import max_task_rows
+from deedbook.operators.lookup import KEY_ROWS, Lookup
 from deedbook.storage.scratch import scratch_path
 
 
@@ -14,27 +15,33 @@ def restore_extracts(lines: DataFrame) -> str:
     """Lay archived lines out as CSV files in a new scratch folder, and return that folder.
 
     One task writes one file. A file above the task limit is therefore restored in consecutive
-    parts under its ``file_id``, each of which starts with the header.
+    parts under its ``file_id``. Each starts with the header, and its folder tells how many lines
+    were ``skipped`` after that, so that the lines keep their numbers.
     """
-    spark = lines.sparkSession
-    part_lines = max_task_rows(spark)
-    placed = lines.withColumn("part", F.expr(f"line_no div {part_lines}"))
-    files = placed.groupBy("file_id").agg(
-        F.min("line_no").alias("line_no"),
-        F.min_by("line_text", "line_no").alias("line_text"),
-        F.array_remove(F.collect_set("part"), F.min("part")).alias("later_parts"),
+    spark, keys = lines.sparkSession, ["file_id", "part"]
+    placed = lines.withColumn("part", F.expr(f"line_no div {max_task_rows(spark)}"))
+    so_far = Window.partitionBy("file_id").orderBy("part")
+    n_earlier = F.sum(KEY_ROWS).over(so_far) - F.col(KEY_ROWS)
+    parts = Lookup.of(
+        placed.groupBy(*keys)
+        .agg(F.count("*").alias(KEY_ROWS), F.min(F.struct("line_no", "line_text")).alias("header"))
+        .withColumn("header", F.when(n_earlier > 0, F.first("header").over(so_far)))
+        .withColumn("skipped", F.greatest(n_earlier - 1, F.lit(0))),
+        keys,
     )
-    repeated_headers = files.select(*lines.columns, F.explode("later_parts").alias("part"))
+    repeated_headers = parts.table.dropna().select(*keys, "header.*", "skipped")
 
     folder = scratch_path(spark, "extracts")
     (
-        placed.unionByName(repeated_headers)
+        parts.attach(placed)
+        .drop("header")
+        .unionByName(repeated_headers)
         .withColumn("part", F.format_string("%019d", "part"))
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", "line_no")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "skipped", "line_no")
         .drop("line_no")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_id", "part")
+        .partitionBy(*keys, "skipped")
         .text(folder)
     )
     return folder

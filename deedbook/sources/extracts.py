@@ -5,17 +5,17 @@ So the files are read as text, which still splits large files over many tasks, a
 bound to the header of its own file. A record must not span lines.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedbook.errors import MissingInputError
-from deedbook.functions.numeric import first_match
+from deedbook.functions.numeric import first_match, total
 from deedbook.functions.parsing import parse_integer
 from deedbook.functions.text import snake_case
 from deedbook.operators.lookup import KEY_ROWS, Lookup
-from deedbook.operators.reshape import evaluate_once
+from deedbook.operators.reshape import evaluate_once, literal_table
 from deedbook.schemas import KEPT_COLUMNS, RAW_SALES
 from deedbook.storage.location import Location
 from deedbook.storage.scratch import stage
@@ -40,13 +40,21 @@ _REJECTED = ("surplus", "unclosed")
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _NUMBER_IN_PATH = r"(?<=/file_id=)-?[0-9]+(?=/)|(?<=/|/extract[-_])[0-9]+(?=\.[^/0-9]+$)"
 
+# A large file may come in parts below one ``file_id=7/``, each with the lines that it skips.
+_PART_IN_PATH = r"(/file_id=-?[0-9]+)/.*"
+_SKIPPED_IN_PATH = r"/file_id=.*/skipped=([0-9]+)/"
+
 
 @dataclass(frozen=True)
 class Extracts:
-    """A set of files: the ``headings`` of each, and every line with its fields and status."""
+    """A set of files: the ``headings`` of each, and every line with its fields and status.
+
+    ``text`` is the batch source that they were read from, which also knows the empty files.
+    """
 
     files: DataFrame
     lines: DataFrame
+    text: DataFrame | None = None
 
     def records(self) -> DataFrame:
         """Accepted records: their place in the delivery and the raw columns, absent ones null."""
@@ -74,22 +82,35 @@ class Extracts:
         return rejected.select(*DELIVERY_ORDER, F.col("status").alias("reason"), "line_text")
 
     def validation(self) -> DataFrame:
-        """Per file: its lines by status, and the columns that its header lacks or adds."""
-        statuses = (*_ACCEPTED, *_REJECTED, "empty")
-        counts = self.lines.groupBy("file_id").agg(
-            *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in statuses)
+        """Per file: its lines by status, and the columns that its header lacks or adds.
+
+        Only the parts below one ``file_id=7/`` count as one file. An empty file lacks all columns.
+        """
+        counts = {f"n_{status}": status for status in (*_ACCEPTED, *_REJECTED, "empty")}
+        per_path = self.lines.groupBy("file_path").agg(
+            *(F.count_if(F.col("status") == status).alias(name) for name, status in counts.items())
+        )
+        paths = [(path,) for path in self.text.inputFiles()] if self.text else []
+        listed = literal_table(self.files.sparkSession, paths, "file_path string")
+        path = F.regexp_replace("file_path", "^file:/+", "file:/")
+        files = (
+            per_path.join(self.files.select("file_path", "headings"), "file_path")
+            .unionByName(listed, allowMissingColumns=True)
+            .groupBy(F.regexp_replace(path, _PART_IN_PATH, "$1"))
+            .agg(
+                F.min(path).alias("file_path"),
+                F.coalesce(F.min("headings"), F.array()).alias("headings"),
+                *(total(name).alias(name) for name in counts),
+            )
         )
         missing = F.array_except(F.lit(list(KEPT_COLUMNS)), "headings")
         unknown = F.array_except("headings", F.lit(list(RAW_SALES)))
         n_broken = F.col("n_short") + F.col("n_surplus") + F.col("n_unclosed")
-        headers = self.files.groupBy("file_id", "n_columns", "headings").agg(
-            F.min("file_path").alias("file_path")
-        )
-        return counts.join(headers, "file_id").select(
-            "file_id",
+        return files.select(
+            _file_id(F.col("file_path")).alias("file_id"),
             "file_path",
-            "n_columns",
-            *(f"n_{status}" for status in statuses),
+            F.size("headings").alias("n_columns"),
+            *counts,
             F.sort_array(missing).alias("missing_columns"),
             F.sort_array(unknown).alias("unknown_columns"),
             ((F.size(missing) == 0) & (n_broken == 0)).alias("is_valid"),
@@ -104,16 +125,22 @@ def require_extracts(spark: SparkSession, path: str) -> None:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the files' names, sizes and modification times. No file is opened for it."""
+    """A digest of the files' names, sizes and modification times, and of every line in them.
+
+    Copying can keep a changed file's size and time, so the content is read, in one parallel scan.
+    """
     require_extracts(spark, path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return Location(spark, path).listing().agg(F.concat_ws(":", F.count("*"), digest)).first()[0]
+    files = Location(spark, path).listing().select(F.xxhash64("path", "length", "modificationTime"))
+    text = spark.read.options(**TEXT_OPTIONS).text(str(path))
+    hashes = files.union(text.select(F.xxhash64("_metadata.file_path", "value"))).toDF("hash")
+    return hashes.selectExpr("concat_ws(':', count(*), sum(hash::decimal(20)))").first()[0]
 
 
 def open_extracts(spark: SparkSession, path: str) -> Extracts:
     """Read a CSV file, or all files below a folder, exactly once and without changing them."""
     require_extracts(spark, path)
-    return bind_lines(with_origin(spark.read.options(**TEXT_OPTIONS).text(str(path))))
+    text = spark.read.options(**TEXT_OPTIONS).text(str(path))
+    return replace(bind_lines(with_origin(text)), text=text)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -174,11 +201,17 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     )
     file = Window.partitionBy("file_path")
     last_line_no = F.sum(KEY_ROWS).over(file.orderBy("split_start"))
+    skipped = F.regexp_extract("file_path", _SKIPPED_IN_PATH, 1).try_cast("bigint")
     shifts = splits.withColumns(
-        {"shift": last_line_no - F.col("last_id"), "n_lines": F.sum(KEY_ROWS).over(file)}
+        {
+            "shift": last_line_no - F.col("last_id"),
+            "skipped": F.coalesce(skipped, F.lit(0)),
+            "n_lines": F.sum(KEY_ROWS).over(file),
+        }
     )
     shifted = Lookup.of(shifts, ["file_path", "split_start"]).attach(landed)
-    return shifted.withColumn("line_no", F.col("row_id") + F.col("shift"))
+    place = F.col("row_id") + F.col("shift")
+    return shifted.withColumn("line_no", F.when(place > 1, place + F.col("skipped")).otherwise(1))
 
 
 def _file_id(path: Column) -> Column:

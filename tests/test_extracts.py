@@ -1,6 +1,7 @@
 """Reading and validating CSV extracts. All broken lines here are made up for the tests."""
 
 import gzip
+import os
 import random
 
 import pytest
@@ -83,6 +84,19 @@ def test_validation_names_missing_and_unknown_columns(spark, tmp_path):
     ]
 
 
+def test_equal_names_in_two_folders_and_empty_files_are_judged_apart(spark, tmp_path):
+    write_extract(tmp_path / "jan" / "1.csv", [{}] * 3)
+    write_extract(tmp_path / "feb 100%" / "1.csv", [{}, '"cut'])
+    (tmp_path / "jan" / "2.csv").touch()
+    report = open_extracts(spark, tmp_path).validation()
+    columns = "file_id", "n_columns", "n_complete", "n_unclosed", "is_valid"
+    assert values(report, *columns, by="file_path") == [
+        (1, 22, 1, 1, False),
+        (1, 22, 3, 0, True),
+        (2, 0, 0, 0, False),
+    ]
+
+
 def test_byte_order_marks_windows_line_ends_and_gzip(spark, tmp_path):
     content = "LOT,ADDRESS\r\n7,a\r\n".encode("utf-8-sig")
     (tmp_path / "bronx_2022.csv").write_bytes(content)
@@ -105,6 +119,7 @@ def test_restored_files_hold_the_archived_lines(spark, any_size):
     extracts = open_extracts(spark, restore_extracts(archive))
     in_order = extracts.records().orderBy("file_id", "file_path", "line_no").collect()
     assert [record["lot"] for record in in_order] == list(range(4, 60))
+    assert [record["line_no"] for record in in_order] == list(range(2, 58))
     assert values(extracts.validation(), "file_id", "n_complete") == [(7, 56), (8, 0)]
 
 
@@ -114,9 +129,12 @@ def test_a_missing_or_empty_folder_is_an_error(spark, tmp_path, name):
         open_extracts(spark, tmp_path / name)
 
 
-def test_the_fingerprint_follows_the_files(spark, tmp_path):
+def test_the_fingerprint_notices_an_edit_that_keeps_size_and_time(spark, tmp_path):
     write_extract(tmp_path / "1.csv", [{}])
     first = fingerprint(spark, tmp_path)
     assert fingerprint(spark, tmp_path) == first
+    before = (tmp_path / "1.csv").stat()
     write_extract(tmp_path / "1.csv", [{"sale_price": "600000"}])
+    os.utime(tmp_path / "1.csv", ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert (tmp_path / "1.csv").stat().st_size == before.st_size
     assert fingerprint(spark, tmp_path) != first

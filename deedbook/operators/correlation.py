@@ -60,15 +60,18 @@ def approx_spearman(rows: DataFrame, pairs: Sequence[Pair], max_error: float = 0
 def partial_correlation(
     rows: DataFrame, x: str, y: str, control: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``pearson_r`` of two columns, and ``partial_r`` once both are regressed on ``control``."""
+    """``pearson_r`` of two columns, and ``partial_r`` once both are regressed on ``control``.
+
+    A constant control explains nothing, so the two are then equal.
+    """
     plain = (
         rows.dropna(subset=[*by, x, y, control])
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_rows"),
             pearson(x, y).alias("pearson_r"),
-            pearson(x, control).alias("x_control"),
-            pearson(y, control).alias("y_control"),
+            F.coalesce(pearson(x, control), F.lit(0.0)).alias("x_control"),
+            F.coalesce(pearson(y, control), F.lit(0.0)).alias("y_control"),
         )
     )
     x_control, y_control = F.col("x_control"), F.col("y_control")

@@ -1,4 +1,4 @@
-"""Least-squares models, fitted from sums of products that one Spark pass aggregates.
+"""Least-squares models, fitted from the covariances that one Spark pass aggregates.
 
 Any number of models over the same rows share that pass. MLlib's ``LinearRegression`` would scan
 the rows for each model, and turns to an inexact solver when features are collinear.
@@ -76,7 +76,7 @@ def fit_least_squares(
     """
     columns = [*dict.fromkeys(name for features in models.values() for name in features), target]
     complete = evaluate_once(rows, columns).dropna(subset=columns)
-    # Each value is multiplied by its whole row, so group i yields row i of the moment matrix.
+    # Each value is paired with its whole row, so group i yields row i of the covariance matrix.
     value = F.col("value")
     moments = sorted(
         complete.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("row"))
@@ -85,14 +85,13 @@ def fit_least_squares(
         .agg(
             F.avg(value),
             varies(value),
-            F.array(*(F.avg(value * F.col("row")[i]) for i in range(len(columns)))),
+            F.array(*(F.covar_pop(value, F.col("row")[i]) for i in range(len(columns)))),
         )
         .collect()
     )
     if not moments:
         return {name: LinearModel(0.0, dict.fromkeys(terms, 0.0)) for name, terms in models.items()}
-    _, means, does_vary, product_means = map(np.array, zip(*moments))
-    covariances = product_means - np.outer(means, means)
+    _, means, does_vary, covariances = map(np.array, zip(*moments))
 
     fitted = {}
     for name, features in models.items():

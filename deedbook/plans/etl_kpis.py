@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedbook.operators.quantiles import aggregate, median
 from deedbook.operators.ranking import number_few_rows, number_rows
-from deedbook.operators.reshape import with_total
+from deedbook.operators.reshape import ALL, literal_table, with_total
 from deedbook.plans.kpis import (
     MIN_VOLUME,
     Citywide,
@@ -103,7 +103,10 @@ def monthly_kpis(sales: DataFrame) -> DataFrame:
 
 
 def run_summary(sales: DataFrame) -> DataFrame:
-    """Counts, period and unrounded medians of each borough and, under ``ALL``, of every sale."""
+    """Counts, period and unrounded medians of each borough and, under ``ALL``, of every sale.
+
+    The ``ALL`` row is there even if no sale is.
+    """
     prices = aggregate(
         with_total(sales, "borough_name"),
         ["borough_name"],
@@ -122,7 +125,9 @@ def run_summary(sales: DataFrame) -> DataFrame:
             F.count_distinct("neighborhood").alias("n_neighborhoods"),
         )
     )
-    return counts.join(prices, "borough_name")
+    city = literal_table(sales.sparkSession, [(ALL,)], "borough_name string")
+    summary = counts.join(prices, "borough_name").join(city, "borough_name", "full")
+    return summary.fillna(0, counts.columns[1:])
 
 
 def dashboard_extract(sales: DataFrame) -> DataFrame:

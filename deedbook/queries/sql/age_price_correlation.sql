@@ -6,8 +6,8 @@ WITH cohort AS (
 ), adjusted AS (
     SELECT *, rank() OVER by_age + count(*) OVER by_age AS age_rank,
         rank() OVER by_price + count(*) OVER by_price AS price_rank,
-        age - area * nullif(regr_slope(age, area) OVER whole, 'NaN') AS age_left,
-        price - area * nullif(regr_slope(price, area) OVER whole, 'NaN') AS price_left
+        age - area * coalesce(nullif(regr_slope(age, area) OVER whole, 'NaN'), 0) AS age_left,
+        price - area * coalesce(nullif(regr_slope(price, area) OVER whole, 'NaN'), 0) AS price_left
     FROM cohort WHERE label IS NOT NULL
     WINDOW whole AS (PARTITION BY label), by_age AS (whole ORDER BY age),
         by_price AS (whole ORDER BY price)

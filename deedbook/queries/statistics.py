@@ -37,8 +37,8 @@ def age_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borough_anova(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis of variance of log price between boroughs."""
-    return statistics.borough_anova(load_market(spark, data_dir)).drop("eta2")
+    """The analysis of variance of log price between boroughs, with its effect size."""
+    return statistics.borough_anova(load_market(spark, data_dir))
 
 
 def kruskal_wallis_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,3 +156,8 @@ def test_the_audit_finds_samples_far_into_the_table(spark):
         (199, 1, ["1"]),
         (200, 0, []),
     ]
+
+
+def test_a_run_that_keeps_no_sale_still_has_its_summary(spark):
+    nothing = cleaning.with_etl_features(cleaner(spark, [{"sale_price": "0"}]).clean(ETL_RULES))
+    assert etl_kpis.run_summary(nothing).collect() == [("ALL", 0, 0, 0, None, None, None, None)]

@@ -130,3 +130,15 @@ def test_the_spline_recovers_a_planted_u_shape(spark):
     np.testing.assert_allclose(curve.age_effect, planted(curve.building_age), atol=0.015)
     np.testing.assert_allclose(curve.observed_effect, curve.age_effect, atol=0.03)
     assert 1 - curve.r2_spline[0] < (1 - curve.r2_linear[0]) / 4
+
+
+def test_a_feature_that_barely_varies_keeps_its_precision(spark):
+    sales = [
+        {"gross_square_feet": 10_000.0 + n % 2, "sale_price": 500_000.0 + 7_000 * (n % 2) + n}
+        for n in range(200)
+    ]
+    rows = price_models.model_input(market(spark, sales))
+    fitted = regression.fit_least_squares(rows, "log_price", MODELS)["size"]
+    points = np.array(values(rows, "log_sqft", "log_price"))
+    x, y = (points - points.mean(axis=0)).T
+    assert fitted.coefficients["log_sqft"] == pytest.approx(x @ y / (x @ x), abs=1e-6)

@@ -198,3 +198,10 @@ def test_a_two_by_two_table_is_corrected_and_one_row_is_no_test(spark):
     assert test["strength"] == "large"
     one_row = inference.chi_square(rows.where("x = 1"), "name", "x").first()
     assert tuple(one_row) == (10, *[None] * 5)
+
+
+def test_a_constant_area_leaves_the_plain_correlation(spark):
+    powers = enumerate([4, 6, 5, 7])
+    sales = [{"year_built": 2022.0 - age, "sale_price": 10.0**power} for age, power in powers]
+    found = statistics.age_price_correlation(market(spark, sales))
+    assert values(found, "pearson_r", "partial_r") == [pytest.approx((0.8, 0.8))] * 2

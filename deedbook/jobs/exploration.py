@@ -1,5 +1,6 @@
 """Store the whole exploratory report: one table for each chart or summary of the market."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,37 +9,46 @@ from deedbook.jobs.support import computed_once, logged, write_tables
 from deedbook.operators.reshape import literal_table
 from deedbook.plans import exploration, kpis, neighborhoods, statistics
 from deedbook.plans.market import market_sales, market_split
+from deedbook.plans.overview import Overview
 from deedbook.schemas import TYPED_SALES
 from deedbook.sources.tables import OutputFolder, read_parquet
 from deedbook.storage.scratch import checkpoint
 
 NEEDED_COLUMNS = tuple(name for name in TYPED_SALES if name not in ("address", "zip_code"))
 
-# The slowest come first, so that none of them is left running alone at the end.
+# The reports that read the sales on their own.
 REPORTS = {
     "size_price_correlation": statistics.size_price_correlation,
+    "monthly_price_bands": exploration.monthly_price_bands,
+    "age_price_curve": exploration.age_price_curve,
+    "borough_breakdown": kpis.borough_breakdown,
+    "scatter_sample": exploration.scatter_sample,
+    "top_unit_values": exploration.top_unit_values,
+    "unit_histogram": exploration.unit_histogram,
+}
+
+# The reports that share the citywide profile and category counts, the slowest first.
+OVERVIEW_REPORTS = {
     "box_stats": exploration.box_stats,
     "measure_histograms": exploration.measure_histograms,
+    "unit_price_by_class": exploration.unit_price_by_class,
     "borough_class_chi_square": statistics.borough_class_chi_square,
     "central_tendency": exploration.central_tendency,
-    "spread_summary": exploration.spread_summary,
-    "neighborhood_rankings": neighborhoods.neighborhood_rankings,
-    "top_neighborhoods_per_borough": neighborhoods.top_neighborhoods_per_borough,
-    "market_map": neighborhoods.market_map,
-    "unit_price_by_class": exploration.unit_price_by_class,
-    "monthly_price_bands": exploration.monthly_price_bands,
-    "age_price_curve": exploration.age_price_curve,
-    "borough_breakdown": kpis.borough_breakdown,
     "log_price_outliers": exploration.log_price_outliers,
-    "unit_count_summary": exploration.unit_count_summary,
-    "distribution_shape": exploration.distribution_shape,
     "category_frequencies": exploration.category_frequencies,
     "borough_class_crosstab": exploration.borough_class_crosstab,
     "tax_class_shares": exploration.tax_class_shares,
-    "scatter_sample": exploration.scatter_sample,
-    "top_unit_values": exploration.top_unit_values,
     "volume_pivot": exploration.volume_pivot,
-    "unit_histogram": exploration.unit_histogram,
+    "spread_summary": exploration.spread_summary,
+    "unit_count_summary": exploration.unit_count_summary,
+    "distribution_shape": exploration.distribution_shape,
+}
+
+# The reports that share the neighborhoods' medians.
+NEIGHBORHOOD_REPORTS = {
+    "neighborhood_rankings": neighborhoods.neighborhood_rankings,
+    "top_neighborhoods_per_borough": neighborhoods.top_neighborhoods_per_borough,
+    "market_map": neighborhoods.market_map,
 }
 
 
@@ -48,9 +58,20 @@ def run(spark: SparkSession, source: str, target: str) -> DataFrame:
     sales = read_parquet(spark, source, NEEDED_COLUMNS)
     market = market_sales(sales)
     matrix = computed_once(lambda: checkpoint(statistics.spearman_matrix(market)))
+    overview = computed_once(lambda: Overview.of(market))
+    places = computed_once(lambda: checkpoint(neighborhoods.neighborhood_figures(market)))
+
+    def from_overview(report: Callable[..., DataFrame]) -> DataFrame:
+        return report(market, overview=overview())
+
+    def from_places(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return report(places())
+
     tables = {
         "spearman_matrix": matrix,
         **{name: partial(report, market) for name, report in REPORTS.items()},
+        **{name: partial(from_places, report) for name, report in NEIGHBORHOOD_REPORTS.items()},
+        **{name: partial(from_overview, report) for name, report in OVERVIEW_REPORTS.items()},
         "price_correlations": lambda: statistics.order_by_price_correlation(matrix()),
     }
     sizes = write_tables(spark, lambda name, rows: output.write_parquet(name, rows).count(), tables)

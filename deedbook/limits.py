@@ -8,9 +8,6 @@ from pyspark.sql import SparkSession
 MAX_TASK_ROWS = "spark.deedbook.maxTaskRows"
 MAX_BROADCAST_ROWS = "spark.deedbook.maxBroadcastRows"
 
-# One task merges the sketches of all others, so no more tasks than this should build one.
-MAX_SKETCHING_TASKS = 8192
-
 
 def max_task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold or sort."""

@@ -61,10 +61,13 @@ def find_brackets(
 ) -> Lookup | None:
     """Brackets within the task limit for the groups above it, or None if there is no such group."""
     limit = max_task_rows(rows.sparkSession)
-    crowded = _rows_of_large_groups(rows, keys, limit) if quantiles else None
-    if crowded is None:
+    # This probe stops at the limit. Beyond it, the grid pass sizes the groups on the way.
+    if not quantiles or not rows.select().offset(limit).take(1):
+        return None
+    of_all_groups = _first_brackets(rows, keys, quantiles)
+    brackets = Lookup.of(of_all_groups.where(F.col(KEY_ROWS) > limit), keys)
+    if not brackets.n_rows:
         return None
-    brackets = Lookup.of(_first_brackets(crowded, keys, quantiles), keys)
     while too_wide := _holding_more_than(limit, brackets.table, quantiles):
         narrower = _narrower_brackets(brackets.attach(rows), keys, too_wide, limit)
         both = brackets.table.unionByName(narrower, allowMissingColumns=True)
@@ -74,14 +77,6 @@ def find_brackets(
     return brackets
 
 
-def _rows_of_large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    if not keys:
-        return rows if rows.count() > limit else None
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS), F.lit(True).alias("_large"))
-    large_groups = Lookup.of(sizes.where(F.col(KEY_ROWS) > limit), keys)
-    return large_groups.attach(rows).where("_large") if large_groups.n_rows else None
-
-
 def _holding_more_than(
     limit: int, brackets: DataFrame, quantiles: Sequence[Quantile]
 ) -> list[Quantile]:

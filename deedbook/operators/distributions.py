@@ -1,8 +1,9 @@
 """Descriptions of how values are distributed: location, spread, shape, bins and boxes."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.functions.numeric import (
@@ -31,14 +32,40 @@ from deedbook.storage.scratch import checkpoint
 # Values are raised to this before a logarithm, so that zeros and negatives still count.
 LOG_FLOOR = 0.000001
 
+_FIGURES: Mapping[str, Callable[[str], Figure]] = {
+    "mean_value": F.avg,
+    "median_value": median,
+    "std_value": F.stddev_samp,
+    "min_value": F.min,
+    "max_value": F.max,
+    **{f"p{percent}": partial(Quantile, fraction=percent / 100) for percent in (1, 25, 75, 99)},
+    "skew": lambda name: sample_skewness(F.col(name)),
+    "excess_kurtosis": lambda name: sample_excess_kurtosis(F.col(name)),
+    "log_skew": lambda name: sample_skewness(F.col(f"_log_{name}")),
+}
+PROFILE_FIGURES = tuple(_FIGURES)
 
-def central_tendency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Mean, median, mode and mean-to-median ratio of each column, to 2 decimals."""
+# :func:`profile`, or a function that gives the same from a profile stored earlier.
+Profiler = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
+
+def profile(rows: DataFrame, columns: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """One row per column, named in ``measure``, with those of ``PROFILE_FIGURES`` asked for."""
+    values = {name: F.col(name).cast("double") for name in columns}
+    if "log_skew" in figures:
+        values |= {f"_log_{name}": floored_log10(F.col(name), LOG_FLOOR) for name in columns}
+
+    def of_column(name: str) -> dict[str, Figure]:
+        return {figure: _FIGURES[figure](name) for figure in figures}
 
-    def figures(name: str) -> dict[str, Figure]:
-        return {"mean_value": F.avg(name), "median_value": median(name)}
+    return summarise_each(rows.withColumns(values), "measure", columns, of_column)
 
-    centres = summarise_each(rows, "measure", columns, figures)
+
+def central_tendency(
+    rows: DataFrame, columns: Sequence[str], profiler: Profiler = profile
+) -> DataFrame:
+    """Mean, median, mode and mean-to-median ratio of each column, to 2 decimals."""
+    centres = profiler(rows, columns, ["mean_value", "median_value"])
     one_mode_per_column = most_common_values(rows, columns, "measure")
     table = centres.join(F.broadcast(one_mode_per_column), "measure", "left").select(
         "measure",
@@ -50,35 +77,22 @@ def central_tendency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.withColumns(rounded(table.columns[1:], 2))
 
 
-def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, columns: Sequence[str], profiler: Profiler = profile) -> DataFrame:
     """Range, deviation and IQR of each column, and how many times P99 exceeds P1."""
-
-    def figures(name: str) -> dict[str, Figure]:
-        percentiles = {f"p{percent}": Quantile(name, percent / 100) for percent in (1, 25, 75, 99)}
-        return {"min": F.min(name), "max": F.max(name), "std": F.stddev_samp(name), **percentiles}
-
-    return summarise_each(rows, "measure", columns, figures).select(
+    figures = ["min_value", "max_value", "std_value", "p1", "p25", "p75", "p99"]
+    return profiler(rows, columns, figures).select(
         "measure",
-        round_half_even(F.col("min"), 2).alias("min_value"),
-        round_half_even(F.col("max"), 2).alias("max_value"),
-        round_half_even(F.col("max") - F.col("min"), 2).alias("value_range"),
-        round_half_even(F.col("std"), 2).alias("std_value"),
+        round_half_even(F.col("min_value"), 2).alias("min_value"),
+        round_half_even(F.col("max_value"), 2).alias("max_value"),
+        round_half_even(F.col("max_value") - F.col("min_value"), 2).alias("value_range"),
+        round_half_even(F.col("std_value"), 2).alias("std_value"),
         round_half_even(F.col("p75") - F.col("p25"), 2).alias("iqr"),
         round_half_even(F.col("p99") / clip(F.col("p1"), lower=1), 1).alias("p99_to_p1"),
     )
 
 
-def shape(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def shape(rows: DataFrame, columns: Sequence[str], profiler: Profiler = profile) -> DataFrame:
     """Skew and kurtosis of each column, the skew of its logarithm, and the skew in words."""
-
-    def figures(name: str) -> dict[str, Column]:
-        return {
-            "skew": sample_skewness(F.col(name)),
-            "excess_kurtosis": sample_excess_kurtosis(F.col(name)),
-            "log_skew": sample_skewness(F.col(f"_log_{name}")),
-        }
-
-    logs = {f"_log_{name}": floored_log10(F.col(name), LOG_FLOOR) for name in columns}
     skew = F.col("skew")
     label = first_match(
         [
@@ -90,23 +104,16 @@ def shape(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         ],
         default="approximately symmetric",
     )
-    moments = summarise_each(rows.withColumns(logs), "measure", columns, figures)
+    moments = profiler(rows, columns, ["skew", "excess_kurtosis", "log_skew"])
     return moments.withColumns(rounded(moments.columns[1:], 3) | {"shape_label": label})
 
 
-def discrete_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def discrete_summary(
+    rows: DataFrame, columns: Sequence[str], profiler: Profiler = profile
+) -> DataFrame:
     """Mean, median, deviation and extremes of each count column, to 2 decimals."""
-
-    def figures(name: str) -> dict[str, Figure]:
-        return {
-            "mean_value": F.avg(name),
-            "median_value": median(name),
-            "std_value": F.stddev_samp(name),
-            "min_value": F.min(name),
-            "max_value": F.max(name),
-        }
-
-    table = summarise_each(rows, "measure", columns, figures)
+    figures = ["mean_value", "median_value", "std_value", "min_value", "max_value"]
+    table = profiler(rows, columns, figures)
     return table.withColumns(rounded(table.columns[1:], 2))
 
 
@@ -117,12 +124,18 @@ def top_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     return top_per_group(frequent, ["measure"], ["value"], k, "value_rank")
 
 
-def frequency_table(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` commonest categories of each text column, with their percentage of all rows."""
+def frequency_table(
+    rows: DataFrame, columns: Sequence[str], k: int, weight: str | None = None
+) -> DataFrame:
+    """The ``k`` commonest categories of each text column, with their percentage of all rows.
+
+    A row counts ``weight`` times, if that column is named.
+    """
     counts = checkpoint(
-        rows.unpivot([], list(columns), "column_name", "category")
+        rows.withColumn("_weight", F.col(weight) if weight else F.lit(1))
+        .unpivot("_weight", list(columns), "column_name", "category")
         .groupBy("column_name", "category")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("_weight").alias("n_rows"))
     )
     per_column = counts.groupBy("column_name").agg(
         F.sum("n_rows").alias("total"), F.count("category").alias("n_unique")

@@ -8,7 +8,6 @@ from pyspark.sql.types import NumericType, StringType
 
 from deedbook.functions.numeric import total
 from deedbook.functions.text import strip
-from deedbook.limits import MAX_SKETCHING_TASKS
 from deedbook.operators.quantiles import Figure, Quantile, summarise_each
 from deedbook.operators.ranking import top_per_group
 from deedbook.operators.reshape import align_to_domain, as_rows, literal_table, union_all
@@ -17,6 +16,9 @@ from deedbook.storage.scratch import checkpoint
 # A sketch of 2^14 registers has a relative standard error of 0.8%.
 _SKETCH_LOG2_SIZE = 14
 
+# The tasks' sketches are merged in two levels, first into this many, so no task gets them all.
+_SKETCH_GROUPS = 1024
+
 _OPENING_ROWS = 16
 
 
@@ -95,17 +97,24 @@ def missing_values(rows: DataFrame, placeholder: str = "-") -> DataFrame:
 def approx_cardinalities(rows: DataFrame) -> DataFrame:
     """Per column: exact row and null counts, and a HyperLogLog estimate of the distinct values."""
 
-    def figures(name: str) -> dict[str, Column]:
+    def partial_figures(name: str) -> Column:
         # The sketch skips empty text, so it is fed the hash of each value.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_LOG2_SIZE))
+        sketch = F.hll_sketch_agg(hashed, _SKETCH_LOG2_SIZE).alias("sketch")
+        return F.struct(F.count("*").alias("n_rows"), F.count(name).alias("n_values"), sketch)
+
+    def figures(name: str) -> dict[str, Column]:
+        n_rows, n_values = total(F.col(name)["n_rows"]), total(F.col(name)["n_values"])
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
         return {
-            "n_rows": F.count("*"),
-            "n_null": F.count("*") - F.count(name),
-            "approx_unique": F.least(estimate, F.count(name)),
+            "n_rows": n_rows,
+            "n_null": n_rows - n_values,
+            "approx_unique": F.least(estimate, n_values),
         }
 
-    return summarise_each(rows.coalesce(MAX_SKETCHING_TASKS), "column_name", rows.columns, figures)
+    groups = rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("_group")
+    partial = groups.agg(*(partial_figures(name).alias(name) for name in rows.columns))
+    return summarise_each(partial, "column_name", rows.columns, figures)
 
 
 def schema_audit(

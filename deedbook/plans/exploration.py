@@ -1,11 +1,13 @@
-"""The tables behind the exploratory report. Every function takes market sales."""
+"""The tables behind the exploratory report. Every function takes market sales.
 
-from pyspark.sql import Column, DataFrame, Window
+A job that builds many of them passes one ``Overview``, so that they share the citywide figures.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions import features
 from deedbook.functions.numeric import clip, double, exp10
-from deedbook.limits import MAX_SKETCHING_TASKS
 from deedbook.operators import distributions
 from deedbook.operators.cleaning import IQR_RULE, Fences, up_to_quantile
 from deedbook.operators.quantiles import (
@@ -15,7 +17,7 @@ from deedbook.operators.quantiles import (
     quantile_values,
     with_group_figures,
 )
-from deedbook.operators.ranking import keep_top_categories, top_categories, top_rows
+from deedbook.operators.ranking import top_categories, top_rows
 from deedbook.operators.reshape import as_rows, crosstab, with_total
 from deedbook.operators.sampling import DEFAULT_SEED, sample_rows
 from deedbook.plans.market import (
@@ -25,11 +27,11 @@ from deedbook.plans.market import (
     MIN_PLAUSIBLE_AREA,
     UNIT_COUNTS,
     at_every_grain,
-    common_classes,
     count_as_sales,
     in_report_order,
     sized_sales,
 )
+from deedbook.plans.overview import ON_DEMAND, Overview
 from deedbook.storage.scratch import checkpoint
 
 # Buildings with more residential units than this are pooled in charts.
@@ -52,29 +54,29 @@ BOX_LABEL_WIDTH = 30
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
-def central_tendency(market: DataFrame) -> DataFrame:
+def central_tendency(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame:
     """Mean, median and mode of the continuous measures; a mean far above the median shows skew."""
-    return distributions.central_tendency(market, CONTINUOUS_MEASURES)
+    return distributions.central_tendency(market, CONTINUOUS_MEASURES, overview.profile)
 
 
-def spread_summary(market: DataFrame) -> DataFrame:
+def spread_summary(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame:
     """The spread of the continuous measures."""
-    return distributions.spread(market, CONTINUOUS_MEASURES)
+    return distributions.spread(market, CONTINUOUS_MEASURES, overview.profile)
 
 
-def distribution_shape(market: DataFrame) -> DataFrame:
+def distribution_shape(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame:
     """Skew and kurtosis of the continuous measures, and whether a logarithm evens them out."""
-    return distributions.shape(market, CONTINUOUS_MEASURES)
+    return distributions.shape(market, CONTINUOUS_MEASURES, overview.profile)
 
 
-def price_fences(market: DataFrame) -> Fences:
+def price_fences(market: DataFrame, overview: Overview = ON_DEMAND) -> Fences:
     """The IQR fences of log10 price. On the plain scale they would flag much of the market."""
-    return IQR_RULE.fit(market, "log_price")
+    return IQR_RULE.around(*overview.figures(market, ["log_price"], ["p25", "p75"]))
 
 
-def log_price_outliers(market: DataFrame) -> DataFrame:
+def log_price_outliers(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame:
     """One row: the price fences, in logs and in dollars, and the sales outside them."""
-    fences, log_price = price_fences(market), F.col("log_price")
+    fences, log_price = price_fences(market, overview), F.col("log_price")
     n_below = F.count_if(fences.is_below(log_price))
     n_above = F.count_if(fences.is_above(log_price))
     return aggregate(
@@ -105,11 +107,10 @@ def capped_sales(market: DataFrame) -> DataFrame:
     )
 
 
-def measure_histograms(market: DataFrame) -> DataFrame:
+def measure_histograms(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame:
     """Histograms of log price, log area, log unit price, capped price and age."""
-    price_ceiling, unit_ceiling = quantile_values(
-        market, Quantile("sale_price", 0.99), Quantile("price_per_sqft", 0.99)
-    )
+    prices = ["sale_price", "price_per_sqft"]
+    price_ceiling, unit_ceiling = overview.figures(market, prices, ["p99"])
     area, unit_price, age = map(F.col, ("gross_square_feet", "price_per_sqft", "building_age"))
     is_ordinary = (unit_price > MIN_CHARTED_UNIT_PRICE) & (unit_price < double(unit_ceiling))
     values = market.select(
@@ -131,10 +132,9 @@ def unit_histogram(market: DataFrame, cap: int = MAX_CHARTED_UNITS) -> DataFrame
     return pooled.agg(counts.alias("counts")).select(per_units)
 
 
-def unit_count_summary(market: DataFrame) -> DataFrame:
+def unit_count_summary(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame:
     """A summary of the residential, commercial and total unit counts."""
-    counts = market.select(*(F.col(name).cast("double") for name in UNIT_COUNTS))
-    return distributions.discrete_summary(counts, UNIT_COUNTS)
+    return distributions.discrete_summary(market, UNIT_COUNTS, overview.profile)
 
 
 def top_unit_values(market: DataFrame, k: int = 10) -> DataFrame:
@@ -143,14 +143,13 @@ def top_unit_values(market: DataFrame, k: int = 10) -> DataFrame:
     return frequent.withColumnsRenamed({"value": "unit_value", "count": "n_sales"})
 
 
-def category_frequencies(market: DataFrame, k: int = 8) -> DataFrame:
+def category_frequencies(
+    market: DataFrame, k: int = 8, overview: Overview = ON_DEMAND
+) -> DataFrame:
     """The commonest boroughs, building classes and tax classes."""
-    categories = market.select(
-        "borough_name",
-        F.col("building_class").alias("building_class_category"),
-        "tax_class_at_present",
-    )
-    return count_as_sales(distributions.frequency_table(categories, categories.columns, k))
+    counts = overview.counts(market, "borough_name", "building_class", "tax_class_at_present")
+    named = counts.withColumnRenamed("building_class", "building_class_category")
+    return count_as_sales(distributions.frequency_table(named, named.columns[:3], k, "count"))
 
 
 def scatter_cohort(market: DataFrame) -> DataFrame:
@@ -164,16 +163,13 @@ def scatter_sample(market: DataFrame, size: int = 20_000, seed: int = DEFAULT_SE
     return sample_rows(scatter_cohort(market).select(*columns), size, "sale_id", seed)
 
 
-def _has_comparable_unit_price(sales: DataFrame) -> Column:
-    ordinary = up_to_quantile(sales, "price_per_sqft", floor=MIN_COMPARED_UNIT_PRICE)
-    return ordinary.contains(F.col("price_per_sqft"))
-
-
-def box_stats(market: DataFrame, n_classes: int = 6) -> DataFrame:
+def box_stats(market: DataFrame, n_classes: int = 6, overview: Overview = ON_DEMAND) -> DataFrame:
     """Box plots of log price by borough and by common class, and of unit price by borough."""
     borough, log_price, building_class = map(F.col, ("borough_name", "log_price", "building_class"))
-    unit_price = F.when(_has_comparable_unit_price(market), F.col("price_per_sqft"))
-    commonest = top_categories(market, "building_class", n_classes)
+    (ceiling,) = overview.figures(market, ["price_per_sqft"], ["p99"])
+    is_comparable = Fences(MIN_COMPARED_UNIT_PRICE, ceiling).contains(F.col("price_per_sqft"))
+    unit_price = F.when(is_comparable, F.col("price_per_sqft"))
+    commonest = overview.top_classes(market, n_classes)
     short_class = F.when(building_class.isin(commonest), building_class.substr(1, BOX_LABEL_WIDTH))
     plots = [
         {"plot": "price_by_borough", "group_label": borough, "value": log_price},
@@ -202,17 +198,23 @@ def age_price_curve(market: DataFrame) -> DataFrame:
     return curve.select(*keys, midpoint.alias("bin_mid"), "n_sales", "median_sale_price")
 
 
-def borough_class_crosstab(market: DataFrame, n_classes: int = 5) -> DataFrame:
+def borough_class_crosstab(
+    market: DataFrame, n_classes: int = 5, overview: Overview = ON_DEMAND
+) -> DataFrame:
     """Sales by borough and common building class, empty cells included."""
     keys = ["borough_name", "bcc_short"]
-    counts = common_classes(market, n_classes, BAR_LABEL_WIDTH).groupBy(*keys).count()
-    return count_as_sales(crosstab(checkpoint(counts), *keys).select(*keys, "n_rows"))
+    building_class = F.col("building_class")
+    counts = checkpoint(overview.counts(market, "borough_name", "building_class"))
+    commonest = top_categories(counts, "building_class", n_classes, weight="count")
+    common = counts.where(building_class.isin(commonest))
+    labelled = common.withColumn("bcc_short", building_class.substr(1, BAR_LABEL_WIDTH))
+    return count_as_sales(crosstab(labelled, *keys).select(*keys, "n_rows"))
 
 
-def tax_class_shares(market: DataFrame) -> DataFrame:
+def tax_class_shares(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame:
     """The share of each tax class among a borough's sales."""
     keys = ["borough_name", "tax_class_at_present"]
-    return crosstab(checkpoint(market.groupBy(*keys).count()), *keys).select(
+    return crosstab(checkpoint(overview.counts(market, *keys)), *keys).select(
         "borough_name",
         F.col("tax_class_at_present").alias("tax_class"),
         F.col("n_rows").alias("n_sales"),
@@ -220,10 +222,13 @@ def tax_class_shares(market: DataFrame) -> DataFrame:
     )
 
 
-def unit_price_by_class(market: DataFrame, n_classes: int = 3) -> DataFrame:
+def unit_price_by_class(
+    market: DataFrame, n_classes: int = 3, overview: Overview = ON_DEMAND
+) -> DataFrame:
     """Median unit price by borough within each common class, which holds the product constant."""
-    common = keep_top_categories(market, "building_class", n_classes)
-    comparable = common.where(_has_comparable_unit_price(common))
+    common = market.where(F.col("building_class").isin(overview.top_classes(market, n_classes)))
+    ordinary = up_to_quantile(common, "price_per_sqft", floor=MIN_COMPARED_UNIT_PRICE)
+    comparable = common.where(ordinary.contains(F.col("price_per_sqft")))
     return aggregate(
         comparable.withColumn("class_label", features.class_label(F.col("building_class"))),
         ["borough_name", "class_label"],
@@ -255,14 +260,10 @@ def mix_adjusted_premiums(market: DataFrame) -> DataFrame:
     return table.withColumns({"raw_premium": raw, "mix_effect": raw / F.col("adjusted_premium")})
 
 
-def volume_pivot(market: DataFrame) -> DataFrame:
+def volume_pivot(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame:
     """Sales by borough and calendar month, years pooled. A cell without sales is null."""
-    pivot = (
-        market.withColumn("month", F.month("sale_date"))
-        .groupBy("borough_name")
-        .pivot("month", list(range(1, 13)))
-        .count()
-    )
+    counts = overview.counts(market, "borough_name", "month")
+    pivot = counts.groupBy("borough_name").pivot("month", list(range(1, 13))).sum("count")
     return in_report_order(pivot.toDF("borough_name", *(f"n_{name}" for name in MONTH_NAMES)))
 
 
@@ -295,22 +296,21 @@ def largest_sales(market: DataFrame, k: int = 5) -> DataFrame:
     return top_rows(market.select(*columns), order, k).select("sort_rank", *columns)
 
 
-def approx_market_quantiles(market: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Price and unit-price percentiles at every grain, from one pass with mergeable sketches.
+def approx_market_quantiles(market: DataFrame) -> DataFrame:
+    """Price and unit-price percentiles at every grain, for callers content with an estimate.
 
-    An estimate is an actual value whose rank is off by at most ``rank_error`` of the group.
+    Sketches would all meet in one task for the city. The counting grid takes two scans and spreads
+    its work, and as it happens it is exact.
     """
-    percents, accuracy = (1, 25, 50, 75, 99), round(2 / rank_error)
-
-    def sketch(measure: str) -> Column:
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("n_values"),
-            F.percentile_approx(measure, [p / 100 for p in percents], accuracy).alias("estimates"),
-        )
-
-    sketches = F.array(sketch("sale_price"), sketch("price_per_sqft"))
-    sales = market.coalesce(MAX_SKETCHING_TASKS)
-    groups = at_every_grain(sales, [], sketches=sketches).select(*GRAIN_KEYS, F.inline("sketches"))
-    estimates = {f"p{p:02d}": F.col("estimates")[place] for place, p in enumerate(percents)}
-    return groups.where(F.col("n_values") > 0).withColumns(estimates).drop("estimates")
+    measures, percents = ("sale_price", "price_per_sqft"), (1, 25, 50, 75, 99)
+    figures = {
+        measure: {"n_values": F.count(measure)}
+        | {f"p{percent:02d}": Quantile(measure, percent / 100) for percent in percents}
+        for measure in measures
+    }
+    flat = {f"{m}_{name}": figure for m in measures for name, figure in figures[m].items()}
+    per_measure = as_rows(
+        {"measure": m} | {name: F.col(f"{m}_{name}") for name in figures[m]} for m in measures
+    )
+    groups = at_every_grain(market, [], **flat).select(*GRAIN_KEYS, per_measure)
+    return groups.where(F.col("n_values") > 0)

@@ -9,7 +9,7 @@ from deedbook.functions import features
 from deedbook.functions.text import strip
 from deedbook.operators.quantiles import Figure, aggregate
 from deedbook.operators.ranking import keep_top_categories
-from deedbook.operators.reshape import ALL, align_to_domain, literal_table, union_all
+from deedbook.operators.reshape import ALL, align_to_domain, as_rows, literal_table
 
 # A deed recorded below this many dollars is a transfer, not a sale.
 MARKET_MIN_PRICE = 100
@@ -88,13 +88,12 @@ def at_every_grain(market: DataFrame, keys: Sequence[str], **figures: Figure) ->
 
     A name that the grain does not use reads ``ALL``, and a sale counts there even if it lacks it.
     """
-    tables = (
-        aggregate(market, [*places, *keys], **figures)
-        .withColumns({name: F.lit(ALL) for name in GRAIN_KEYS if name not in places})
-        .withColumn("grain", F.lit(grain))
+    markets = as_rows(
+        {"grain": grain} | {name: F.col(name) if name in places else ALL for name in GRAIN_KEYS[1:]}
         for grain, places in GRAINS.items()
     )
-    return union_all(tables).select(*GRAIN_KEYS, *keys, *figures)
+    sales = market.select(markets, *market.drop(*GRAIN_KEYS).columns)
+    return aggregate(sales, [*GRAIN_KEYS, *keys], **figures)
 
 
 def in_report_order(table: DataFrame) -> DataFrame:

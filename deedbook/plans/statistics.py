@@ -18,6 +18,7 @@ from deedbook.operators.ranking import average_ranks, number_few_rows, top_categ
 from deedbook.operators.reshape import align_to_domain, literal_table, union_all, with_total
 from deedbook.plans.exploration import BAR_LABEL_WIDTH, scatter_cohort
 from deedbook.plans.market import CONTINUOUS_MEASURES, UNIT_COUNTS, count_as_sales, sized_sales
+from deedbook.plans.overview import ON_DEMAND, Overview
 from deedbook.storage.scratch import checkpoint
 
 MEASURES = tuple(sorted(CONTINUOUS_MEASURES + UNIT_COUNTS))
@@ -137,10 +138,10 @@ def pairwise_mann_whitney(market: DataFrame) -> DataFrame:
     )
 
 
-def borough_class_chi_square(market: DataFrame) -> DataFrame:
+def borough_class_chi_square(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame:
     """Whether the class mix depends on the borough: for eight classes, and for the five charted."""
     building_class = F.col("building_class")
-    counts = checkpoint(market.groupBy("borough_name", building_class).count())
+    counts = checkpoint(overview.counts(market, "borough_name", "building_class"))
     commonest = top_categories(counts, "building_class", 8, weight="count")
     short_class = building_class.substr(1, BAR_LABEL_WIDTH)
     classes = {

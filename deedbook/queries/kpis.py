@@ -7,6 +7,10 @@ from deedbook.queries.inputs import load_market
 from deedbook.sources.tables import load_table
 
 
+def _neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighborhoods.neighborhood_figures(load_market(spark, data_dir))
+
+
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market sales against transfers, citywide prices and the period covered."""
     return kpis.headline_kpis(load_table(spark, data_dir, "typed_sales"))
@@ -44,14 +48,14 @@ def borough_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-traded neighborhoods by median price, unit price and volume."""
-    return neighborhoods.market_map(load_market(spark, data_dir))
+    return neighborhoods.market_map(_neighborhoods(spark, data_dir))
 
 
 def neighborhood_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of the dearest neighborhoods and of the best value."""
-    return neighborhoods.neighborhood_rankings(load_market(spark, data_dir))
+    return neighborhoods.neighborhood_rankings(_neighborhoods(spark, data_dir))
 
 
 def top_neighborhoods_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two dearest well-traded neighborhoods of each borough."""
-    return neighborhoods.top_neighborhoods_per_borough(load_market(spark, data_dir))
+    return neighborhoods.top_neighborhoods_per_borough(_neighborhoods(spark, data_dir))

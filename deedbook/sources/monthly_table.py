@@ -1,13 +1,13 @@
-"""A Parquet table in which whole months are replaced together, or not at all.
+"""A Parquet table in which rows are added, or whole months replaced, together or not at all.
 
 Spark's partition overwrite deletes a month before it moves the new one in, so a stop at the wrong
 moment loses rows. Here each change is written to a new folder, and a small manifest that names the
-current folder of every month is published last. One writer at a time is assumed.
+current folders of every month is published last. One writer at a time is assumed.
 """
 
-import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from deedbook.functions.features import month_start
 from deedbook.operators.reshape import literal_table
 from deedbook.schemas import Schema, ddl
 from deedbook.storage.journal import Journal
-from deedbook.storage.location import Location
+from deedbook.storage.location import Location, NewFolder
 
 
 def cluster_by_month(rows: DataFrame, date_column: str) -> DataFrame:
@@ -29,48 +29,65 @@ class MonthlyTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, date_column: str):
         self._spark = spark
-        self._folder = Location(spark, path)
-        self._manifests = Journal(self._folder / "manifests")
+        self._changes = Location(spark, path) / "changes"
+        self._manifests = Journal(Location(spark, path) / "manifests")
         self._schema = schema
         self._date_column = date_column
+        self._own_changes: list[NewFolder] = []
+
+    def folders(self, months: Collection[date] | None = None) -> dict[date, list[str]]:
+        """The current folders of each month, the oldest first."""
+        _, manifest = self._manifests.latest()
+        current = {date.fromisoformat(month): folders for month, folders in manifest.items()}
+        return {month: current[month] for month in current if months is None or month in months}
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The current rows, optionally of some months only. A table never written is empty."""
-        _, current = self._manifests.latest()
-        paths = [
-            f"{self._folder}/{folder}"
-            for month, folder in current.items()
-            if months is None or date.fromisoformat(month) in months
-        ]
-        if not paths:
+        return self.read_folders(list(chain(*self.folders(months).values())))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of :meth:`folders`."""
+        if not folders:
             return literal_table(self._spark, [], ddl(self._schema))
+        changes = str(self._changes)
+        paths = (f"{changes}/{folder}" for folder in folders)
         return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
 
-    def replace(self, months: Collection[date], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``months``. A month without rows is removed."""
-        if not months:
-            return
-        version, current = self._manifests.latest()
-        change = f"changes/{version + 1:08d}-{uuid.uuid4().hex}"
-        (
-            rows.selectExpr(*self._schema)
-            .withColumn("month", month_start(self._date_column))
-            .write.partitionBy("month")
-            .parquet(f"{self._folder}/{change}")
-        )
-        kept = {m: folder for m, folder in current.items() if date.fromisoformat(m) not in months}
-        written = {
-            name.removeprefix("month="): f"{change}/{name}"
-            for name in (self._folder / change).names()
-        }
-        self._manifests.append(version, kept | written)
+    def append(self, rows: DataFrame) -> set[date]:
+        """Add rows without touching the stored ones, and return their months."""
+        return self.replace((), rows)
+
+    def replace(self, months: Collection[date], rows: DataFrame) -> set[date]:
+        """Empty ``months``, add ``rows`` and return their months.
+
+        Changes that this object wrote are removed once two manifests in a row have done without
+        them, which gives a reader the time of one change to finish.
+        """
+        version, before = self._manifests.latest()
+        change = NewFolder(self._spark, str(self._changes), f"{version + 1:08d}")
+        dated = rows.selectExpr(*self._schema).withColumn("month", month_start(self._date_column))
+        dated.write.partitionBy("month").parquet(str(change), mode="append")
+
+        after = {m: folders for m, folders in before.items() if date.fromisoformat(m) not in months}
+        written = [name.removeprefix("month=") for name in change.names()]
+        after |= {m: [*after.get(m, []), f"{change.name}/month={m}"] for m in written}
+        self._manifests.append(version, after)
+
+        in_use = {folder.partition("/")[0] for folder in chain(*before.values(), *after.values())}
+        own_changes, self._own_changes = [*self._own_changes, change], []
+        for own in own_changes:
+            if own.name in in_use:
+                self._own_changes.append(own)
+            else:
+                own.remove()
+        return set(map(date.fromisoformat, written))
 
     def unused_folders(self) -> list[str]:
         """Replaced months and interrupted changes, which may be deleted while no job runs."""
-        _, current = self._manifests.latest()
-        folders = (
-            f"changes/{change}/{month}"
-            for change in (self._folder / "changes").names()
-            for month in (self._folder / "changes" / change).names()
+        stored = (
+            f"{change}/{month}"
+            for change in self._changes.names()
+            for month in (self._changes / change).names()
         )
-        return sorted(f"{self._folder}/{name}" for name in set(folders) - set(current.values()))
+        unused = set(stored) - set(chain(*self.folders().values()))
+        return sorted(f"{self._changes}/{name}" for name in unused)

@@ -65,18 +65,23 @@ class Location:
             raise FileExistsError(f"{self} was written by another process")
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder below ``parent``.
-
-    It is removed on request, and at the latest when the application ends.
-    """
+class NewFolder(Location):
+    """A new, uniquely named folder below ``parent``. Only such a folder can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Delete the folder with all that was written to it."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._files.deleteOnExit(self._path)

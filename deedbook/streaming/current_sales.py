@@ -2,6 +2,9 @@
 
 Sales have no id: parcel, apartment and day tie the versions of one together. Since the day is
 part of that key, a sale never changes month, and a load affects only the months that it names.
+
+A load only appends its own versions, so it costs the same however large the table is. Reading
+picks the latest version of each sale, and :meth:`CurrentSales.compact` drops the others for good.
 """
 
 from collections.abc import Collection, Sequence
@@ -10,7 +13,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.functions.features import month_start
 from deedbook.functions.parsing import parse_day
 from deedbook.functions.text import strip
 from deedbook.limits import max_broadcast_rows
@@ -18,7 +20,6 @@ from deedbook.plans.cleaning import parse_sales
 from deedbook.schemas import PARSED_SALES, SALE_FEED
 from deedbook.sources.monthly_table import MonthlyTable, cluster_by_month
 from deedbook.sources.tables import replace_table
-from deedbook.storage.scratch import short_lived_scratch, stage
 
 SALE_KEY = ("borough", "block", "lot", "apartment_number", "sale_date")
 
@@ -48,7 +49,15 @@ class CurrentSales:
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """One row per sale, optionally of some months only."""
-        return self.table.read(months)
+        folders = self.table.folders(months).values()
+        oldest = self.table.read_folders([month[0] for month in folders])
+        later = self.table.read_folders([folder for month in folders for folder in month[1:]])
+        if later.count() > max_broadcast_rows(self._spark):
+            return latest_versions(oldest.unionByName(later))
+        # No folder holds a sale twice, so those that no later one mentions need no shuffle.
+        key, mentioned = list(SALE_KEY), F.broadcast(later.select(*SALE_KEY))
+        contested = latest_versions(later.unionByName(oldest.join(mentioned, key, "left_semi")))
+        return contested.unionByName(oldest.join(mentioned, key, "left_anti"))
 
     def rejected(self) -> DataFrame:
         """The notices that named no parcel or no readable day, with their ``load_id``."""
@@ -60,19 +69,14 @@ class CurrentSales:
         apartment = F.coalesce(strip(F.col("apartment_number")), F.lit(""))
         versions = parse_sales(notices, _NOTICE_COLUMNS).withColumn("apartment_number", apartment)
         identified = versions.selectExpr(*self._columns).dropna(subset=SALE_KEY)
-        with short_lived_scratch(self._spark):
-            return self._merge(stage(identified))
-
-    def _merge(self, arrived: DataFrame) -> set[date]:
-        n_rows, months = arrived.agg(F.count("*"), F.collect_set(month_start("sale_date"))).first()
-        stored, key = self.table.read(months), list(SALE_KEY)
-        # If the load is small, the stored sales that it does not mention are copied unshuffled.
-        strategy = "broadcast" if n_rows <= max_broadcast_rows(self._spark) else "merge"
-        mentioned = arrived.select(*key).distinct().hint(strategy)
-        contested = latest_versions(stored.join(mentioned, key, "left_semi").unionByName(arrived))
-        untouched = stored.join(mentioned, key, "left_anti")
-        self.table.replace(months, untouched.unionByName(cluster_by_month(contested, "sale_date")))
-        return set(months)
+        return self.table.append(cluster_by_month(latest_versions(identified), "sale_date"))
+
+    def compact(self, max_folders: int = 1) -> set[date]:
+        """Rewrite the months that more than ``max_folders`` loads lie in, and return them."""
+        months = {month for month, own in self.table.folders().items() if len(own) > max_folders}
+        if months:
+            self.table.replace(months, cluster_by_month(self.read(months), "sale_date"))
+        return months
 
     def _set_rejects_aside(self, notices: DataFrame, load_id: int) -> None:
         lacks_parcel = F.col("borough").isNull() | F.col("block").isNull() | F.col("lot").isNull()

@@ -18,9 +18,13 @@ from deedbook.plans.market import is_market_sale, unit_price
 from deedbook.schemas import Schema
 from deedbook.sources.monthly_table import MonthlyTable
 from deedbook.sources.tables import OutputFolder
+from deedbook.storage.scratch import short_lived_scratch, stage
 from deedbook.streaming.current_sales import CurrentSales
 from deedbook.streaming.runner import Pace, read_feed, start
 
+# A report reads its sales after every load, so it compacts a month that lies in more folders.
+MAX_FOLDERS_PER_MONTH = 64
+
 
 @dataclass(frozen=True)
 class MonthlyReport:
@@ -33,7 +37,9 @@ class MonthlyReport:
 
 
 def _kpis(sales: DataFrame) -> DataFrame:
-    return kpis.monthly_kpis(sales.withColumn("price_per_sqft", unit_price()))
+    # Exact medians read their input more than once, and the latest versions are costly to pick.
+    prices = sales.select("sale_date", "sale_price", unit_price().alias("price_per_sqft"))
+    return kpis.monthly_kpis(stage(prices))
 
 
 def _totals(sales: DataFrame) -> DataFrame:
@@ -94,7 +100,9 @@ class LiveReport:
         """Merge a load and restate its months. After a stop, apply the same load again."""
         months = self.sales.apply(notices, load_id)
         market = self.sales.read(months).where(is_market_sale())
-        self.table.replace(months, self._report.compute(market))
+        with short_lived_scratch(notices.sparkSession):
+            self.table.replace(months, self._report.compute(market))
+        self.sales.compact(MAX_FOLDERS_PER_MONTH)
 
 
 def start_monthly_totals(

@@ -12,9 +12,12 @@ from deedbook.jobs import (
     analysis_table,
     cleaning,
     dashboard_export,
+    dashboard_panels,
     exploration,
     extraction,
     load_extracts,
+    market_study,
+    price_scoring,
     sales_etl,
     staged_refresh,
     statistics,
@@ -44,7 +47,9 @@ JOBS = {
     "explore": exploration,
     "statistics": statistics,
     "export": dashboard_export,
+    "panels": dashboard_panels,
     "refresh": staged_refresh,
+    "study": market_study,
 }
 
 STREAMS = {
@@ -64,6 +69,19 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     JOBS[options.command].run(spark, options.input, options.output)
 
 
+def _run_etl(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = sales_etl.Settings(options.min_price, options.min_volume, options.date_format)
+    sales_etl.run(spark, options.input, options.output, settings)
+
+
+def _run_fit(spark: SparkSession, options: argparse.Namespace) -> None:
+    price_scoring.fit(spark, options.input, options.output)
+
+
+def _run_valuation(spark: SparkSession, options: argparse.Namespace) -> None:
+    price_scoring.value(spark, options.input, options.model, options.output)
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = {"pace": Pace(options.max_files, options.interval)}
     if "market" in options:
@@ -75,12 +93,16 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
     load = read_parquet(spark, options.input, SALE_FEED)
     if options.command == "upsert":
-        store = sales = CurrentSales(spark, options.output)
+        CurrentSales(spark, options.output).apply(load, options.load_id)
     else:
-        store = monthly.LiveReport(spark, options.output, monthly.MONTHLY_KPIS)
-        sales = store.sales
-    store.apply(load, options.load_id)
-    log.info("%d folders of replaced sales are no longer used", len(sales.table.unused_folders()))
+        monthly.LiveReport(spark, options.output, monthly.MONTHLY_KPIS).apply(load, options.load_id)
+
+
+def _run_compaction(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Drop the superseded versions of the current sales, and list the folders no longer used."""
+    sales = CurrentSales(spark, options.output)
+    log.info("compacted %d months", len(sales.compact()))
+    print(*sales.table.unused_folders(), sep="\n")
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,6 +113,18 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _add_etl_settings(command: argparse.ArgumentParser) -> None:
+    usual = sales_etl.Settings()
+    command.add_argument("--min-price", type=float, default=usual.min_price, help="in dollars")
+    command.add_argument(
+        "--min-volume", type=int, default=usual.min_volume, help="sales per neighborhood"
+    )
+    command.add_argument(
+        "--date-format", action="append", default=[], help="also read days such as M/d/yyyy"
+    )
+    command.set_defaults(handler=_run_etl)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each is described by the first line of its docstring."""
     parser = argparse.ArgumentParser(prog="deedbook", description="Property-sales analytics.")
@@ -104,8 +138,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    for name, job in JOBS.items():
-        add(name, job.__doc__, _run_job)
+    jobs = {name: add(name, job.__doc__, _run_job) for name, job in JOBS.items()}
+    _add_etl_settings(jobs["etl"])
+    add("fit-model", price_scoring.fit.__doc__, _run_fit)
+    command = add("value", price_scoring.value.__doc__, _run_valuation)
+    command.add_argument("--model", required=True, help="the output folder of fit-model")
     for name, stream in STREAMS.items():
         command = add(name, stream.__doc__, _run_stream)
         command.add_argument("--max-files", type=int, default=Pace.max_files, help="per batch")
@@ -115,6 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, description in LOADS.items():
         command = add(name, description, _run_load)
         command.add_argument("--load-id", type=int, required=True, help="the same on a rerun")
+    command = commands.add_parser("compact", help=_run_compaction.__doc__)
+    command.add_argument("--output", required=True, help="the output folder of upsert")
+    command.set_defaults(handler=_run_compaction)
 
     queries = named_queries()
     command = commands.add_parser(

@@ -5,16 +5,27 @@ as 12, ``nan`` as a NaN that passes every price floor, and ``2022`` as a date.
 """
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedbook.functions.text import WHITE_SPACE_CLASS, strip
+from deedbook.functions.text import WHITE_SPACE_CLASS
 
 _INTEGER = r"([+-]?[0-9]++)"
 _DECIMAL = r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
 _DAY = r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
+# The digits that the numeric fields of a date format allow. Spark alone takes signs and more.
+_DATE_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
+
+
+def _layout(date_format: str) -> str:
+    """A pattern for the text of a date format. Its other fields are left to Spark to judge."""
+    parts = re.findall("[A-Za-z]+|[^']", date_format)
+    fields = (_DATE_FIELDS.get(p, ".+?") if p.isalpha() else re.escape(p) for p in parts)
+    return f"({''.join(fields)})"
+
 
 def _matched(text: Column, pattern: str) -> Column:
     """The pattern's group if it matches all of the text but for outer white space, else null."""
@@ -47,5 +58,5 @@ def parse_day(text: Column, date_format: str | None = None) -> Column:
     ``date_format`` is a Spark datetime pattern for sources that write their days another way.
     """
     if date_format:
-        return F.try_to_date(strip(text), date_format)
+        return F.try_to_date(_matched(text, _layout(date_format)), date_format)
     return _matched(text, _DAY).try_cast("date")

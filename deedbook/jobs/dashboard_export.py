@@ -6,7 +6,7 @@ from deedbook.jobs.support import logged, write_tables
 from deedbook.plans import kpis
 from deedbook.plans.market import market_sales
 from deedbook.schemas import TYPED_SALES
-from deedbook.sources.tables import OutputFolder, read_parquet
+from deedbook.sources.tables import OutputFolder, read_csv, read_parquet
 
 NEEDED_COLUMNS = tuple(name for name in TYPED_SALES if name != "sale_id")
 
@@ -20,6 +20,13 @@ TABLES = (
     "headline",
 )
 
+_BOROUGH_KPIS = (
+    "borough_name string, median_sale_price double, median_price_per_sqft double, "
+    "transaction_volume bigint, price_iqr double, median_gross_sqft double, "
+    "median_building_age double, total_sales_value double, affordability_index double, "
+    "affordability_ppsqft_idx double, sort_rank int"
+)
+
 
 def run(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write the bundle as CSV from a typed or an analysis table, and return the extract."""
@@ -41,3 +48,8 @@ def run(spark: SparkSession, source: str, target: str) -> DataFrame:
     }
     write_tables(spark, output.write_csv, tables)
     return extract
+
+
+def read_borough_kpis(spark: SparkSession, target: str) -> DataFrame:
+    """The borough table of a published bundle."""
+    return read_csv(spark, f"{target}/kpi_borough", _BOROUGH_KPIS)

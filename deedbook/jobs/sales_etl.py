@@ -1,32 +1,82 @@
 """The batch ETL: from CSV extracts to clean sales, three KPI tables and a dashboard extract."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.jobs.support import REJECTED_LINES, logged, write_tables
+from deedbook.operators.profiling import missing_values
+from deedbook.operators.reshape import ALL, union_all
 from deedbook.plans import etl_kpis
-from deedbook.plans.cleaning import ETL_RULES, Cleaner, parse_sales, with_etl_features
-from deedbook.plans.kpis import citywide_medians
+from deedbook.plans.cleaning import (
+    ETL_RULES,
+    MIN_CLEAN_PRICE,
+    Cleaner,
+    parse_sales,
+    with_etl_features,
+)
+from deedbook.plans.kpis import MIN_VOLUME, citywide_medians
 from deedbook.sources.extracts import open_extracts
-from deedbook.sources.tables import OutputFolder
+from deedbook.sources.tables import OutputFolder, read_csv
 from deedbook.storage.scratch import stage
 
 
-def run(spark: SparkSession, source: str, target: str) -> DataFrame:
+@dataclass(frozen=True)
+class Settings:
+    """The price floor, the sales that a published neighborhood needs, and further date formats.
+
+    The formats are Spark datetime patterns, tried in order on days not written ``yyyy-MM-dd``.
+    """
+
+    min_price: float = MIN_CLEAN_PRICE
+    min_volume: int = MIN_VOLUME
+    date_formats: Sequence[str] = ()
+
+
+def run(
+    spark: SparkSession, source: str, target: str, settings: Settings = Settings()
+) -> DataFrame:
     """Write all tables as CSV, log the funnel and the summary, and return the cleaned sales."""
     output = OutputFolder(spark, target, source)
     extracts = open_extracts(spark, source)
-    cleaner = Cleaner(stage(parse_sales(extracts.records())))
+    parsed = stage(parse_sales(extracts.records(), date_formats=settings.date_formats))
+    cleaner = Cleaner(parsed, settings.min_price)
     sales = with_etl_features(stage(cleaner.clean(ETL_RULES)))
     city = citywide_medians(sales, "sale_price")
     tables = {
         "cleaning_funnel": lambda: logged("cleaning step", cleaner.funnel(ETL_RULES, sales)),
         "sales_cleaned": lambda: sales,
         "kpi_borough": lambda: etl_kpis.borough_kpis(sales, city).orderBy("sort_rank"),
-        "kpi_neighborhood": lambda: etl_kpis.neighborhood_kpis(sales, city).orderBy("sort_rank"),
+        "kpi_neighborhood": lambda: etl_kpis.neighborhood_kpis(
+            sales, city, settings.min_volume
+        ).orderBy("sort_rank"),
         "kpi_monthly": lambda: etl_kpis.monthly_kpis(sales).orderBy("period"),
         "dashboard_extract": lambda: etl_kpis.dashboard_extract(sales),
         "run_summary": lambda: logged("summary", etl_kpis.run_summary(sales)),
+        "hidden_blanks": lambda: _hidden_blanks(parsed),
         REJECTED_LINES: extracts.rejects,
     }
     write_tables(spark, output.write_csv, tables)
     return sales
+
+
+def report(spark: SparkSession, target: str) -> DataFrame:
+    """What a finished run wrote about hidden blanks, months and neighborhoods, in one table."""
+    volume_and_price = "bigint(transaction_volume)", "double(median_sale_price)"
+    sections = {
+        "hidden_blanks": ("'blanks'", f"'{ALL}'", "column_name", "bigint(n_blank)", "double(NULL)"),
+        "kpi_monthly": ("'month'", f"'{ALL}'", "left(period, 7)", *volume_and_price),
+        "kpi_neighborhood": ("'neighborhood'", "borough_name", "neighborhood", *volume_and_price),
+    }
+    return union_all(
+        read_csv(spark, f"{target}/{table}")
+        .selectExpr(*columns)
+        .toDF("section", "borough_name", "item", "n_rows", "median_sale_price")
+        for table, columns in sections.items()
+    )
+
+
+def _hidden_blanks(parsed: DataFrame) -> DataFrame:
+    texts = parsed.select(*(name for name, kind in parsed.dtypes if kind == "string"))
+    return missing_values(texts).select("column_name", "n_blank").where("n_blank > 0")

@@ -14,17 +14,10 @@ from deedbook.jobs.extraction import SNAPSHOT
 from deedbook.jobs.support import REJECTED_LINES, log, write_tables
 from deedbook.schemas import RAW_SALES
 from deedbook.sources.extracts import fingerprint, open_extracts
-from deedbook.sources.tables import OutputFolder, read_csv
+from deedbook.sources.tables import OutputFolder
 from deedbook.storage.journal import Journal
 from deedbook.storage.location import Location
 
-_BOROUGH_KPIS = (
-    "borough_name string, median_sale_price double, median_price_per_sqft double, "
-    "transaction_volume bigint, price_iqr double, median_gross_sqft double, "
-    "median_building_age double, total_sales_value double, affordability_index double, "
-    "affordability_ppsqft_idx double, sort_rank int"
-)
-
 
 class Stage(NamedTuple):
     """A step of the refresh and the tables that it leaves in the output folder."""
@@ -64,7 +57,7 @@ def run(spark: SparkSession, source: str, target: str) -> DataFrame:
         stage.run()
         finished.append(stage.name)
         entry_no = progress.append(entry_no, {"input": delivery, "finished": finished})
-    return read_csv(spark, output.path("kpi_borough"), _BOROUGH_KPIS)
+    return dashboard_export.read_borough_kpis(spark, target)
 
 
 def _freeze(spark: SparkSession, source: str, output: OutputFolder) -> None:

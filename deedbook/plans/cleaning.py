@@ -61,14 +61,18 @@ class _Step:
 
 
 def parse_sales(
-    raw: DataFrame, keep: Sequence[str] = (), date_format: str | None = None
+    raw: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = ()
 ) -> DataFrame:
-    """The 19 useful raw columns with their real types, after any others named in ``keep``."""
+    """The 19 useful raw columns with their real types, after any others named in ``keep``.
+
+    A day that is not written ``yyyy-MM-dd`` is read by the first of ``date_formats`` that fits.
+    """
+    readings = (parse_day(F.col("sale_date"), layout) for layout in (None, *date_formats))
     typed = coerce_numeric(raw.selectExpr(*keep, *KEPT_COLUMNS), AMOUNT_COLUMNS)
     return typed.withColumns(
         {
             "year_built": F.col("year_built").cast("double"),
-            "sale_date": parse_day(F.col("sale_date"), date_format),
+            "sale_date": F.coalesce(*readings),
         }
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedbook.functions import features
 from deedbook.functions.numeric import first_match
 from deedbook.operators.quantiles import aggregate
-from deedbook.operators.reshape import labelled_cube, with_total
+from deedbook.operators.reshape import ALL, as_rows, labelled_cube, with_total
 
 OTHER_TYPE = "Other"
 UNKNOWN = "Unknown"
@@ -44,7 +44,7 @@ def _typed_cells(market: DataFrame, property_types: DataFrame, **dimensions: Col
     return cells.join(property_types, "class_code", "left").fillna(OTHER_TYPE, ["property_type"])
 
 
-def _filter_cells(market: DataFrame, property_types: DataFrame) -> DataFrame:
+def _filter_cells(market: DataFrame, property_types: DataFrame, **further: Column) -> DataFrame:
     return _typed_cells(
         market,
         property_types,
@@ -52,9 +52,25 @@ def _filter_cells(market: DataFrame, property_types: DataFrame) -> DataFrame:
         sale_quarter=F.quarter("sale_date"),
         sale_season=features.season(F.month("sale_date")),
         price_category=features.price_category(F.col("sale_price")),
+        **further,
     )
 
 
+def _age_band(middle_ages: tuple[int, int]) -> Column:
+    age, (young, old) = F.col("building_age"), middle_ages
+    return first_match(
+        [(age > old, f"over {old}"), (age >= young, f"{young}-{old}"), (age >= 0, f"under {young}")]
+    )
+
+
+def _month_label() -> Column:
+    return F.col("period").cast("string").substr(1, 7)
+
+
+def _average_unit_price() -> Column:
+    return F.try_divide(F.sum("unit_prices"), F.sum("n_unit_prices"))
+
+
 def _headline_figures() -> dict[str, Column]:
     return {
         "total_transactions": F.sum("n_sales"),
@@ -68,10 +84,10 @@ def executive_kpis(market: DataFrame) -> DataFrame:
     month = features.month_start("sale_date")
     cells = _cells(market, borough_name=F.col("borough_name"), period=month)
     return labelled_cube(
-        cells.withColumn("sale_month", F.col("period").cast("string").substr(1, 7)),
+        cells.withColumn("sale_month", _month_label()),
         ["borough_name", "sale_month"],
         **_headline_figures(),
-        avg_price_per_sqft=F.try_divide(F.sum("unit_prices"), F.sum("n_unit_prices")),
+        avg_price_per_sqft=_average_unit_price(),
     )
 
 
@@ -82,27 +98,64 @@ def filter_cube(market: DataFrame, property_types: DataFrame) -> DataFrame:
     return labelled_cube(cells, list(FILTERS), **_headline_figures())
 
 
-def saved_views(market: DataFrame, property_types: DataFrame, views: DataFrame) -> DataFrame:
-    """The headline figures under each saved setting of the filters.
+def _selected_cells(cells: DataFrame, views: DataFrame, *details: str) -> DataFrame:
+    """The cells that each ``view_id`` selects, summed over all but the ``details``.
 
     A view is expanded into the cube entries that it selects, with a null for a filter that is not
     set. These entries share no sale, so a plain equality join and a sum count each sale once.
     """
-    entries, choices = _filter_cells(market, property_types), views
+    entries, choices = cells, views
     for dimension, chosen in FILTERS.items():
         own_and_unset = F.array_distinct(F.array(F.col(dimension), F.lit(None)))
-        entries = entries.withColumn(dimension, F.explode(own_and_unset))
+        entries = entries.withColumn(chosen, F.explode(own_and_unset))
         listed = F.when(F.size(chosen) > 0, F.array_distinct(F.array_compact(chosen)))
-        choices = choices.withColumn(dimension, F.explode(listed.otherwise(F.array(F.lit(None)))))
+        choices = choices.withColumn(chosen, F.explode(listed.otherwise(F.array(F.lit(None)))))
 
-    setting = F.struct(*FILTERS).alias("setting")
-    cube = entries.groupBy(setting).agg(*(F.sum(name).alias(name) for name in ("n_sales", "value")))
-    selected = choices.select("view_id", setting).join(cube, "setting")
+    setting = F.struct(*FILTERS.values()).alias("setting")
+    sums = (F.sum(c).alias(c) for c in ("n_sales", "value", "n_unit_prices", "unit_prices"))
+    cube = entries.groupBy(setting, *details).agg(*sums)
+    return choices.select("view_id", setting).join(cube, "setting")
+
+
+def saved_views(market: DataFrame, property_types: DataFrame, views: DataFrame) -> DataFrame:
+    """The headline figures under each saved setting of the filters."""
+    selected = _selected_cells(_filter_cells(market, property_types), views)
     figures = aggregate(selected, ["view_id"], **_headline_figures())
     every_view = views.select("view_id").join(figures, "view_id", "left")
     return every_view.fillna(0, ["total_transactions", "total_sales_value"])
 
 
+def view_panels(market: DataFrame, property_types: DataFrame, views: DataFrame) -> DataFrame:
+    """The seven panels under each saved view: figures per ``category`` and its share of the view.
+
+    The overall figures and the monthly trend are also given per borough.
+    """
+    cells = _filter_cells(
+        market,
+        property_types,
+        period=features.month_start("sale_date"),
+        age_band=_age_band(MIDDLE_AGES),
+    )
+    mixes = ("property_type", "sale_season", "price_category", "age_band")
+    trends = {"overall": F.lit(ALL), "sale_month": _month_label()}
+    quarter = F.concat(F.year("period"), F.lit("-Q"), F.quarter("period"))
+    citywide = trends | {"sale_quarter": quarter} | {name: F.col(name) for name in mixes}
+    places = as_rows(
+        {"panel": panel, "borough_name": borough, "category": F.coalesce(category, F.lit(UNKNOWN))}
+        for borough, panels in ((ALL, citywide), (F.col("borough_name"), trends))
+        for panel, category in panels.items()
+    )
+    selected = _selected_cells(cells, views, "borough_name", "period", *mixes)
+    panels = aggregate(
+        selected.select(*selected.drop("borough_name").columns, places),
+        ["view_id", "panel", "borough_name", "category"],
+        **_headline_figures(),
+        avg_price_per_sqft=_average_unit_price(),
+    )
+    in_view = F.max("total_transactions").over(Window.partitionBy("view_id"))
+    return panels.withColumn("sales_share", F.col("total_transactions") / in_view)
+
+
 def quarterly_transactions(market: DataFrame) -> DataFrame:
     """The headline figures of each calendar quarter and each year with sales."""
     dated = market.dropna(subset=["sale_date"])
@@ -132,17 +185,10 @@ def transaction_mix(
     market: DataFrame, property_types: DataFrame, middle_ages: tuple[int, int] = MIDDLE_AGES
 ) -> DataFrame:
     """How sales split by property type, by season, by price band and by building age."""
-    age, (young, old) = F.col("building_age"), middle_ages
     dimensions = {
         "sale_season": features.season(F.month("sale_date")),
         "price_category": features.price_category(F.col("sale_price")),
-        "age_band": first_match(
-            [
-                (age > old, f"over {old}"),
-                (age >= young, f"{young}-{old}"),
-                (age >= 0, f"under {young}"),
-            ]
-        ),
+        "age_band": _age_band(middle_ages),
     }
     cells = _typed_cells(market, property_types, **dimensions).fillna(UNKNOWN, list(dimensions))
     parts = cells.unpivot(["n_sales"], ["property_type", *dimensions], "dimension", "category")

@@ -1,15 +1,24 @@
 """Models of log10 price. Errors grow with price, so a model of dollars would fit only the tail."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedbook.functions import features
-from deedbook.functions.numeric import double, exp10
+from deedbook.functions.numeric import double, exp10, first_match
 from deedbook.operators import regression
 from deedbook.operators.quantiles import aggregate
 from deedbook.operators.reshape import literal_table
 from deedbook.operators.sampling import DEFAULT_SEED, is_held_out
-from deedbook.plans.market import MAX_PLAUSIBLE_AGE, sized_sales
+from deedbook.plans.cleaning import parse_sales
+from deedbook.plans.market import (
+    MAX_PLAUSIBLE_AGE,
+    MIN_PLAUSIBLE_AREA,
+    is_market_sale,
+    sized_sales,
+)
 
 BOROUGH_TERMS = tuple(regression.indicator_names(features.REPORT_ORDER, "bor").values())
 
@@ -19,15 +28,70 @@ MODELS = {"size": ("log_sqft",), "full": ("log_sqft", "building_age", *BOROUGH_T
 AGE_KNOTS = (0, 20, 45, 70, 95, 130)
 
 
-def model_input(market: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The sales that can be modelled, with their features and a repeatable ``is_test`` split."""
-    cohort = sized_sales(market).where(
+def _with_borough_terms(sales: DataFrame) -> DataFrame:
+    return sales.withColumns(regression.indicators("borough_name", features.REPORT_ORDER, "bor"))
+
+
+def _cohort(market: DataFrame) -> DataFrame:
+    return _with_borough_terms(sized_sales(market)).where(
         F.col("borough_name").isNotNull() & F.col("building_age").between(0, MAX_PLAUSIBLE_AGE)
     )
-    return cohort.withColumns(
-        regression.indicators("borough_name", features.REPORT_ORDER, "bor")
-        | {"is_test": is_held_out("sale_id", test_share, seed)}
-    ).select("sale_id", "sale_price", "log_price", *MODELS["full"], "is_test")
+
+
+def model_input(market: DataFrame, test_share: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The sales that can be modelled, with their features and a repeatable ``is_test`` split."""
+    is_test = is_held_out("sale_id", test_share, seed).alias("is_test")
+    return _cohort(market).select("sale_id", "sale_price", "log_price", *MODELS["full"], is_test)
+
+
+@dataclass(frozen=True)
+class Appraiser:
+    """The full model, fitted with nothing held out, and the boroughs whose sales it has seen."""
+
+    model: regression.LinearModel
+    boroughs: Sequence[str]
+
+    @classmethod
+    def fit(cls, market: DataFrame) -> "Appraiser":
+        """Fit on all sales that can be modelled."""
+        cohort = _cohort(market)
+        model = regression.fit_least_squares(cohort, "log_price", MODELS)["full"]
+        return cls(model, cohort.agg(F.sort_array(F.collect_set("borough_name"))).first()[0])
+
+    def value(self, notices: DataFrame) -> DataFrame:
+        """Each distinct notice with its predicted price, or the ``status`` that says why not.
+
+        Transfers are valued too, but only a market price is compared with its prediction.
+        """
+        borough, area, age = map(F.col, ("borough_name", "gross_square_feet", "building_age"))
+        sales = parse_sales(notices, keep=["notice_id"]).select(
+            "notice_id",
+            features.borough_name(F.col("borough")).alias("borough_name"),
+            "sale_price",
+            area,
+            features.building_age(F.year("sale_date"), F.col("year_built")).alias("building_age"),
+        )
+        needs = {
+            "no_borough": borough.isin(list(self.boroughs)),
+            "no_area": area > MIN_PLAUSIBLE_AREA,
+            "no_age": age.between(0, MAX_PLAUSIBLE_AGE),
+        }
+        lacks = ((~is_met.eqNullSafe(True), name) for name, is_met in needs.items())
+        status = first_match(lacks, default="valued")
+        predicted = F.when(F.col("status") == "valued", exp10(self.model.prediction()))
+        market_price = F.when(is_market_sale(), F.col("sale_price"))
+        return (
+            _with_borough_terms(sales.distinct())
+            .withColumns({"log_sqft": F.log10(area), "status": status})
+            .select(
+                "notice_id",
+                "borough_name",
+                "sale_price",
+                "status",
+                predicted.alias("predicted_price"),
+                F.try_divide(market_price, predicted).alias("price_ratio"),
+            )
+        )
 
 
 class PriceModels:

@@ -6,8 +6,11 @@ from deedbook.jobs import (
     analysis_table,
     cleaning,
     dashboard_export,
+    dashboard_panels,
     exploration,
     extraction,
+    market_study,
+    price_scoring,
     sales_etl,
     staged_refresh,
     statistics,
@@ -71,3 +74,28 @@ def staged_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard from CSV extracts in stages, and return the published borough table."""
     source = extract_folder(spark, data_dir)
     return staged_refresh.run(spark, source, scratch_path(spark, "refresh"))
+
+
+def configured_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ETL from $100, on 50 sales a neighborhood and with US dates, and report on it."""
+    settings = sales_etl.Settings(min_price=100, min_volume=50, date_formats=["M/d/yyyy"])
+    target = scratch_path(spark, "etl")
+    sales_etl.run(spark, extract_folder(spark, data_dir), target, settings)
+    return sales_etl.report(spark, target)
+
+
+def dashboard_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every dashboard panel under each saved view, and return the panels."""
+    return dashboard_panels.run(spark, data_dir, scratch_path(spark, "panels"))
+
+
+def price_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the price model, and return the feed's notices as valued by it."""
+    target = scratch_path(spark, "scoring")
+    price_scoring.fit(spark, table_path(data_dir, "typed_sales"), target)
+    return price_scoring.value(spark, table_path(data_dir, "sale_feed"), target, target)
+
+
+def market_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole study from CSV extracts, and return its findings."""
+    return market_study.run(spark, extract_folder(spark, data_dir), scratch_path(spark, "study"))

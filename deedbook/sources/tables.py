@@ -51,11 +51,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), columns).selectExpr(*columns)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back a table written by :meth:`OutputFolder.write_csv`, value for value."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read back a table written by :meth:`OutputFolder.write_csv`; as text without a schema."""
     # With a null marker that no value uses, a quoted empty field stays empty text.
     options = _CSV_OPTIONS | {"multiLine": True, "enforceSchema": False, "nullValue": "\uffff"}
-    return spark.read.schema(schema).options(**options).csv(str(path))
+    return spark.read.options(**options).csv(str(path), schema)
 
 
 def replace_table(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> None:

@@ -54,6 +54,7 @@ def test_days_must_be_real_and_written_in_full(check):
 
 def test_days_in_another_format(check):
     cases = {" 7/19/2022": date(2022, 7, 19), "2022-07-19": None}
+    cases |= dict.fromkeys(["2/30/2022", "007/19/2022", "7/19/22", "7/19/+12022", "1/1/0000"])
     check(lambda day: parsing.parse_day(day, "M/d/yyyy"), "string", cases)
 
 

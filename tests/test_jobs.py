@@ -6,13 +6,28 @@ from pathlib import Path
 import pytest
 
 from deedbook import cli
-from deedbook.jobs import analysis_table, dashboard_export, exploration, staged_refresh, statistics
+from deedbook.jobs import (
+    analysis_table,
+    dashboard_export,
+    exploration,
+    sales_etl,
+    staged_refresh,
+    statistics,
+)
 from deedbook.plans import etl_kpis, kpis
 from deedbook.queries import models, sql
 from deedbook.queries import statistics as statistics_queries
 from deedbook.schemas import RAW_SALES
 from deedbook.sources.tables import table_path
-from tests.builders import RAW_SALE, read_csv_folder, typed_sales, values, write_extract
+from tests.builders import (
+    RAW_SALE,
+    notice,
+    notices,
+    read_csv_folder,
+    typed_sales,
+    values,
+    write_extract,
+)
 from tests.comparison import assert_same_table, connect
 
 ODD_ADDRESS = ' 5 "A", REAR\\ '
@@ -181,3 +196,71 @@ def test_a_refresh_resumes_and_notices_changes(spark, extracts, target, caplog,
 
     write_extract(extracts / "3.csv", [{}] * 4)
     assert refresh() == ([2, 5], ["snapshot", "analysis", "dashboard"])
+
+
+def test_the_etl_follows_its_settings_and_audits_blanks_before_cleaning(spark, tmp_path, target):
+    sales = [
+        {"sale_price": "100", "sale_date": " 7/19/2022"},
+        {"sale_price": "300"},
+        {"sale_price": "500", "neighborhood": "THIN", "sale_date": "19/7/2022"},
+        {"sale_price": "99", "address": "\u00a0"},
+    ]
+    write_extract(tmp_path / "in" / "1.csv", sales)
+    places = ["--input", str(tmp_path / "in"), "--output", str(target)]
+    settings = ["--min-price", "100", "--min-volume", "2", "--date-format", "M/d/yyyy"]
+    assert cli.main(["etl", *places, *settings]) == 0
+    report = sales_etl.report(spark, target)
+    assert values(report, *report.columns) == [
+        ("blanks", "ALL", "address", 1, None),
+        ("month", "ALL", "2022-03", 1, 300),
+        ("month", "ALL", "2022-07", 1, 100),
+        ("neighborhood", "Brooklyn", "ELM PARK", 2, 200),
+    ]
+
+
+def test_notices_are_valued_from_the_stored_model_alone(spark, run, tmp_path, target):
+    sales = [
+        {"borough_name": borough, "gross_square_feet": area, "sale_price": rate * area}
+        for borough, rate in (("Brooklyn", 500), ("Queens", 250))
+        for area in (1000.0, 4000.0)
+    ]
+    typed_sales(spark, sales).write.parquet(str(tmp_path / "sales"))
+    feed = [
+        *[notice(1, gross_square_feet="2,000")] * 2,
+        notice(2, borough=4, sale_price="99"),
+        notice(3, borough=2, gross_square_feet=None),
+        notice(4, gross_square_feet="100", year_built=0),
+        notice(5, year_built=2023),
+    ]
+    notices(spark, feed).write.parquet(str(tmp_path / "feed"))
+    valuation = ["value", "--input", tmp_path / "feed", "--model", target, "--output", target]
+
+    assert cli.main([*map(str, valuation)]) == 1 and not target.exists()
+    assert run("fit-model", tmp_path / "sales") == 0
+    assert cli.main([*map(str, valuation)]) == 0
+
+    valued = spark.read.parquet(str(target / "valuations"))
+    assert values(valued, "status", "predicted_price", "price_ratio", by="notice_id") == [
+        ("valued", pytest.approx(1_000_000), pytest.approx(0.5)),
+        ("valued", pytest.approx(250_000), None),
+        ("no_borough", None, None),
+        ("no_area", None, None),
+        ("no_age", None, None),
+    ]
+
+
+def test_the_study_reports_its_findings(spark, run, tmp_path, target):
+    dear = {"borough": 1, "sale_price": "4000000", "gross_square_feet": "2000"}
+    write_extract(tmp_path / "in" / "1.csv", [{}] * 100 + [dear] * 99)
+    assert run("study", tmp_path / "in") == 0
+
+    findings = spark.read.parquet(str(target / "findings"))
+    assert values(findings.dropna(), *findings.columns) == [
+        ("best_value", 1, "Brooklyn/ELM PARK", 500, 100),
+        ("borough_price", 1, "Manhattan", 4_000_000, 99),
+        ("borough_price", 2, "Brooklyn", 500_000, 100),
+        ("price_driver", 1, "gross_square_feet", 1, 199),
+        ("price_driver", 2, "price_per_sqft", 1, 199),
+        ("price_effect", 1, "borough", pytest.approx(1), 199),
+    ]
+    assert findings.count() == 1 + 2 + 7 + 2

@@ -1,12 +1,17 @@
 """Streams and incremental loads: late data, copies, corrections, stops and restarts."""
 
+import os
 from datetime import date
+from functools import partial
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedbook import cli
+from deedbook.operators.cleaning import Fences
 from deedbook.sources.monthly_table import MonthlyTable
 from deedbook.storage.location import Location
 from deedbook.streaming import ingest, monthly
@@ -69,6 +74,39 @@ def test_ingest_holds_each_file_once_across_stops(spark, source, target, monkeyp
     assert values(rejected, "file_id", "line_text") == [(1, '"cut')]
 
 
+def counted_in_totals(spark, target):
+    totals = monthly.LiveReport(spark, target, monthly.MONTHLY_TOTALS).read()
+    return totals.selectExpr("explode(sequence(1, total_transactions))")
+
+
+@pytest.mark.parametrize(
+    "start, read",
+    [
+        (ingest.start_extract_ingest, ingest.read_ingested),
+        (streams.start_clean_sales, streams.read_clean_sales),
+        (partial(streams.start_price_outliers, fences=Fences(2, 3)), streams.read_price_outliers),
+        (monthly.start_monthly_totals, counted_in_totals),
+    ],
+)
+def test_a_file_with_an_old_time_counts_once(spark, source, target, deliver, start, read):
+    def land(number: int) -> list[Path]:
+        if start is ingest.start_extract_ingest:
+            write_extract(source / f"{number}.csv", [{"lot": number}])
+            return [source / f"{number}.csv"]
+        return list(Path(deliver(notice(number, lot=number))).iterdir())
+
+    def stream() -> int:
+        start(spark, source, target).awaitTermination()
+        return read(spark, target).count()
+
+    land(1)
+    assert stream() == 1
+    for file in land(2):
+        os.utime(file, (0, file.stat().st_mtime - 200 * 86_400))
+    land(3)
+    assert [stream(), stream()] == [3, 3]
+
+
 def test_ingest_splits_a_large_file(spark, source, target, configure):
     configure("spark.sql.files.maxPartitionBytes", 4000)
     write_extract(source / "1.csv", [{}] * 300)
@@ -149,6 +187,37 @@ def test_the_latest_version_wins_in_any_order_of_loads(spark, target, order, any
     assert values(sales.rejected(), "notice_id") == [7, 8]
 
 
+def stored_rows(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def test_a_load_writes_only_its_own_rows_and_compaction_reclaims_the_rest(spark, target):
+    def load(n_sales: int, day: int):
+        dated = ({"lot": n, "sale_date": f"2022-{n % 12 + 1:02d}-01"} for n in range(n_sales))
+        return notices(spark, [notice(n, day, **sale) for n, sale in enumerate(dated)])
+
+    sales = CurrentSales(spark, target)
+    sales.apply(load(3000, day=1), 0)
+    assert len(sales.apply(load(100, day=2), 1)) == 12
+    assert stored_rows(target) == 3100
+
+    current = values(sales.read(), "lot", "published_at")
+    assert [time.day for _, time in current] == [2] * 100 + [1] * 2900
+    assert len(sales.compact()) == 12 and not sales.compact()
+    sales.apply(load(5, day=1), 2)
+    assert stored_rows(target) == 3005 and sales.table.unused_folders() == []
+    assert values(sales.read(), "lot", "published_at") == current
+
+
+def test_compaction_lists_what_earlier_runs_wrote_but_leaves_it(spark, target, deliver, capsys):
+    for day in (1, 2):
+        CurrentSales(spark, target).apply(notices(spark, [notice(day, day)]), day)
+    assert cli.main(["compact", "--output", str(target)]) == 0
+    sales = CurrentSales(spark, target)
+    assert capsys.readouterr().out.split() == sales.table.unused_folders()
+    assert values(sales.table.read(), "notice_id") == [2] and stored_rows(target) == 3
+
+
 def test_a_stopped_load_leaves_the_table_as_it_was(spark, target, deliver, monkeypatch):
     def upsert(folder, load_id):
         cli.main(["upsert", "--input", folder, "--output", str(target), "--load-id", load_id])

@@ -8,10 +8,10 @@ import pyarrow as pa
 from deedbook.schemas import TABLES
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, *further_tables: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in (*TABLES, *further_tables):
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 

@@ -26,7 +26,10 @@ _NAMES = {
     "CC0-1.0": ["CC0 1.0 Universal"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "CC-BY-NC-4.0": [
+        "CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+    ],
 }
 
 # The name, version and date of each GNU licence, and the header that they all recommend.
@@ -52,6 +55,10 @@ ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software
 or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
+UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
+
+APACHE_TITLE = "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"
+
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0"""
@@ -86,11 +93,11 @@ _TEXTS = [
     Template("MIT", MIT_GRANT),
     Template("ISC", ISC_GRANT),
     Template("Apache-2.0", APACHE_HEADER),
-    Template("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    Template("Apache-2.0", APACHE_TITLE),
     Template("MPL-2.0", MPL_HEADER),
     Template("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
     Template("BSD-3-Clause", BSD_CONDITIONS + BSD_THIRD_CLAUSE + BSD_DISCLAIMER),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", UNLICENSE_OPENING),
     Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
 ]
 
@@ -99,7 +106,8 @@ def standard_templates() -> list[Template]:
     """The built-in wordings of sixteen common licences."""
     templates = list(_TEXTS)
     for license_id, (name, version, date) in _GNU_LICENSES.items():
-        wordings = _GNU_HEADER.format(name=name, version=version), f"{name} Version {version}, {date}"
+        header = _GNU_HEADER.format(name=name, version=version)
+        wordings = header, f"{name} Version {version}, {date}"
         templates += [Template(license_id, text) for text in wordings]
         templates += _notices(license_id, [f"the {name}, version {version}"])
     for license_id, names in _NAMES.items():

@@ -42,16 +42,18 @@ def scan_licenses(
     neither inherits nor bequeaths. Ids may be null or repeated; other columns are not read.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
+    name = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit(""))
     located = files.select(
         F.struct("doc_id", "repo", "path", F.xxhash64("text").alias("text")).alias("file"),
         "repo",
-        F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/").alias("folder"),
-        F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True).alias("is_license"),
+        _path_of(steps, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
+        name.rlike(_LICENSE_FILE).alias("is_license"),
         "text",
     )
     matches = _best_matches(_passages(located), templates or standard_templates(), min_cosine)
     own = F.coalesce("own_license", F.when(F.col("is_license"), UNRECOGNISED))
-    matched = checkpoint(located.drop("text").join(matches, "file", "left").withColumn("own_license", own))
+    with_matches = located.drop("text").join(matches, "file", "left")
+    matched = checkpoint(with_matches.withColumn("own_license", own))
     return join_salted(matched, _inherited(matched), ["repo", "folder"]).select(
         "file.doc_id",
         "repo",
@@ -64,6 +66,10 @@ def scan_licenses(
     )
 
 
+def _path_of(steps: Column, depth: Column) -> Column:
+    return F.array_join(F.slice(steps, 1, depth), "/")
+
+
 def _passages(files: DataFrame) -> DataFrame:
     """Whole licence files, and the comment blocks, paragraphs and lines that hold a cue word."""
     text = F.col("text")
@@ -74,7 +80,8 @@ def _passages(files: DataFrame) -> DataFrame:
         F.split(text, "\n"),
     )
     cued = F.array_distinct(F.filter(candidates, lambda passage: passage.rlike(_CUE)))
-    passages = files.where(text.rlike(_CUE)).select("file", F.posexplode(cued).alias("passage", "text"))
+    numbered = F.posexplode(cued).alias("passage", "text")
+    passages = files.where(text.rlike(_CUE)).select("file", numbered)
     # Repeated rows are folded first. After the second shuffle, all sums of a file are local.
     return passages.distinct().repartition("file")
 
@@ -112,9 +119,12 @@ def _unit_weight(*vector: str) -> Column:
     return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*vector)))
 
 
-def _best_matches(passages: DataFrame, templates: Sequence[Template], min_cosine: float) -> DataFrame:
+def _best_matches(
+    passages: DataFrame, templates: Sequence[Template], min_cosine: float
+) -> DataFrame:
     index = F.broadcast(_template_index(passages.sparkSession, templates))
-    preference = F.struct(F.col("license") == ALL_RIGHTS_RESERVED, -F.col("cosine"), "license", "cosine")
+    is_last_resort = F.col("license") == ALL_RIGHTS_RESERVED
+    preference = F.struct(is_last_resort, -F.col("cosine"), "license", "cosine")
     return (
         _term_frequencies(passages, "file", "passage")
         .join(index, "term", "left")
@@ -134,12 +144,13 @@ def _best_matches(passages: DataFrame, templates: Sequence[Template], min_cosine
 
 def _inherited(files: DataFrame) -> DataFrame:
     """For each directory with files, the licences of the nearest licensed one at or above it."""
+    granted = F.when(F.col("is_license"), F.col("own_license"))
     folders = checkpoint(
         files.dropna(subset=["repo", "folder"])
         .groupBy("repo", "folder")
         .agg(
             F.count("*").alias(KEY_ROWS),
-            F.sort_array(F.collect_set(F.when(files.is_license, files.own_license))).alias("licenses"),
+            F.sort_array(F.collect_set(granted)).alias("licenses"),
         )
     )
     steps = F.array_remove(F.split("folder", "/"), "")
@@ -148,9 +159,9 @@ def _inherited(files: DataFrame) -> DataFrame:
         "repo",
         "folder",
         F.col(KEY_ROWS).alias("n_files"),
-        F.explode(F.transform(depths, lambda n: F.array_join(F.slice(steps, 1, n), "/"))).alias("above"),
+        F.explode(F.transform(depths, lambda depth: _path_of(steps, depth))).alias("above"),
     )
-    licensed = folders.where(F.size("licenses") > 0).selectExpr("repo", "folder AS above", "licenses")
+    licensed = folders.where("size(licenses) > 0").selectExpr("repo", "folder AS above", "licenses")
     n_below = ancestors.groupBy("repo", "above").agg(F.count("*").alias(KEY_ROWS))
     grants = checkpoint(licensed.join(n_below, ["repo", "above"]))
     # Of the ancestors of one directory, the nearest has the greatest path.

@@ -17,7 +17,9 @@ from deedbook.llm.pii.training import train_tagger
 
 _SLICE_BYTES = 2 << 20
 _FINDINGS = "spans array<struct<kind string, start int, end int, is_base boolean>>, redacted string"
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()}
+)
 _INSIDE_WORD = re.compile("(?<=[A-Za-z0-9])[A-Za-z0-9]")
 
 
@@ -46,7 +48,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     @F.arrow_udf(_FINDINGS)
     def findings(texts: pa.Array) -> pa.Array:
         batches = pa.table({"text": texts.fill_null("")}).to_batches()
-        rows = [row for some in text_slices(batches, _SLICE_BYTES) for row in _find(some["text"], tagger)]
+        slices = text_slices(batches, _SLICE_BYTES)
+        rows = [row for some in slices for row in _find(some["text"], tagger)]
         return pa.array(rows, pa.struct({"spans": pa.list_(_SPAN), "redacted": pa.string()}))
 
     ship_library(docs.sparkSession)
@@ -59,7 +62,8 @@ def _find(column: pa.Array, tagger: Tagger) -> list[tuple]:
     has_clue = pc.match_substring_regex(column, CLUE).to_pylist()
     for text, may_match, tagged in zip(texts, has_clue, tagger.spans(texts)):
         base = base_spans(text) if may_match else []
-        flagged = [(span, True) for span in base] + [(span, False) for span in _added(text, base, tagged)]
+        flagged = [(span, True) for span in base]
+        flagged += [(span, False) for span in _added(text, base, tagged)]
         flagged.sort(key=lambda pair: (pair[0].start, KINDS.index(pair[0].kind), pair[0].end))
         redacted = _redact(text, [span for span, _ in flagged]) if flagged else None
         rows.append(([(*span, is_base) for span, is_base in flagged], redacted))

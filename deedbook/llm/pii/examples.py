@@ -16,7 +16,7 @@ from deedbook.llm.pii.training import Example
 _FORMS = {
     "email": ["W@W.D", "W.W@W.W.D", "W.##@W#.W.D", "W_W#@W-W.D", "W [at] W [dot] D", "W.W(at)W.D"],
     "ip": ["N.N.N.N", "N.N.N.N", "H:H:H:H:H:H:H:H", "H:H::H:H"],
-    "card": ["################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"],
+    "card": [separator.join(["####"] * 4) for separator in ("", " ", "-", ".")],
     "phone": [
         "+# (###) ###-####",
         "+## ## #### ####",

@@ -34,7 +34,7 @@ def symbols_of(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tagger:
-    """The weights, about two thousand in all. ``gates`` and ``output`` have one matrix per direction.
+    """The weights of the model. ``gates`` and ``output`` have one matrix per direction.
 
     A gate matrix maps (hidden state, embedding, 1) to the input, forget and output gates and the
     candidate. ``transitions[a, b]`` scores tag ``b`` after tag ``a``.

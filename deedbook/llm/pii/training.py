@@ -54,7 +54,10 @@ def train_tagger(
 
 def untrained_tagger(n_hidden: int, rng: np.random.Generator) -> Tagger:
     """Random weights, in which letters of one case look alike and tags tend to last."""
-    shapes = [0 if c.islower() or not c.isascii() else 1 if c.isupper() else ord(c) for c in map(chr, range(N_SYMBOLS))]
+    shapes = [
+        0 if char.islower() or not char.isascii() else 1 if char.isupper() else ord(char)
+        for char in map(chr, range(N_SYMBOLS))
+    ]
     by_shape, by_symbol = rng.normal(size=(2, N_SYMBOLS, _EMBEDDING_SIZE))
     gates = rng.normal(0, 0.15, (2, 4 * n_hidden, n_hidden + _EMBEDDING_SIZE + 1))
     gates[:, n_hidden : 2 * n_hidden, -1] = 0.7

@@ -85,11 +85,12 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Loo
         return F.max(F.when((leaders.kind == kind) & (leaders.name == name), leaders.parts))
 
     whole = parts_of("document", "")
-    is_common = (leaders.kind == "word") & leaders.is_spelled & (leaders.rank <= rules.n_common_words)
+    is_word = (leaders.kind == "word") & leaders.is_spelled
+    is_common = is_word & (leaders.rank <= rules.n_common_words)
     common = F.sort_array(F.collect_list(F.when(is_common, F.struct("rank", "name", "parts"))))
     references = leaders.groupBy("lang").agg(
         F.round(whole / _PARTS).cast("long").alias(KEY_ROWS),
-        F.array(*(parts_of("class", name) / whole for name in CHARACTER_CLASSES)).alias("class_shares"),
+        F.array(*(parts_of("class", c) / whole for c in CHARACTER_CLASSES)).alias("class_shares"),
         common["name"].alias("common_words"),
         F.transform(common["parts"], lambda parts: parts / whole).alias("word_shares"),
     )
@@ -127,7 +128,9 @@ def score_documents(
         "n_symbols": F.regexp_count("rarer", F.lit("[#*$%&|<>]")).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": _words_in_repeats(F.col("trigrams")).cast("long"),
-        "char_distance": _distance("class_counts", F.col("n_chars"), "class_shares", rules.min_histogram_chars),
+        "char_distance": _distance(
+            "class_counts", F.col("n_chars"), "class_shares", rules.min_histogram_chars
+        ),
         "word_distance": _distance(word_counts, n_words, word_shares, rules.min_histogram_words),
     }
     measured = _evaluate_once(rows, **figures)
@@ -136,8 +139,10 @@ def score_documents(
         100 * measured.n_repeat_words > rules.max_repeat_percent * measured.n_words
     )
     divergence = (
-        _beyond_noise("char_distance", len(CHARACTER_CLASSES), "n_chars") / rules.max_char_distance**2
-        + _beyond_noise("word_distance", rules.n_common_words + 1, "n_words") / rules.max_word_distance**2
+        _beyond_noise("char_distance", len(CHARACTER_CLASSES), "n_chars")
+        / rules.max_char_distance**2
+        + _beyond_noise("word_distance", rules.n_common_words + 1, "n_words")
+        / rules.max_word_distance**2
     )
     verdicts = {"base_failed": base_failed, "kept": ~base_failed & (divergence <= 1)}
     carried = (measured.row[name].alias(name) for name in docs.drop(*figures, *verdicts).columns)

@@ -16,8 +16,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "  It's padded,  isn't it?  ",
-    "Straße ÉTÉ İstanbul ΟΔΟΣ 漢字かな 🙂🙂 ẹ́ 각",
-    "no break   \u0085 　 wide\x00nul\x1f   \n\n line",
+    "Straße ÉTÉ İstanbul ΟΔΟΣ 漢字かな 🙂🙂 e\u0301\u0323 \u1100\u1161\u11a8",
+    "no\u00a0break \u2003 \u0085 \u3000 wide\x00nul\x1f \u2028 \n\n line",
     "a <|endoftext|> b<|startoftext|>  <|endoftext|>.",
 ]
 

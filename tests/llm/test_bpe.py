@@ -14,7 +14,7 @@ from deedbook.llm.tokenizing import Encoder
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, unordered
 
 FRAGMENTS = [
-    *" \n\t.,'!1aZé  \u0085　̣́가漢🙂Σ\x00",
+    *" \n\t.,'!1aZé\u00a0\u2003\u0085\u3000\u0301\u0323\u1100\u1161漢🙂Σ\x00",
     *["  ", "'s", "'ll", " the", "<|endoftext|>", "aaaa", "====", "\r\n"],
 ]
 
@@ -39,7 +39,8 @@ def test_pieces_encode_like_whole_texts_also_when_words_are_forgotten(
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tokenizer):
-    prefixed = json.loads(tokenizer.definition) | {"normalizer": {"type": "Prepend", "prepend": "x"}}
+    prefix = {"type": "Prepend", "prepend": "x"}
+    prefixed = json.loads(tokenizer.definition) | {"normalizer": prefix}
     library = Tokenizer.from_str(json.dumps(prefixed))
     text = prose(0, 40)
     assert id_lists(Encoder(library.to_str()), [text]) == [library.encode(text).ids]
@@ -56,7 +57,7 @@ def test_joins_are_mended_wherever_the_cuts_fall(spark, tokenizer, library_ids,
         "x" + " " * 1500 + "y" + "\n" * 777,
         "1234567" * 200,
         "<|endoftext|>" * 90,
-        "e" + "̣́" * 400 + " fin",
+        "e" + "\u0301\u0323" * 400 + " fin",
     ]
     encoded = encode_documents(documents(spark, texts), tokenizer, leaf_chars)
     assert dict(encoded.collect()) == dict(enumerate(map(library_ids, texts)))

@@ -1,5 +1,7 @@
 """Embedding components against all cosines in double precision."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 
@@ -18,7 +20,8 @@ def brute_force(ids, vectors) -> list[tuple]:
         return values / np.linalg.norm(values)
 
     usable = [(row, u) for row, u in enumerate(map(unit, vectors)) if u is not None]
-    links = [(i, j) for i, u in usable for j, v in usable if i != j and len(u) == len(v) and u @ v >= 0.95]
+    pairs = permutations(usable, 2)
+    links = [(i, j) for (i, u), (j, v) in pairs if len(u) == len(v) and u @ v >= 0.95]
     degrees = np.bincount([i for i, _ in links], minlength=len(ids)).tolist()
     leaders = least_reachable(ids, links)
     return unordered((i, n, leader, i == leader) for i, n, leader in zip(ids, degrees, leaders))
@@ -53,7 +56,8 @@ def test_links_and_components_match_brute_force(spark, block_size):
 
 
 def test_full_precision_decides_next_to_the_threshold(spark):
-    near = [[c, sign * float(np.sqrt(1 - c * c))] for c, sign in [(0.95 + 1e-12, 1), (0.95 - 1e-12, -1)]]
+    angles = np.arccos(0.95 + 1e-12), -np.arccos(0.95 - 1e-12)
+    near = np.column_stack([np.cos(angles), np.sin(angles)]).tolist()
     table = spark.createDataFrame([(i, v, "") for i, v in enumerate([[1.0, 0.0], *near])], SCHEMA)
     found = embedding_components(table).collect()
     assert unordered(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]

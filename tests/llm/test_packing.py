@@ -56,7 +56,8 @@ def test_the_plan_stays_small_for_billions_of_pieces():
 
 def test_a_common_length_and_identical_rows_each_get_a_place(spark):
     lengths = [40] * 1500 + [random.Random(seed).randint(1, 90) for seed in range(1500)]
-    pieces = spark.createDataFrame([(n, "x", 0) for n in lengths], "length long, rank string, offset int")
+    schema = "length long, rank string, offset int"
+    pieces = spark.createDataFrame([(length, "x", 0) for length in lengths], schema)
     rows = pack_pieces(pieces, 128).collect()
     assert sorted(row["length"] for row in rows) == sorted(lengths)
     assert {row["rank"] for row in rows} == {"x"}
@@ -72,7 +73,7 @@ def test_the_sequences_hold_every_document_of_odd_rows(spark, tokenizer, library
         for row in assemble_sequences(packed).collect()
     }
     found = [
-        (r["doc_id"], r["piece"], r["start"], sequences[r["sequence_id"]][r["offset"] :][: r["length"]])
+        (*r[:3], sequences[r["sequence_id"]][r["offset"] : r["offset"] + r["length"]])
         for r in rows
     ]
     whole = [(doc_id, [*library_ids(text), 0]) for doc_id, text in zip(*odd_rows())]

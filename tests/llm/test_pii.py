@@ -77,7 +77,8 @@ def test_the_gradient_matches_finite_differences():
 
 def test_viterbi_finds_the_best_of_all_paths():
     rng = np.random.default_rng(1)
-    scores, transitions, bounds = rng.normal(size=(14, 3)), rng.normal(size=(3, 3)), [0, 4, 5, 11, 14]
+    scores, transitions = rng.normal(size=(14, 3)), rng.normal(size=(3, 3))
+    bounds = [0, 4, 5, 11, 14]
     tags = viterbi(scores, transitions, np.array(bounds))
     for start, stop in pairwise(bounds):
         paths = np.array(list(product(range(3), repeat=stop - start)))

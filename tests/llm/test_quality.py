@@ -47,14 +47,15 @@ def test_the_counts_of_odd_rows_match_a_plain_count(spark):
     ids, texts = odd_rows(long_words=60_000)
     unique = [f"w{n}" for n in range(50)]
     texts += ["a a a", "a a a a", "a b c\na b c\n\n\n \n \na b c ", "x <y> #1 | & % $ *\r\nx"]
-    texts += [" ".join(w) for w in (unique, unique[1:], unique[:25] + ["a"] * 25, unique[:25] + ["a"] * 26)]
+    texts += map(" ".join, [unique, unique[1:], unique[:25] + ["a"] * 25, unique[:25] + ["a"] * 26])
     ids += range(100, 108)
     langs = [None, "en"] * 11 + ["xx"]
     docs = documents(spark, texts, ids, lang=langs, words=texts, kept=texts, row=langs)
     scored = score_documents(docs)
     assert scored.columns[:5] == ["doc_id", "text", "lang", "words", "row"]
     rows = scored.select("doc_id", *COUNTS, "kept").collect()
-    assert unordered(row[:-1] for row in rows) == unordered((i, *counted(t)) for i, t in zip(ids, texts))
+    expected = [(doc_id, *counted(text)) for doc_id, text in zip(ids, texts)]
+    assert unordered(row[:-1] for row in rows) == unordered(expected)
     assert not any(row["kept"] is None or row["kept"] and row["base_failed"] for row in rows)
 
 
@@ -72,7 +73,7 @@ def test_guards_withhold_the_verdict_on_short_texts_and_unknown_languages(spark)
     assert references.table.first()["common_words"][:3] == ["the", "of", "and"]
     docs = documents(spark, [JUNK["shouting"]] * 2 + ["TOO SHORT"], lang=["en", "xx", "en"])
     scored = score_documents(docs, references=references).orderBy("doc_id").collect()
-    verdicts = [(row["char_distance"] is None, row["word_distance"] is None, row["kept"]) for row in scored]
+    verdicts = [(r.char_distance is None, r.word_distance is None, r.kept) for r in scored]
     assert verdicts == [(False, False, False), (True, True, True), (True, True, False)]
 
 

@@ -41,7 +41,7 @@ def test_removal_matches_brute_force(spark, width, n_bytes):
     texts += [" ".join(passage[60:80]), " ".join(passage[80:100])]
     ids += range(100, 100 + len(texts) - len(ids))
     cleaned = remove_repeated_passages(documents(spark, texts, ids), width, n_bytes, 4 * n_bytes)
-    found = [(r["doc_id"], r["n_words"], r["n_removed"], words_of(r["text"])) for r in cleaned.collect()]
+    found = [(r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in cleaned.collect()]
     assert unordered(found) == brute_force(ids, texts, width)
 
 

@@ -66,14 +66,17 @@ def backtest(forecasts: DataFrame) -> DataFrame:
     return forecasting.backtest(forecasts, GRAIN_KEYS, {m: F.col(c) for m, c in methods.items()})
 
 
-def price_outlook(market: DataFrame, n_ahead: int = 3, min_months: int = 2) -> DataFrame:
+def price_outlook(
+    market: DataFrame, n_ahead: int = 3, min_trend_months: int = TRAINING_MONTHS
+) -> DataFrame:
     """Holt's forecast of the months after each series ends, from its whole history.
 
     The trend is fitted to log price, so a falling series stays positive, and months without sales
     keep their place in the calendar. ``n_months`` and ``n_sales`` tell how much a forecast rests
-    on; a trend needs two months at least. Prices differ far more within a month than between
-    months, so each forecast comes with the band in which half the sales can be expected: the usual
-    distance of the quartiles from the median.
+    on. A trend through fewer than ``min_trend_months`` would be noise, so such a series stays at
+    its geometric mean. Prices differ far more within a month than between months, so each forecast
+    comes with the band in which half the sales can be expected: the usual distance of the quartiles
+    from the median.
     """
     dated = market.withColumn("period", month_start("sale_date"))
     quartiles = {"p25": Quantile("sale_price", 0.25), "p75": Quantile("sale_price", 0.75)}
@@ -86,13 +89,16 @@ def price_outlook(market: DataFrame, n_ahead: int = 3, min_months: int = 2) -> D
         "period",
         "log_price",
         last_period=F.max("period"),
+        typical=F.avg("log_price"),
         n_months=F.count("*"),
         n_sales=F.sum("volume"),
         **{f"{name}_ratio": F.avg(F.col(name) / F.col("price")) for name in quartiles},
     )
+    is_short = F.col("n_months") < max(2, min_trend_months)
+    train = F.when(is_short, F.array("typical", "typical")).otherwise(F.col("train"))
     forecast = F.exp(forecasting.holt_forecast(F.col("horizon")))
     return (
-        forecasting.fit_holt(series.where(F.col("n_months") >= max(2, min_months)))
+        forecasting.fit_holt(series.withColumn("train", train))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(n_ahead))))
         .select(
             *GRAIN_KEYS,

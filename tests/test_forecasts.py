@@ -105,6 +105,13 @@ def test_the_outlook_continues_all_months_with_their_usual_band(spark):
 
 def test_the_outlook_of_a_falling_series_with_gaps_stays_positive_and_on_the_calendar(spark):
     halving = [25_600.0, 12_800.0, None, None, 1_600.0, None, 400.0, 200.0]
-    outlook = forecasts.price_outlook(market(spark, monthly_sales(halving, borough_name=None)))
+    sales = market(spark, monthly_sales(halving, borough_name=None))
+    outlook = forecasts.price_outlook(sales, min_trend_months=5)
     assert values(outlook, "forecast", by="horizon") == pytest.approx([100, 50, 25])
     assert set(values(outlook, "n_months")) == {5}
+
+
+def test_a_series_too_short_for_a_trend_stays_at_its_geometric_mean(spark):
+    sales = monthly_sales([1000.0, 100_000.0]) + monthly_sales([700.0], neighborhood="ONCE")
+    outlook = forecasts.price_outlook(market(spark, sales)).where("grain = 'neighborhood'")
+    assert values(outlook, "forecast") == pytest.approx([700] * 3 + [10_000] * 3)

@@ -6,6 +6,7 @@
 3. Within each group the full sets decide, and the confirmed links give the components.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -68,8 +69,7 @@ class Similarity:
     def summarise(self, batches: Batches) -> Batches:
         """Replace each ``text`` by its set's size, digest (null if empty) and registers."""
         for batch in text_slices(batches, _SLICE_BYTES):
-            words = self._words(batch["text"])
-            hashes, offsets = self._distinct(words, words.window_hashes(self.shingle_words))
+            hashes, offsets = self._sets(batch["text"], Words.window_hashes)
             digests = [
                 xxhash.xxh3_128_digest(hashes[start:stop]) if stop > start else None
                 for start, stop in pairwise(offsets)
@@ -97,20 +97,18 @@ class Similarity:
     def links(self, left: pa.Table, right: pa.Table) -> np.ndarray:
         """The pairs whose full sets reach the threshold, judged on words and in whole numbers."""
         texts = left["text"].chunks + ([] if right is left else right["text"].chunks)
-        words = self._words(pa.concat_arrays(texts))
-        codes, offsets = self._distinct(words, words.window_codes(self.shingle_words))
+        codes, offsets = self._sets(pa.concat_arrays(texts), Words.window_codes)
         sizes = np.diff(offsets)
         shared = _intersections(codes, sizes, len(left), len(right))
         union = np.add.outer(sizes[: len(left)], sizes[-len(right) :]) - shared
         least = Fraction(self.threshold).limit_denominator(10**6)
         return shared * least.denominator >= union * least.numerator
 
-    def _words(self, texts: pa.Array) -> Words:
-        return Words.of(pc.ascii_lower(texts)).padded(self.shingle_words)
-
-    def _distinct(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's values sorted and without repeats, and the offsets of the texts."""
-        offsets = offsets_of(words.window_counts(self.shingle_words))
+    def _sets(self, texts: pa.Array, name_shingles: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's shingles, sorted and without repeats, and the offsets of the texts."""
+        words = Words.of(pc.ascii_lower(texts))
+        values = name_shingles(words, self.shingle_words, whole_if_short=True)
+        offsets = offsets_of(words.window_counts(self.shingle_words, whole_if_short=True))
         for start, stop in pairwise(offsets):
             values[start:stop].sort()
         is_new = np.ones(len(values) + 1, bool)

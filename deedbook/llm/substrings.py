@@ -49,7 +49,7 @@ def remove_repeated_passages(
     A word takes the white space after it along; a text that loses nothing, such as a null or one
     shorter than a window, stays as it is. Ids may be null or repeated.
 
-    A task holds ``chunk_bytes`` of text, or the keys of ``shard_bytes``. Neither changes the result.
+    A task holds ``chunk_bytes`` of text or the keys of ``shard_bytes``; the result is the same.
     Every chunk writes to every shard, so for a large corpus raise both as far as memory allows.
     """
     if window_words < 1:
@@ -79,7 +79,7 @@ def remove_repeated_passages(
         lambda chunk, answers: passes.fingerprint(chunk, answers), _REPORT
     )
     counts = map_groups(suspects, ["shard"], _count_exactly, _ANSWER)
-    both = estimates.selectExpr("*", "false AS exact").union(counts.selectExpr("*", "true AS exact"))
+    both = estimates.withColumn("exact", F.lit(False)).union(counts.select("*", F.lit(True)))
     cleaned = chunks.cogroup(both.groupBy("chunk")).applyInArrow(
         lambda chunk, answers: passes.cut(chunk, answers),
         StructType([chunked.schema["row"], *results]),
@@ -106,13 +106,12 @@ class _Tally:
 
     shards: np.ndarray
     keys: np.ndarray
-    places: np.ndarray
+    twice: np.ndarray
 
     def report(self, chunk: pa.Table) -> pa.Table:
         """One row for each shard that some of the keys belong to."""
         shards, bounds = self._bounds()
-        twice = np.bincount(self.places) > 1
-        flags = [np.packbits(twice[start:stop]).tobytes() for start, stop in pairwise(bounds)]
+        flags = [np.packbits(self.twice[start:stop]).tobytes() for start, stop in pairwise(bounds)]
         return pa.table(
             {
                 "chunk": pa.repeat(chunk["chunk"][0], len(shards)),
@@ -123,9 +122,8 @@ class _Tally:
         )
 
     def repeated(self, answers: pa.Table) -> np.ndarray:
-        """The shards' answers to :meth:`report`, for each of the tallied windows."""
-        flags = _unpack_flags(answers.sort_by("shard")["repeated"], np.diff(self._bounds()[1]))
-        return flags[self.places]
+        """The shards' answers to :meth:`report`, for each key."""
+        return _unpack_flags(answers.sort_by("shard")["repeated"], np.diff(self._bounds()[1]))
 
     def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
         shards, sizes = np.unique(self.shards, return_counts=True)
@@ -144,16 +142,17 @@ class _Passes:
         return self._tally_all(hashes).report(chunk)
 
     def fingerprint(self, chunk: pa.Table, estimates: pa.Table) -> pa.Table:
-        _, tally = self._tally_suspects(Words.of(chunk["text"].combine_chunks()), estimates)
+        tally, _, _ = self._tally_suspects(Words.of(chunk["text"].combine_chunks()), estimates)
         return tally.report(chunk)
 
     def cut(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         texts = chunk["text"].combine_chunks()
         words = Words.of(texts)
-        suspects, tally = self._tally_suspects(words, answers.filter(pc.invert(answers["exact"])))
-        repeated = suspects[tally.repeated(answers.filter(answers["exact"]))]
+        counts, estimates = map(answers.filter, (answers["exact"], pc.invert(answers["exact"])))
+        tally, suspects, places = self._tally_suspects(words, estimates)
+        repeated = suspects[tally.repeated(counts)[places]]
         starts = words.window_starts(self.width)[repeated]
-        opened = np.bincount(starts, minlength=len(words.codes) + 1)
+        opened = np.bincount(starts, minlength=words.offsets[-1] + 1)
         opened[starts + self.width] -= 1
         covered = np.cumsum(opened[:-1]) > 0
         n_removed = np.diff(offsets_of(covered)[words.offsets])
@@ -179,15 +178,24 @@ class _Passes:
 
     def _tally_all(self, hashes: np.ndarray) -> _Tally:
         keys = self._shards(hashes) << 32 | hashes & 0xFFFFFFFF
-        distinct, places = np.unique(keys, return_inverse=True)
-        return _Tally(distinct >> 32, distinct.astype("<u4"), places)
+        distinct, counts = np.unique(keys, return_counts=True)
+        return _Tally(distinct >> 32, distinct.astype("<u4"), counts > 1)
 
-    def _tally_suspects(self, words: Words, estimates: pa.Table) -> tuple[np.ndarray, _Tally]:
+    def _tally_suspects(
+        self, words: Words, estimates: pa.Table
+    ) -> tuple[_Tally, np.ndarray, np.ndarray]:
+        """The tally of the suspected windows' fingerprints, those windows and their places."""
         hashes = words.window_hashes(self.width)
-        suspects = np.flatnonzero(self._tally_all(hashes).repeated(estimates))
+        sketched = self._tally_all(hashes)
+        # A table of flags is far quicker than a search, and only adds a few more suspects.
+        is_suspect = np.zeros(1 << min(32, (4 * len(sketched.keys)).bit_length()), bool)
+        is_suspect[sketched.keys[sketched.repeated(estimates)] & len(is_suspect) - 1] = True
+        suspects = np.flatnonzero(is_suspect[hashes.view(np.int64) & len(is_suspect) - 1])
+
         halves = hashes[suspects], words.window_hashes(self.width, lane=1)[suspects]
         distinct, places = _distinct_pairs(np.column_stack(halves))
-        return suspects, _Tally(self._shards(distinct[:, 0]), distinct.view("V16").ravel(), places)
+        keys, twice = distinct.view("V16").ravel(), np.bincount(places) > 1
+        return _Tally(self._shards(distinct[:, 0]), keys, twice), suspects, places
 
 
 def _estimate(reports: pa.Table) -> pa.Table:
@@ -221,13 +229,16 @@ def _unpack_flags(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
 
 def _distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct rows of two columns, and the place of each row among them."""
-    order = np.lexsort(pairs.T[::-1])
-    ordered = pairs[order]
+    order = np.argsort(pairs[:, 0])
+    changes = np.diff(pairs.take(order, axis=0), axis=0) != 0
+    if (changes[:, 1] & ~changes[:, 0]).any():
+        order = np.lexsort(pairs.T[::-1])
+        changes = np.diff(pairs.take(order, axis=0), axis=0) != 0
     is_new = np.ones(len(pairs), bool)
-    is_new[1:] = (ordered[1:, 0] != ordered[:-1, 0]) | (ordered[1:, 1] != ordered[:-1, 1])
+    is_new[1:] = changes[:, 0] | changes[:, 1]
     places = np.empty_like(order)
     places[order] = np.cumsum(is_new) - 1
-    return ordered[is_new], places
+    return pairs.take(order[is_new], axis=0), places
 
 
 def _without_spans(text: bytes, edges: np.ndarray) -> bytes:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +10,16 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedbook.llm.batches import offsets_of, ranges_of
+from deedbook.llm.batches import offsets_of, ranges_of, utf8_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Words up to this size are hashed side by side, from a seed for each lane and size.
+_SHORT_WORD_BYTES = 32
+_SEEDS = np.random.PCG64(1).random_raw((2, _SHORT_WORD_BYTES + 1))
+# So many hashes stay in the processor's cache.
+_STRIP = 1 << 14
+
 
 def words_of(text: Column | str) -> Column:
     """The words of a text; none for a null."""
@@ -23,50 +28,71 @@ def words_of(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts end to end, as ``codes`` into their ``vocabulary``."""
+    """The words of several texts in their bytes: ``edges`` has each start and end in turn."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    data: np.ndarray
+    edges: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split the texts as :func:`words_of` does."""
-        parts = pc.ascii_split_whitespace(texts.fill_null(""))
-        is_word = pc.binary_length(parts.values).to_numpy() > 0
-        coded = parts.values.cast(pa.binary()).dictionary_encode()
-        offsets = offsets_of(is_word)[parts.offsets.to_numpy()]
-        return cls(coded.dictionary, coded.indices.to_numpy()[is_word], offsets)
-
-    def padded(self, width: int) -> "Words":
-        """Fill up texts that have some words, but fewer than ``width``, to one whole window."""
+        # The spaces part the texts, and let eight bytes be read from anywhere in a word.
+        spaced = pc.binary_join_element_wise(texts.fill_null("").cast(pa.string()), "", " " * 8)
+        data, bounds = utf8_bytes(spaced)
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        return cls(data, edges, np.searchsorted(edges, bounds) // 2)
+
+    def window_counts(self, width: int, whole_if_short: bool = False) -> np.ndarray:
+        """How many windows each text has. One with too few words may count as a single window."""
         sizes = np.diff(self.offsets)
-        missing = np.where(sizes > 0, np.maximum(width - sizes, 0), 0)
-        codes = np.insert(self.codes, np.repeat(self.offsets[1:], missing), len(self.vocabulary))
-        with_filler = pa.concat_arrays([self.vocabulary, pa.array([b" "])])
-        return Words(with_filler, codes, offsets_of(sizes + missing))
-
-    def window_counts(self, width: int) -> np.ndarray:
-        """How many windows each text has."""
-        return np.maximum(np.diff(self.offsets) - width + 1, 0)
+        return np.maximum(sizes - width + 1, whole_if_short & (sizes > 0))
 
     def window_starts(self, width: int) -> np.ndarray:
-        """The first word of every window that lies within one text."""
+        """The first word of every full window."""
         return ranges_of(self.offsets[:-1], self.window_counts(width))
 
-    def window_hashes(self, width: int, lane: int = 0) -> np.ndarray:
+    def window_hashes(self, width: int, whole_if_short: bool = False, lane: int = 0) -> np.ndarray:
         """A 64-bit hash of each window, the same in every task. Lanes 0 and 1 are independent."""
-        hashes = self._word_hashes[lane][self.codes]
-        return _fold(hashes, width, _mix)[self.window_starts(width)]
-
-    def window_codes(self, width: int) -> np.ndarray:
+        hashes = np.empty(self.offsets[-1], np.uint64)
+        for first in range(0, len(hashes), _STRIP):
+            edges = self.edges[2 * first : 2 * (first + _STRIP)]
+            hashes[first : first + _STRIP] = self._hashes(edges[::2], edges[1::2], lane)
+        hashes, starts = self._laid_out(hashes, width, whole_if_short)
+        for first in range(0, len(hashes), _STRIP):
+            folded = _fold(hashes[first : first + _STRIP + width - 1], width, _mix)
+            hashes[first : first + len(folded)] = folded
+        return hashes[starts]
+
+    def window_codes(self, width: int, whole_if_short: bool = False) -> np.ndarray:
         """A small number for each window, equal only for the very same words."""
-        return _fold(self.codes, width, _number_pairs)[self.window_starts(width)]
-
-    @cached_property
-    def _word_hashes(self) -> np.ndarray:
-        digests = b"".join(map(xxhash.xxh3_128_digest, self.vocabulary.to_numpy(False)))
-        return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
+        buffers = [None, *map(pa.py_buffer, (np.append(self.edges, len(self.data)), self.data))]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self.edges), buffers)
+        coded = words_and_gaps.take(np.arange(0, len(self.edges), 2)).dictionary_encode()
+        codes, starts = self._laid_out(coded.indices.to_numpy() + 1, width, whole_if_short)
+        return _fold(codes, width, _number_pairs)[starts]
+
+    def _laid_out(
+        self, values: np.ndarray, width: int, whole_if_short: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A value per word, with zeros that fill up short windows, and where the windows start."""
+        sizes, counts = np.diff(self.offsets), self.window_counts(width, whole_if_short)
+        missing = np.maximum(width - sizes, 0) * counts
+        filled = np.insert(values, np.repeat(self.offsets[1:], missing), 0)
+        return filled, ranges_of(offsets_of(sizes + missing)[:-1], counts)
+
+    def _hashes(self, starts: np.ndarray, ends: np.ndarray, lane: int) -> np.ndarray:
+        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        sizes = ends - starts
+        hashes, longer = _SEEDS[lane].take(sizes, mode="clip"), slice(None)
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            beyond_end = 8 * np.maximum(done + 8 - sizes[longer], 0).view(np.uint64)
+            hashes[longer] = _mix(hashes[longer], eight_bytes[starts[longer] + done] << beyond_end)
+            longer = np.flatnonzero(sizes > done + 8)
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] : ends[word]], lane)
+        return hashes
 
 
 def _fold(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:

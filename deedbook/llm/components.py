@@ -4,11 +4,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from deedbook.operators.lookup import KEY_ROWS, join_salted
-from deedbook.storage.scratch import checkpoint
+from deedbook.limits import max_task_rows
+from deedbook.llm.batches import Batches, map_batches
+from deedbook.operators.lookup import KEY_ROWS, Lookup, join_salted
+from deedbook.storage.scratch import checkpoint, checkpoint_and_count
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -24,6 +27,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def store(rows: DataFrame, rows_per_task: int = 20_000) -> tuple[DataFrame, int]:
+    """Checkpoint and count a result. Few rows are read back by few tasks."""
+    stored, n_rows = checkpoint_and_count(rows)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(n_cores, n_rows // rows_per_task)), n_rows
+
+
+def store_lookup(table: DataFrame, key: str) -> Lookup:
+    """A stored table with one row per key: broadcast only if its count allows, else salted."""
+    stored, n_rows = store(table)
+    return Lookup(stored, [key], n_rows)
+
+
 def fold_copies(rows: DataFrame, order: Column | str, *payload: str) -> DataFrame:
     """One ``node`` per non-null ``digest``, with ``KEY_ROWS`` and its ``first`` row by ``order``.
 
@@ -60,14 +76,21 @@ def local_roots(
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least ``root`` it reaches, from links to a smaller ``root``.
 
-    In each round a node's lowest link jumps on to that end's lowest neighbour, and any other link
-    moves down to the lowest neighbours of its two ends (Liu and Tarjan, 2019). The links never
-    grow in number, and within O(log² n) rounds only stars are left.
+    In each step every task first reduces its bounded share of the links to stars. Across tasks, a
+    node's lowest link then jumps on to that end's lowest neighbour, and any other link moves down
+    to the lowest neighbours of its two ends (Liu and Tarjan, 2019), until only stars are left.
     """
     while True:
-        links = checkpoint(links.where("node != root").select("node", "root").distinct())
+        links, n_links = checkpoint_and_count(links.where("node != root").select("node", "root"))
+        n_tasks = max(1, -(-n_links // max_task_rows(links.sparkSession)))
+        stars = checkpoint(map_batches(links.repartition(n_tasks), _stars, "node long, root long"))
+        if n_tasks == 1:
+            return stars
+        links = checkpoint(stars.where("node != root").distinct())
         ends = links.selectExpr("stack(2, node, root, root, NULL) AS (node, lower)")
-        figures = ends.groupBy("node").agg(F.min("lower").alias("low"), F.count("*").alias(KEY_ROWS))
+        figures = ends.groupBy("node").agg(
+            F.min("lower").alias("low"), F.count("*").alias(KEY_ROWS)
+        )
         progress = Observation()
         is_inner = F.col("low").isNotNull() & (F.col(KEY_ROWS) > 1)
         nodes = checkpoint(figures.observe(progress, F.count_if(is_inner).alias("n_inner")))
@@ -82,13 +105,32 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
-def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to the rows of :func:`fold_copies` the ``leader``: their component's least ``first``."""
-    roots = connected_components(links)
-    leaders = checkpoint(
-        roots.join(nodes.select("node", "first"), "node")
-        .groupBy("root")
-        .agg(F.min("first").alias("leader"), F.count("*").alias(KEY_ROWS))
+def _stars(batches: Batches) -> Batches:
+    """Each node of a task's links with the least one that it reaches through them."""
+    ends = np.concatenate([np.zeros((0, 2), np.int64), *(b.to_tensor() for b in batches)])
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while len(places):
+        np.minimum.at(roots, places.max(axis=1), places.min(axis=1))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+        places = roots[places]
+        places = places[places[:, 0] != places[:, 1]]
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
+def linked_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of :func:`fold_copies` that have copies or links, with their ``leader``.
+
+    That is the least ``first`` of their component.
+    """
+    rooted, _ = store(
+        nodes.select("node", "digest", "first", KEY_ROWS)
+        .join(connected_components(links), "node", "left")
+        .where(F.col("root").isNotNull() | (F.col(KEY_ROWS) > 1))
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    leaders = rooted.groupBy("root").agg(
+        F.min("first").alias("leader"), F.count("*").alias(KEY_ROWS)
     )
-    led = join_salted(roots, leaders, ["root"]).drop("root")
-    return nodes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
+    return store_lookup(leaders, "root").attach(rooted)

@@ -17,9 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm.batches import map_groups
-from deedbook.llm.components import fold_copies, local_roots, releasing_shuffles, with_leaders
-from deedbook.operators.lookup import KEY_ROWS, join_salted
-from deedbook.storage.scratch import checkpoint, checkpoint_and_count
+from deedbook.llm.components import (
+    fold_copies,
+    linked_leaders,
+    local_roots,
+    releasing_shuffles,
+    store,
+    store_lookup,
+)
+from deedbook.operators.lookup import KEY_ROWS
 
 _TILE = ["dims", "low", "high"]
 _STRIP_ROWS = 64
@@ -84,9 +90,9 @@ def embedding_components(
         F.col("vec_id").cast("long"), "embedding", F.when(usable, digest).alias("digest")
     )
     with releasing_shuffles(embeddings.sparkSession):
-        nodes, n_nodes = checkpoint_and_count(fold_copies(rows, "vec_id", "embedding"))
+        nodes, n_nodes = store(fold_copies(rows, "vec_id", "embedding"))
         suspects = _suspects(nodes, threshold, n_blocks=max(1, -(-n_nodes // block_size)))
-        links = checkpoint(
+        links, _ = store(
             map_groups(
                 suspects.join(nodes.select("node", "embedding", KEY_ROWS), "node"),
                 _TILE,
@@ -94,12 +100,12 @@ def embedding_components(
                 "node long, root long, n_links long",
             )
         )
-        led = with_leaders(nodes, links)
+        led = linked_leaders(nodes, links)
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     figures = led.join(degrees, "node", "left").selectExpr(
         "digest", "leader", KEY_ROWS, f"coalesce(n_links, 0) + {KEY_ROWS} - 1 AS n_links"
     )
-    return join_salted(rows.drop("embedding"), figures, ["digest"]).selectExpr(
+    return store_lookup(figures, "digest").attach(rows).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(leader, vec_id) AS component_id",
@@ -180,7 +186,8 @@ def _confirm(tile: pa.Table, threshold: float) -> pa.Table:
     """Recompute the suspected pairs, and reduce the links to a count and a root per node."""
     tile = tile.sort_by("node")
     left, right = tile.filter(tile["partners"].is_valid()), tile.filter(tile["partners"].is_null())
-    (vectors, norms), (others, other_norms) = _with_norms(_vectors(left)), _with_norms(_vectors(right))
+    vectors, norms = _with_norms(_vectors(left))
+    others, other_norms = _with_norms(_vectors(right))
     copies, other_copies = left[KEY_ROWS].to_numpy(), right[KEY_ROWS].to_numpy()
     linked = np.zeros((len(left), len(right)), bool)
     degrees = np.zeros(len(tile), np.int64)

@@ -15,44 +15,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.llm.batches import map_groups
-from deedbook.llm.components import local_roots
-from deedbook.operators.lookup import KEY_ROWS, join_salted
-from deedbook.storage.scratch import checkpoint, checkpoint_and_count
+from deedbook.llm.components import local_roots, store, store_lookup
+from deedbook.operators.lookup import KEY_ROWS
 
 Judge = Callable[[pa.Table, pa.Table], np.ndarray]
 
+# A call of the judge costs more than the pairs of a tiny group, so several of them share one.
+_TINY_GROUP_WEIGHT = 4
+_GROUPS_PER_BUNDLE = 12
+_MIN_ROWS_FOR_SHORTCUT = 64
+
 
 def links_within_groups(
     members: DataFrame, payloads: DataFrame, judge: Judge, block_size: int
 ) -> DataFrame:
     """Links ``(node, root)`` that connect what the judge's verdicts on all pairs would connect.
 
-    ``members`` has a ``group``, a ``node`` and a ``weight`` of at least 1, of which a block holds
-    about ``block_size``. ``payloads`` is a stored table with one row per node. ``judge`` gets two
-    tables of such rows and returns the Boolean matrix of the pairs that are linked.
+    ``members`` has a ``group``, a ``node``, a ``weight`` of at least 1, of which a block holds
+    about ``block_size``, and a ``centrality``, whose highest value marks the hub. ``payloads`` is a
+    stored table with one row per node. ``judge`` gets two tables of such rows and returns the
+    Boolean matrix of the pairs that are linked. A member's first link in a group also tells the
+    group's ``n_blocks``.
     """
-    groups = checkpoint(
+    groups = store_lookup(
         members.groupBy("group")
         .agg(
             F.count("*").alias(KEY_ROWS),
             _n_blocks(block_size).alias("n_blocks"),
-            F.min_by("node", F.xxhash64("node")).alias("hub"),
+            (F.sum("weight") <= min(_TINY_GROUP_WEIGHT, block_size)).alias("is_tiny"),
+            F.max_by("node", "centrality").alias("hub"),
             F.bit_xor(F.xxhash64("node")).alias("signature"),
         )
         .where(F.col(KEY_ROWS) > 1)
         # Groups with the same members would only repeat each other's work.
         .dropDuplicates(["hub", "signature"])
-        .drop("signature")
+        .drop("signature"),
+        "group",
     )
+    bundle = -1 - F.pmod(F.xxhash64("group"), F.lit(1 + groups.n_rows // _GROUPS_PER_BUNDLE))
     hub = F.struct(F.col("hub").alias("node"), F.lit(1.0).alias("weight"))
     blocks = (
-        join_salted(members, groups, ["group"], "inner")
-        .withColumn("block", _block("n_blocks"))
+        groups.attach(members)
         .where("node != hub")
-        .select("group", "n_blocks", "hub", "block", F.inline(F.array(F.struct("node", "weight"), hub)))
+        .select(
+            *(F.when(~F.col("is_tiny"), F.col(name)).alias(name) for name in ("group", "hub")),
+            F.when(F.col("is_tiny"), bundle).otherwise(_block("n_blocks")).alias("block"),
+            "n_blocks",
+            F.inline(F.array(F.struct("node", "weight"), hub)),
+        )
         .distinct()
     )
-    compared = checkpoint(
+    compared, _ = store(
         map_groups(
             blocks.join(payloads, "node"),
             ["group", "block"],
@@ -60,21 +73,18 @@ def links_within_groups(
             "group long, n_blocks long, node long, weight double, root long, is_apart boolean",
         )
     )
-    links = compared.select("node", "root")
+    links = compared.select("node", "root", "n_blocks")
 
     split = compared.where("n_blocks > 1")
-    open_groups, n_open = checkpoint_and_count(
-        split.groupBy("group")
-        .agg(F.count("*").alias(KEY_ROWS), _n_blocks(block_size, F.col("is_apart")).alias("n_apart"))
-        .where("n_apart > 0")
-    )
-    if not n_open:
+    if split.where("is_apart").isEmpty():
         return links
-    tiles = _tiles(join_salted(split, open_groups, ["group"], "inner")).join(payloads, "node")
+    n_apart = _n_blocks(block_size, F.col("is_apart")).alias("n_apart")
+    sizes = split.groupBy("group").agg(F.count("*").alias(KEY_ROWS), n_apart)
+    unsettled = store_lookup(sizes, "group").attach(split).where("n_apart > 0")
+    tiles = _tiles(unsettled).join(payloads, "node")
     keys = ["group", "apart_block", "block"]
-    return links.union(
-        map_groups(tiles, keys, lambda tile: _compare_tile(tile, judge), "node long, root long")
-    )
+    found = map_groups(tiles, keys, lambda tile: _compare_tile(tile, judge), "node long, root long")
+    return links.unionByName(found, allowMissingColumns=True)
 
 
 def _n_blocks(block_size: int, condition: Column | None = None) -> Column:
@@ -103,12 +113,21 @@ def _tiles(members: DataFrame) -> DataFrame:
 def _compare_block(block: pa.Table, judge: Judge) -> pa.Table:
     block = block.sort_by("node")
     nodes = block["node"].to_numpy()
-    _, roots = local_roots(nodes, nodes, judge(block, block))
-    hub_root = roots[np.searchsorted(nodes, block["hub"][0].as_py())]
+    hub = np.searchsorted(nodes, block["hub"][0].as_py() or 0)
+    if len(block) < _MIN_ROWS_FOR_SHORTCUT:
+        linked = judge(block, block)
+    else:
+        linked = np.zeros((len(block), len(block)), bool)
+        linked[hub] = judge(block.slice(hub, 1), block)[0]
+        if not linked[hub].all():
+            others = np.flatnonzero(~linked[hub])
+            linked[others] = judge(block.take(others), block)
+    distinct, distinct_roots = local_roots(nodes, nodes, linked)
+    roots = distinct_roots[np.searchsorted(distinct, nodes)]
     return (
         block.select(["group", "n_blocks", "node", "weight"])
         .append_column("root", [roots])
-        .append_column("is_apart", [roots != hub_root])
+        .append_column("is_apart", [roots != roots[hub]])
     )
 
 
@@ -116,5 +135,6 @@ def _compare_tile(tile: pa.Table, judge: Judge) -> pa.Table:
     left, right = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
     if not len(left) or not len(right):
         return pa.table({"node": tile["node"][:0], "root": tile["node"][:0]})
-    nodes, roots = local_roots(left["node"].to_numpy(), right["node"].to_numpy(), judge(left, right))
+    sides = left["node"].to_numpy(), right["node"].to_numpy()
+    nodes, roots = local_roots(*sides, judge(left, right))
     return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)

@@ -18,24 +18,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.batches import (
-    Batches,
-    binary_column,
-    binary_values,
-    map_batches,
-    offsets_of,
-    text_slices,
-)
+from deedbook.llm.batches import Batches, binary_values, map_batches, offsets_of, text_slices
 from deedbook.llm.components import (
     connected_components,
     fold_copies,
+    linked_leaders,
     releasing_shuffles,
-    with_leaders,
+    store,
+    store_lookup,
 )
 from deedbook.llm.group_links import links_within_groups
 from deedbook.llm.setsketch import Comparison, SetSketch
 from deedbook.llm.words import Words
-from deedbook.operators.lookup import KEY_ROWS, join_salted
+from deedbook.operators.lookup import KEY_ROWS
 from deedbook.storage.scratch import checkpoint
 
 _SLICE_BYTES = 4 << 20
@@ -80,7 +75,7 @@ class Similarity:
                     "key": batch["key"],
                     "n_shingles": np.diff(offsets),
                     "digest": pa.array(digests, pa.binary()),
-                    "registers": binary_column(registers, np.arange(len(offsets)) * registers.shape[1]),
+                    "registers": [row.tobytes() for row in registers],
                 }
             )
 
@@ -138,15 +133,25 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512
 ) -> DataFrame:
     """One row of each component, with all its columns: that with the least id, repeated or not."""
-    leaders = _led_rows(docs, similarity, block_size).where("key = leader").select("key").distinct()
-    rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(leaders, "key", "left_semi").select("row.*")
+    doubtful = (
+        _led_rows(docs, similarity, block_size)
+        .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
+        .agg(F.count("*").alias(KEY_ROWS))
+        .where(~F.col("leads") | (F.col(KEY_ROWS) > 1))
+    )
+    verdicts = store_lookup(doubtful, "key")
+    rows = verdicts.attach(docs.select(_row_key(), F.struct("*").alias("row")))
+    kept = rows.where(F.col("leads").isNull())
+    if not verdicts.table.where("leads").isEmpty():
+        kept = kept.union(rows.where("leads").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _row_key() -> Column:
     """What tells rows apart even under one id. It sorts by id, nulls last."""
     doc_id = F.col("doc_id").cast("long")
-    fields = doc_id.isNull().alias("is_null"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text")
+    text_hash = F.xxhash64("text").alias("text")
+    fields = doc_id.isNull().alias("is_null"), doc_id.alias("doc_id"), text_hash
     return F.struct(*fields).alias("key")
 
 
@@ -158,17 +163,24 @@ def _led_rows(docs: DataFrame, similarity: Similarity, block_size: int) -> DataF
     with releasing_shuffles(docs.sparkSession):
         typed = texts.withColumn("key", F.col("key").cast(key_type))
         rows = checkpoint(map_batches(typed, similarity.summarise, schema))
-        nodes = checkpoint(fold_copies(rows, "key", "n_shingles", "registers"))
-        groups = connected_components(_candidate_links(nodes, similarity, block_size))
-
-        wanted = groups.join(nodes.selectExpr("node", "first AS key", "n_shingles"), "node")
-        candidates = checkpoint(texts.join(wanted, "key").drop("key").dropDuplicates(["node"]))
+        nodes, _ = store(fold_copies(rows, "key", "n_shingles", "registers"))
+        meetings = _candidate_links(nodes, similarity, block_size)
+        # The text in the most and the largest buckets is the likeliest to link with many others.
+        centrality = meetings.groupBy("node").agg(F.sum("n_blocks").alias("centrality"))
+        groups = connected_components(meetings).join(centrality, "node")
+
+        firsts = nodes.selectExpr("node", "first AS key", "n_shingles", KEY_ROWS)
+        wanted = groups.join(firsts, "node")
+        fetched = store_lookup(wanted, "key").attach(texts).dropna(subset="node").drop("key")
+        candidates, _ = store(fetched.dropDuplicates(["node"]))
         weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1.0))
-        members = candidates.select(F.col("root").alias("group"), "node", weight.alias("weight"))
+        members = candidates.withColumns({"group": F.col("root"), "weight": weight})
         payloads = candidates.select("node", "text")
-        led = with_leaders(nodes, links_within_groups(members, payloads, similarity.links, block_size))
-    joined = join_salted(rows.drop("registers"), led.select("digest", "leader", KEY_ROWS), ["digest"])
-    return joined.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
+        links = links_within_groups(members, payloads, similarity.links, block_size)
+        linked = linked_leaders(nodes, links)
+        leaders = store_lookup(linked.select("digest", "leader", KEY_ROWS), "digest")
+    led = leaders.attach(rows.drop("registers"))
+    return led.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader"))
 
 
 def _candidate_links(nodes: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -178,14 +190,17 @@ def _candidate_links(nodes: DataFrame, similarity: Similarity, block_size: int)
         for band in range(similarity.sketch.n_bands)
     )
     members = nodes.select(
-        F.explode(F.array(*buckets)).alias("group"), "node", F.lit(1.0).alias("weight")
+        F.explode(F.array(*buckets)).alias("group"),
+        "node",
+        F.lit(1.0).alias("weight"),
+        F.xxhash64("node").alias("centrality"),
     )
     sketches = nodes.select("node", "n_shingles", "registers")
     return links_within_groups(members, sketches, similarity.may_link, block_size)
 
 
 def _intersections(codes: np.ndarray, sizes: np.ndarray, n_left: int, n_right: int) -> np.ndarray:
-    """The shared codes of the first ``n_left`` and the last ``n_right`` sets, as matrix products."""
+    """How many codes the first ``n_left`` sets share with the last ``n_right``."""
     is_shared = np.bincount(codes) > 1
     entries = is_shared[codes]
     sets = np.repeat(np.arange(len(sizes)), sizes)[entries]

@@ -97,10 +97,12 @@ class Comparison:
         return sum(count * np.log(np.maximum(chance, 1e-300)) for count, chance in outcomes)
 
     def may_reach(self, threshold: float, miss_rate: float) -> np.ndarray:
-        """False only where the likelihood ratio speaks against the threshold by ``miss_rate``."""
+        """False where the sizes rule the threshold out, or the likelihood by ``miss_rate``."""
+        smaller = np.minimum(self.left_share, 1 - self.left_share)
+        sizes_allow = smaller / (1 - smaller) >= threshold - 1e-9
         estimate = self.estimate()
         ratio = self.log_likelihood(threshold) - self.log_likelihood(estimate)
-        return (estimate >= threshold) | (ratio >= math.log(miss_rate))
+        return sizes_allow & ((estimate >= threshold) | (ratio >= math.log(miss_rate)))
 
 
 def _count(flags: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from deedbook import limits
 from deedbook.llm.components import connected_components
 from deedbook.llm.near_duplicates import (
     Similarity,
@@ -51,7 +52,9 @@ def test_the_sketch_of_a_union_is_the_merge_of_its_parts():
     assert np.array_equal(merge(first, none, second), whole)
 
 
-@pytest.mark.parametrize("shared, only_left, only_right", [(400, 50, 50), (80, 20, 0), (300, 500, 200)])
+@pytest.mark.parametrize(
+    "shared, only_left, only_right", [(400, 50, 50), (80, 20, 0), (300, 500, 200), (0, 10, 5000)]
+)
 def test_the_joint_estimate_is_centred_and_spares_true_pairs(shared, only_left, only_right):
     truth, estimates = shared / (shared + only_left + only_right), []
     for seed in range(200):
@@ -69,14 +72,15 @@ def test_the_joint_estimate_is_centred_and_spares_true_pairs(shared, only_left,
 def test_components_of_long_paths_and_stars(spark, tight_limits):
     nodes = random.Random(0).sample(range(200), 200)
     links = [*zip(nodes[:40], nodes[1:41]), *((node, 200) for node in nodes[100:])]
-    table = spark.createDataFrame([(max(pair), min(pair)) for pair in links], "node long, root long")
+    table = spark.createDataFrame([(max(p), min(p)) for p in links], "node long, root long")
     roots = least_reachable(range(201), links)
     expected = {node: roots[node] for pair in links for node in pair}
     assert dict(connected_components(table).collect()) == expected
 
 
 @pytest.mark.parametrize("width, block_size", [(2, 512), (5, 8)])
-def test_components_match_brute_force(spark, width, block_size):
+def test_components_match_brute_force(spark, configure, width, block_size):
+    configure(limits.MAX_BROADCAST_ROWS, block_size)
     ids, texts = odd_rows()
     numbered = [f"w{n}" for n in range(200)]
     texts += [edited(prose(7, 150), seed, seed % 9) for seed in range(120)]
@@ -96,7 +100,8 @@ def test_one_row_of_each_group_stays(spark):
     ids = [5, 3, 3, None, 3, None, None]
     texts = [edited(text, 0, 1), text, text, text, other, "alone", "alone"]
     kept = drop_near_duplicates(documents(spark, texts, ids, key=["k"] * 7))
-    assert unordered(kept.collect()) == unordered([(3, text, "k"), (3, other, "k"), (None, "alone", "k")])
+    expected = [(3, text, "k"), (3, other, "k"), (None, "alone", "k")]
+    assert unordered(kept.collect()) == unordered(expected)
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -6,7 +6,9 @@ no text is shuffled and a long document costs a sort of its own words.
 """
 
 import math
+import operator
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -109,14 +111,11 @@ def score_documents(
     own. Ids play no part, so they may be null or repeated.
     """
     references = references or fit_references(docs, rules)
-    rows = _evaluate_once(
-        references.attach(_with_classes(docs)),
-        trigrams=_sorted_trigrams(F.col("words")),
-        framed=F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" ")),
-    ).withColumns(
+    rows = references.attach(_with_classes(docs))
+    rows = _evaluate_once(rows, trigrams=_sorted_trigrams(F.col("words"))).withColumns(
         {
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-            "word_counts": F.transform("common_words", lambda word: _occurrences("framed", word)),
+            "word_counts": F.transform("common_words", lambda word: _occurrences("trigrams", word)),
         }
     )
     n_words = F.size("words").cast("long")
@@ -192,10 +191,19 @@ def _with_classes(docs: DataFrame) -> DataFrame:
     return _evaluate_once(rows, words=F.array_remove("parts", ""), class_counts=counts)
 
 
-def _occurrences(framed: str, word: Column) -> Column:
-    """How often a word is in a text whose words each have their own space on both sides."""
-    own = F.concat(F.lit(" "), word, F.lit(" "))
-    return (F.octet_length(framed) - F.octet_length(F.replace(framed, own))) / F.octet_length(own)
+def _occurrences(trigrams: str, word: Column) -> Column:
+    """How many of the sorted trigrams start with a word, by two binary searches."""
+    bits = F.sequence(F.log2(F.size(trigrams)).cast("int") + 1, F.lit(0))
+
+    def count_leading(compare: Callable[[Column, Column], Column]) -> Column:
+        def advance(count: Column, bit: Column) -> Column:
+            further = count + F.call_function("shiftleft", F.lit(1), bit)
+            last = F.get(trigrams, further - 1).word0
+            return F.when(compare(last, word), further).otherwise(count)
+
+        return F.aggregate(bits, F.lit(0), advance)
+
+    return (count_leading(operator.le) - count_leading(operator.lt)).cast("double")
 
 
 def _sum(values: Column | str) -> Column:

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,20 @@ def test_guards_withhold_the_verdict_on_short_texts_and_unknown_languages(spark)
     assert verdicts == [(False, False, False), (True, True, True), (True, True, False)]
 
 
+def test_the_word_distance_matches_a_plain_count(spark):
+    texts = [prose(seed, n_words) for seed, n_words in enumerate([50, 63, 64, 65, 512, 900])]
+    texts += ["a " * 128, "a a the the " * 16 + "zz"]
+    docs = documents(spark, texts, lang=["en"] * len(texts))
+    references = fit_references(docs)
+    language = references.table.first()
+    usual = np.append(language.word_shares, 1 - sum(language.word_shares))
+    for row in score_documents(docs, references=references).collect():
+        counts = [words_of(row.text).count(word) for word in language.common_words]
+        own = np.append(counts, row.n_words - sum(counts)) / row.n_words
+        bits = sum(p[p > 0] @ np.log2(2 * p[p > 0] / (own + usual)[p > 0]) for p in (own, usual))
+        assert row.word_distance == pytest.approx(math.sqrt(bits / 2))
+
+
 def test_the_distance_of_known_histograms(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     row = spark.range(1).select(*(jensen_shannon_distance(F.lit(p), F.lit(q)) for p, q in pairs))

@@ -14,6 +14,7 @@ from deedbook.llm.pii.examples import planted_examples
 from deedbook.llm.pii.patterns import CLUE, KINDS, Span, base_spans, is_plausible
 from deedbook.llm.pii.tagger import Tagger
 from deedbook.llm.pii.training import train_tagger
+from deedbook.operators.sampling import sample_rows
 
 _SLICE_BYTES = 2 << 20
 _FINDINGS = "spans array<struct<kind string, start int, end int, is_base boolean>>, redacted string"
@@ -29,11 +30,11 @@ def fit_tagger(docs: DataFrame, max_docs: int = 2000, max_chars: int = 300) -> T
     The sample is bounded: one stretch of ``max_chars`` from each of ``max_docs`` documents, both
     chosen by hash. With spans labelled by hand, call :func:`train_tagger` instead.
     """
-    draw = F.xxhash64("doc_id", "text")
-    sample = docs.where(F.col("text") != "").orderBy(draw).limit(max_docs)
-    first = 1 + F.pmod(draw, F.greatest(F.length("text") - max_chars, F.lit(1)))
-    stretches = sample.select(F.substr("text", first.cast("int"), F.lit(max_chars))).collect()
-    return train_tagger(planted_examples(sorted(stretch for (stretch,) in stretches)))
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    first = 1 + F.pmod("key", F.greatest(F.length("text") - max_chars, F.lit(1)))
+    stretch = F.substr("text", first.cast("int"), F.lit(max_chars))
+    sample = sample_rows(texts.withColumn("text", stretch), max_docs, "key").collect()
+    return train_tagger(planted_examples(sorted(row.text for row in sample if row.text)))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:

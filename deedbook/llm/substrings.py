@@ -9,12 +9,10 @@ The documents are shuffled once, into chunks, and then read three times from tha
 3. The words under a repeated window are cut out.
 
 A chunk reports a window once, with a flag if it holds it twice, so a passage that is in a third of
-all documents costs one entry per chunk.
+all documents costs one entry per chunk. See :mod:`deedbook.llm.repeat_counts` for the exchange.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedbook.llm.batches import binary_column, binary_values, map_groups, offsets_of, ship_library
+from deedbook.llm.batches import map_groups, offsets_of, ship_library
+from deedbook.llm.repeat_counts import REPORT, Shards, Tally
 from deedbook.llm.words import Words
 
-# Three rows of four counters per entry take about 1% of the single windows for repeated ones.
-_SKETCH_ROWS = 3
-_COUNTERS_PER_ENTRY = 4
-
-_REPORT = "chunk long, shard long, keys binary, twice binary"
-_ANSWER = "chunk long, shard long, repeated binary"
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -41,6 +34,7 @@ def remove_repeated_passages(
     window_words: int = 35,
     chunk_bytes: int = 6 << 20,
     shard_bytes: int = 24 << 20,
+    max_fan_out: int = 2048,
 ) -> DataFrame:
     """Cut from ``text`` every word in a window of words that also starts anywhere else.
 
@@ -49,8 +43,8 @@ def remove_repeated_passages(
     A word takes the white space after it along; a text that loses nothing, such as a null or one
     shorter than a window, stays as it is. Ids may be null or repeated.
 
-    A task holds ``chunk_bytes`` of text or the keys of ``shard_bytes``; the result is the same.
-    Every chunk writes to every shard, so for a large corpus raise both as far as memory allows.
+    A task holds ``chunk_bytes`` of text or the keys of ``shard_bytes``, and a chunk sends its keys
+    in at most ``max_fan_out`` rows. None of the three changes the result.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -61,7 +55,8 @@ def remove_repeated_passages(
         max(spark.sparkContext.defaultParallelism, -(-n_bytes // size))
         for size in (chunk_bytes, shard_bytes)
     )
-    passes = _Passes(window_words, n_shards)
+    shards = Shards.at_least(n_shards, max_fan_out)
+    passes = _Passes(window_words, shards)
     results = StructType.fromDDL(_RESULT)
     carried = docs.drop(*results.names)
     # The input partition parts identical rows, and is the same when a lost task runs again.
@@ -73,12 +68,12 @@ def remove_repeated_passages(
     )
     chunks = chunked.groupBy("chunk")
 
-    sketches = map_groups(chunked, ["chunk"], passes.sketch, _REPORT)
-    estimates = map_groups(sketches, ["shard"], _estimate, _ANSWER).repartition("chunk")
+    sketches = map_groups(chunked, ["chunk"], passes.sketch, REPORT)
+    estimates = shards.estimate(sketches).repartition("chunk")
     suspects = chunks.cogroup(estimates.groupBy("chunk")).applyInArrow(
-        lambda chunk, answers: passes.fingerprint(chunk, answers), _REPORT
+        lambda chunk, answers: passes.fingerprint(chunk, answers), REPORT
     )
-    counts = map_groups(suspects, ["shard"], _count_exactly, _ANSWER)
+    counts = shards.count(suspects)
     both = estimates.withColumn("exact", F.lit(False)).union(counts.select("*", F.lit(True)))
     cleaned = chunks.cogroup(both.groupBy("chunk")).applyInArrow(
         lambda chunk, answers: passes.cut(chunk, answers),
@@ -88,62 +83,20 @@ def remove_repeated_passages(
     return cleaned.select("row.*", *results.names).select(*(f"`{name}`" for name in names))
 
 
-def count_min(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Add all counts to a count-min sketch, and return its estimate for each entry's key."""
-    width = _COUNTERS_PER_ENTRY * len(keys)
-    estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
-    for multiplier in np.random.PCG64(0).random_raw(_SKETCH_ROWS) | np.uint64(1):
-        cells = ((keys * multiplier >> 32) * width >> 32).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts)
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
-
-
-@dataclass(frozen=True)
-class _Tally:
-    """A chunk's distinct ``keys`` in an order that every pass finds again, sorted by shard."""
-
-    shards: np.ndarray
-    keys: np.ndarray
-    twice: np.ndarray
-
-    def report(self, chunk: pa.Table) -> pa.Table:
-        """One row for each shard that some of the keys belong to."""
-        shards, bounds = self._bounds()
-        flags = [np.packbits(self.twice[start:stop]).tobytes() for start, stop in pairwise(bounds)]
-        return pa.table(
-            {
-                "chunk": pa.repeat(chunk["chunk"][0], len(shards)),
-                "shard": shards.astype(np.int64),
-                "keys": binary_column(self.keys, bounds),
-                "twice": pa.array(flags, pa.binary()),
-            }
-        )
-
-    def repeated(self, answers: pa.Table) -> np.ndarray:
-        """The shards' answers to :meth:`report`, for each key."""
-        return _unpack_flags(answers.sort_by("shard")["repeated"], np.diff(self._bounds()[1]))
-
-    def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
-        shards, sizes = np.unique(self.shards, return_counts=True)
-        return shards, offsets_of(sizes)
-
-
 @dataclass(frozen=True)
 class _Passes:
     """What the three passes do with one chunk."""
 
     width: int
-    n_shards: int
+    shards: Shards
 
     def sketch(self, chunk: pa.Table) -> pa.Table:
         hashes = Words.of(chunk["text"].combine_chunks()).window_hashes(self.width)
-        return self._tally_all(hashes).report(chunk)
+        return self.shards.sketch(hashes).report(chunk["chunk"][0])
 
     def fingerprint(self, chunk: pa.Table, estimates: pa.Table) -> pa.Table:
         tally, _, _ = self._tally_suspects(Words.of(chunk["text"].combine_chunks()), estimates)
-        return tally.report(chunk)
+        return tally.report(chunk["chunk"][0])
 
     def cut(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         texts = chunk["text"].combine_chunks()
@@ -173,72 +126,20 @@ class _Passes:
             }
         )
 
-    def _shards(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32) * self.n_shards >> 32
-
-    def _tally_all(self, hashes: np.ndarray) -> _Tally:
-        keys = self._shards(hashes) << 32 | hashes & 0xFFFFFFFF
-        distinct, counts = np.unique(keys, return_counts=True)
-        return _Tally(distinct >> 32, distinct.astype("<u4"), counts > 1)
-
     def _tally_suspects(
         self, words: Words, estimates: pa.Table
-    ) -> tuple[_Tally, np.ndarray, np.ndarray]:
+    ) -> tuple[Tally, np.ndarray, np.ndarray]:
         """The tally of the suspected windows' fingerprints, those windows and their places."""
         hashes = words.window_hashes(self.width)
-        sketched = self._tally_all(hashes)
+        sketched = self.shards.sketch(hashes)
         # A table of flags is far quicker than a search, and only adds a few more suspects.
         is_suspect = np.zeros(1 << min(32, (4 * len(sketched.keys)).bit_length()), bool)
         is_suspect[sketched.keys[sketched.repeated(estimates)] & len(is_suspect) - 1] = True
         suspects = np.flatnonzero(is_suspect[hashes.view(np.int64) & len(is_suspect) - 1])
 
         halves = hashes[suspects], words.window_hashes(self.width, lane=1)[suspects]
-        distinct, places = _distinct_pairs(np.column_stack(halves))
-        keys, twice = distinct.view("V16").ravel(), np.bincount(places) > 1
-        return _Tally(self._shards(distinct[:, 0]), keys, twice), suspects, places
-
-
-def _estimate(reports: pa.Table) -> pa.Table:
-    return _answer(reports, np.dtype("<u4"), count_min)
-
-
-def _count_exactly(reports: pa.Table) -> pa.Table:
-    def totals(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        _, places = _distinct_pairs(fingerprints)
-        return np.bincount(places, counts)[places]
-
-    return _answer(reports, np.dtype(("<u8", 2)), totals)
-
-
-def _answer(reports: pa.Table, key: np.dtype, totals: Callable) -> pa.Table:
-    """Tell each chunk which of the keys that it sent to this shard were counted more than once."""
-    sizes = pc.binary_length(reports["keys"]).to_numpy() // key.itemsize
-    counts = _unpack_flags(reports["twice"], sizes) + np.uint32(1)
-    repeated = totals(binary_values(reports["keys"], key), counts) > 1
-    flags = [np.packbits(part).tobytes() for part in np.split(repeated, offsets_of(sizes)[1:-1])]
-    return reports.select(["chunk", "shard"]).append_column("repeated", [flags])
-
-
-def _unpack_flags(packed: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
-    if not np.array_equal(pc.binary_length(packed), (sizes + 7) // 8):
-        raise RuntimeError("the documents changed between two passes")
-    rows = (np.frombuffer(row, np.uint8) for row in packed.to_pylist())
-    parts = [np.unpackbits(row, count=size) for row, size in zip(rows, sizes)]
-    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(bool)
-
-
-def _distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct rows of two columns, and the place of each row among them."""
-    order = np.argsort(pairs[:, 0])
-    changes = np.diff(pairs.take(order, axis=0), axis=0) != 0
-    if (changes[:, 1] & ~changes[:, 0]).any():
-        order = np.lexsort(pairs.T[::-1])
-        changes = np.diff(pairs.take(order, axis=0), axis=0) != 0
-    is_new = np.ones(len(pairs), bool)
-    is_new[1:] = changes[:, 0] | changes[:, 1]
-    places = np.empty_like(order)
-    places[order] = np.cumsum(is_new) - 1
-    return pairs.take(order[is_new], axis=0), places
+        tally, places = self.shards.tally(np.column_stack(halves))
+        return tally, suspects, places
 
 
 def _without_spans(text: bytes, edges: np.ndarray) -> bytes:

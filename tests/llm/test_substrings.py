@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from deedbook.llm.substrings import count_min, remove_repeated_passages
+from deedbook.llm.repeat_counts import Shards, count_min
+from deedbook.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import documents, odd_rows, prose, unordered, words_of
 
 
@@ -30,8 +32,26 @@ def test_the_sketch_never_underestimates_and_rarely_overestimates():
     assert 0 < (estimates[1000:] > 1).mean() < 0.02
 
 
-@pytest.mark.parametrize("width, n_bytes", [(35, 1 << 20), (35, 2000), (3, 5000), (1, 1 << 20)])
-def test_removal_matches_brute_force(spark, width, n_bytes):
+def test_a_chunk_writes_few_wide_rows_to_millions_of_shards():
+    shards = Shards.at_least(4_000_000, max_bands=2048)
+    hashes = np.random.PCG64(0).random_raw((500_000, 2))
+    for tally in (shards.sketch(hashes[:, 0]), shards.tally(hashes)[0]):
+        rows = tally.report(pa.scalar(7))
+        assert len(rows) <= 2048 and min(map(len, rows["keys"].to_pylist())) > 1000
+
+
+@pytest.mark.parametrize(
+    "width, n_bytes, fan_out",
+    [
+        (35, 1 << 20, 2048),
+        (35, 2000, 2048),
+        (3, 5000, 2048),
+        (1, 1 << 20, 2048),
+        (35, 2000, 4),
+        (3, 5000, 1),
+    ],
+)
+def test_removal_matches_brute_force(spark, width, n_bytes, fan_out):
     ids, texts = odd_rows(long_words=20_000)
     passage, rng = words_of(prose(9, 120)), random.Random(0)
     texts += [f"{prose(n, 20)} {' '.join(passage[rng.randrange(90) :])}" for n in range(100, 160)]
@@ -40,7 +60,8 @@ def test_removal_matches_brute_force(spark, width, n_bytes):
     # These two would hold a window of the passage if they were read as one.
     texts += [" ".join(passage[60:80]), " ".join(passage[80:100])]
     ids += range(100, 100 + len(texts) - len(ids))
-    cleaned = remove_repeated_passages(documents(spark, texts, ids), width, n_bytes, 4 * n_bytes)
+    docs = documents(spark, texts, ids)
+    cleaned = remove_repeated_passages(docs, width, n_bytes, 4 * n_bytes, fan_out)
     found = [(r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in cleaned.collect()]
     assert unordered(found) == brute_force(ids, texts, width)
 
@@ -58,8 +79,10 @@ def test_layout_and_other_columns_survive(spark):
     ]
 
 
-def test_the_texts_are_shuffled_once(spark, small_data_dir, capsys):
-    cleaned = remove_repeated_passages(spark.read.parquet(f"{small_data_dir}/documents.parquet"))
+@pytest.mark.parametrize("fan_out", [2048, 1])
+def test_the_texts_are_shuffled_once(spark, small_data_dir, capsys, fan_out):
+    docs = spark.read.parquet(f"{small_data_dir}/documents.parquet")
+    cleaned = remove_repeated_passages(docs, max_fan_out=fan_out)
     cleaned.collect()
     cleaned.explain()
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]

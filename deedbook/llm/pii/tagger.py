@@ -13,6 +13,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from deedbook.llm.batches import offsets_of
+from deedbook.llm.pii.decoding import reconcile_windows
 from deedbook.llm.pii.patterns import KINDS, Span
 
 # Tag 0 is ordinary text, and tag n is the n-th kind.
@@ -93,8 +94,8 @@ class Tagger:
 
         joined = np.concatenate([s.transpose(2, 0, 1) for s in self._core_scores(windows[chosen])])
         breaks = np.flatnonzero((np.diff(chosen) > 1) | (np.diff(owners[chosen]) > 0)) + 1
-        bounds = np.concatenate([[0], breaks, [len(chosen)]]) * CORE_CHARS
-        tags = viterbi(joined.reshape(-1, N_TAGS), self.transitions, bounds)
+        runs = np.concatenate([[0], breaks, [len(chosen)]])
+        tags, bounds = reconcile_windows(joined, self.transitions, runs), runs * CORE_CHARS
         first_windows = offsets_of(n_windows)
         for start, stop in pairwise(np.union1d(bounds, np.flatnonzero(np.diff(tags)) + 1).tolist()):
             window = chosen[start // CORE_CHARS]
@@ -118,22 +119,3 @@ class Tagger:
         for gain in gains[1:]:
             best = (best[:, None] + transitions).max(axis=0) + gain
         return best.max(axis=0) > 0
-
-
-def viterbi(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The best tags of the sequences between consecutive ``bounds``, all advancing together."""
-    longest_first = np.argsort(-np.diff(bounds))
-    starts, lengths = bounds[longest_first], np.diff(bounds)[longest_first]
-    n_running = np.searchsorted(-lengths, -np.arange(lengths[0]))
-    best, came_from = scores[starts].astype(np.float64), np.zeros(scores.shape, np.uint8)
-    for step in range(1, lengths[0]):
-        places = starts[: n_running[step]] + step
-        paths = best[: len(places), :, None] + transitions
-        came_from[places] = paths.argmax(axis=1)
-        best[: len(places)] = paths.max(axis=1) + scores[places]
-    tags = np.zeros(len(scores), np.uint8)
-    tags[starts + lengths - 1] = best.argmax(axis=1)
-    for step in range(lengths[0] - 1, 0, -1):
-        places = starts[: n_running[step]] + step
-        tags[places - 1] = came_from[places, tags[places]]
-    return tags

@@ -11,10 +11,11 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from deedbook.llm.pii.decoding import reconcile_windows, viterbi
 from deedbook.llm.pii.detection import find_personal_data, fit_tagger
 from deedbook.llm.pii.examples import planted_examples
 from deedbook.llm.pii.patterns import base_spans
-from deedbook.llm.pii.tagger import CORE_CHARS, N_SYMBOLS, N_TAGS, Tagger, viterbi
+from deedbook.llm.pii.tagger import CORE_CHARS, N_SYMBOLS, N_TAGS, Tagger
 from deedbook.llm.pii.training import loss_and_gradient, untrained_tagger
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -87,6 +88,21 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert tags[start:stop].tolist() == paths[totals.argmax()].tolist()
 
 
+@pytest.mark.parametrize("n_steps", [1, 2, 9])
+def test_reconciled_windows_give_the_best_path_of_each_whole_run(n_steps):
+    rng = np.random.default_rng(n_steps)
+    scores, transitions = rng.normal(size=(60, n_steps, 4)), 2 * rng.normal(size=(4, 4))
+    runs = np.array([0, 1, 3, 45, 59, 60])
+    whole = viterbi(scores.reshape(-1, 4), transitions, runs * n_steps)
+    assert reconcile_windows(scores, transitions, runs).tolist() == whole.tolist()
+
+
+def test_a_long_text_that_is_full_of_personal_data_loses_none(tagger):
+    line = f'and so the token = "{SECRET}" was in it\n'
+    starts = range(line.index(SECRET), 5000 * len(line), len(line))
+    assert tagger.spans([line * 5000]) == [[("secret", s, s + len(SECRET)) for s in starts]]
+
+
 def test_held_out_examples_are_tagged_exactly(tagger):
     examples = planted_examples([prose(seed, 80) for seed in range(500, 600)], 1000, seed=7)
     found = tagger.spans([example.text for example in examples])

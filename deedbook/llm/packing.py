@@ -28,7 +28,7 @@ from deedbook.storage.scratch import stage
 CAPACITY = 2048
 
 # The pieces of one length are ranked in groups, of which there are at most this many in all,
-# plus one per length. That bounds the broadcast table of the groups' first ranks.
+# plus one per length. That bounds the broadcast table of the groups' places.
 _MAX_RANK_GROUPS = 1 << 18
 _MIN_GROUP_PIECES = 64
 
@@ -88,12 +88,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if not counts.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
 
-    places = F.broadcast(_small_table(spark, _places(counts, capacity), _PLACE))
-    rank = F.col("rank")
+    grouped = _in_rank_groups(stored, counts)
+    places = _places_by_group(grouped, _small_table(spark, _places(counts, capacity), _PLACE))
+    within = F.row_number().over(Window.partitionBy("length", "group").orderBy("serial"))
     placed = (
-        _rank_within_length(stored, counts)
-        .join(places, "length")
-        .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
+        grouped.withColumn("within", within)
+        .join(F.broadcast(places), ["length", "group"])
+        .withColumn("rank", F.col("earlier") + F.col("within") - 1)
+        .where("first_rank <= rank AND rank < end_rank")
     )
     return placed.selectExpr(
         "row.*",
@@ -176,20 +178,29 @@ def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...
         sequence += repeats
 
 
-def _rank_within_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is split into many groups."""
+def _in_rank_groups(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add the ``group`` in which a piece is numbered. A common length is split into many."""
     group_size = max(_MIN_GROUP_PIECES, -(-sum(counts.values()) // _MAX_RANK_GROUPS))
     splits = ((length, -(-count // group_size)) for length, count in counts.items())
     n_groups = F.broadcast(_small_table(pieces.sparkSession, splits, ("length", "n_groups")))
     group = F.pmod(F.xxhash64("serial"), F.col("n_groups"))
-    grouped = pieces.join(n_groups, "length").withColumn("group", group)
+    return pieces.join(n_groups, "length").withColumn("group", group)
+
+
+def _places_by_group(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    """For each group, the ``earlier`` pieces of its length and the places that its ranks reach.
 
-    sizes = grouped.groupBy("length", "group").count()
+    Both cut the same ranks into ranges, so there are fewer rows than groups and places together,
+    and a piece of a common length need not be tried against every place of that length.
+    """
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("group"))
-    earlier = sizes.select("length", "group", (up_to_here - F.col("count")).alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("length", "group").orderBy("serial"))
-    return grouped.join(F.broadcast(earlier), ["length", "group"]).select(
-        "length", "row", (F.col("earlier") + within - 1).alias("rank")
+    return (
+        pieces.groupBy("length", "group")
+        .count()
+        .withColumn("earlier", up_to_here - F.col("count"))
+        .join(F.broadcast(places), "length")
+        .where("first_rank < earlier + count AND earlier < end_rank")
+        .drop("count")
     )
 
 

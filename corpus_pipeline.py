@@ -4,18 +4,27 @@ A stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one
 The first four return the columns that they were given. Documents with a null or empty text leave
 in the first stage, and repeated rows in the second. Ids and the other columns may be null, and an
 empty table gives no sequences.
+
+As a job: ``spark-submit corpus_pipeline.py --input DATA_FOLDER --output FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedbook.errors import MissingInputError
 from deedbook.llm.near_duplicates import drop_near_duplicates
-from deedbook.llm.packing import cut_documents, pack_pieces
+from deedbook.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from deedbook.llm.pii.detection import find_personal_data, fit_tagger
 from deedbook.llm.quality import keep_good_documents
 from deedbook.llm.queries import WORD_TOKENIZER, load_documents
 from deedbook.llm.substrings import remove_repeated_passages
 from deedbook.llm.tokenizing import TokenizerFile
+from deedbook.operators.reshape import literal_table
+from deedbook.session import build_session
+from deedbook.sources.tables import OutputFolder, table_path
 from deedbook.storage.scratch import stage
 
 
@@ -62,6 +71,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, target: str, start: str | None = None) -> DataFrame:
+    """Store every stage, the ``sequences`` and the ``funnel`` of row counts, which is returned.
+
+    After a stop, ``start`` names the stage to go on with; those before it are read from ``target``.
+    """
+    output = OutputFolder(spark, target, table_path(data_dir, "documents"))
+    n_stored = [name for name, _ in STAGES].index(start) if start else 0
+    docs, funnel = load_documents(spark, data_dir), []
+    for number, (name, function) in enumerate(STAGES, start=1):
+        rows_in = docs.count()
+        if number > n_stored:
+            docs = output.write_parquet(name, function(spark, docs, data_dir))
+        elif output.is_complete(name):
+            docs = spark.read.parquet(output.path(name))
+        else:
+            raise MissingInputError(f"cannot start at {start}, as {name} has not finished")
+        funnel.append((number, name, rows_in, docs.count()))
+    output.write_parquet("sequences", assemble_sequences(docs))
+    layout = "stage_no int, stage string, rows_in long, rows_out long"
+    return output.write_parquet("funnel", literal_table(spark, funnel, layout).coalesce(1))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run :func:`publish` from the command line and show its funnel."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the tables")
+    parser.add_argument("--start", choices=dict(STAGES), help="reuse the stages before this one")
+    options = parser.parse_args(arguments)
+    with build_session("deedbook corpus") as spark:
+        publish(spark, options.input, options.output, options.start).orderBy("stage_no").show()
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Keep the other columns out of an operator's way, without a second copy of the text."""
     others = F.struct("*").withField("text", F.lit(""))
@@ -72,3 +114,7 @@ def _with_text(rows: DataFrame, text: Column) -> DataFrame:
     document = F.col("document").withField("text", text)
     counted = document.withField("n_chars", F.length(text).cast("long"))
     return rows.select(counted.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    main()

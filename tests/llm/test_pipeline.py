@@ -1,10 +1,12 @@
 """The pipeline on planted cases. The texts and the personal data are made up for the test."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from deedbook.errors import MissingInputError
 from deedbook.llm.queries import WORD_TOKENIZER
 from deedbook.llm.tokenizing import TokenizerFile
 from deedbook.storage.scratch import stage
@@ -46,3 +48,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_job_goes_on_from_stored_stages_only_if_they_are_complete(spark, tmp_path):
+    source, target = str(tmp_path), tmp_path / "published"
+    texts = [prose(n, 60) for n in range(6)]
+    documents(spark, texts).write.parquet(f"{source}/documents.parquet")
+    with pytest.raises(MissingInputError):
+        corpus_pipeline.publish(spark, source, str(target), start="packing")
+
+    for (name, _), n_kept in zip(corpus_pipeline.STAGES, (5, 4, 3, 3)):
+        documents(spark, texts[:n_kept]).write.parquet(str(target / name))
+    funnel = corpus_pipeline.publish(spark, source, str(target), start="packing")
+    assert [row[2:] for row in sorted(funnel.collect())] == [(6, 5), (5, 4), (4, 3), (3, 3), (3, 3)]
+    (sequence,) = spark.read.parquet(str(target / "sequences")).collect()
+    assert sorted(sequence["doc_ids"]) == [0, 1, 2]

@@ -28,7 +28,7 @@ def fit_tagger(docs: DataFrame, max_docs: int = 2000, max_chars: int = 300) -> T
     """Train a tagger on values planted in the corpus's own prose.
 
     The sample is bounded: one stretch of ``max_chars`` from each of ``max_docs`` documents, both
-    chosen by hash. With spans labelled by hand, call :func:`train_tagger` instead.
+    chosen by hash. For spans labelled by hand, see :mod:`deedbook.llm.pii.labels`.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     first = 1 + F.pmod("key", F.greatest(F.length("text") - max_chars, F.lit(1)))

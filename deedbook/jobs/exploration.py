@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from deedbook.jobs.support import computed_once, logged, write_tables
+from deedbook.operators.groupings import aggregate_together
 from deedbook.operators.reshape import literal_table
 from deedbook.plans import exploration, kpis, neighborhoods, statistics
-from deedbook.plans.market import market_sales, market_split
+from deedbook.plans.market import in_report_order, market_sales, market_split
 from deedbook.plans.overview import Overview
 from deedbook.schemas import TYPED_SALES
 from deedbook.sources.tables import OutputFolder, read_parquet
@@ -19,9 +20,6 @@ NEEDED_COLUMNS = tuple(name for name in TYPED_SALES if name not in ("address", "
 # The reports that read the sales on their own.
 REPORTS = {
     "size_price_correlation": statistics.size_price_correlation,
-    "monthly_price_bands": exploration.monthly_price_bands,
-    "age_price_curve": exploration.age_price_curve,
-    "borough_breakdown": kpis.borough_breakdown,
     "scatter_sample": exploration.scatter_sample,
     "top_unit_values": exploration.top_unit_values,
     "unit_histogram": exploration.unit_histogram,
@@ -31,7 +29,6 @@ REPORTS = {
 OVERVIEW_REPORTS = {
     "box_stats": exploration.box_stats,
     "measure_histograms": exploration.measure_histograms,
-    "unit_price_by_class": exploration.unit_price_by_class,
     "borough_class_chi_square": statistics.borough_class_chi_square,
     "central_tendency": exploration.central_tendency,
     "log_price_outliers": exploration.log_price_outliers,
@@ -44,11 +41,15 @@ OVERVIEW_REPORTS = {
     "distribution_shape": exploration.distribution_shape,
 }
 
-# The reports that share the neighborhoods' medians.
-NEIGHBORHOOD_REPORTS = {
-    "neighborhood_rankings": neighborhoods.neighborhood_rankings,
-    "top_neighborhoods_per_borough": neighborhoods.top_neighborhoods_per_borough,
-    "market_map": neighborhoods.market_map,
+# The groupings that are reports as they stand.
+PLAIN_GROUPINGS = ("monthly_price_bands", "age_price_curve", "unit_price_by_class")
+
+# The reports that are made from one of the other groupings.
+GROUPING_REPORTS = {
+    "neighborhood_rankings": ("neighborhoods", neighborhoods.neighborhood_rankings),
+    "top_neighborhoods_per_borough": ("neighborhoods", neighborhoods.top_neighborhoods_per_borough),
+    "market_map": ("neighborhoods", neighborhoods.market_map),
+    "borough_breakdown": ("boroughs", in_report_order),
 }
 
 
@@ -59,19 +60,23 @@ def run(spark: SparkSession, source: str, target: str) -> DataFrame:
     market = market_sales(sales)
     matrix = computed_once(lambda: checkpoint(statistics.spearman_matrix(market)))
     overview = computed_once(lambda: Overview.of(market))
-    places = computed_once(lambda: checkpoint(neighborhoods.neighborhood_figures(market)))
+    grouped = computed_once(lambda: _grouped_prices(market, overview()))
 
     def from_overview(report: Callable[..., DataFrame]) -> DataFrame:
         return report(market, overview=overview())
 
-    def from_places(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return report(places())
+    def grouping(name: str) -> DataFrame:
+        return grouped()[name]
+
+    def from_grouping(name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return report(grouping(name))
 
     tables = {
         "spearman_matrix": matrix,
         **{name: partial(report, market) for name, report in REPORTS.items()},
-        **{name: partial(from_places, report) for name, report in NEIGHBORHOOD_REPORTS.items()},
+        **{name: partial(grouping, name) for name in PLAIN_GROUPINGS},
         **{name: partial(from_overview, report) for name, report in OVERVIEW_REPORTS.items()},
+        **{name: partial(from_grouping, *recipe) for name, recipe in GROUPING_REPORTS.items()},
         "price_correlations": lambda: statistics.order_by_price_correlation(matrix()),
     }
     sizes = write_tables(spark, lambda name, rows: output.write_parquet(name, rows).count(), tables)
@@ -82,3 +87,15 @@ def run(spark: SparkSession, source: str, target: str) -> DataFrame:
         "table_name string, n_rows bigint, "
         "total_rows bigint, market_rows bigint, transfer_rows bigint, market_share double",
     )
+
+
+def _grouped_prices(market: DataFrame, overview: Overview) -> dict[str, DataFrame]:
+    """The quantiles of five groupings, which share their scans of the sales."""
+    groupings = {
+        "monthly_price_bands": exploration.by_month(),
+        "age_price_curve": exploration.by_age_band(),
+        "unit_price_by_class": exploration.by_common_class(market, overview=overview),
+        "boroughs": kpis.by_borough(),
+        "neighborhoods": neighborhoods.by_neighborhood(),
+    }
+    return aggregate_together(market, groupings)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from deedbook.functions import features
 from deedbook.functions.numeric import clip, double, exp10
 from deedbook.operators import distributions
-from deedbook.operators.cleaning import IQR_RULE, Fences, up_to_quantile
+from deedbook.operators.cleaning import IQR_RULE, Fences
+from deedbook.operators.groupings import Grouping
 from deedbook.operators.quantiles import (
     Quantile,
     aggregate,
@@ -18,7 +19,7 @@ from deedbook.operators.quantiles import (
     with_group_figures,
 )
 from deedbook.operators.ranking import top_categories, top_rows
-from deedbook.operators.reshape import as_rows, crosstab, with_total
+from deedbook.operators.reshape import as_rows, crosstab
 from deedbook.operators.sampling import DEFAULT_SEED, sample_rows
 from deedbook.plans.market import (
     CONTINUOUS_MEASURES,
@@ -31,7 +32,7 @@ from deedbook.plans.market import (
     in_report_order,
     sized_sales,
 )
-from deedbook.plans.overview import ON_DEMAND, Overview
+from deedbook.plans.overview import COMPARED_CLASSES, ON_DEMAND, Overview
 from deedbook.storage.scratch import checkpoint
 
 # Buildings with more residential units than this are pooled in charts.
@@ -184,18 +185,19 @@ def box_stats(market: DataFrame, n_classes: int = 6, overview: Overview = ON_DEM
 
 def age_price_curve(market: DataFrame) -> DataFrame:
     """Median price by age band, per borough and pooled, where the two can point opposite ways."""
-    banded = market.dropna(subset=["borough_name"]).withColumns(
-        features.age_band(F.col("building_age"))
+    return by_age_band().of(market)
+
+
+def by_age_band() -> Grouping:
+    """The grouping behind :func:`age_price_curve`. A sale without a borough counts nowhere."""
+    borough = F.col("borough_name")
+    band = features.age_band(F.col("building_age"))
+    midpoint = F.when(borough.isNotNull(), (band["bin_lo"] + band["bin_hi"]) / 2).cast("int")
+    return Grouping(
+        {"borough_name": borough, **band, "bin_mid": midpoint},
+        {"n_sales": F.count("*"), "median_sale_price": median("sale_price")},
+        pooled="borough_name",
     )
-    keys = ["borough_name", "bin_lo", "bin_hi"]
-    curve = aggregate(
-        with_total(banded, "borough_name"),
-        keys,
-        n_sales=F.count("*"),
-        median_sale_price=median("sale_price"),
-    )
-    midpoint = ((F.col("bin_lo") + F.col("bin_hi")) / 2).cast("int")
-    return curve.select(*keys, midpoint.alias("bin_mid"), "n_sales", "median_sale_price")
 
 
 def borough_class_crosstab(
@@ -222,18 +224,20 @@ def tax_class_shares(market: DataFrame, overview: Overview = ON_DEMAND) -> DataF
     )
 
 
-def unit_price_by_class(
-    market: DataFrame, n_classes: int = 3, overview: Overview = ON_DEMAND
-) -> DataFrame:
+def unit_price_by_class(market: DataFrame, n_classes: int = COMPARED_CLASSES) -> DataFrame:
     """Median unit price by borough within each common class, which holds the product constant."""
-    common = market.where(F.col("building_class").isin(overview.top_classes(market, n_classes)))
-    ordinary = up_to_quantile(common, "price_per_sqft", floor=MIN_COMPARED_UNIT_PRICE)
-    comparable = common.where(ordinary.contains(F.col("price_per_sqft")))
-    return aggregate(
-        comparable.withColumn("class_label", features.class_label(F.col("building_class"))),
-        ["borough_name", "class_label"],
-        n_sales=F.count("*"),
-        median_price_per_sqft=median("price_per_sqft"),
+    return by_common_class(market, n_classes).of(market)
+
+
+def by_common_class(
+    market: DataFrame, n_classes: int = COMPARED_CLASSES, overview: Overview = ON_DEMAND
+) -> Grouping:
+    """The grouping behind :func:`unit_price_by_class`, which leaves extreme unit prices out."""
+    is_comparable = overview.is_comparable(market, n_classes, MIN_COMPARED_UNIT_PRICE)
+    label = F.when(is_comparable, features.class_label(F.col("building_class")))
+    return Grouping(
+        {"borough_name": F.col("borough_name"), "class_label": label},
+        {"n_sales": F.count("*"), "median_price_per_sqft": median("price_per_sqft")},
     )
 
 
@@ -269,14 +273,20 @@ def volume_pivot(market: DataFrame, overview: Overview = ON_DEMAND) -> DataFrame
 
 def monthly_price_bands(market: DataFrame) -> DataFrame:
     """The monthly median price with its interquartile band, per borough and citywide."""
-    dated = market.withColumn("period", features.month_start("sale_date"))
-    return aggregate(
-        with_total(dated, "borough_name"),
-        ["borough_name", "period"],
-        n_sales=F.count("*"),
-        p25_price=Quantile("sale_price", 0.25),
-        median_price=median("sale_price"),
-        p75_price=Quantile("sale_price", 0.75),
+    return by_month().of(market)
+
+
+def by_month() -> Grouping:
+    """The grouping behind :func:`monthly_price_bands`."""
+    return Grouping(
+        {"borough_name": F.col("borough_name"), "period": features.month_start("sale_date")},
+        {
+            "n_sales": F.count("*"),
+            "p25_price": Quantile("sale_price", 0.25),
+            "median_price": median("sale_price"),
+            "p75_price": Quantile("sale_price", 0.75),
+        },
+        pooled="borough_name",
     )
 
 

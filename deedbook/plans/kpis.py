@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deedbook.functions import features
 from deedbook.functions.numeric import double, round_half_even, rounded
+from deedbook.operators.groupings import Grouping
 from deedbook.operators.quantiles import Figure, Quantile, aggregate, median, quantile_values
 from deedbook.operators.ranking import number_few_rows, number_rows
 from deedbook.plans.market import common_classes, in_report_order, market_sales, market_split
@@ -159,14 +160,19 @@ def headline_kpis(sales: DataFrame) -> DataFrame:
 
 def borough_breakdown(market: DataFrame) -> DataFrame:
     """Total price beside unit price for the five boroughs, which separates location from size."""
-    table = aggregate(
-        market,
-        ["borough_name"],
-        n_sales=F.count("*"),
-        median_sale_price=median("sale_price"),
-        median_price_per_sqft=median("price_per_sqft"),
+    return in_report_order(by_borough().of(market))
+
+
+def by_borough() -> Grouping:
+    """The grouping behind :func:`borough_breakdown`."""
+    return Grouping(
+        {"borough_name": F.col("borough_name")},
+        {
+            "n_sales": F.count("*"),
+            "median_sale_price": median("sale_price"),
+            "median_price_per_sqft": median("price_per_sqft"),
+        },
     )
-    return in_report_order(table)
 
 
 def dashboard_extract(market: DataFrame) -> DataFrame:

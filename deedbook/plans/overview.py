@@ -3,15 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedbook.operators import distributions
+from deedbook.operators.cleaning import Fences, up_to_quantile
 from deedbook.operators.ranking import top_categories
 from deedbook.plans.market import CONTINUOUS_MEASURES, UNIT_COUNTS
 from deedbook.storage.scratch import checkpoint
 
-_MEASURES = (*CONTINUOUS_MEASURES, *UNIT_COUNTS, "log_price")
+# Unit prices are compared within this many of the commonest building classes.
+COMPARED_CLASSES = 3
+
+_COMMON_UNIT_PRICE = "common_unit_price"
+_MEASURES = (*CONTINUOUS_MEASURES, *UNIT_COUNTS, "log_price", _COMMON_UNIT_PRICE)
 _CATEGORIES = ("borough_name", "building_class", "tax_class_at_present", "month")
 
 
@@ -25,8 +30,11 @@ class Overview:
     @classmethod
     def of(cls, market: DataFrame) -> "Overview":
         """Compute everything once, for a job that runs many reports on the same sales."""
-        profile = cls().profile(market, _MEASURES, distributions.PROFILE_FIGURES)
-        return cls(checkpoint(profile), checkpoint(cls().counts(market, *_CATEGORIES)))
+        counted = cls(stored_counts=checkpoint(cls().counts(market, *_CATEGORIES)))
+        unit_price = counted._unit_price_within(market, COMPARED_CLASSES)
+        measured = market.withColumn(_COMMON_UNIT_PRICE, unit_price)
+        profile = counted.profile(measured, _MEASURES, distributions.PROFILE_FIGURES)
+        return cls(checkpoint(profile), counted.stored_counts)
 
     def profile(
         self, market: DataFrame, measures: Sequence[str], figures: Sequence[str]
@@ -55,5 +63,18 @@ class Overview:
         counts = self.counts(market, "building_class")
         return top_categories(counts, "building_class", n_classes, weight="count")
 
+    def is_comparable(self, market: DataFrame, n_classes: int, floor: float) -> Column:
+        """Whether a sale has a common class and a unit price from ``floor`` to their P99."""
+        unit_price = self._unit_price_within(market, n_classes)
+        if self.stored_profile is not None and n_classes == COMPARED_CLASSES:
+            fences = Fences(floor, *self.figures(market, [_COMMON_UNIT_PRICE], ["p99"]))
+        else:
+            fences = up_to_quantile(market.select(unit_price.alias("value")), "value", floor)
+        return fences.contains(unit_price)
+
+    def _unit_price_within(self, market: DataFrame, n_classes: int) -> Column:
+        is_common = F.col("building_class").isin(self.top_classes(market, n_classes))
+        return F.when(is_common, F.col("price_per_sqft"))
+
 
 ON_DEMAND = Overview()

@@ -24,6 +24,7 @@ from deedbook.jobs import (
     typed_sales,
     validation,
 )
+from deedbook.jobs.settings import Settings
 from deedbook.plans.exploration import price_fences
 from deedbook.plans.market import market_sales
 from deedbook.queries.catalog import named_queries
@@ -52,6 +53,18 @@ JOBS = {
     "study": market_study,
 }
 
+# The flag and the argparse options of each setting, and the jobs that use it.
+SETTINGS = {
+    "min_price": ("--min-price", {"type": float, "help": "in dollars"}),
+    "min_volume": ("--min-volume", {"type": int, "help": "sales per published group"}),
+    "date_formats": ("--date-format", {"action": "append", "help": "such as M/d/yyyy"}),
+}
+JOB_SETTINGS = {
+    "etl": ("min_price", "min_volume", "date_formats"),
+    "clean": ("min_price", "date_formats"),
+    "export": ("min_volume",),
+}
+
 STREAMS = {
     "stream-ingest": ingest.start_extract_ingest,
     "stream-clean": notices.start_clean_sales,
@@ -69,9 +82,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     JOBS[options.command].run(spark, options.input, options.output)
 
 
-def _run_etl(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = sales_etl.Settings(options.min_price, options.min_volume, options.date_format)
-    sales_etl.run(spark, options.input, options.output, settings)
+def _run_job_with_settings(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = Settings(**{name: getattr(options, name) for name in SETTINGS if name in options})
+    JOBS[options.command].run(spark, options.input, options.output, settings)
 
 
 def _run_fit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,16 +126,11 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
-def _add_etl_settings(command: argparse.ArgumentParser) -> None:
-    usual = sales_etl.Settings()
-    command.add_argument("--min-price", type=float, default=usual.min_price, help="in dollars")
-    command.add_argument(
-        "--min-volume", type=int, default=usual.min_volume, help="sales per neighborhood"
-    )
-    command.add_argument(
-        "--date-format", action="append", default=[], help="also read days such as M/d/yyyy"
-    )
-    command.set_defaults(handler=_run_etl)
+def _add_settings(command: argparse.ArgumentParser, names: Sequence[str]) -> None:
+    for name in names:
+        flag, details = SETTINGS[name]
+        command.add_argument(flag, dest=name, default=argparse.SUPPRESS, **details)
+    command.set_defaults(handler=_run_job_with_settings)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -139,7 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     jobs = {name: add(name, job.__doc__, _run_job) for name, job in JOBS.items()}
-    _add_etl_settings(jobs["etl"])
+    for name, settings in JOB_SETTINGS.items():
+        _add_settings(jobs[name], settings)
     add("fit-model", price_scoring.fit.__doc__, _run_fit)
     command = add("value", price_scoring.value.__doc__, _run_valuation)
     command.add_argument("--model", required=True, help="the output folder of fit-model")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedbook.jobs.settings import Settings
 from deedbook.jobs.support import REJECTED_LINES, log, logged, write_tables
 from deedbook.operators.profiling import missing_values
 from deedbook.plans import quality
@@ -12,12 +13,14 @@ from deedbook.sources.tables import OutputFolder
 from deedbook.storage.scratch import stage
 
 
-def run(spark: SparkSession, source: str, target: str) -> DataFrame:
+def run(
+    spark: SparkSession, source: str, target: str, settings: Settings = Settings()
+) -> DataFrame:
     """Write the cleaned sales and the reports on them as CSV, and return the cleaned sales."""
     output = OutputFolder(spark, target, source)
     extracts = open_extracts(spark, source)
     raw = stage(extracts.records().selectExpr(*RAW_SALES))
-    cleaner = Cleaner(parse_sales(raw))
+    cleaner = Cleaner(parse_sales(raw, date_formats=settings.date_formats), settings.min_price)
     sales = with_analyst_features(stage(cleaner.clean(IQR_RULES)))
     log.info("floor areas kept: %s", cleaner.fences(IQR_RULES.area_rule))
     log.info("the cleaned table has %d columns", len(sales.columns))

@@ -1,7 +1,10 @@
 """Publish the dashboard bundle: five KPI tables and a row-level extract of market sales."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from deedbook.jobs.settings import Settings
 from deedbook.jobs.support import logged, write_tables
 from deedbook.plans import kpis
 from deedbook.plans.market import market_sales
@@ -28,17 +31,23 @@ _BOROUGH_KPIS = (
 )
 
 
-def run(spark: SparkSession, source: str, target: str) -> DataFrame:
+def run(
+    spark: SparkSession, source: str, target: str, settings: Settings = Settings()
+) -> DataFrame:
     """Write the bundle as CSV from a typed or an analysis table, and return the extract."""
     output = OutputFolder(spark, target, source)
     sales = read_parquet(spark, source, NEEDED_COLUMNS)
     market = market_sales(sales)
     city = kpis.citywide_medians(market, "sale_price", "price_per_sqft")
     extract = kpis.dashboard_extract(market)
+
+    def of_busy_groups(report: Callable[..., DataFrame]) -> DataFrame:
+        return report(market, city, settings.min_volume).orderBy("sort_rank")
+
     tables = {
         "kpi_borough": lambda: kpis.borough_kpis(market, city).orderBy("sort_rank"),
-        "kpi_neighborhood": lambda: kpis.neighborhood_kpis(market, city).orderBy("sort_rank"),
-        "kpi_building_class": lambda: kpis.building_class_kpis(market, city).orderBy("sort_rank"),
+        "kpi_neighborhood": lambda: of_busy_groups(kpis.neighborhood_kpis),
+        "kpi_building_class": lambda: of_busy_groups(kpis.building_class_kpis),
         "kpi_monthly": lambda: kpis.monthly_kpis(market).orderBy("period"),
         "kpi_borough_class": lambda: kpis.borough_class_kpis(market).orderBy(
             "borough_name", "bcc_short"

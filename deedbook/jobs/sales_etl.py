@@ -1,39 +1,19 @@
 """The batch ETL: from CSV extracts to clean sales, three KPI tables and a dashboard extract."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
+from deedbook.jobs.settings import Settings
 from deedbook.jobs.support import REJECTED_LINES, logged, write_tables
 from deedbook.operators.profiling import missing_values
 from deedbook.operators.reshape import ALL, union_all
 from deedbook.plans import etl_kpis
-from deedbook.plans.cleaning import (
-    ETL_RULES,
-    MIN_CLEAN_PRICE,
-    Cleaner,
-    parse_sales,
-    with_etl_features,
-)
-from deedbook.plans.kpis import MIN_VOLUME, citywide_medians
+from deedbook.plans.cleaning import ETL_RULES, Cleaner, parse_sales, with_etl_features
+from deedbook.plans.kpis import citywide_medians
 from deedbook.sources.extracts import open_extracts
 from deedbook.sources.tables import OutputFolder, read_csv
 from deedbook.storage.scratch import stage
 
 
-@dataclass(frozen=True)
-class Settings:
-    """The price floor, the sales that a published neighborhood needs, and further date formats.
-
-    The formats are Spark datetime patterns, tried in order on days not written ``yyyy-MM-dd``.
-    """
-
-    min_price: float = MIN_CLEAN_PRICE
-    min_volume: int = MIN_VOLUME
-    date_formats: Sequence[str] = ()
-
-
 def run(
     spark: SparkSession, source: str, target: str, settings: Settings = Settings()
 ) -> DataFrame:

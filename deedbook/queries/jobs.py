@@ -16,6 +16,7 @@ from deedbook.jobs import (
     statistics,
     typed_sales,
 )
+from deedbook.jobs.settings import Settings
 from deedbook.queries.inputs import extract_folder
 from deedbook.sources.tables import table_path
 from deedbook.storage.scratch import scratch_path
@@ -78,7 +79,7 @@ def staged_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def configured_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ETL from $100, on 50 sales a neighborhood and with US dates, and report on it."""
-    settings = sales_etl.Settings(min_price=100, min_volume=50, date_formats=["M/d/yyyy"])
+    settings = Settings(min_price=100, min_volume=50, date_formats=["M/d/yyyy"])
     target = scratch_path(spark, "etl")
     sales_etl.run(spark, extract_folder(spark, data_dir), target, settings)
     return sales_etl.report(spark, target)

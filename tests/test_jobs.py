@@ -218,6 +218,23 @@ def test_the_etl_follows_its_settings_and_audits_blanks_before_cleaning(spark, t
     ]
 
 
+def test_the_cleaning_takes_a_price_floor_and_date_formats(spark, tmp_path, target):
+    sales = [{"sale_price": "100", "sale_date": "7/19/2022"}, {"sale_price": "99"}]
+    write_extract(tmp_path / "in" / "1.csv", sales)
+    places = ["--input", str(tmp_path / "in"), "--output", str(target)]
+    assert cli.main(["clean", *places, "--min-price", "100", "--date-format", "M/d/yyyy"]) == 0
+    assert list(read_csv_folder(target / "sales_cleaned").sale_date) == ["2022-07-19"]
+
+
+def test_the_export_takes_a_minimum_volume(spark, tmp_path, target):
+    sales = [{"neighborhood": name} for name in ("BUSY", "BUSY", "THIN")]
+    typed_sales(spark, sales).write.parquet(str(tmp_path / "in"))
+    places = ["--input", str(tmp_path / "in"), "--output", str(target)]
+    assert cli.main(["export", *places, "--min-volume", "2"]) == 0
+    assert list(read_csv_folder(target / "kpi_neighborhood").neighborhood) == ["BUSY"]
+    assert len(read_csv_folder(target / "kpi_building_class")) == 1
+
+
 def test_notices_are_valued_from_the_stored_model_alone(spark, run, tmp_path, target):
     sales = [
         {"borough_name": borough, "gross_square_feet": area, "sale_price": rate * area}

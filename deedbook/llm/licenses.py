@@ -1,18 +1,19 @@
 """The licence of every file of many repositories: stated in the file, or inherited by directory.
 
-Passages that speak of licensing are compared with templates by the cosine of their sparse TF-IDF
+The passages of each file are compared with templates by the cosine of their sparse TF-IDF
 vectors of words and word pairs. A file without a match takes the licence of the licence files in
 its nearest ancestor directory that has any.
 """
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedbook.llm.license_templates import ALL_RIGHTS_RESERVED, Template, standard_templates
+from deedbook.llm.batches import Batches, map_batches
+from deedbook.llm.license_matching import TemplateIndex
+from deedbook.llm.license_templates import Template, standard_templates
 from deedbook.operators.lookup import KEY_ROWS, join_salted
 from deedbook.storage.scratch import checkpoint
 
@@ -23,11 +24,6 @@ UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_CHARS = 10_000_000
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?|\.lesser)?(\.(md|txt|rst))?$"
-_CUE = "(?i)licen[cs]|rights reserved|permission|redistribut|public domain|creative commons"
-_COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++"
-_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
-_COPYRIGHT_HOLDER = r"copyright\s++(?:\(c\)|©|\d{4})[^.\n]*+"
-_TERM = r"\p{L}++|\d++(?:\.\d++)?"
 
 
 def scan_licenses(
@@ -44,20 +40,20 @@ def scan_licenses(
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     name = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit(""))
     located = files.select(
-        F.struct("doc_id", "repo", "path", F.xxhash64("text").alias("text")).alias("file"),
+        "doc_id",
         "repo",
+        "path",
         _path_of(steps, F.greatest(F.size(steps) - 1, F.lit(0))).alias("folder"),
         name.rlike(_LICENSE_FILE).alias("is_license"),
         "text",
     )
-    matches = _best_matches(_passages(located), templates or standard_templates(), min_cosine)
+    matches = _with_best_matches(located, templates or standard_templates(), min_cosine)
     own = F.coalesce("own_license", F.when(F.col("is_license"), UNRECOGNISED))
-    with_matches = located.drop("text").join(matches, "file", "left")
-    matched = checkpoint(with_matches.withColumn("own_license", own))
+    matched = checkpoint(matches.withColumn("own_license", own))
     return join_salted(matched, _inherited(matched), ["repo", "folder"]).select(
-        "file.doc_id",
+        "doc_id",
         "repo",
-        "file.path",
+        "path",
         F.coalesce("own_license", "inherited_license").alias("license"),
         "own_license",
         "cosine",
@@ -70,76 +66,28 @@ def _path_of(steps: Column, depth: Column) -> Column:
     return F.array_join(F.slice(steps, 1, depth), "/")
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Whole licence files, and the comment blocks, paragraphs and lines that hold a cue word."""
-    text = F.col("text")
-    candidates = F.concat(
-        F.array(F.when(F.col("is_license"), text)),
-        F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
-        F.split(text, _BLANK_LINE),
-        F.split(text, "\n"),
-    )
-    cued = F.array_distinct(F.filter(candidates, lambda passage: passage.rlike(_CUE)))
-    numbered = F.posexplode(cued).alias("passage", "text")
-    passages = files.where(text.rlike(_CUE)).select("file", numbered)
-    # Repeated rows are folded first. After the second shuffle, all sums of a file are local.
-    return passages.distinct().repartition("file")
-
-
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    plain = F.regexp_replace(F.lower("text"), _COPYRIGHT_HOLDER, "")
-    split = texts.select(*keys, F.regexp_extract_all(plain, F.lit(_TERM), 0).alias("words"))
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
-    return (
-        split.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-        .groupBy(*keys, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
-    )
-
-
-def _template_index(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """Per term, its ``idf`` among the templates and its ``postings`` in their unit vectors."""
-    licenses, texts = zip(*templates)
-    if sum(map(len, texts)) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"the templates hold more than {MAX_TEMPLATE_CHARS} characters")
-    table = pa.table({"template": range(len(texts)), "license": licenses, "text": texts})
-    idf = 1 + F.log((1 + len(texts)) / (1 + F.count("*").over(Window.partitionBy("term"))))
-    return (
-        _term_frequencies(spark.createDataFrame(table).coalesce(1), "template", "license")
-        .withColumn("idf", idf)
-        .withColumn("weight", _unit_weight("template"))
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
-    )
-
-
-def _unit_weight(*vector: str) -> Column:
-    weight = F.col("tf") * F.col("idf")
-    return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*vector)))
-
-
-def _best_matches(
-    passages: DataFrame, templates: Sequence[Template], min_cosine: float
+def _with_best_matches(
+    files: DataFrame, templates: Sequence[Template], min_cosine: float
 ) -> DataFrame:
-    index = F.broadcast(_template_index(passages.sparkSession, templates))
-    is_last_resort = F.col("license") == ALL_RIGHTS_RESERVED
-    preference = F.struct(is_last_resort, -F.col("cosine"), "license", "cosine")
-    return (
-        _term_frequencies(passages, "file", "passage")
-        .join(index, "term", "left")
-        # A word that no template has weakens the match once, and not again in both its pairs.
-        .where(F.col("idf").isNotNull() | ~F.col("term").contains(" "))
-        .fillna({"idf": 1 + math.log(1 + len(templates))})
-        .withColumn("own_weight", _unit_weight("file", "passage"))
-        .select("file", "passage", "own_weight", F.inline("postings"))
-        .groupBy("file", "passage", "template", "license")
-        .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 6).alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
-        .groupBy("file")
-        .agg(F.min(preference).alias("best"))
-        .selectExpr("file", "best.license AS own_license", "best.cosine")
-    )
+    """The files with ``own_license`` and ``cosine`` in place of the text, which is not shuffled."""
+    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"the templates hold more than {MAX_TEMPLATE_CHARS} characters")
+    index = TemplateIndex(templates)
+
+    def match(batches: Batches) -> Batches:
+        for batch in batches:
+            found = [
+                index.best_match(text.as_py(), is_license.as_py(), min_cosine)
+                for text, is_license in zip(batch["text"], batch["is_license"])
+            ]
+            yield (
+                batch.drop_columns("text")
+                .append_column("own_license", pa.array([name for name, _ in found], pa.string()))
+                .append_column("cosine", pa.array([cosine for _, cosine in found], pa.float64()))
+            )
+
+    kept = files.drop("text").schema.toDDL()
+    return map_batches(files, match, f"{kept}, own_license string, cosine double")
 
 
 def _inherited(files: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Licence matching and inheritance on small made-up repositories."""
 
 import math
+import random
 import textwrap
 
 import pytest
 
 from deedbook.llm import license_templates as known
+from deedbook.llm.license_matching import TemplateIndex
 from deedbook.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpus import prose, unordered
 
@@ -43,6 +45,39 @@ def test_headers_notices_and_licence_files_are_recognised(spark):
     assert [row["license"] for row in found] == [expected for _, _, expected in cases]
 
 
+def test_every_template_is_recognised_as_a_licence_file_and_as_a_line(spark):
+    rows, expected = [], []
+    for n, (name, wording) in enumerate(known.standard_templates()):
+        line = " ".join(wording.split())
+        rows += [
+            (n, f"repo{n}", "LICENSE", f"Copyright 2024 Example Makers\n\n{wording}"),
+            (n, f"repo{n}", "stated.txt", f"{prose(n, 50)}\n{line}\n{prose(n + 1, 50)}"),
+            (n, f"repo{n}", "heir.txt", prose(n, 50)),
+        ]
+        expected += [(n, "LICENSE", name, 1.0), (n, "stated.txt", name, 1.0)]
+        expected += [(n, "heir.txt", name, None)]
+    found = scan_licenses(files(spark, rows)).select("doc_id", "path", "license", "cosine")
+    assert unordered(found.collect()) == unordered(expected)
+
+
+def test_own_templates_need_no_english_licensing_words(spark):
+    # The wording is made up for the test.
+    template = known.Template("Frei", "Dieses Werk dürfen alle frei nutzen.")
+    table = files(spark, [(1, "r", "a.txt", f"{prose(1, 50)}\n{template.text}")])
+    found = scan_licenses(table, [template], min_cosine=1.0).first()
+    assert (found["license"], found["cosine"]) == ("Frei", 1.0)
+
+
+def test_the_bound_rules_out_no_match_that_reaches_the_threshold():
+    index, rng = TemplateIndex(known.standard_templates()), random.Random(0)
+    for _, wording in known.standard_templates():
+        # Made-up damage: about a quarter of the words after the first are left out.
+        first, *rest = wording.split()
+        text = " ".join([first, *(word for word in rest if rng.random() > 0.25)])
+        name, cosine = index.best_match(text, False, min_cosine=0)
+        assert index.best_match(text, False, min_cosine=cosine) == (name, cosine)
+
+
 def test_files_inherit_from_the_nearest_licensed_directory(spark, tight_limits):
     rows = [
         ((1, "r", "LICENSE", known.MIT_GRANT), ("MIT", "")),

@@ -2,7 +2,8 @@
 
 The terms are words and word pairs. A passage's cosine with a template is at most the length of the
 template's unit vector on the terms that the text holds (Cauchy-Schwarz). Every passage is scored
-against every template that this bound does not rule out, so no match is lost.
+against every template that this bound does not rule out, so no match is lost. Windows of as many
+words as the template has are scored too, to find a notice that shares its line with other text.
 """
 
 import math
@@ -19,9 +20,13 @@ Term = str | tuple[str, str]
 
 _DECIMALS = 6
 
+# A shorter window would take scraps of prose for a notice, such as "all rights of".
+_MIN_WINDOW_WORDS = 5
+
 _COMMENT_BLOCK = re.compile(r"(?:(?<![^\r\n])[ \t]*+(?:#|//|/?\*|--|;|%)[^\r\n]*+\r?\n?)++")
 _BLANK_LINE = re.compile(r"\n(?:[^\w\n]|_)*+\n")
 _LINE_END = re.compile(r"\n")
+_SENTENCE_END = re.compile(r"[.!?]\s")
 _COPYRIGHT_HOLDER = re.compile(r"copyright\s++(?:\(c\)|©|\d{4})[^.\n]*+")
 _WORD = re.compile(r"[^\W\d_]++|[0-9]++(?:\.[0-9]++)?")
 
@@ -33,6 +38,7 @@ class TemplateIndex:
         wordings = [_WORD.findall(_without_holders(text.lower())) for _, text in templates]
         holding = Counter(term for words in wordings for term in set(_terms(words)))
         self._licenses = [license_id for license_id, _ in templates]
+        self._window_words = [max(len(words), _MIN_WINDOW_WORDS) for words in wordings]
         self._unseen_idf = 1 + math.log(1 + len(templates))
         self._idf = {term: self._unseen_idf - math.log(1 + n) for term, n in holding.items()}
         self._vectors = [self._unit_vector(words) for words in wordings]
@@ -61,12 +67,38 @@ class TemplateIndex:
         self, text: str, is_license: bool, min_cosine: float
     ) -> Iterator[tuple[int, float]]:
         plain = _without_holders(text)
-        if templates := self._within_reach(_WORD.findall(plain), min_cosine):
+        words = _WORD.findall(plain)
+        if templates := self._within_reach(words, min_cosine):
             for passage in {plain[start:stop] for start, stop in _passages(text, is_license)}:
                 own = self._unit_vector(_WORD.findall(passage))
                 for template in templates:
                     other = self._vectors[template]
                     yield template, math.fsum(own[t] * other[t] for t in own.keys() & other.keys())
+            yield from self._best_windows(words, templates)
+        if plain != text:
+            # A holder is taken to reach to the end of its sentence, and may hide a notice there.
+            words = _WORD.findall(text)
+            if templates := self._within_reach(words, min_cosine):
+                yield from self._best_windows(words, templates)
+
+    def _best_windows(self, words: list[str], templates: list[int]) -> Iterator[tuple[int, float]]:
+        """For each template, the greatest cosine of all windows of its length."""
+        places = {term: place for place, term in enumerate(dict.fromkeys(_terms(words)))}
+        ids = np.array([places[term] for term in _terms(words)])
+        word_ids, pair_ids = np.split(ids, [len(words)])
+        idf = np.array([self._idf_of(term) for term in places])
+        by_size = defaultdict(list)
+        for template in templates:
+            by_size[min(self._window_words[template], len(words))].append(template)
+        for size, alike in by_size.items():
+            kinds = _Windows(word_ids, size), _Windows(pair_ids, size - 1)
+            lengths = np.sqrt(sum(windows.sums(np.square(idf), power=2) for windows in kinds))
+            for template in alike:
+                vector, weights = self._vectors[template], np.zeros(len(places))
+                for term in vector.keys() & places.keys():
+                    weights[places[term]] = vector[term]
+                products = sum(windows.sums(idf * weights, power=1) for windows in kinds)
+                yield template, float((products / lengths).max())
 
     def _within_reach(self, words: list[str], min_cosine: float) -> list[int]:
         """The templates with which a stretch of these words could reach ``min_cosine``."""
@@ -89,6 +121,27 @@ class TemplateIndex:
         return {term: weight / length for term, weight in weights.items() if term in self._idf}
 
 
+class _Windows:
+    """All runs of ``size`` term ids, each got from the last as one term leaves and one enters."""
+
+    def __init__(self, ids: np.ndarray, size: int):
+        self._ids, self._size = ids, size
+        order = np.argsort(ids, kind="stable")
+        keys, ranks = ids[order] * 2 * len(ids) + order, np.arange(len(ids))
+        # How often a term is in the window that ends with it, and in the one that starts with it.
+        self._on_entry, self._on_exit = np.empty_like(ids), np.empty_like(ids)
+        self._on_entry[order] = ranks + 1 - np.searchsorted(keys, keys - size, side="right")
+        self._on_exit[order] = np.searchsorted(keys, keys + size) - ranks
+
+    def sums(self, values: np.ndarray, power: int) -> np.ndarray:
+        """For each window, the sum of ``tf ** power * values[id]`` over its distinct terms."""
+        gains = np.diff((1 + np.log(np.arange(1, self._size + 1))) ** power, prepend=0)
+        held = values[self._ids]
+        changes = gains[self._on_entry - 1] * held
+        changes[self._size :] -= (gains[self._on_exit - 1] * held)[: len(held) - self._size]
+        return np.concatenate([[0], np.cumsum(changes)])[self._size :]
+
+
 def _terms(words: list[str]) -> Iterable[Term]:
     return chain(words, pairwise(words))
 
@@ -99,10 +152,10 @@ def _without_holders(text: str) -> str:
 
 
 def _passages(text: str, is_license: bool) -> Iterator[tuple[int, int]]:
-    """The spans of a whole licence file, and of all comment blocks, paragraphs and lines."""
+    """The spans of a licence file, and of all comment blocks, paragraphs, lines and sentences."""
     if is_license:
         yield 0, len(text)
     yield from (block.span() for block in _COMMENT_BLOCK.finditer(text))
-    for separator in (_BLANK_LINE, _LINE_END):
+    for separator in (_BLANK_LINE, _LINE_END, _SENTENCE_END):
         edges = [0, *(edge for gap in separator.finditer(text) for edge in gap.span()), len(text)]
         yield from zip(edges[::2], edges[1::2])

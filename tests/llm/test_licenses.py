@@ -78,6 +78,43 @@ def test_the_bound_rules_out_no_match_that_reaches_the_threshold():
         assert index.best_match(text, False, min_cosine=cosine) == (name, cosine)
 
 
+def test_a_notice_is_found_within_a_longer_line(spark):
+    # The notices, products and makers are made up for the test.
+    before, after = prose(1, 30), prose(2, 30)
+    cases = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "/*! Widget v3.1 | Acme Corp | Released under the MIT License */": "MIT",
+        "/*! Copyright 2020 Acme Corp | Released under the ISC License */": "ISC",
+        f"{before}. Licensed under CC BY-NC 4.0. {after}": "CC-BY-NC-4.0",
+        f"{before} released under\nCC BY-SA 4.0 {after}": "CC-BY-SA-4.0",
+        f"{before} all rights reserved {after}": known.ALL_RIGHTS_RESERVED,
+        f"{before} we respect all rights of the tenants {after}": None,
+        f"{before}. Some rights reserved. The {after}": None,
+    }
+    table = files(spark, [(n, "r", f"{n}.txt", text) for n, text in enumerate(cases)])
+    found = scan_licenses(table).orderBy("doc_id").collect()
+    assert [row["license"] for row in found] == list(cases.values())
+
+
+def test_every_template_is_recognised_in_the_middle_of_a_sentence():
+    index = TemplateIndex(known.standard_templates())
+    for n, (name, wording) in enumerate(known.standard_templates()):
+        text = " ".join([prose(n, 30), *wording.rstrip(".").split(), prose(n + 1, 30)])
+        assert index.best_match(text, False, 0.7)[0] == name
+
+
+def test_sliding_windows_score_as_they_would_alone():
+    rng = random.Random(1)
+    wording = "red green red blue green red blue"
+    index = TemplateIndex([known.Template("A", wording)])
+    for _ in range(50):
+        words = rng.choices(["red", "green", "blue", "grey", "pink"], k=40)
+        words += map(str, range(100))
+        windows = (" ".join(words[start : start + 7]) for start in range(len(words) - 6))
+        alone = max(index.best_match(window, False, 0)[1] or 0 for window in windows)
+        assert index.best_match(" ".join(words), False, 0)[1] == pytest.approx(alone, abs=1e-6)
+
+
 def test_files_inherit_from_the_nearest_licensed_directory(spark, tight_limits):
     rows = [
         ((1, "r", "LICENSE", known.MIT_GRANT), ("MIT", "")),

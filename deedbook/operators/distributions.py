@@ -50,15 +50,20 @@ Profiler = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
 
 def profile(rows: DataFrame, columns: Sequence[str], figures: Sequence[str]) -> DataFrame:
-    """One row per column, named in ``measure``, with those of ``PROFILE_FIGURES`` asked for."""
-    values = {name: F.col(name).cast("double") for name in columns}
-    if "log_skew" in figures:
-        values |= {f"_log_{name}": floored_log10(F.col(name), LOG_FLOOR) for name in columns}
+    """One row per column, named in ``measure``, with those of ``PROFILE_FIGURES`` asked for.
 
-    def of_column(name: str) -> dict[str, Figure]:
-        return {figure: _FIGURES[figure](name) for figure in figures}
-
-    return summarise_each(rows.withColumns(values), "measure", columns, of_column)
+    The columns are stacked and aggregated as groups. Side by side, the moments of several columns
+    make one huge aggregation that takes many times as long per value.
+    """
+    values = F.array(*(F.col(name).cast("double") for name in columns))
+    stacked = rows.select(F.posexplode(values).alias("place", "value"))
+    table = aggregate(
+        stacked.withColumn("_log_value", floored_log10(F.col("value"), LOG_FLOOR)),
+        ["place"],
+        **{figure: _FIGURES[figure]("value") for figure in figures},
+    )
+    names = literal_table(rows.sparkSession, list(enumerate(columns)), "place int, measure string")
+    return align_to_domain(table, names, ["place"]).drop("place")
 
 
 def central_tendency(

@@ -1,21 +1,22 @@
-"""Several groupings of one table, aggregated in the same scans.
+"""Several groupings of one table, aggregated side by side.
 
-This is ``GROUPING SETS`` for exact quantiles: every row is repeated once per grouping with only
-the values that this grouping asks about, and one :func:`aggregate` serves them all.
+Each grouping reads only its own columns and keeps its own narrow keys. Sharing the scans would
+repeat every row once per grouping under the keys of all, which costs far more than reading it.
 """
 
-import operator
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
-from functools import reduce
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from deedbook.operators.quantiles import Figure, Quantile, aggregate
-from deedbook.operators.reshape import ALL, as_rows, with_total
+from deedbook.operators.quantiles import Figure, aggregate
+from deedbook.operators.reshape import evaluate_once, with_total
 from deedbook.storage.scratch import checkpoint
 
+MAX_CONCURRENT_GROUPINGS = 8
+
 
 @dataclass(frozen=True)
 class Grouping:
@@ -31,47 +32,17 @@ class Grouping:
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The result of this grouping alone."""
-        keyed = rows.withColumns({**self.derived, **self.keys})
+        keyed = evaluate_once(rows.withColumns({**self.derived, **self.keys}), list(self.keys))
         groups = with_total(keyed, self.pooled) if self.pooled else keyed
         return aggregate(groups, list(self.keys), **self.figures)
 
 
 def aggregate_together(rows: DataFrame, groupings: Mapping[str, Grouping]) -> dict[str, DataFrame]:
-    """The stored result of every grouping, from as many scans as one of them takes."""
-    slots = {name: _value_slots(grouping) for name, grouping in groupings.items()}
-    no_values = {slot: None for own in slots.values() for slot in own.values()}
-    no_keys = {f"{name}_{key}": None for name in groupings for key in groupings[name].keys}
-    records, figures = [], {}
-    for name, grouping in groupings.items():
-        rows = rows.withColumns(dict(grouping.derived))
-        values = {slot: F.col(column).cast("double") for column, slot in slots[name].items()}
-        for keys in _key_sets(grouping):
-            fields = {"grouping": name} | no_keys | {f"{name}_{key}": keys[key] for key in keys}
-            group = F.struct(*(F.lit(value).alias(key) for key, value in fields.items()))
-            is_complete = reduce(operator.and_, (key.isNotNull() for key in keys.values()))
-            records.append({"_group": F.when(is_complete, group)} | no_values | values)
-        for label, figure in grouping.figures.items():
-            if isinstance(figure, Quantile):
-                figure = replace(figure, column=slots[name][figure.column])
-            figures[f"{name}_{label}"] = figure
-
-    together = aggregate(rows.select("*", as_rows(records)), ["_group"], **figures)
-    stored = checkpoint(together.select("_group.*", *figures))
-    return {
-        name: stored.where(F.col("grouping") == name).select(
-            *(F.col(f"{name}_{label}").alias(label) for label in (*own.keys, *own.figures))
-        )
-        for name, own in groupings.items()
-    }
-
-
-def _value_slots(grouping: Grouping) -> dict[str, str]:
-    """The shared column that carries each column of which the grouping takes quantiles."""
-    columns = (each.column for each in grouping.figures.values() if isinstance(each, Quantile))
-    return {column: f"_slot_{place}" for place, column in enumerate(dict.fromkeys(columns))}
+    """The stored result of every grouping, all computed at the same time."""
 
+    @inheritable_thread_target(rows.sparkSession)
+    def stored(grouping: Grouping) -> DataFrame:
+        return checkpoint(grouping.of(rows))
 
-def _key_sets(grouping: Grouping) -> Iterator[Mapping[str, Column]]:
-    yield grouping.keys
-    if grouping.pooled:
-        yield {**grouping.keys, grouping.pooled: F.lit(ALL)}
+    with ThreadPoolExecutor(MAX_CONCURRENT_GROUPINGS) as pool:
+        return dict(zip(groupings, pool.map(stored, groupings.values())))

@@ -1,9 +1,9 @@
-"""Groupings that share their scans, against values worked by hand and against each alone."""
+"""Groupings that run side by side, against values worked by hand and against each alone."""
 
 from pyspark.sql import functions as F
 
 from deedbook.operators.groupings import Grouping, aggregate_together
-from deedbook.operators.quantiles import Quantile, median
+from deedbook.operators.quantiles import Quantile, aggregate, median
 
 
 def groupings() -> dict[str, Grouping]:
@@ -32,6 +32,18 @@ def test_groupings_keep_their_own_keys_and_values(spark, any_size):
         assert sorted(shared.collect()) == sorted(alone.collect()) == expected[name]
 
 
+def test_a_grouping_does_not_carry_the_rows_of_the_others(spark, monkeypatch):
+    sizes = []
+
+    def watched(rows, keys, **figures):
+        sizes.append(rows.count())
+        return aggregate(rows, keys, **figures)
+
+    monkeypatch.setattr("deedbook.operators.groupings.aggregate", watched)
+    aggregate_together(spark.range(100).withColumn("side", F.lit("low")), groupings())
+    assert sorted(sizes) == [100, 200]
+
+
 def test_an_empty_table_has_no_groups(spark):
     rows = spark.range(0).withColumn("side", F.lit("low"))
     assert [table.count() for table in aggregate_together(rows, groupings()).values()] == [0, 0]

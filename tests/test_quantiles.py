@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from deedbook.limits import MAX_TASK_ROWS
+from deedbook.operators import distributions, quantiles
 from deedbook.operators.brackets import find_brackets
 from deedbook.operators.quantiles import Quantile, aggregate, median, quantile_values
 from deedbook.operators.reshape import literal_table
@@ -69,6 +70,44 @@ def test_no_bracket_holds_more_than_the_task_limit(spark, configure):
     assert elsewhere["n_held"] <= 50
 
 
+def test_only_groups_above_the_task_limit_are_searched(spark, tight_limits, monkeypatch):
+    searched = []
+
+    def watched(rows, *arguments):
+        searched.append(rows.count())
+        return find_brackets(rows, *arguments)
+
+    monkeypatch.setattr(quantiles, "find_brackets", watched)
+    rows = spark.range(160).selectExpr("if(id < 100, 0, id div 20) AS key", "greatest(id, 99) AS x")
+    found = aggregate(rows, ["key"], n=F.count("*"), middle=median("x"), top=F.max("x"))
+    assert sorted(found.collect()) == [
+        (0, 100, 99, 99),
+        (5, 20, 109.5, 119),
+        (6, 20, 129.5, 139),
+        (7, 20, 149.5, 159),
+    ]
+    assert searched == [100]
+
+
+def test_more_columns_do_not_widen_the_aggregation_of_a_profile(spark, capsys):
+    rows = spark.range(10).selectExpr("id AS a", "id * id AS b", "double(NULL) AS c")
+
+    def n_aggregates(columns):
+        distributions.profile(rows, columns, ["std_value"]).explain()
+        return capsys.readouterr().out.count("stddev_samp(")
+
+    assert n_aggregates(["a", "b", "c"]) == n_aggregates(["a"]) > 0
+
+
+def test_a_profile_lists_columns_without_values(spark, any_size):
+    rows = spark.range(101).selectExpr("id AS a", "double(NULL) AS b")
+    figures = ["mean_value", "p25", "max_value"]
+    nothing = (None, None, None)
+    for table, of_a in ((rows, (50, 25, 100)), (rows.where("a < 0"), nothing)):
+        found = distributions.profile(table, ["a", "b"], figures).collect()
+        assert sorted(found) == [("a", *of_a), ("b", *nothing)]
+
+
 @settings(
     max_examples=8,
     deadline=None,
